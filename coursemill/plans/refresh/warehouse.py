@@ -1,0 +1,64 @@
+"""The stored tables that the refresh and the form jobs keep up to date."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from coursemill import schemas
+from coursemill.sources import files
+from coursemill.sources.scratch import scratch_folder
+from coursemill.sources.stored import StoredTable
+from coursemill.sources.tables import read_table, table_path
+
+REJECTED_SUBMISSIONS = StructType([*schemas.SUBMISSIONS, StructField("reason", StringType())])
+
+_SCHEMAS_AND_KEYS = {
+    "users": (schemas.USERS, ("user_id",)),
+    "courses": (schemas.COURSES, ("course_id",)),
+    "activities": (schemas.ACTIVITIES, schemas.ACTIVITY),
+    "classes": (schemas.CLASSES, ("class_id",)),
+    "enrollment": (schemas.ENROLLMENT, schemas.CLASS_USER),
+    "student_works": (schemas.STUDENT_WORKS, schemas.WORK),
+    "solutions": (schemas.SOLUTIONS, ("solution_id",)),
+    "rejected_submissions": (REJECTED_SUBMISSIONS, ()),
+}
+
+# What a data folder calls its copy of each table from before the first refresh.
+_INITIAL_TABLES = {
+    "users": "stored_users",
+    "activities": "stored_activities",
+    "student_works": "student_works",
+    "solutions": "solutions",
+}
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The tables under `root`. Until one is first written it equals its `initial` rows, or is empty."""
+
+    spark: SparkSession
+    root: str
+    initial: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def table(self, name: str) -> StoredTable:
+        schema, key = _SCHEMAS_AND_KEYS[name]
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, key, self.initial.get(name))
+
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
+
+def open_warehouse(spark: SparkSession, root: str | None, data_dir: str, *names: str) -> Warehouse:
+    """The warehouse at `root`, or a new one in the shared scratch folder.
+
+    The tables in `names` start from their copies in `data_dir`, where it has them.
+    """
+    copies = {name: _INITIAL_TABLES[name] for name in names}
+    initial = {
+        name: read_table(spark, data_dir, copy)
+        for name, copy in copies.items()
+        if files.exists(spark, table_path(data_dir, copy))
+    }
+    return Warehouse(spark, root or scratch_folder(spark, "warehouse"), initial)
