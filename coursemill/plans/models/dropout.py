@@ -1,7 +1,7 @@
 """Predict from a learner's first three weeks whether they will have left the class after six."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +74,9 @@ def dropout_risk(log: DataFrame) -> DataFrame:
         return examples.select(*columns, F.lit((dropouts + 1) / (learners + 2)).alias("risk"))
 
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
-    return model.transform(examples).select(*columns, vector_to_array("probability")[1].alias("risk"))
+    # Scoring with the bare coefficients stays in generated code and sends no model object to the tasks.
+    weighted = [weight * F.col("signals")[position] for position, weight in enumerate(model.coefficients.toArray().tolist())]
+    return examples.select(*columns, (1 / (1 + F.exp(-model.intercept - sum(weighted)))).alias("risk"))
 
 
 def held_out_quality(risks: DataFrame) -> DataFrame:
