@@ -13,37 +13,36 @@ from coursemill.plans.badges.rules import (
     TRIAL_RULES,
     ScoringRules,
 )
-from coursemill.sources.tables import read_tables
+from coursemill.sources.tables import Data, read_tables
 
 
-def _features_and_units(spark: SparkSession, data_dir: str, **scope: int | None) -> tuple[DataFrame, DataFrame]:
-    log, video_lengths, syllabus = read_tables(spark, data_dir, "access_log", "video_lengths", "syllabus")
-    log = restrict(log, **scope)
-    return features.learner_features(log, video_lengths), units.units_passed(units.visited_activities(log), syllabus)
+def _achievements(spark: SparkSession, data: Data, rules: ScoringRules, **scope: int | None) -> DataFrame:
+    log, video_lengths, syllabus = read_tables(spark, data, "access_log", "video_lengths", "syllabus")
+    return medals.achievements(features.activity_totals(restrict(log, **scope), video_lengths), syllabus, rules)
 
 
-def _visited_and_syllabus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    log, syllabus = read_tables(spark, data_dir, "access_log", "syllabus")
+def _visited_and_syllabus(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
+    log, syllabus = read_tables(spark, data, "access_log", "syllabus")
     return units.visited_activities(log), syllabus
 
 
 def learner_features(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     course_id: int | None = None,
     class_id: int | None = None,
     require_video: bool = False,
 ) -> DataFrame:
     """Nine engagement measures for every learner in every class."""
-    log, video_lengths = read_tables(spark, data_dir, "access_log", "video_lengths")
+    log, video_lengths = read_tables(spark, data, "access_log", "video_lengths")
     log = restrict(log, course_id=course_id, class_id=class_id)
     return features.learner_features(log, video_lengths, require_video)
 
 
 def badge_report(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     rules: ScoringRules = DEFAULT_RULES,
     course_id: int | None = None,
@@ -51,13 +50,13 @@ def badge_report(
     user_id: int | None = None,
 ) -> DataFrame:
     """Points, levels, passed units and the number of medals of every learner."""
-    scope = {"course_id": course_id, "class_id": class_id, "user_id": user_id}
-    return medals.badge_report(*_features_and_units(spark, data_dir, **scope), rules)
+    achieved = _achievements(spark, data, rules, course_id=course_id, class_id=class_id, user_id=user_id)
+    return medals.badge_report(achieved, rules)
 
 
 def earned_medals(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     rules: ScoringRules = DEFAULT_RULES,
     medal_names: Mapping[str, Sequence[str]] = DEFAULT_MEDAL_NAMES,
@@ -66,56 +65,55 @@ def earned_medals(
     user_id: int | None = None,
 ) -> DataFrame:
     """Every medal that each learner has earned, by name."""
-    scope = {"course_id": course_id, "class_id": class_id, "user_id": user_id}
-    earned = medals.earned_medals(*_features_and_units(spark, data_dir, **scope), rules)
-    return medals.with_medal_names(earned, medal_names)
+    achieved = _achievements(spark, data, rules, course_id=course_id, class_id=class_id, user_id=user_id)
+    return medals.with_medal_names(medals.earned_medals(achieved, rules), medal_names)
 
 
 def score_messages(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     rules: ScoringRules = DEFAULT_RULES,
     templates: Mapping[str, str] = DEFAULT_MESSAGES,
 ) -> DataFrame:
     """Each learner's four scores with the parts they come from and a line that explains them."""
-    return scores.score_messages(learner_features(spark, data_dir), rules, templates)
+    return scores.score_messages(learner_features(spark, data), rules, templates)
 
 
 def class_leaderboard(
-    spark: SparkSession, data_dir: str, *, rules: ScoringRules = DEFAULT_RULES, places: int = 10
+    spark: SparkSession, data: Data, *, rules: ScoringRules = DEFAULT_RULES, places: int = 10
 ) -> DataFrame:
     """The learners with the most points in every class."""
-    return scores.class_leaderboard(learner_features(spark, data_dir), rules, places)
+    return scores.class_leaderboard(learner_features(spark, data), rules, places)
 
 
 def badge_rule_change(
-    spark: SparkSession, data_dir: str, *, rules: ScoringRules = DEFAULT_RULES, trial: ScoringRules = TRIAL_RULES
+    spark: SparkSession, data: Data, *, rules: ScoringRules = DEFAULT_RULES, trial: ScoringRules = TRIAL_RULES
 ) -> DataFrame:
     """How many learners would move from each level to each other level under trial rules."""
-    return scores.level_moves(learner_features(spark, data_dir), rules, trial)
+    return scores.level_moves(learner_features(spark, data), rules, trial)
 
 
-def level_up_times(spark: SparkSession, data_dir: str, *, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+def level_up_times(spark: SparkSession, data: Data, *, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """When each learner reached each level."""
-    return history.level_up_times(*read_tables(spark, data_dir, "access_log", "video_lengths"), rules)
+    return history.level_up_times(*read_tables(spark, data, "access_log", "video_lengths"), rules)
 
 
-def units_passed(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_passed(spark: SparkSession, data: Data) -> DataFrame:
     """The units that each learner has passed."""
-    return units.units_passed(*_visited_and_syllabus(spark, data_dir))
+    return units.units_passed(*_visited_and_syllabus(spark, data))
 
 
-def open_unit_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_unit_activities(spark: SparkSession, data: Data) -> DataFrame:
     """The activities that each learner still lacks in the units they have begun."""
-    return units.open_unit_activities(*_visited_and_syllabus(spark, data_dir))
+    return units.open_unit_activities(*_visited_and_syllabus(spark, data))
 
 
-def unit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """Per class and unit, how many learners started it, passed it and passed everything up to it."""
-    return units.unit_funnel(*_visited_and_syllabus(spark, data_dir))
+    return units.unit_funnel(*_visited_and_syllabus(spark, data))
 
 
-def activity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_sets(spark: SparkSession, data: Data) -> DataFrame:
     """The activities that each unit requires and that each learner has visited."""
-    return units.activity_sets(*_visited_and_syllabus(spark, data_dir))
+    return units.activity_sets(*_visited_and_syllabus(spark, data))

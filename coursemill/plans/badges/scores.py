@@ -11,16 +11,6 @@ from coursemill.plans.badges.rules import CATEGORIES, DEFAULT_MESSAGES, DEFAULT_
 from coursemill.schemas import LEARNER
 
 
-def points_and_levels(features: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """One row per learner with `<category>_points` and `<category>_level`."""
-    scores = rules.scores()
-    return features.select(
-        *LEARNER,
-        *[score.points.alias(f"{category}_points") for category, score in scores.items()],
-        *[score.level.alias(f"{category}_level") for category, score in scores.items()],
-    )
-
-
 def category_scores(features: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Four rows per learner: each category's points, level and parts. Parts it lacks are null."""
     no_part = F.lit(None).cast("long")

@@ -11,14 +11,14 @@ WITH completion AS (
     FROM student_works
     GROUP BY class_id, activity_id
 ),
-wanted AS (SELECT DISTINCT activity_id FROM stored_activities WHERE activity_type = :activity_type),
+wanted AS (SELECT DISTINCT activity_id FROM activities WHERE activity_type = :activity_type),
 published AS (SELECT activity_id, count(*) AS solution_count FROM solutions GROUP BY activity_id),
-activities AS (
+counted AS (
     SELECT activity_id, coalesce(solution_count, 0) AS solution_count
     FROM wanted LEFT JOIN published USING (activity_id)
 )
 SELECT completion.*, solution_count
-FROM completion JOIN activities ON completion.activity_id <=> activities.activity_id
+FROM completion JOIN counted ON completion.activity_id <=> counted.activity_id
 """
 COMPLETION_COUNTS_PARAMETERS = {"activity_type": "assignment", "answer": "same"}
 

@@ -6,68 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.operators.joins import restrict
 from coursemill.plans.courses import ad_hoc, assignments, catalog
-from coursemill.plans.refresh.dimensions import Dimensions, derive_classes, derive_courses, derive_enrollment
-from coursemill.sources import files
-from coursemill.sources.tables import read_table, read_tables, table_path
+from coursemill.plans.refresh.dimensions import read_dimensions
+from coursemill.schemas import TABLES
+from coursemill.sources.tables import Data, find_table, read_table, read_tables
 
-STORED_TABLES = ("stored_users", "user_roles", "stored_activities", "student_works", "solutions")
 
-
-def _dimensions(log: DataFrame, activities: DataFrame) -> Dimensions:
-    """A data folder stores activities; its courses, classes and enrolments exist only in the log."""
-    return {
-        "courses": derive_courses(log),
-        "activities": activities,
-        "classes": derive_classes(log),
-        "enrollment": derive_enrollment(log),
-    }
-
-
-def course_overview(spark: SparkSession, data_dir: str, *, user_name: str | None = None) -> DataFrame:
+def course_overview(spark: SparkSession, data: Data, *, user_name: str | None = None) -> DataFrame:
     """Each user's classes with their label, number of activities and completion rate."""
-    names = ("stored_users", "access_log", "stored_activities", "student_works")
-    users, log, activities, works = read_tables(spark, data_dir, *names)
-    return catalog.course_overview(restrict(users, user_name=user_name), _dimensions(log, activities), works)
+    users, works = read_tables(spark, data, "users", "student_works")
+    dimensions = read_dimensions(spark, data, "courses", "activities", "classes", "enrollment")
+    return catalog.course_overview(restrict(users, user_name=user_name), dimensions, works)
 
 
-def course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_catalog(spark: SparkSession, data: Data) -> DataFrame:
     """Every course with its numbers of assignments and of solutions."""
-    log, activities, solutions = read_tables(spark, data_dir, "access_log", "stored_activities", "solutions")
-    return catalog.course_catalog(derive_courses(log), activities, solutions)
+    courses = read_dimensions(spark, data, "courses")["courses"]
+    return catalog.course_catalog(courses, *read_tables(spark, data, "activities", "solutions"))
 
 
-def assignment_catalog(spark: SparkSession, data_dir: str, *, course_id: int | None = None) -> DataFrame:
+def assignment_catalog(spark: SparkSession, data: Data, *, course_id: int | None = None) -> DataFrame:
     """Every course's assignments with their numbers of solutions."""
-    activities, solutions = read_tables(spark, data_dir, "stored_activities", "solutions")
+    activities, solutions = read_tables(spark, data, "activities", "solutions")
     return catalog.assignment_catalog(restrict(activities, course_id=course_id), solutions)
 
 
 def student_works_report(
-    spark: SparkSession, data_dir: str, *, class_id: int | None = None, user_id: int | None = None
+    spark: SparkSession, data: Data, *, class_id: int | None = None, user_id: int | None = None
 ) -> DataFrame:
     """Every work with its finishing place, the number who completed it and its number of solutions."""
-    tables = read_tables(spark, data_dir, "student_works", "stored_activities", "solutions")
+    tables = read_tables(spark, data, "student_works", "activities", "solutions")
     return assignments.student_works_report(*tables, class_id, user_id)
 
 
-def missing_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_assignments(spark: SparkSession, data: Data) -> DataFrame:
     """Every assignment that an enrolled learner has not handed in."""
-    log, activities, works = read_tables(spark, data_dir, "access_log", "stored_activities", "student_works")
-    return assignments.missing_assignments(_dimensions(log, activities), works)
+    dimensions = read_dimensions(spark, data, "activities", "classes", "enrollment")
+    return assignments.missing_assignments(dimensions, read_table(spark, data, "student_works"))
 
 
-def assignment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """Per class and assignment, who opened it, who handed it in and who self-checked."""
-    return assignments.assignment_funnel(*read_tables(spark, data_dir, "access_log", "student_works"))
+    return assignments.assignment_funnel(*read_tables(spark, data, "access_log", "student_works"))
 
 
 def bound_sql_report(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     sql: str = ad_hoc.COMPLETION_COUNTS,
     parameters: Mapping[str, object] = ad_hoc.COMPLETION_COUNTS_PARAMETERS,
 ) -> DataFrame:
     """Run SQL with named parameters over the stored tables; by default, completion counts per assignment."""
-    present = [name for name in STORED_TABLES if files.exists(spark, table_path(data_dir, name))]
-    return ad_hoc.run_sql(spark, dict(zip(present, read_tables(spark, data_dir, *present))), sql, parameters)
+    # Opening a large table means listing its files, so only those that the text mentions are opened.
+    mentioned = {name: find_table(spark, data, name) for name in TABLES if name in sql.lower()}
+    tables = {name: rows for name, rows in mentioned.items() if rows is not None}
+    return ad_hoc.run_sql(spark, tables, sql, parameters)

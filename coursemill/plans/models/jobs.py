@@ -7,46 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from coursemill.plans.badges.jobs import learner_features
 from coursemill.plans.models import difficulty, dropout, flow, segments, suggestions
 from coursemill.sources.scratch import materialize
-from coursemill.sources.tables import read_table, read_tables
+from coursemill.sources.tables import Data, read_table, read_tables
 
 logger = logging.getLogger(__name__)
 
 
-def activity_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_flow_rank(spark: SparkSession, data: Data) -> DataFrame:
     """Each course's activities scored by how strongly learners' paths lead to them."""
-    return flow.activity_flow_rank(read_table(spark, data_dir, "access_log"))
+    return flow.activity_flow_rank(read_table(spark, data, "access_log"))
 
 
-def learner_segments(spark: SparkSession, data_dir: str, *, count: int = 4, seed: int = 0) -> DataFrame:
+def learner_segments(spark: SparkSession, data: Data, *, count: int = 4, seed: int = 0) -> DataFrame:
     """Learners grouped into study styles by their nine engagement measures."""
-    return segments.learner_segments(learner_features(spark, data_dir), count, seed)
+    return segments.learner_segments(learner_features(spark, data), count, seed)
 
 
-def assignment_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_difficulty(spark: SparkSession, data: Data) -> DataFrame:
     """How hard each assignment is to finish, allowing for who opened it."""
-    attempts = difficulty.attempts(*read_tables(spark, data_dir, "access_log", "submissions_export"))
+    attempts = difficulty.attempts(*read_tables(spark, data, "access_log", "submissions_export"))
     return difficulty.assignment_difficulty(attempts)
 
 
-def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropout_risk(spark: SparkSession, data: Data) -> DataFrame:
     """Each learner's risk of leaving the class, judged from their first three weeks."""
-    risks = dropout.dropout_risk(read_table(spark, data_dir, "access_log"))
+    risks = dropout.dropout_risk(read_table(spark, data, "access_log"))
     logger.info("dropout model on held-out learners: %s", dropout.held_out_quality(risks).first().asDict())
     return risks
 
 
-def dropout_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropout_model_quality(spark: SparkSession, data: Data) -> DataFrame:
     """How well the dropout model does on learners it was not trained on."""
-    return dropout.held_out_quality(dropout.dropout_risk(read_table(spark, data_dir, "access_log")))
+    return dropout.held_out_quality(dropout.dropout_risk(read_table(spark, data, "access_log")))
 
 
-def next_activity_suggestions(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+def next_activity_suggestions(spark: SparkSession, data: Data, *, count: int = 3) -> DataFrame:
     """The activities that each learner is likely to open next, beside the one they did open."""
-    suggested = materialize(suggestions.suggest_next(read_table(spark, data_dir, "access_log"), count), "suggestions")
+    suggested = materialize(suggestions.suggest_next(read_table(spark, data, "access_log"), count), "suggestions")
     logger.info("suggestions against hidden activities: %s", suggestions.hit_rates(suggested).first().asDict())
     return suggested.drop("popular_ids")
 
 
-def suggestion_hit_rates(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+def suggestion_hit_rates(spark: SparkSession, data: Data, *, count: int = 3) -> DataFrame:
     """How often the suggestions hold the activity opened next, beside suggesting by popularity."""
-    return suggestions.hit_rates(suggestions.suggest_next(read_table(spark, data_dir, "access_log"), count))
+    return suggestions.hit_rates(suggestions.suggest_next(read_table(spark, data, "access_log"), count))

@@ -3,40 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.plans.people import accounts, rosters
-from coursemill.sources.tables import read_table, read_tables
+from coursemill.sources.tables import Data, read_table, read_tables
 
 
-def resolve_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_user_ids(spark: SparkSession, data: Data) -> DataFrame:
     """The stored user id of each name seen in form posts, by exact and by lenient comparison."""
-    return accounts.resolve_user_ids(*read_tables(spark, data_dir, "form_posts", "stored_users"))
+    return accounts.resolve_user_ids(*read_tables(spark, data, "form_posts", "users"))
 
 
-def admin_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def admin_flags(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each stored user is an administrator."""
-    return accounts.admin_flags(*read_tables(spark, data_dir, "stored_users", "user_roles"))
+    return accounts.admin_flags(*read_tables(spark, data, "users", "user_roles"))
 
 
-def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The person behind each account, found through shared phones, student numbers and emails."""
-    return accounts.linked_accounts(read_table(spark, data_dir, "users_export"))
+    return accounts.linked_accounts(read_table(spark, data, "users_export"))
 
 
-def active_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_students(spark: SparkSession, data: Data) -> DataFrame:
     """Per class, the stored users who have handed in work."""
-    return rosters.active_students(*read_tables(spark, data_dir, "stored_users", "student_works"))
+    return rosters.active_students(*read_tables(spark, data, "users", "student_works"))
 
 
-def reconcile_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_roster(spark: SparkSession, data: Data) -> DataFrame:
     """Each class list entry with whether a student of that name has handed in work."""
-    return rosters.reconcile_roster(read_table(spark, data_dir, "roster"), active_students(spark, data_dir))
+    return rosters.reconcile_roster(read_table(spark, data, "roster"), active_students(spark, data))
 
 
-def roster_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_match_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Likely accounts for the class list entries that the exact name match missed."""
-    return rosters.match_candidates(read_table(spark, data_dir, "roster"), active_students(spark, data_dir))
+    return rosters.match_candidates(read_table(spark, data, "roster"), active_students(spark, data))
 
 
-def term_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_gradebook(spark: SparkSession, data: Data) -> DataFrame:
     """The end-of-term sheet of every class."""
-    names = ("access_log", "student_works", "stored_users", "roster")
-    return rosters.term_gradebook(*read_tables(spark, data_dir, *names))
+    names = ("access_log", "student_works", "users", "roster")
+    return rosters.term_gradebook(*read_tables(spark, data, *names))

@@ -3,50 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.plans.progress import attendance, distributions, standing
-from coursemill.plans.refresh.dimensions import derive_enrollment
-from coursemill.sources.tables import read_table, read_tables
+from coursemill.plans.refresh.dimensions import read_dimensions
+from coursemill.sources.tables import Data, read_table
 
 
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.completion_counts(read_table(spark, data_dir, "student_works"))
+def _counts(spark: SparkSession, data: Data) -> DataFrame:
+    return distributions.completion_counts(read_table(spark, data, "student_works"))
 
 
 def class_progress(
-    spark: SparkSession, data_dir: str, *, class_id: int | None = None, user_id: int | None = None
+    spark: SparkSession, data: Data, *, class_id: int | None = None, user_id: int | None = None
 ) -> DataFrame:
     """Every learner's completed work and top percent, with the height of the class's density curve."""
-    works, log = read_tables(spark, data_dir, "student_works", "access_log")
-    return standing.class_progress(works, derive_enrollment(log), class_id, user_id)
+    enrollment = read_dimensions(spark, data, "enrollment")["enrollment"]
+    return standing.class_progress(read_table(spark, data, "student_works"), enrollment, class_id, user_id)
 
 
 def completion_density(
-    spark: SparkSession, data_dir: str, *, grid: int = 200, cut: float = 3, bandwidth_factor: float = 1
+    spark: SparkSession, data: Data, *, grid: int = 200, cut: float = 3, bandwidth_factor: float = 1
 ) -> DataFrame:
     """Each class's smooth distribution of completed work, with its peak marked."""
-    curves = distributions.density_curves(_counts(spark, data_dir), grid, cut, bandwidth_factor)
+    curves = distributions.density_curves(_counts(spark, data), grid, cut, bandwidth_factor)
     return distributions.with_peak(curves)
 
 
-def completion_box_summary(spark: SparkSession, data_dir: str, *, whisker_factor: float = 1.5) -> DataFrame:
+def completion_box_summary(spark: SparkSession, data: Data, *, whisker_factor: float = 1.5) -> DataFrame:
     """Each class's completed work as quartiles, whiskers and a number of outliers."""
-    return distributions.box_summary(_counts(spark, data_dir), whisker_factor)
+    return distributions.box_summary(_counts(spark, data), whisker_factor)
 
 
-def completion_outliers(spark: SparkSession, data_dir: str, *, whisker_factor: float = 1.5) -> DataFrame:
+def completion_outliers(spark: SparkSession, data: Data, *, whisker_factor: float = 1.5) -> DataFrame:
     """The learners who completed unusually little or much for their class."""
-    return distributions.outliers(_counts(spark, data_dir), whisker_factor)
+    return distributions.outliers(_counts(spark, data), whisker_factor)
 
 
-def completion_histogram(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
+def completion_histogram(spark: SparkSession, data: Data, *, bins: int = 20) -> DataFrame:
     """Each class's submitters in equal-width bins of completed work."""
-    return distributions.histogram(_counts(spark, data_dir), bins)
+    return distributions.histogram(_counts(spark, data), bins)
 
 
-def weekly_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_attendance(spark: SparkSession, data: Data) -> DataFrame:
     """Each learner's number of submissions per calendar week."""
-    return attendance.weekly_attendance(read_table(spark, data_dir, "student_works"))
+    return attendance.weekly_attendance(read_table(spark, data, "student_works"))
 
 
-def attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_streaks(spark: SparkSession, data: Data) -> DataFrame:
     """Each learner's longest run of consecutive weeks with a submission."""
-    return attendance.attendance_streaks(read_table(spark, data_dir, "student_works"))
+    return attendance.attendance_streaks(read_table(spark, data, "student_works"))

@@ -6,15 +6,16 @@ Every log row counts here, however short. The four `derive_` functions accept a
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.latest import latest_per_key
 from coursemill.operators.merge import UNCHANGED, insert_missing, upsert
-from coursemill.plans.refresh.warehouse import Warehouse
-from coursemill.schemas import ACTIVITY, ENROLLMENT, CLASS_USER
+from coursemill.schemas import ACTIVITY, CLASS_USER, ENROLLMENT
 from coursemill.session import run_together
 from coursemill.sources.database import Database
+from coursemill.sources.tables import Data, find_table, read_table
+from coursemill.sources.warehouse import Warehouse
 
 # What the platform's pages log when they have lost a name.
 COURSE_PLACEHOLDER = "undefined"
@@ -51,29 +52,48 @@ def derive_enrollment(log: DataFrame) -> DataFrame:
     return in_class.groupBy(*CLASS_USER).count().drop("count")
 
 
+_DERIVATIONS = {
+    "courses": derive_courses,
+    "activities": derive_activities,
+    "classes": derive_classes,
+    "enrollment": derive_enrollment,
+}
+
+
 def derive_dimensions(log: DataFrame) -> Dimensions:
-    return {
-        "courses": derive_courses(log),
-        "activities": derive_activities(log),
-        "classes": derive_classes(log),
-        "enrollment": derive_enrollment(log),
-    }
+    """The four tables as the log alone shows them."""
+    return {name: derive(log) for name, derive in _DERIVATIONS.items()}
 
 
-def refresh_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
-    """Merge a full log export into the four tables and return them as written.
+def read_dimensions(spark: SparkSession, data: Data, *names: str) -> Dimensions:
+    """The named tables as they are stored. Those that no refresh has stored yet are derived from the log."""
+    tables = {name: find_table(spark, data, name) for name in names}
+    if missing := [name for name, rows in tables.items() if rows is None]:
+        log = read_table(spark, data, "access_log")
+        tables.update({name: _DERIVATIONS[name](log) for name in missing})
+    return tables
+
+
+def merge_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
+    """The four tables as they are once the log is merged in. Nothing is written.
 
     Each row comes with its `action` and, where it has a name, the previous one.
     """
 
-    def refresh(name: str, derived: DataFrame) -> DataFrame:
+    def merge(name: str, derived: DataFrame) -> DataFrame:
         table = warehouse.table(name)
         if name in _NAME_COLUMNS:
-            return table.replace(upsert(table.read(), derived, table.key, keep_previous=[_NAME_COLUMNS[name]]))
-        return table.replace(insert_missing(table.read(), derived, table.key))
+            return upsert(table.read(), derived, table.key, keep_previous=[_NAME_COLUMNS[name]])
+        return insert_missing(table.read(), derived, table.key)
+
+    return {name: merge(name, derived) for name, derived in derive_dimensions(log).items()}
 
-    derived = derive_dimensions(log)
-    return dict(zip(derived, run_together(warehouse.spark, [partial(refresh, *item) for item in derived.items()])))
+
+def refresh_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
+    """Store `merge_dimensions` and return the four tables as written."""
+    merged = merge_dimensions(log, warehouse)
+    writes = [partial(warehouse.table(name).replace, rows) for name, rows in merged.items()]
+    return dict(zip(merged, run_together(warehouse.spark, writes)))
 
 
 def stacked(dimensions: Dimensions, extra_columns: Sequence[str] = ()) -> DataFrame:

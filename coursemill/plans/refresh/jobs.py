@@ -1,82 +1,71 @@
 """Entry points of the refresh jobs.
 
-They read the exports from `data_dir` and keep the stored tables in `warehouse_dir`. Without a `warehouse_dir`
-they work in a new folder under `spark.checkpoint.dir`, which makes a safe trial run.
+They keep the stored tables in the warehouse that `data` names. If it names none they work in a new folder under
+`spark.checkpoint.dir`, which makes a safe trial run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemill.operators.merge import upsert
 from coursemill.plans.refresh import daily, date_range, dimensions, name_history, quality, submissions, users
-from coursemill.plans.refresh.warehouse import Warehouse, open_warehouse
-from coursemill.schemas import ACTIVITY
 from coursemill.sources.scratch import scratch_folder
-from coursemill.sources.tables import read_table, read_tables
+from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables
 
 
-def _dimensions_after(log: DataFrame, warehouse: Warehouse) -> dimensions.Dimensions:
-    """What the log shows, plus the activities that are only stored. Nothing is written."""
-    derived = dimensions.derive_dimensions(log)
-    return {**derived, "activities": upsert(warehouse.read("activities"), derived["activities"], ACTIVITY)}
-
-
-def sync_all(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def sync_all(spark: SparkSession, data: Data) -> DataFrame:
     """The daily refresh: merge the three exports into the six stored tables and count what changed."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, "users", "activities", "student_works")
-    exports = read_tables(spark, data_dir, "users_export", "access_log", "submissions_export")
-    return daily.refresh_all(*exports, warehouse)
+    exports = read_tables(spark, data, "users_export", "access_log", "submissions_export")
+    return daily.refresh_all(*exports, open_warehouse(spark, data))
 
 
-def sync_users(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def sync_users(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the user export into the stored users and list them with what happened to each."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, "users")
-    return users.refresh_users(read_table(spark, data_dir, "users_export"), warehouse)
+    return users.refresh_users(read_table(spark, data, "users_export"), open_warehouse(spark, data))
 
 
-def sync_dimensions(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def sync_dimensions(spark: SparkSession, data: Data) -> DataFrame:
     """Derive courses, activities, classes and enrolments from the log, store them and list them."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, "activities")
-    return dimensions.stacked(dimensions.refresh_dimensions(read_table(spark, data_dir, "access_log"), warehouse))
+    log = read_table(spark, data, "access_log")
+    return dimensions.stacked(dimensions.refresh_dimensions(log, open_warehouse(spark, data)))
 
 
-def sync_student_works(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def sync_student_works(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the valid submissions into the stored works, set the others aside, and list the works."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, "activities", "student_works")
-    export, log = read_tables(spark, data_dir, "submissions_export", "access_log")
-    return submissions.refresh_student_works(export, _dimensions_after(log, warehouse), warehouse)
+    export, log = read_tables(spark, data, "submissions_export", "access_log")
+    warehouse = open_warehouse(spark, data)
+    return submissions.refresh_student_works(export, dimensions.merge_dimensions(log, warehouse), warehouse)
 
 
-def rejected_submissions(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def rejected_submissions(spark: SparkSession, data: Data) -> DataFrame:
     """Store and list the submissions whose class, course, enrolment or activity is unknown."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, "activities")
-    export, log = read_tables(spark, data_dir, "submissions_export", "access_log")
-    return submissions.quarantine(export, _dimensions_after(log, warehouse), warehouse)
+    export, log = read_tables(spark, data, "submissions_export", "access_log")
+    warehouse = open_warehouse(spark, data)
+    return submissions.quarantine(export, dimensions.merge_dimensions(log, warehouse), warehouse)
 
 
-def changed_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_submissions(spark: SparkSession, data: Data) -> DataFrame:
     """The exported submissions that have no equal stored row."""
-    return submissions.changed_submissions(*read_tables(spark, data_dir, "submissions_export", "student_works"))
+    return submissions.changed_submissions(*read_tables(spark, data, "submissions_export", "student_works"))
 
 
-def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_quality_report(spark: SparkSession, data: Data) -> DataFrame:
     """How many rows of each export the cleaning rules would drop or have to settle."""
-    exports = read_tables(spark, data_dir, "access_log", "users_export", "submissions_export")
+    exports = read_tables(spark, data, "access_log", "users_export", "submissions_export")
     return quality.export_quality_report(*exports)
 
 
-def activity_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_name_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each activity's successive names and when each was in use."""
-    return name_history.activity_name_history(read_table(spark, data_dir, "access_log"))
+    return name_history.activity_name_history(read_table(spark, data, "access_log"))
 
 
 def export_date_range(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     start: str | None = "2021-1-1",
     end: str | None = "2021-11-12",
     export_dir: str | None = None,
 ) -> DataFrame:
     """Write the log rows from `start` until before `end` as an export and return them."""
-    rows = date_range.in_date_range(read_table(spark, data_dir, "access_log"), start, end)
+    rows = date_range.in_date_range(read_table(spark, data, "access_log"), start, end)
     return date_range.write_export(rows, export_dir or scratch_folder(spark, "log-export"))

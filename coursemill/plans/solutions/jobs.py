@@ -2,50 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemill.plans.refresh.dimensions import derive_courses
-from coursemill.plans.refresh.warehouse import open_warehouse
+from coursemill.plans.refresh.dimensions import read_dimensions
 from coursemill.plans.solutions import edits, published, self_checks
 from coursemill.schemas import WORK
-from coursemill.sources.tables import read_table, read_tables
+from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables
 
 
-def apply_self_checks(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def apply_self_checks(spark: SparkSession, data: Data) -> DataFrame:
     """Store the posted self-check answers on the works they belong to and list every work's answer."""
-    works = open_warehouse(spark, warehouse_dir, data_dir, "student_works").table("student_works")
-    posts, users = read_tables(spark, data_dir, "form_posts", "stored_users")
+    works = open_warehouse(spark, data).table("student_works")
+    posts, users = read_tables(spark, data, "form_posts", "users")
     written = works.replace(self_checks.apply_self_checks(works.read(), posts, users))
     return written.select(*WORK, "self_check", "self_check_time", "applied")
 
 
-def upsert_solutions(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_solutions(spark: SparkSession, data: Data) -> DataFrame:
     """Store the posted solution edits and list every solution with what happened to it."""
-    solutions = open_warehouse(spark, warehouse_dir, data_dir, "solutions").table("solutions")
-    return solutions.replace(edits.upsert_solutions(solutions.read(), read_table(spark, data_dir, "form_posts")))
+    solutions = open_warehouse(spark, data).table("solutions")
+    return solutions.replace(edits.upsert_solutions(solutions.read(), read_table(spark, data, "form_posts")))
 
 
-def solution_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def solution_details(spark: SparkSession, data: Data) -> DataFrame:
     """Each activity with the solution text that learners see."""
-    return published.solution_details(*read_tables(spark, data_dir, "stored_activities", "solutions"))
+    return published.solution_details(*read_tables(spark, data, "activities", "solutions"))
 
 
-def solution_editor_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def solution_editor_context(spark: SparkSession, data: Data) -> DataFrame:
     """Each activity with its course's name and the solution that an author starts from."""
-    activities, log, solutions = read_tables(spark, data_dir, "stored_activities", "access_log", "solutions")
-    return published.solution_editor_context(activities, derive_courses(log), solutions)
+    activities, solutions = read_tables(spark, data, "activities", "solutions")
+    courses = read_dimensions(spark, data, "courses")["courses"]
+    return published.solution_editor_context(activities, courses, solutions)
 
 
-def solution_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def solution_backlog(spark: SparkSession, data: Data) -> DataFrame:
     """Per course, the assignments whose learners wait for a solution, the most urgent first."""
-    tables = read_tables(spark, data_dir, "stored_activities", "solutions", "student_works")
+    tables = read_tables(spark, data, "activities", "solutions", "student_works")
     return published.solution_backlog(*tables)
 
 
-def self_check_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+def self_check_forms(spark: SparkSession, data: Data) -> DataFrame:
     """For every work, whether the self-check form is offered and which answer is preselected."""
-    names = ("student_works", "stored_users", "stored_activities", "solutions", "user_roles")
-    return self_checks.self_check_forms(*read_tables(spark, data_dir, *names))
+    names = ("student_works", "users", "activities", "solutions", "user_roles")
+    return self_checks.self_check_forms(*read_tables(spark, data, *names))
 
 
-def self_check_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def self_check_distribution(spark: SparkSession, data: Data) -> DataFrame:
     """How learners rated their work, per activity and answer."""
-    return self_checks.self_check_distribution(read_table(spark, data_dir, "student_works"))
+    return self_checks.self_check_distribution(read_table(spark, data, "student_works"))

@@ -39,10 +39,14 @@ def apply_self_checks(works: DataFrame, posts: DataFrame, users: DataFrame) -> D
     return answered.withColumns(updates).drop("choice", "posted_at")
 
 
+def answered(works: DataFrame) -> DataFrame:
+    """The works whose self-check is not blank."""
+    return works.where(is_not_blank(F.col("self_check")))
+
+
 def self_check_distribution(works: DataFrame) -> DataFrame:
-    """How often each non-blank answer was given per activity, over all classes."""
-    answered = works.where(is_not_blank(F.col("self_check")))
-    return answered.groupBy("activity_id", "self_check").agg(F.count("*").alias("answers"))
+    """How often each answer was given per activity, over all classes."""
+    return answered(works).groupBy("activity_id", "self_check").agg(F.count("*").alias("answers"))
 
 
 def self_check_forms(

@@ -4,64 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.functions.times import PLATFORM_ZONE
 from coursemill.plans.usage import audience, durations, sittings, videos
-from coursemill.sources.tables import read_table, read_tables
+from coursemill.sources.tables import Data, read_table, read_tables
 
 
-def corrected_visits(spark: SparkSession, data_dir: str, *, zone: str = PLATFORM_ZONE) -> DataFrame:
+def corrected_visits(spark: SparkSession, data: Data, *, zone: str = PLATFORM_ZONE) -> DataFrame:
     """The log without stray clicks, with recomputed leave times and local times as text."""
-    return durations.corrected_visits(read_table(spark, data_dir, "access_log"), zone)
+    return durations.corrected_visits(read_table(spark, data, "access_log"), zone)
 
 
-def duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Statistics of each learner's visit durations for videos, assignments and discussions."""
-    return durations.duration_profile(read_table(spark, data_dir, "access_log"))
+    return durations.duration_profile(read_table(spark, data, "access_log"))
 
 
-def approx_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quartiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated quartiles of visit duration per course and activity type."""
-    return durations.approx_duration_quartiles(read_table(spark, data_dir, "access_log"))
+    return durations.approx_duration_quartiles(read_table(spark, data, "access_log"))
 
 
-def watch_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def watch_ratio(spark: SparkSession, data: Data) -> DataFrame:
     """Each video view with the share of the video's length that it lasted."""
-    return videos.watch_ratio(*read_tables(spark, data_dir, "access_log", "video_lengths"))
+    return videos.watch_ratio(*read_tables(spark, data, "access_log", "video_lengths"))
 
 
-def video_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_engagement(spark: SparkSession, data: Data) -> DataFrame:
     """For every video, how many watched it, came back to it and stayed for over half of it."""
-    return videos.video_engagement(*read_tables(spark, data_dir, "access_log", "video_lengths"))
+    return videos.video_engagement(*read_tables(spark, data, "access_log", "video_lengths"))
 
 
-def study_sessions(spark: SparkSession, data_dir: str, *, max_gap_ms: int = 1_800_000) -> DataFrame:
+def study_sessions(spark: SparkSession, data: Data, *, max_gap_ms: int = 1_800_000) -> DataFrame:
     """Each learner's visits grouped into sittings, by default parted by half an hour of inactivity."""
-    return sittings.study_sessions(read_table(spark, data_dir, "access_log"), max_gap_ms)
+    return sittings.study_sessions(read_table(spark, data, "access_log"), max_gap_ms)
 
 
-def online_time_without_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def online_time_without_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """Each learner's summed visit time beside the time really covered, to audit online points."""
-    return sittings.online_time_without_overlap(read_table(spark, data_dir, "access_log"))
+    return sittings.online_time_without_overlap(read_table(spark, data, "access_log"))
 
 
-def effort_before_submission(spark: SparkSession, data_dir: str, *, zone: str = PLATFORM_ZONE) -> DataFrame:
+def effort_before_submission(spark: SparkSession, data: Data, *, zone: str = PLATFORM_ZONE) -> DataFrame:
     """Each work with the time spent on its assignment beforehand and the last video watched."""
-    return sittings.effort_before_submission(*read_tables(spark, data_dir, "student_works", "access_log"), zone)
+    return sittings.effort_before_submission(*read_tables(spark, data, "student_works", "access_log"), zone)
 
 
-def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Visits, users and time by kind for every class, every course and the whole platform."""
-    return audience.usage_rollup(read_table(spark, data_dir, "access_log"))
+    return audience.usage_rollup(read_table(spark, data, "access_log"))
 
 
-def weekly_retention(spark: SparkSession, data_dir: str, *, zone: str = PLATFORM_ZONE) -> DataFrame:
+def weekly_retention(spark: SparkSession, data: Data, *, zone: str = PLATFORM_ZONE) -> DataFrame:
     """Per course, how many of each starting week's users still visit in each later week."""
-    return audience.weekly_retention(read_table(spark, data_dir, "access_log"), zone)
+    return audience.weekly_retention(read_table(spark, data, "access_log"), zone)
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, *, zone: str = PLATFORM_ZONE) -> DataFrame:
+def approx_active_users(spark: SparkSession, data: Data, *, zone: str = PLATFORM_ZONE) -> DataFrame:
     """Estimated active users per course and month, with totals."""
-    return audience.approx_active_users(read_table(spark, data_dir, "access_log"), zone)
+    return audience.approx_active_users(read_table(spark, data, "access_log"), zone)
 
 
-def approx_platform_top_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_platform_top_percent(spark: SparkSession, data: Data) -> DataFrame:
     """Roughly which top percent of the platform each user is in by online time."""
-    return audience.approx_platform_top_percent(read_table(spark, data_dir, "access_log"))
+    return audience.approx_platform_top_percent(read_table(spark, data, "access_log"))

@@ -1,14 +1,6 @@
 """The declared schema of every table, and the keys that identify its rows."""
 
-from pyspark.sql.types import (
-    DataType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 _INTEGER = LongType()
 _TEXT = StringType()
@@ -79,27 +71,40 @@ STUDENT_WORKS = _table(
     self_check_time=_WALL_CLOCK,
 )
 SOLUTIONS = _table(solution_id=_INTEGER, activity_id=_INTEGER, post_text=_TEXT)
+REJECTED_SUBMISSIONS = StructType([*SUBMISSIONS, StructField("reason", _TEXT)])
 MEDAL_AWARDS = _table(
-    course_id=_INTEGER,
-    class_id=_INTEGER,
-    user_id=_INTEGER,
-    category=_TEXT,
-    medal_no=IntegerType(),
-    batch_no=_INTEGER,
+    course_id=_INTEGER, class_id=_INTEGER, user_id=_INTEGER, category=_TEXT, medal_no=IntegerType(), batch_no=_INTEGER
 )
 
-# The tables of a data folder, by name.
-INPUTS = {
+TABLES = {
+    # What the platform exports.
     "access_log": ACCESS_LOG,
     "users_export": USERS,
     "submissions_export": SUBMISSIONS,
+    "form_posts": FORM_POSTS,
+    # What teachers and the registrar keep by hand.
     "video_lengths": VIDEO_LENGTHS,
     "syllabus": SYLLABUS,
     "roster": ROSTER,
-    "form_posts": FORM_POSTS,
-    "stored_users": USERS,
+    # What is stored.
+    "users": USERS,
     "user_roles": USER_ROLES,
-    "stored_activities": ACTIVITIES,
+    "courses": COURSES,
+    "activities": ACTIVITIES,
+    "classes": CLASSES,
+    "enrollment": ENROLLMENT,
     "student_works": STUDENT_WORKS,
     "solutions": SOLUTIONS,
+    "rejected_submissions": REJECTED_SUBMISSIONS,
+}
+
+# The tables that the jobs merge into, and what identifies a row of each.
+KEYS = {
+    "users": ("user_id",),
+    "courses": ("course_id",),
+    "activities": ACTIVITY,
+    "classes": ("class_id",),
+    "enrollment": CLASS_USER,
+    "student_works": WORK,
+    "solutions": ("solution_id",),
 }

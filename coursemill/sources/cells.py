@@ -32,5 +32,5 @@ def _typed(field: StructField) -> Column:
 
 
 def apply_schema(cells: DataFrame, schema: StructType) -> DataFrame:
-    """Cast text columns to `schema`. An unreadable value fails the job, naming its `source_file`."""
-    return cells.select(*[_typed(field).alias(field.name) for field in schema])
+    """Cast text columns to `schema` and keep `source_file`. An unreadable value fails the job, naming the file."""
+    return cells.select(*[_typed(field).alias(field.name) for field in schema], SOURCE_FILE)

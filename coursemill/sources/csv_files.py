@@ -15,17 +15,17 @@ _DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
 def read_csv_files(
     spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str], encoding: str = "UTF-8"
 ) -> DataFrame:
-    """The records of every CSV file under `path`, with columns picked by header. Empty fields are null.
+    """The records of every CSV file under `path`, each with its `source_file`. Empty fields are null.
 
-    The files of one folder must order their columns alike. A file that does not, a missing header and an
-    unreadable value each fail the job.
+    Columns are picked by header, or come from folder names such as `course_id=7`. The files must order their
+    columns alike. A file that does not, a missing header and an unreadable value each fail the job.
     """
-    # Spark refuses GBK and most other encodings without this setting, and looks at it when the plan runs.
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    if encoding.upper() != "UTF-8":
+        # Spark refuses GBK and most other encodings without this setting, and looks at it when the plan runs.
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     fields = spark.read.csv(path, encoding=encoding, enforceSchema=False, mode="FAILFAST", **_DIALECT)
 
-    missing = [headers[name] for name in schema.names if headers[name] not in fields.columns]
-    if missing:
+    if missing := [headers[name] for name in schema.names if headers[name] not in fields.columns]:
         raise ValueError(f"cannot read {path}: the header lacks {', '.join(missing)}")
     cells = fields.select(
         *[F.col(f"`{headers[name]}`").cast("string").alias(name) for name in schema.names],

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill import schemas
+from coursemill.sources.cells import SOURCE_FILE
 from coursemill.sources.csv_files import read_csv_files
-from coursemill.sources.workbooks import read_workbooks
+from coursemill.sources.workbooks import WORKBOOK_NAMES, decode_workbooks
 
-# The column titles in the files. The user export has none to rely on and is read by position.
+# The column titles in the files; any other column goes by its own name. The user export has no titles to rely
+# on and is read by position.
 HEADERS = {
     "access_log": {
         "user_id": "用户id",
@@ -32,22 +34,37 @@ HEADERS = {
         "submit_time": "最后提交时间",
     },
     "video_lengths": {"activity_id": "活动id", "length_s": "时长（秒）"},
-    "syllabus": {"course_id": "course_id", "unit": "单元", "activity_id": "学习活动id"},
-    "roster": {"class_id": "class_id", "student_no": "学号/工号", "real_name": "姓名"},
+    "syllabus": {"unit": "单元", "activity_id": "学习活动id"},
+    "roster": {"student_no": "学号/工号", "real_name": "姓名"},
 }
-TIME_COLUMNS = ("submit_time", "register_time")
+# The tables whose CSV files are usually not in UTF-8.
+CSV_ENCODINGS = {"access_log": "GBK", "syllabus": "GBK"}
+# The columns in which a numeric cell is a spreadsheet date.
+TIME_COLUMNS = ("submit_time", "register_time", "self_check_time", "posted_at")
+
+
+def headers(table: str) -> dict[str, str]:
+    """The title of each column of `table`."""
+    titles = HEADERS.get(table, {})
+    return {name: titles.get(name, name) for name in schemas.TABLES[table].names}
+
+
+def rows_of_workbooks(workbooks: DataFrame, table: str) -> DataFrame:
+    """The rows of `table`, each with its `source_file`, from a batch or a stream of binary files."""
+    titles = None if table == "users_export" else headers(table)
+    return decode_workbooks(workbooks, schemas.TABLES[table], titles, TIME_COLUMNS)
 
 
 def load_workbooks(spark: SparkSession, table: str, path: str) -> DataFrame:
     """The rows of `table` from a workbook or a folder of workbooks."""
-    schema = schemas.INPUTS[table]
-    headers = None if table == "users_export" else _headers(table)
-    return read_workbooks(spark, path, schema, headers, [name for name in schema.names if name in TIME_COLUMNS])
+    workbooks = spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_NAMES).load(path)
+    return rows_of_workbooks(workbooks, table).drop(SOURCE_FILE)
 
 
-def load_csv(spark: SparkSession, table: str, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The rows of `table` from a CSV file or a folder of CSV files in `encoding`."""
-    return read_csv_files(spark, path, schemas.INPUTS[table], _headers(table), encoding)
+def load_csv(spark: SparkSession, table: str, path: str, encoding: str | None = None) -> DataFrame:
+    """The rows of `table` from a CSV file or a folder of CSV files, by default in the table's usual encoding."""
+    encoding = encoding or CSV_ENCODINGS.get(table, "UTF-8")
+    return read_csv_files(spark, path, schemas.TABLES[table], headers(table), encoding).drop(SOURCE_FILE)
 
 
 def load_user_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -63,12 +80,8 @@ def load_log_csv(spark: SparkSession, encodings_by_path: Mapping[str, str]) -> D
 
 def load_course_files(spark: SparkSession, syllabus_path: str, video_lengths_path: str) -> DataFrame:
     """The syllabus (GBK) and video length (UTF-8) files as one listing, marked by `file_kind`."""
-    syllabus = load_csv(spark, "syllabus", syllabus_path, "GBK")
-    video_lengths = load_csv(spark, "video_lengths", video_lengths_path, "UTF-8")
+    syllabus = load_csv(spark, "syllabus", syllabus_path)
+    video_lengths = load_csv(spark, "video_lengths", video_lengths_path)
     return syllabus.select(F.lit("syllabus").alias("file_kind"), "*").unionByName(
         video_lengths.withColumn("file_kind", F.lit("video_lengths")), allowMissingColumns=True
     )
-
-
-def _headers(table: str) -> dict[str, str]:
-    return HEADERS.get(table) or {name: name for name in schemas.INPUTS[table].names}

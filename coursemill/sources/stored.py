@@ -71,6 +71,11 @@ class StoredTable:
         """Store `rows` as the whole table and return them as written, undeclared columns included."""
         return self._write(rows, f"{self._next_version():08d}-{_SNAPSHOT}")
 
+    def store_initial(self) -> None:
+        """Write `initial` unless the table is written already, so that changes have a fixed base."""
+        if self.initial is not None and not self.is_written():
+            self.replace(self.read())
+
     def apply(self, changes: DataFrame, tag: str) -> DataFrame:
         """Upsert `changes` by key, or append them, at most once per `tag`; return what is stored under it.
 
@@ -85,6 +90,10 @@ class StoredTable:
             self.replace(self.read())
         return written.drop(_VERSION)
 
+    def is_written(self) -> bool:
+        """Whether anything has been stored, after which `initial` no longer matters."""
+        return any(map(self._is_complete, self._newest_first()))
+
     def has(self, tag: str) -> bool:
         """Whether changes were stored under `tag`."""
         return self._tagged_folder(tag) is not None

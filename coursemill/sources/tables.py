@@ -1,28 +1,106 @@
-"""Read the Parquet tables of a data folder with their declared schemas."""
+"""Find the tables that a job needs, in whichever format they are kept, and read them with their schemas."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coursemill import schemas
+from coursemill.session import run_together
+from coursemill.sources import exports, files
+from coursemill.sources.scratch import scratch_folder
+from coursemill.sources.warehouse import Warehouse
+
+FORMATS = ("parquet", "xlsx", "csv")
+# In a data folder these two are named so that they cannot be taken for exports.
+FILE_NAMES = {"users": "stored_users", "activities": "stored_activities"}
+
+
+@dataclass(frozen=True)
+class Locations:
+    """Where the tables are. Every job also accepts a plain path, which stands for `Locations(path)`.
+
+    `folder` holds each table as a file or a folder of files named `<table>.parquet`, `.xlsx` or `.csv`.
+    `paths` places single tables elsewhere; a path with any other ending is read as Parquet. `encodings` overrides
+    the usual encoding of a table's CSV files. `warehouse` is where jobs store tables, and once it has a table
+    all jobs read it from there.
+    """
 
+    folder: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
+    encodings: Mapping[str, str] = field(default_factory=dict)
+    warehouse: str | None = None
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table, as one file or as a folder of files."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    def __post_init__(self) -> None:
+        if unknown := sorted({*self.paths, *self.encodings} - set(schemas.TABLES)):
+            raise ValueError(f"unknown tables {', '.join(unknown)}; choose from {', '.join(schemas.TABLES)}")
+
+
+Data = str | Locations
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a Parquet table. A missing column, which Spark would fill with nulls, fails."""
     present = spark.read.parquet(path).columns
-    missing = [name for name in schema.names if name not in present]
-    if missing:
+    if missing := [name for name in schema.names if name not in present]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def find_table(spark: SparkSession, data: Data, name: str) -> DataFrame | None:
+    """A table from the warehouse, or else from its files; None if it is in neither."""
+    locations = _locations(data)
+    if locations.warehouse:
+        stored = Warehouse(spark, locations.warehouse).table(name)
+        if stored.is_written():
+            return stored.read()
+    return _from_files(spark, locations, name)
+
+
+def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """Like `find_table`, for a table that the job cannot do without."""
+    rows = find_table(spark, data, name)
+    if rows is None:
+        raise FileNotFoundError(f"no table {FILE_NAMES.get(name, name)} in {data}")
+    return rows
+
+
+def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
+    """Several tables, whose files are listed and checked side by side."""
+    return run_together(spark, [partial(read_table, spark, data, name) for name in names])
+
+
+def open_warehouse(spark: SparkSession, data: Data) -> Warehouse:
+    """The warehouse, whose tables start from their files where there are any.
+
+    If none is named, a new one in the shared scratch folder makes the job a harmless trial run.
+    """
+    locations = _locations(data)
+    root = locations.warehouse or scratch_folder(spark, "warehouse")
+    return Warehouse(spark, root, cache(partial(_from_files, spark, locations)))
+
+
+def _locations(data: Data) -> Locations:
+    return data if isinstance(data, Locations) else Locations(str(data))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name), schemas.INPUTS[name])
+def _path(spark: SparkSession, locations: Locations, name: str) -> str | None:
+    if name in locations.paths or locations.folder is None:
+        return locations.paths.get(name)
+    stem = f"{locations.folder.rstrip('/')}/{FILE_NAMES.get(name, name)}"
+    return next((path for ending in FORMATS if files.exists(spark, path := f"{stem}.{ending}")), None)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+def _from_files(spark: SparkSession, locations: Locations, name: str) -> DataFrame | None:
+    path = _path(spark, locations, name)
+    if path is None:
+        return None
+    match path.rstrip("/").rpartition(".")[2].lower():
+        case "xlsx":
+            return exports.load_workbooks(spark, name, path)
+        case "csv":
+            return exports.load_csv(spark, name, path, locations.encodings.get(name))
+        case _:
+            return read_parquet(spark, path, schemas.TABLES[name])

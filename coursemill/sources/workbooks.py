@@ -1,4 +1,4 @@
-"""Read a folder of XLSX workbooks as one table.
+"""Turn XLSX workbooks into one table.
 
 A workbook cannot be split, but the format limits a sheet to about a million rows, so a file is a bounded
 unit of work. Spark spreads the files over tasks, the tasks stream out text cells, and Spark types them.
@@ -9,66 +9,72 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from coursemill.sources import sheet
 from coursemill.sources.cells import SOURCE_FILE, apply_schema
 from coursemill.sources.sheet import FirstSheet
 
+# A name that starts with '~' is the lock file of a workbook that somebody has open.
+WORKBOOK_NAMES = "[!~]*.{xlsx,XLSX}"
 ROWS_PER_BATCH = 10_000
 
 # Executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sheet)
 
 
-def read_workbooks(
-    spark: SparkSession,
-    path: str,
+def decode_workbooks(
+    workbooks: DataFrame,
     schema: StructType,
     headers: Mapping[str, str] | None = None,
     time_columns: Collection[str] = (),
 ) -> DataFrame:
-    """The data rows of the first sheet of every workbook under `path`. Empty cells are null.
+    """The data rows of the first sheet of each `binaryFile` row, with their `source_file`. Empty cells are null.
 
     `headers` maps each column to its title in the first row; workbooks may order them freely and hold
-    others. Without it, columns go by position and the first row must be exactly as wide as `schema`.
-    Numeric cells in `time_columns` are spreadsheet dates. A workbook that does not fit fails the job.
+    others. Without it, columns go by position and the first row must be exactly as wide as `schema`. A column
+    can also come from folder names such as `class_id=7`. Numeric cells in `time_columns` are spreadsheet dates.
+    A workbook that does not fit fails the job.
     """
-    names = schema.names
-    output_names = [*names, SOURCE_FILE]
+    per_file = [SOURCE_FILE, *[name for name in schema.names if name in workbooks.columns]]
+    in_sheet = [name for name in schema.names if name not in per_file]
 
     def locate(title_row: dict[int, str]) -> list[int]:
         if headers is None:
             width = max(title_row, default=-1) + 1
-            if width != len(names):
-                raise ValueError(f"the header has {width} columns, not {len(names)}")
+            if width != len(in_sheet):
+                raise ValueError(f"the header has {width} columns, not {len(in_sheet)}")
             return list(range(width))
         found = {title: position for position, title in reversed(title_row.items())}
-        missing = [headers[name] for name in names if headers[name] not in found]
-        if missing:
+        if missing := [headers[name] for name in in_sheet if headers[name] not in found]:
             raise ValueError(f"the header lacks {', '.join(missing)}")
-        return [found[headers[name]] for name in names]
+        return [found[headers[name]] for name in in_sheet]
 
-    def decode(file: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    def decode(content: bytes, file_values: list[pa.Scalar]) -> Iterator[pa.RecordBatch]:
         first_sheet = FirstSheet(content)
         rows = first_sheet.rows()
         positions = locate(next(rows, {}))
         while batch := list(islice(rows, ROWS_PER_BATCH)):
-            columns = {name: [row.get(position) for row in batch] for name, position in zip(names, positions)}
-            for name in time_columns:
-                columns[name] = [first_sheet.time_text(cell) for cell in columns[name]]
-            arrays = [pa.array(cells, pa.string()) for cells in columns.values()]
-            yield pa.record_batch([*arrays, pa.repeat(file, len(batch))], output_names)
+            columns = [pa.repeat(value, len(batch)) for value in file_values]
+            for name, position in zip(in_sheet, positions):
+                cells = [row.get(position) for row in batch]
+                if name in time_columns:
+                    cells = [first_sheet.time_text(cell) for cell in cells]
+                columns.append(pa.array(cells, pa.string()))
+            yield pa.record_batch(columns, per_file + in_sheet)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
+            for content, *file_values in zip(*batch.columns):
                 try:
-                    yield from decode(file, content.as_py())
+                    yield from decode(content.as_py(), file_values)
                 except Exception as error:
-                    raise ValueError(f"cannot read workbook {file}: {error}") from error
+                    raise ValueError(f"cannot read workbook {file_values[0]}: {error}") from error
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{xlsx,XLSX}").load(path)
-    text_schema = StructType([StructField(name, StringType()) for name in output_names])
-    return apply_schema(files.select("path", "content").mapInArrow(decode_all, text_schema), schema)
+    contents = workbooks.withColumnRenamed("path", SOURCE_FILE).select(
+        "content", *[F.col(name).cast("string") for name in per_file]
+    )
+    text_schema = StructType([StructField(name, StringType()) for name in per_file + in_sheet])
+    return apply_schema(contents.mapInArrow(decode_all, text_schema), schema)

@@ -17,11 +17,13 @@ from coursemill.operators.latest import greatest_per_key
 from coursemill.plans.refresh.dimensions import Dimensions, derive_dimensions
 from coursemill.plans.refresh.submissions import check_submissions, latest_submissions
 from coursemill.plans.refresh.users import USER_DETAILS, named_users
-from coursemill.plans.refresh.warehouse import REJECTED_SUBMISSIONS, Warehouse
-from coursemill.schemas import ACCESS_LOG, SUBMISSIONS, USERS, WORK
+from coursemill.schemas import REJECTED_SUBMISSIONS, SUBMISSIONS, USERS, WORK
 from coursemill.session import run_together
+from coursemill.sources.cells import SOURCE_FILE
 from coursemill.sources.stored import REMOVED, StoredTable
-from coursemill.streaming.runner import Landing, follow
+from coursemill.sources.warehouse import Warehouse
+from coursemill.streaming.landing import Landing
+from coursemill.streaming.runner import Batch, follow
 
 _NUMBERED_USERS = StructType([*USERS, StructField("export_no", IntegerType())])
 _SUBMITTED = ("attachment", "submit_time")
@@ -36,31 +38,34 @@ _VERDICTS = StructType(
 )
 
 
-def sync_users(users: Landing, warehouse: Warehouse) -> DataFrame:
+def sync_users(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Merge landed user files into `users` and return it, with the `export_no` that each row came from.
 
-    Files in a subfolder `export_no=2` beat those in `export_no=1`, whichever are picked up first.
+    Files in a subfolder `export_no=2` beat those in `export_no=1`, whichever are picked up first, and both beat
+    files without a number.
     """
-    table = replace(warehouse.table("users"), schema=_NUMBERED_USERS)
-    exported = named_users(users.read(warehouse.spark, _NUMBERED_USERS))
+    export_no = F.regexp_extract(SOURCE_FILE, r"/export_no=(\d+)/", 1).try_cast("int")
+    exported = named_users(landing.read(warehouse.spark, "users_export")).withColumn("export_no", export_no)
+    table = warehouse.table("users")
     follow(greatest_per_key(exported, table.key, ["export_no", *USER_DETAILS]), table)
-    return table.read()
+    return replace(table, schema=_NUMBERED_USERS).read()
 
 
-def sync_dimensions(log: Landing, warehouse: Warehouse) -> Dimensions:
+def sync_dimensions(landing: Landing, warehouse: Warehouse) -> Dimensions:
     """Merge landed log files into courses, activities, classes and enrolments, and return the four tables."""
-    updates = derive_dimensions(log.read(warehouse.spark, ACCESS_LOG))
+    updates = derive_dimensions(landing.read(warehouse.spark, "access_log"))
     run_together(warehouse.spark, [partial(follow, rows, warehouse.table(name)) for name, rows in updates.items()])
     return {name: warehouse.read(name) for name in updates}
 
 
-def sync_student_works(submissions: Landing, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
+def sync_student_works(landing: Landing, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
     """Merge landed submission files into `student_works` and return it.
 
     Earlier verdicts are reviewed first: a rejected work is accepted once the log rows it needs have landed, and
     an accepted one is taken back if its class turns out to belong to a course that does not allow it.
     """
     verdicts, works = _verdicts(warehouse), warehouse.table("student_works")
+    works.store_initial()
 
     if last_tag := verdicts.last_tag():
         # The last run may have stopped between its verdicts and their effect.
@@ -71,21 +76,20 @@ def sync_student_works(submissions: Landing, dimensions: Dimensions, warehouse:
             verdicts.apply(revised, review_tag)
             _carry_out(verdicts, works, review_tag)
 
-    def settle(batch) -> None:
-        verdicts.apply(_with_originals(check_submissions(batch.changes, dimensions), batch.changes, verdicts, works), batch.tag)
+    def settle(batch: Batch) -> None:
+        verdicts.apply(check_submissions(_with_originals(batch.changes, verdicts, works), dimensions), batch.tag)
         _carry_out(verdicts, works, batch.tag)
 
-    latest = StoredTable(warehouse.spark, f"{warehouse.root}/latest_submissions", SUBMISSIONS, WORK)
-    follow(latest_submissions(submissions.read(warehouse.spark, SUBMISSIONS)), latest, settle)
+    latest = latest_submissions(landing.read(warehouse.spark, "submissions_export"))
+    follow(latest, warehouse.own_table("latest_submissions", SUBMISSIONS, WORK), settle)
     return works.read()
 
 
-def sync_all(users: Landing, log: Landing, submissions: Landing, warehouse: Warehouse) -> DataFrame:
-    """Take in everything that has landed in the three folders and return `student_works`."""
-    _, dimensions = run_together(
-        warehouse.spark, [partial(sync_users, users, warehouse), partial(sync_dimensions, log, warehouse)]
-    )
-    return sync_student_works(submissions, dimensions, warehouse)
+def sync_all(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Take in all users, log rows and submissions that have landed, and return `student_works`."""
+    first_steps = [partial(sync_users, landing, warehouse), partial(sync_dimensions, landing, warehouse)]
+    _, dimensions = run_together(warehouse.spark, first_steps)
+    return sync_student_works(landing, dimensions, warehouse)
 
 
 def waiting_submissions(warehouse: Warehouse) -> DataFrame:
@@ -94,15 +98,17 @@ def waiting_submissions(warehouse: Warehouse) -> DataFrame:
 
 
 def _verdicts(warehouse: Warehouse) -> StoredTable:
-    return StoredTable(warehouse.spark, f"{warehouse.root}/submission_verdicts", _VERDICTS, WORK)
+    return warehouse.own_table("submission_verdicts", _VERDICTS, WORK)
 
 
-def _with_originals(checked: DataFrame, changes: DataFrame, verdicts: StoredTable, works: StoredTable) -> DataFrame:
-    keys = changes.select(*WORK)
+def _with_originals(submissions: DataFrame, verdicts: StoredTable, works: StoredTable) -> DataFrame:
+    """Add `original`: what an earlier verdict remembers of the work, or else what is stored for it now."""
+    keys = submissions.select(*WORK)
     remembered = verdicts.read(matching=keys).select(*WORK, F.struct("original").alias("earlier"))
     stored = works.read(matching=keys).select(*WORK, F.struct(*_SUBMITTED).alias("stored"))
     original = F.when(F.col("earlier").isNull(), F.col("stored")).otherwise(F.col("earlier.original"))
-    return lookup(lookup(checked, remembered, WORK), stored, WORK).select(*checked.columns, original.alias("original"))
+    joined = submissions.join(remembered, list(WORK), "left").join(stored, list(WORK), "left")
+    return joined.select(*submissions.columns, original.alias("original"))
 
 
 def _revised(verdicts: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -126,7 +132,8 @@ def _carry_out(verdicts: StoredTable, works: StoredTable, tag: str) -> None:
     wanted = F.when(F.col("reason").isNull(), F.struct(*_SUBMITTED)).otherwise(F.col("original"))
     stored = works.read(matching=decided.select(*WORK)).withColumn("stored", F.struct(*_SUBMITTED))
     changes = (
-        lookup(decided.select(*WORK, wanted.alias("wanted")), stored, WORK)
+        decided.select(*WORK, wanted.alias("wanted"))
+        .join(stored, list(WORK), "left")
         .where(~F.col("wanted").eqNullSafe(F.col("stored")))
         .withColumns({name: F.col("wanted")[name] for name in _SUBMITTED})
         .select(*works.schema.names, F.col("wanted").isNull().alias(REMOVED))

@@ -3,27 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coursemill.operators.joins import lookup
 from coursemill.sources.stored import REMOVED, StoredTable
 
 
-@dataclass(frozen=True)
-class Landing:
-    """A folder into which complete Parquet files are moved as they arrive."""
-
-    folder: str
-    max_files_per_batch: int = 10_000
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.max_files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest, as a copied export may well be.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder)
-
-
 @dataclass(frozen=True)
 class Batch:
     """The rows that one micro-batch stored."""
@@ -50,6 +36,7 @@ def follow(updates: DataFrame, table: StoredTable, then: Callable[[Batch], None]
         if then:
             then(Batch(number, tag, changes))
 
+    table.store_initial()
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_checkpoint")
     query = writer.trigger(availableNow=True).foreachBatch(store).start()
     try:
@@ -86,4 +73,5 @@ def follow_totals(
         adjusted = adjusted.withColumns({name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in measures})
         totals.apply(adjusted.drop("stored").withColumn(REMOVED, all_zero), batch.tag)
 
+    totals.store_initial()
     follow(updates, details, adjust)

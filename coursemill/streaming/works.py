@@ -1,47 +1,47 @@
 """Live counts over submissions and self-checks, in which a later version moves a work to another count."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import lookup
 from coursemill.plans.progress import attendance
 from coursemill.plans.solutions import self_checks
-from coursemill.schemas import CLASS_USER, FORM_POSTS, SUBMISSIONS, WORK
-from coursemill.sources.stored import StoredTable
-from coursemill.streaming.runner import Landing, follow_totals
+from coursemill.schemas import CLASS_USER, WORK
+from coursemill.sources.warehouse import Warehouse
+from coursemill.streaming.landing import Landing
+from coursemill.streaming.runner import follow_totals
 
 
-def weekly_attendance(spark: SparkSession, submissions: Landing, state_dir: str) -> DataFrame:
+def weekly_attendance(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Update and return each learner's works per ISO week. A work counts in the week of its last submission."""
     last_times = (
-        submissions.read(spark, SUBMISSIONS)
+        landing.read(warehouse.spark, "submissions_export")
         .dropna(subset=["class_id", "submit_time"])
         .groupBy(*WORK)
         .agg(F.max("submit_time").alias("submit_time"))
     )
-    works = StoredTable(spark, f"{state_dir}/submit_times", last_times.schema, WORK)
-    schema = attendance.weekly_attendance(works.read()).schema
-    weeks = StoredTable(spark, f"{state_dir}/weekly_attendance", schema, [*CLASS_USER, "iso_year", "iso_week"])
+    works = warehouse.own_table("submit_times", last_times.schema, WORK)
+    schema = attendance.weekly_attendance(last_times).schema
+    weeks = warehouse.own_table("weekly_attendance", schema, [*CLASS_USER, "iso_year", "iso_week"])
     follow_totals(last_times, works, weeks, attendance.weekly_attendance)
     return weeks.read()
 
 
-def self_check_distribution(
-    spark: SparkSession, posts: Landing, users: DataFrame, works: DataFrame, state_dir: str
-) -> DataFrame:
+def self_check_distribution(landing: Landing, users: DataFrame, works: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update and return the answers per activity: a work's last posted one, or else its stored one.
 
-    `users` and `works` must be the same on every call with the same `state_dir`.
+    The stored answers are taken from `works` on the first run. A post counts if its user and work are known
+    when it arrives.
     """
-    for_stored_works = lookup(self_checks.valid_posts(posts.read(spark, FORM_POSTS), users), works, WORK, "left_semi")
-    posted = self_checks.latest_answers(for_stored_works).select(*WORK, F.col("choice").alias("self_check"))
-    answers = StoredTable(spark, f"{state_dir}/answers", posted.schema, WORK, initial=works)
+    posts = self_checks.valid_posts(landing.read(warehouse.spark, "form_posts"), users)
+    latest = self_checks.latest_answers(lookup(posts, works, WORK, "left_semi"))
+    posted = latest.select(*WORK, F.col("choice").alias("self_check"))
+    answers = replace(warehouse.own_table("answers", posted.schema, WORK), initial=self_checks.answered(works))
 
     stored_counts = self_checks.self_check_distribution(works)
-    counts = StoredTable(
-        spark, f"{state_dir}/self_check_distribution", stored_counts.schema, ["activity_id", "self_check"]
-    )
-    if not counts.snapshot_path():
-        counts.replace(stored_counts)
+    counts = warehouse.own_table("self_check_distribution", stored_counts.schema, ["activity_id", "self_check"])
+    counts = replace(counts, initial=stored_counts)
     follow_totals(posted, answers, counts, self_checks.self_check_distribution)
     return counts.read()
