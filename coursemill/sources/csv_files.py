@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from coursemill.sources.cells import SOURCE_FILE, apply_schema
 
@@ -18,12 +18,16 @@ def read_csv_files(
     """The records of every CSV file under `path`, each with its `source_file`. Empty fields are null.
 
     Columns are picked by header, or come from folder names such as `course_id=7`. The files must order their
-    columns alike. A file that does not, a missing header and an unreadable value each fail the job.
+    columns alike and, if `schema` holds text, end their lines alike. A file that does not, a missing header and an
+    unreadable value each fail the job.
     """
     if encoding.upper() != "UTF-8":
         # Spark refuses GBK and most other encodings without this setting, and looks at it when the plan runs.
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    fields = spark.read.csv(path, encoding=encoding, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    # Left to detect each file's line ending, Spark would also rewrite it inside quoted text.
+    has_text = any(field.dataType == StringType() for field in schema)
+    ending = _line_ending(spark, path) if has_text else None
+    fields = spark.read.csv(path, encoding=encoding, lineSep=ending, enforceSchema=False, mode="FAILFAST", **_DIALECT)
 
     if missing := [headers[name] for name in schema.names if headers[name] not in fields.columns]:
         raise ValueError(f"cannot read {path}: the header lacks {', '.join(missing)}")
@@ -32,3 +36,8 @@ def read_csv_files(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
     )
     return apply_schema(cells, schema)
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    header = spark.read.text(path, lineSep="\n").select(F.col("value").cast("binary")).first()
+    return "\r\n" if header and b"\r" in header.value else "\n"
