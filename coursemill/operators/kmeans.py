@@ -27,6 +27,7 @@ def kmeans(
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     centres = _best_start(points, weights, min(k, len(points)), np.random.default_rng(seed))
+    centres = centres[centres.sum(axis=1).argsort()]
     means, _ = _lloyd_pass(rows, columns, centres, centres)
     while True:
         next_means, misplaced = _lloyd_pass(rows, columns, means, centres)
@@ -39,8 +40,8 @@ def kmeans(
 
 
 def _squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
-    sums = [" + ".join(f"pow(`{name}` - ({x!r}D), 2)" for name, x in zip(columns, centre)) for centre in centres.tolist()]
-    return F.expr(f"array({', '.join(sums)})")
+    squares = [[f"pow(`{name}` - ({x!r}D), 2)" for name, x in zip(columns, centre)] for centre in centres.tolist()]
+    return F.array(*[F.expr(" + ".join(terms)) for terms in squares])
 
 
 def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:

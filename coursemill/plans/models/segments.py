@@ -6,23 +6,20 @@ from pyspark.sql import functions as F
 from coursemill.operators.kmeans import kmeans
 from coursemill.plans.badges.features import MEASURES
 from coursemill.schemas import LEARNER
-from coursemill.sources.scratch import materialize
+from coursemill.sources.scratch import materialize_and_measure
 
 
 def learner_segments(features: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Each learner's `segment` and `distance` from its mean.
+    """Each learner's `segment`, numbered from the least engaged up, and `distance` from its mean.
 
-    The measures have long tails and different units, so they are compared as standardised logarithms.
+    The measures have long tails and different units, so they are compared as logarithms in units of their
+    standard deviation.
     """
-    logged = materialize(features.withColumns({name: F.log1p(name) for name in MEASURES}), "log-features")
-    shapes = logged.select(
-        *[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in MEASURES]
-    ).first()
-    standardised = logged.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-            for name, (mean, deviation, varies) in zip(MEASURES, shapes)
-        }
-    )
+    logarithms = features.withColumns({name: F.log1p(name) for name in MEASURES})
+    deviations = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in MEASURES}
+    logarithms, deviations = materialize_and_measure(logarithms, "log-features", **deviations)
+    # The last digits of a deviation depend on the order of summing, and must not reach the seeded choice of starts.
+    scales = {name: 1 / float(f"{deviation:.8g}") if deviation else 0.0 for name, deviation in deviations.items()}
+    standardised = logarithms.withColumns({name: F.col(name) * scale for name, scale in scales.items()})
     clustered = kmeans(standardised, MEASURES, segments, seed)
     return clustered.select(*LEARNER, F.col("cluster").alias("segment"), "distance")
