@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.operators.joins import restrict
-from coursemill.plans.badges import features, history, medals, scores, units
+from coursemill.plans.badges import audit, features, history, medals, scores, units
 from coursemill.plans.badges.rules import (
     DEFAULT_MEDAL_NAMES,
     DEFAULT_MESSAGES,
@@ -117,3 +117,8 @@ def unit_funnel(spark: SparkSession, data: Data) -> DataFrame:
 def activity_sets(spark: SparkSession, data: Data) -> DataFrame:
     """The activities that each unit requires and that each learner has visited."""
     return units.activity_sets(*_visited_and_syllabus(spark, data))
+
+
+def course_file_findings(spark: SparkSession, data: Data, *, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Mistakes in the video lengths and the syllabus that cost learners points or medals."""
+    return audit.course_file_findings(*read_tables(spark, data, "access_log", "video_lengths", "syllabus"), rules)

@@ -4,16 +4,16 @@ Every log row counts here, however short. The four `derive_` functions accept a
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.latest import latest_per_key
 from coursemill.operators.merge import UNCHANGED, insert_missing, upsert
-from coursemill.schemas import ACTIVITY, CLASS_USER, ENROLLMENT
+from coursemill.operators.unions import stack
+from coursemill.schemas import ACTIVITY, CLASS_USER
 from coursemill.session import run_together
-from coursemill.sources.database import Database
 from coursemill.sources.tables import Data, find_table, read_table
 from coursemill.sources.warehouse import Warehouse
 
@@ -98,24 +98,13 @@ def refresh_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
 
 def stacked(dimensions: Dimensions, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The four tables as one listing, marked by `table_name`. Columns that a table lacks are null."""
-    parts = []
-    for name, rows in dimensions.items():
-        if column := _NAME_COLUMNS.get(name):
-            rows = rows.withColumnsRenamed({column: "name", f"previous_{column}": "old_name"})
-        parts.append(rows.withColumn("table_name", F.lit(name)))
-    listing = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return listing.select(*_STACKED_COLUMNS, *extra_columns)
+    new_names = {column: "name" for column in _NAME_COLUMNS.values()}
+    new_names.update({f"previous_{column}": "old_name" for column in _NAME_COLUMNS.values()})
+    alike = {name: rows.withColumnsRenamed(new_names) for name, rows in dimensions.items()}
+    return stack(alike, "table_name").select(*_STACKED_COLUMNS, *extra_columns)
 
 
 def dimension_changes(log: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Refresh the four tables and list the rows that were inserted or updated, with their old names."""
     refreshed = stacked(refresh_dimensions(log, warehouse), ["old_name", "action"])
     return refreshed.where(F.col("action") != UNCHANGED)
-
-
-def append_enrollment(log: DataFrame, database: Database, table: str) -> DataFrame:
-    """Insert the log's enrolments that a database table lacks; return the table, marking the `appended` rows."""
-    key = ["user_id", "class_id"]
-    appended = database.append_missing(table, derive_enrollment(log), key).withColumn("appended", F.lit(True))
-    stored = database.read(table, ENROLLMENT, split_by="user_id")
-    return stored.join(appended, key, "left").fillna(False, ["appended"])

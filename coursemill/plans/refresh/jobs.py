@@ -4,12 +4,19 @@ They keep the stored tables in the warehouse that `data` names. If it names none
 `spark.checkpoint.dir`, which makes a safe trial run.
 """
 
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemill.plans.refresh import daily, date_range, dimensions, name_history, quality, submissions, users
+from coursemill.plans.refresh import daily, date_range, dimensions, name_history, quality, submissions, transfer, users
+from coursemill.schemas import KEYS
+from coursemill.sources.database import Database
 from coursemill.sources.scratch import scratch_folder
 from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables
 
+NO_PROPERTIES: Mapping[str, str] = MappingProxyType({})
+
 
 def sync_all(spark: SparkSession, data: Data) -> DataFrame:
     """The daily refresh: merge the three exports into the six stored tables and count what changed."""
@@ -28,6 +35,11 @@ def sync_dimensions(spark: SparkSession, data: Data) -> DataFrame:
     return dimensions.stacked(dimensions.refresh_dimensions(log, open_warehouse(spark, data)))
 
 
+def dimension_changes(spark: SparkSession, data: Data) -> DataFrame:
+    """Refresh courses, activities, classes and enrolments, and list only what changed, with the old names."""
+    return dimensions.dimension_changes(read_table(spark, data, "access_log"), open_warehouse(spark, data))
+
+
 def sync_student_works(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the valid submissions into the stored works, set the others aside, and list the works."""
     export, log = read_tables(spark, data, "submissions_export", "access_log")
@@ -53,6 +65,12 @@ def export_quality_report(spark: SparkSession, data: Data) -> DataFrame:
     return quality.export_quality_report(*exports)
 
 
+def broken_references(spark: SparkSession, data: Data) -> DataFrame:
+    """The users and activities that stored works, roles and solutions name but that are not stored."""
+    names = ("users", "activities", "student_works", "user_roles", "solutions")
+    return quality.broken_references(*read_tables(spark, data, *names))
+
+
 def activity_name_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each activity's successive names and when each was in use."""
     return name_history.activity_name_history(read_table(spark, data, "access_log"))
@@ -69,3 +87,28 @@ def export_date_range(
     """Write the log rows from `start` until before `end` as an export and return them."""
     rows = date_range.in_date_range(read_table(spark, data, "access_log"), start, end)
     return date_range.write_export(rows, export_dir or scratch_folder(spark, "log-export"))
+
+
+def import_tables(
+    spark: SparkSession,
+    data: Data,
+    *,
+    url: str,
+    properties: Mapping[str, str] = NO_PROPERTIES,
+    names: Sequence[str] = (*KEYS, "user_roles"),
+) -> DataFrame:
+    """Fill the warehouse from the tables of a SQL database, given its JDBC `url`."""
+    return transfer.import_tables(Database(spark, url, properties), names, open_warehouse(spark, data))
+
+
+def publish_tables(
+    spark: SparkSession,
+    data: Data,
+    *,
+    url: str,
+    properties: Mapping[str, str] = NO_PROPERTIES,
+    names: Sequence[str] = tuple(KEYS),
+) -> DataFrame:
+    """Bring a SQL database up to date with the stored tables, sending only the rows that differ."""
+    tables = dict(zip(names, read_tables(spark, data, *names)))
+    return transfer.publish_tables(tables, Database(spark, url, properties))

@@ -1,4 +1,4 @@
-"""Count, before a refresh, what the cleaning rules will drop or have to settle."""
+"""Checks around a refresh: what the cleaning rules will meet in the exports, and what the stored tables lack."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.numbers import sum_if
+from coursemill.operators.unions import stack
 from coursemill.plans.refresh.dimensions import ACTIVITY_PLACEHOLDER, COURSE_PLACEHOLDER
 from coursemill.plans.visits import SHORT_VISIT_S
 from coursemill.schemas import WORK
@@ -23,14 +24,35 @@ def export_quality_report(log: DataFrame, users: DataFrame, submissions: DataFra
     }
     user_checks = {"no_user_name": F.col("user_name").isNull()}
     submission_checks = {"no_class": no_class, "no_time": F.col("submit_time").isNull()}
-    return (
-        _profile("access_log", log, log_checks)
-        .unionByName(_profile("users_export", users, user_checks, key=["user_id"]))
-        .unionByName(_profile("submissions_export", submissions, submission_checks, key=WORK))
-    )
+    profiles = {
+        "access_log": _profile(log, log_checks),
+        "users_export": _profile(users, user_checks, key=["user_id"]),
+        "submissions_export": _profile(submissions, submission_checks, key=WORK),
+    }
+    return stack(profiles, "table_name")
+
+
+def broken_references(
+    users: DataFrame, activities: DataFrame, works: DataFrame, user_roles: DataFrame, solutions: DataFrame
+) -> DataFrame:
+    """Each user or activity that stored rows name but that is not stored, with the number of rows `affected`.
+
+    Nothing enforces these references, and the reports leave such rows out.
+    """
+
+    def unknown(column: str, known: DataFrame, **referring: DataFrame) -> DataFrame:
+        named = stack({name: rows.select(column) for name, rows in referring.items()}, "table_name")
+        counts = named.groupBy("table_name", column).agg(F.count("*").alias("affected"))
+        return counts.join(known.select(column).distinct(), column, "left_anti").withColumnRenamed(column, "missing_id")
+
+    by_column = {
+        "user_id": unknown("user_id", users, student_works=works, user_roles=user_roles),
+        "activity_id": unknown("activity_id", activities, student_works=works, solutions=solutions),
+    }
+    return stack(by_column, "column_name").select("table_name", "column_name", "missing_id", "affected")
 
 
-def _profile(table: str, rows: DataFrame, row_checks: Mapping[str, Column], key: Sequence[str] = ()) -> DataFrame:
+def _profile(rows: DataFrame, row_checks: Mapping[str, Column], key: Sequence[str] = ()) -> DataFrame:
     """All checks of one export in one scan: the row checks, repeated rows and, given a key, conflicts."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     checks = {name: sum_if(condition, "copies") for name, condition in row_checks.items()}
@@ -46,4 +68,4 @@ def _profile(table: str, rows: DataFrame, row_checks: Mapping[str, Column], key:
         for name, affected in checks.items()
     ]
     totals = counted.agg(F.array(*results).alias("results"), F.zeroifnull(F.sum("copies")).alias("total_rows"))
-    return totals.select(F.lit(table).alias("table_name"), F.inline("results"), "total_rows")
+    return totals.select(F.inline("results"), "total_rows")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill import schemas
+from coursemill.operators.unions import stack
 from coursemill.sources.cells import SOURCE_FILE
 from coursemill.sources.csv_files import read_csv_files
 from coursemill.sources.workbooks import WORKBOOK_NAMES, decode_workbooks
@@ -80,8 +81,5 @@ def load_log_csv(spark: SparkSession, encodings_by_path: Mapping[str, str]) -> D
 
 def load_course_files(spark: SparkSession, syllabus_path: str, video_lengths_path: str) -> DataFrame:
     """The syllabus (GBK) and video length (UTF-8) files as one listing, marked by `file_kind`."""
-    syllabus = load_csv(spark, "syllabus", syllabus_path)
-    video_lengths = load_csv(spark, "video_lengths", video_lengths_path)
-    return syllabus.select(F.lit("syllabus").alias("file_kind"), "*").unionByName(
-        video_lengths.withColumn("file_kind", F.lit("video_lengths")), allowMissingColumns=True
-    )
+    paths = {"syllabus": syllabus_path, "video_lengths": video_lengths_path}
+    return stack({table: load_csv(spark, table, path) for table, path in paths.items()}, "file_kind")
