@@ -28,7 +28,8 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 def in_order(unsorted) -> list[tuple]:
     def key(row: tuple) -> list:
         exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-        return [[type(value) is float for value in row], exact, [value for value in row if isinstance(value, float)]]
+        inexact = [value for value in row if isinstance(value, float)]
+        return [[isinstance(value, float) for value in row], exact, inexact]
 
     return sorted(unsorted, key=key)
 
@@ -40,12 +41,13 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert all(map(_is_close, got, wanted)), f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names, column types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Require the same column names, column types and rows, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
     assert_same_rows(tuples(actual), tuples(expected))
+    return actual.num_rows
 
 
 def _plain_type(data_type: pa.DataType) -> str:
