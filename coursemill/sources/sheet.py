@@ -1,4 +1,4 @@
-"""Decode the first sheet of one XLSX workbook into text cells.
+"""Decode the first sheet of one XLSX workbook into cells.
 
 This runs inside Spark tasks and is sent to them by value, so it imports nothing from the package.
 """
@@ -11,20 +11,51 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
+# Text, or the digits of a number. Those are left as they are written, so that 64-bit ids stay exact.
+Cell = str | bytes
+# A cell's column letters, type and value as they stand in the sheet. Each may be empty.
+_RawCell = tuple[bytes, bytes, bytes]
+
+_BLOCK_BYTES = 1 << 18
+# The form in which spreadsheet programs write nearly every cell.
+_PLAIN_CELL = re.compile(
+    rb'<c r="([A-Z]+)\d+"(?: s="\d+")?(?: t="(\w+)")?>'
+    rb'<(?:v|is><t|is><t xml:space="preserve")>([^<&\r]*)</(?:v|t></is)></c>'
+)
 # Characters that XML cannot carry are stored as _xHHHH_.
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
-class Number(str):
-    """The digits of a numeric cell, kept as text so that 64-bit ids stay exact."""
+def _unescaped(text: str) -> str:
+    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+
+
+def _rich_text(item: ElementTree.Element) -> str:
+    return "".join(run.text or "" for run in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
+
+
+def _raw_cell(cell: ElementTree.Element) -> _RawCell:
+    inline = cell.find("{*}is")
+    value = cell.findtext("{*}v", "") if inline is None else _rich_text(inline)
+    return cell.get("r", "").rstrip("0123456789").encode(), cell.get("t", "").encode(), value.encode()
+
+
+def _parsed_rows(parser: ElementTree.XMLPullParser, xml: bytes) -> Iterator[list[_RawCell]]:
+    """The rows that `xml` completes."""
+    parser.feed(xml)
+    parser.flush()
+    for _, element in parser.read_events():
+        if element.tag.endswith("}row"):
+            yield [_raw_cell(cell) for cell in element]
+            element.clear()
 
 
 class _ColumnNumbers(dict):
-    """Maps 'A' to 0, 'B' to 1, 'AA' to 26 and so on."""
+    """Maps A to 0, B to 1, AA to 26 and so on."""
 
-    def __missing__(self, letters: str) -> int:
+    def __missing__(self, letters: bytes) -> int:
         above = self[letters[:-1]] + 1 if len(letters) > 1 else 0
-        self[letters] = 26 * above + ord(letters[-1]) - ord("A")
+        self[letters] = 26 * above + letters[-1] - ord("A")
         return self[letters]
 
 
@@ -34,7 +65,6 @@ class FirstSheet:
     def __init__(self, content: bytes):
         self._archive = ZipFile(io.BytesIO(content))
         book = ElementTree.fromstring(self._archive.read("xl/workbook.xml"))
-        self._namespace = book.tag.removesuffix("workbook")
 
         properties = book.find("{*}workbookPr")
         counts_from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
@@ -48,43 +78,47 @@ class FirstSheet:
             if link.get("Id") == link_id:
                 self._sheet_part = part
             elif link.get("Type").endswith("/sharedStrings"):
-                self._shared_strings = [self._text(item) for item in self._elements(part, "si")]
+                self._shared_strings = list(self._strings(part))
 
-    def rows(self) -> Iterator[dict[int, str]]:
+    def rows(self) -> Iterator[dict[int, Cell]]:
         """Each row that holds anything, as its non-empty cells by column number."""
-        value_tag, inline_tag = self._namespace + "v", self._namespace + "is"
         column_numbers = _ColumnNumbers()
-        for row in self._elements(self._sheet_part, "row"):
+        for raw_cells in self._raw_rows():
             cells, column = {}, -1
-            for cell in row:
-                address, kind = cell.get("r"), cell.get("t", "n")
-                column = column_numbers[address.rstrip("0123456789")] if address else column + 1
-                value = self._text(cell.find(inline_tag)) if kind == "inlineStr" else cell.findtext(value_tag)
-                if value and kind == "s":
-                    value = self._shared_strings[int(value)]
+            for letters, kind, value in raw_cells:
+                column = column_numbers[letters] if letters else column + 1
+                if value and kind and kind != b"n":
+                    value = self._shared_strings[int(value)] if kind == b"s" else _unescaped(value.decode())
                 if value:
-                    cells[column] = Number(value) if kind == "n" else value
+                    cells[column] = value
             if cells:
                 yield cells
 
-    def time_text(self, cell: str | None) -> str | None:
+    def time_text(self, cell: Cell | None) -> str | None:
         """A date cell, which holds a number of days, as text to the nearest second. Text stays as it is."""
-        if isinstance(cell, Number):
+        if isinstance(cell, bytes):
             return str(self._day_zero + timedelta(seconds=round(float(cell) * 86_400)))
         return cell
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        tag = self._namespace + name
+    def _strings(self, part: str) -> Iterator[str]:
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
+                if element.tag.endswith("}si"):
+                    yield _unescaped(_rich_text(element))
                     element.clear()
 
-    def _text(self, item: ElementTree.Element | None) -> str:
-        if item is None:
-            return ""
-        text = item.findtext(self._namespace + "t")
-        if text is None:
-            text = "".join(run.text or "" for run in item.iterfind("{*}r/{*}t"))
-        return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    def _raw_rows(self) -> Iterator[list[_RawCell]]:
+        """Whole rows of plain cells are matched, which is several times faster; all else goes to the XML parser."""
+        parser, has_quoted_markup = ElementTree.XMLPullParser(), False
+        with self._archive.open(self._sheet_part) as stream:
+            while block := stream.read(_BLOCK_BYTES):
+                has_quoted_markup |= b"<!" in block
+                *pieces, unfinished = block.split(b"</row>")
+                for piece in pieces:
+                    cells = _PLAIN_CELL.findall(piece)
+                    if piece.startswith(b"<row ") and len(cells) == piece.count(b"c>") and not has_quoted_markup:
+                        yield cells
+                    else:
+                        yield from _parsed_rows(parser, piece + b"</row>")
+                yield from _parsed_rows(parser, unfinished)
+        parser.close()
