@@ -1,15 +1,21 @@
 """Read a folder of CSV files as one table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from coursemill.session import temporary_settings
 from coursemill.sources.cells import SOURCE_FILE, apply_schema
 
 # Quotes are doubled rather than escaped, and a quoted field may span lines.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
+# One character per byte. In GBK no byte of a longer character is a comma, a quote or a line break.
+_RAW_BYTES = "ISO-8859-1"
+# Tables are opened side by side, and the setting that allows GBK belongs to the whole session.
+_CHARSET_SETTING_LOCK = Lock()
 
 
 def read_csv_files(
@@ -21,21 +27,32 @@ def read_csv_files(
     columns alike and, if `schema` holds text, end their lines alike. A file that does not, a missing header and an
     unreadable value each fail the job.
     """
-    if encoding.upper() != "UTF-8":
-        # Spark refuses GBK and most other encodings without this setting, and looks at it when the plan runs.
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     # Left to detect each file's line ending, Spark would also rewrite it inside quoted text.
-    has_text = any(field.dataType == StringType() for field in schema)
-    ending = _line_ending(spark, path) if has_text else None
-    fields = spark.read.csv(path, encoding=encoding, lineSep=ending, enforceSchema=False, mode="FAILFAST", **_DIALECT)
-
-    if missing := [headers[name] for name in schema.names if headers[name] not in fields.columns]:
+    text_columns = [field.name for field in schema if field.dataType == StringType()]
+    ending = _line_ending(spark, path) if text_columns else None
+    read_as = encoding if encoding.upper().startswith("UTF-") else _RAW_BYTES
+    fields = spark.read.csv(path, encoding=read_as, lineSep=ending, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+
+    titles = {name: headers[name] for name in schema.names}
+    if read_as != encoding:
+        titles = {name: title.encode(encoding).decode(read_as) for name, title in titles.items()}
+    if missing := [headers[name] for name, title in titles.items() if title not in fields.columns]:
         raise ValueError(f"cannot read {path}: the header lacks {', '.join(missing)}")
     cells = fields.select(
-        *[F.col(f"`{headers[name]}`").cast("string").alias(name) for name in schema.names],
+        *[F.col(f"`{title.replace('`', '``')}`").cast("string").alias(name) for name, title in titles.items()],
         F.col("_metadata.file_path").alias(SOURCE_FILE),
     )
-    return apply_schema(cells, schema)
+    return apply_schema(cells if read_as == encoding else _decoded(cells, text_columns, encoding), schema)
+
+
+def _decoded(cells: DataFrame, columns: Sequence[str], encoding: str) -> DataFrame:
+    """Decode fields that were read as raw bytes.
+
+    Spark allows encodings such as GBK only under a legacy setting. Its CSV reader would need that for as long as
+    the result is in use, whereas `decode` needs it only while the expression is built.
+    """
+    with _CHARSET_SETTING_LOCK, temporary_settings(cells.sparkSession, {"spark.sql.legacy.javaCharsets": "true"}):
+        return cells.withColumns({name: F.decode(F.encode(name, _RAW_BYTES), encoding) for name in columns})
 
 
 def _line_ending(spark: SparkSession, path: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from coursemill import schemas
 from coursemill.session import run_together
 from coursemill.sources import exports, files
-from coursemill.sources.scratch import scratch_folder
+from coursemill.sources.scratch import materialize, scratch_folder
 from coursemill.sources.warehouse import Warehouse
 
 FORMATS = ("parquet", "xlsx", "csv")
@@ -97,10 +97,11 @@ def _from_files(spark: SparkSession, locations: Locations, name: str) -> DataFra
     path = _path(spark, locations, name)
     if path is None:
         return None
+    # Jobs may scan a table several times. Decoding it once also brings a bad file to light before any write.
     match path.rstrip("/").rpartition(".")[2].lower():
         case "xlsx":
-            return exports.load_workbooks(spark, name, path)
+            return materialize(exports.load_workbooks(spark, name, path), name)
         case "csv":
-            return exports.load_csv(spark, name, path, locations.encodings.get(name))
+            return materialize(exports.load_csv(spark, name, path, locations.encodings.get(name)), name)
         case _:
             return read_parquet(spark, path, schemas.TABLES[name])

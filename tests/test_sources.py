@@ -30,7 +30,7 @@ def test_a_folder_of_workbooks_comes_back_exactly(spark, awkward_dir, tmp_path,
 
 
 def test_a_long_sheet_loses_no_row(spark, tmp_path):
-    records = [visit(number, activity_name=f"第{number}课 & more") for number in range(30_000)]
+    records = [visit(number, activity_name=f"第{number}课" + "&" * (number % 7 == 0)) for number in range(30_000)]
     path = write_table_workbook(tmp_path / "log.xlsx", "access_log", records)
     assert rows(exports.load_workbooks(spark, "access_log", path)) == as_loaded(records)
 
@@ -101,11 +101,13 @@ def test_a_workbook_that_does_not_fit_fails_by_name(spark, tmp_path, table, shee
 
 def test_log_csv_files_in_both_encodings_come_back_exactly(spark, awkward_dir, tmp_path):
     records = read_records(awkward_dir, "access_log")
-    plain = [record for record in records if "\U0001f600" not in record.values()]
+    # In GBK these three characters end in the bytes of a backslash, a backtick and a bar.
+    plain = [visit(activity_name="乗乣亅"), *[record for record in records if "\U0001f600" not in record.values()]]
     write_table_csv(tmp_path / "gbk/a.csv", "access_log", plain[:50], "gbk")
     write_table_csv(tmp_path / "gbk/b.csv", "access_log", plain[50:], "gbk")
     write_table_csv(tmp_path / "utf8/a.csv", "access_log", records, "utf-8")
     loaded = exports.load_log_csv(spark, {str(tmp_path / "gbk"): "GBK", str(tmp_path / "utf8"): "UTF-8"})
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
     assert rows(loaded) == as_loaded(plain + records)
 
 
