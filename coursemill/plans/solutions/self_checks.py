@@ -16,15 +16,15 @@ SELF_CHECK_FORM = "self_check"
 CHOICES = ("same", "different", "better", "close", "none")
 
 
-def valid_posts(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """The self-check posts with an offered choice and a known sender, whose `user_id` is added."""
+def latest_answers(posts: DataFrame) -> DataFrame:
+    """Per sender, class and activity, the last self-check post with an offered choice. `posts` may be a stream."""
     answers = posts.where((F.col("form_name") == SELF_CHECK_FORM) & F.col("choice").isin(*CHOICES))
-    return lookup(answers, user_ids_by_name(users), "user_name", "inner")
+    return greatest_per_key(answers, ["user_name", "class_id", "activity_id"], ["posted_at", "post_id", "choice"])
 
 
-def latest_answers(posts: DataFrame) -> DataFrame:
-    """Per work, the `choice` and `posted_at` of the last of the `valid_posts`, which may be a stream."""
-    return greatest_per_key(posts, WORK, ["posted_at", "post_id", "choice"]).drop("post_id")
+def with_sender(answers: DataFrame, users: DataFrame) -> DataFrame:
+    """The `latest_answers` of known users, with their `user_id`. No two names stand for the same id."""
+    return lookup(answers, user_ids_by_name(users), "user_name", "inner").select(*WORK, "choice", "posted_at")
 
 
 def apply_self_checks(works: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def apply_self_checks(works: DataFrame, posts: DataFrame, users: DataFrame) -> D
         "self_check_time": F.when(applied, whole_seconds(F.col("posted_at"))).otherwise(F.col("self_check_time")),
         "applied": applied,
     }
-    answered = works.join(latest_answers(valid_posts(posts, users)), list(WORK), "left")
+    answered = works.join(with_sender(latest_answers(posts), users), list(WORK), "left")
     return answered.withColumns(updates).drop("choice", "posted_at")
 
 

@@ -6,7 +6,7 @@ write goes to a new numbered folder, which counts once Spark has put its `_SUCCE
     00000001-snapshot          the whole table
     00000002-changes-batch7    only the rows that one micro-batch touched
 
-The table is its newest snapshot overlaid with the later changes. One job writes to a table at a time.
+The table is its newest snapshot with the later changes applied. One job writes to a table at a time.
 """
 
 import re
@@ -30,19 +30,25 @@ _FOLDER_NAME = re.compile(r"\d{8}-(snapshot|changes-.+)")
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table under `path`. It starts as `initial`, or empty. Without a `key` it is append-only."""
+    """A table under `path`. It starts as `initial`, or empty.
+
+    A change replaces the row with its `key`, or deletes it if its optional column `removed` is true. In an
+    `additive` table it is added to that row instead, and a row that falls to all zeros is gone. Without a key,
+    changes are appended.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
     initial: DataFrame | None = None
+    additive: bool = False
     max_change_sets: int = 16
 
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows, or those just `before` the changes with that tag.
 
-        With `matching`, which holds some of the key columns, only the rows that agree with it are merged.
+        With `matching`, which holds some of the columns, only the rows that agree with it are merged.
         """
 
         def narrowed(rows: DataFrame) -> DataFrame:
@@ -51,21 +57,15 @@ class StoredTable:
             return lookup(rows, matching, matching.columns, "left_semi", match_nulls=True)
 
         snapshot, change_sets = self._current_folders(before)
-        base = self._scan(self.schema, snapshot) if snapshot else self.initial
+        base = self._scan(self.schema, snapshot) if snapshot else self._starting_rows()
         if not change_sets:
-            return self._empty() if base is None else narrowed(base.select(*self.schema.names))
-
-        bookkeeping = [StructField(_VERSION, LongType()), StructField(REMOVED, BooleanType())]
-        changes = narrowed(self._scan(StructType([*self.schema, *bookkeeping]), *change_sets))
-        newest = changes
-        if self.key and len(change_sets) > 1:
-            values = [name for name in self.schema.names if name not in self.key]
-            newest = greatest_per_key(changes, self.key, [_VERSION, REMOVED, *values])
-        rows = newest.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
-        if base is None:
-            return rows
-        base = narrowed(base.select(*self.schema.names))
-        return rows.unionByName(new_rows(changes, base, self.key) if self.key else base)
+            return narrowed(base)
+        if self.key and not self.additive:
+            bookkeeping = [StructField(_VERSION, LongType()), StructField(REMOVED, BooleanType())]
+            changes = self._scan(StructType([*self.schema, *bookkeeping]), *change_sets)
+            return self._overlaid(narrowed(base), narrowed(changes))
+        rows = narrowed(base.union(self._scan(self.schema, *change_sets)))
+        return self._summed(rows) if self.additive else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the whole table and return them as written, undeclared columns included."""
@@ -77,21 +77,22 @@ class StoredTable:
             self.replace(self.read())
 
     def apply(self, changes: DataFrame, tag: str) -> DataFrame:
-        """Upsert `changes` by key, or append them, at most once per `tag`; return what is stored under it.
+        """Store `changes`, at most once per `tag`, and return what is stored under it.
 
-        A true value in an optional `removed` column deletes the key. The cost follows the size of `changes`,
-        except that every `max_change_sets` calls a keyed table is folded into a new snapshot.
+        The cost follows the size of `changes`, except that every `max_change_sets` calls a keyed table is folded
+        into a new snapshot.
         """
         if self.has(tag):
             return self.changes(tag, changes.schema)
         version = self._next_version()
-        written = self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")), f"{version:08d}-changes-{tag}")
+        numbered = changes.withColumn(_VERSION, F.lit(version).cast("long"))
+        written = self._write(numbered, f"{version:08d}-changes-{tag}")
         if self.key and len(self._current_folders()[1]) >= self.max_change_sets:
             self.replace(self.read())
         return written.drop(_VERSION)
 
     def is_written(self) -> bool:
-        """Whether anything has been stored, after which `initial` no longer matters."""
+        """Whether anything has been stored."""
         return any(map(self._is_complete, self._newest_first()))
 
     def has(self, tag: str) -> bool:
@@ -112,6 +113,24 @@ class StoredTable:
         snapshot, _ = self._current_folders()
         return snapshot and f"{self.path}/{snapshot}"
 
+    def _starting_rows(self) -> DataFrame:
+        if self.initial is not None:
+            return self.initial.selectExpr(*self.schema.names)
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+    def _values(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.key]
+
+    def _overlaid(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = greatest_per_key(changes, self.key, [_VERSION, REMOVED, *self._values()])
+        changed = newest.where(~F.col(REMOVED).eqNullSafe(True)).drop(_VERSION, REMOVED)
+        return new_rows(changes, base, self.key).unionByName(changed)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*self.key).sum(*self._values()).toDF(*self.key, *self._values())
+        return sums.where(" OR ".join(f"{name} <> 0" for name in self._values())).selectExpr(*self.schema.names)
+
     def _newest_first(self) -> list[str]:
         return [name for name in reversed(files.list_names(self.spark, self.path)) if _FOLDER_NAME.fullmatch(name)]
 
@@ -120,20 +139,20 @@ class StoredTable:
 
     def _next_version(self) -> int:
         names = self._newest_first()
-        return int(names[0][:8]) + 1 if names else 1
+        return int(names[0].partition("-")[0]) + 1 if names else 1
 
     def _current_folders(self, before: str | None = None) -> tuple[str | None, list[str]]:
         names, change_sets = self._newest_first(), []
         if before is not None:
             names = names[names.index(self._tagged_folder(before)) + 1 :]
         for name in filter(self._is_complete, names):
-            if name[9:] == _SNAPSHOT:
+            if name.partition("-")[2] == _SNAPSHOT:
                 return name, change_sets
             change_sets.append(name)
         return None, change_sets
 
     def _tagged_folder(self, tag: str) -> str | None:
-        names = (name for name in self._newest_first() if name[9:] == f"changes-{tag}")
+        names = (name for name in self._newest_first() if name.partition("-")[2] == f"changes-{tag}")
         return next(filter(self._is_complete, names), None)
 
     def _scan(self, schema: StructType, *names: str) -> DataFrame:
@@ -143,7 +162,3 @@ class StoredTable:
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(f"{self.path}/{name}")
         return self._scan(rows.schema, name)
-
-    def _empty(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*columns).limit(0)

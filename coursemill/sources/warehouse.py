@@ -27,9 +27,16 @@ class Warehouse:
         path, key = f"{self.root}/{name}", schemas.KEYS.get(name, ())
         return StoredTable(self.spark, path, schemas.TABLES[name], key, self.starting_rows(name))
 
-    def own_table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> StoredTable:
-        """A table that belongs to one job, which gives it its shape. It starts empty."""
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, key)
+    def own_table(
+        self,
+        name: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        initial: DataFrame | None = None,
+        additive: bool = False,
+    ) -> StoredTable:
+        """A table that belongs to one job, which gives it its shape."""
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, key, initial, additive)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

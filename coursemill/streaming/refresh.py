@@ -81,7 +81,7 @@ def sync_student_works(landing: Landing, dimensions: Dimensions, warehouse: Ware
         _carry_out(verdicts, works, batch.tag)
 
     latest = latest_submissions(landing.read(warehouse.spark, "submissions_export"))
-    follow(latest, warehouse.own_table("latest_submissions", SUBMISSIONS, WORK), settle)
+    follow(latest, warehouse.own_table("latest_submissions", SUBMISSIONS, WORK), then=settle)
     return works.read()
 
 

@@ -1,4 +1,8 @@
-"""Feed a streaming aggregate into stored tables, exactly once per micro-batch."""
+"""Feed a stream into stored tables, exactly once per micro-batch.
+
+Spark cannot chain two aggregates in update mode. So a job stores its finer aggregate with `follow`, and carries
+each batch's changes over to the coarser one with `recompute_groups` or `move_counts`.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,21 +10,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.operators.joins import lookup
-from coursemill.sources.stored import REMOVED, StoredTable
+from coursemill.sources.stored import StoredTable
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows that one micro-batch stored."""
+    """The `changes` that one micro-batch made to `table`."""
 
     number: int
     tag: str
+    table: StoredTable
     changes: DataFrame
 
 
-def follow(updates: DataFrame, table: StoredTable, then: Callable[[Batch], None] | None = None) -> None:
-    """Store what each waiting micro-batch changes in the aggregate `updates`, and call `then` after each.
+def follow(
+    stream: DataFrame,
+    table: StoredTable,
+    prepare: Transform | None = None,
+    then: Callable[[Batch], None] | None = None,
+) -> None:
+    """Apply each waiting micro-batch of `stream` to `table`, through `prepare`, and call `then` after each.
 
     Spark repeats a batch that was cut short. Tables ignore changes under a tag they already hold, so nothing is
     doubled as long as `then` also writes under the batch's tag. The checkpoint lives inside the table's folder,
@@ -30,14 +41,14 @@ def follow(updates: DataFrame, table: StoredTable, then: Callable[[Batch], None]
     def store(rows: DataFrame, number: int) -> None:
         tag = f"batch{number}"
         if table.has(tag):
-            # The aggregate's state advances only if the batch is computed.
+            # An aggregate's state advances only if the batch is computed.
             rows.write.format("noop").mode("append").save()
-        changes = table.apply(rows, tag)
+        changes = table.apply(prepare(rows) if prepare else rows, tag)
         if then:
-            then(Batch(number, tag, changes))
+            then(Batch(number, tag, table, changes))
 
     table.store_initial()
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_checkpoint")
     query = writer.trigger(availableNow=True).foreachBatch(store).start()
     try:
         query.awaitTermination()
@@ -45,33 +56,14 @@ def follow(updates: DataFrame, table: StoredTable, then: Callable[[Batch], None]
         query.stop()
 
 
-def follow_totals(
-    updates: DataFrame, details: StoredTable, totals: StoredTable, summarize: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Keep `details` equal to the aggregate `updates`, and `totals` equal to `summarize(details)`.
+def recompute_groups(batch: Batch, totals: StoredTable, summarize: Transform) -> None:
+    """Replace the rows of `totals` that a batch touches by `summarize` of all that is stored for their keys."""
+    touched = batch.changes.select(*totals.key).distinct()
+    totals.apply(summarize(batch.table.read(matching=touched)), batch.tag)
 
-    Spark cannot chain two aggregates in update mode. `summarize` must consist of sums and counts, so that a
-    batch only has to take out the old versions of the rows it changed and put in the new. A row of `totals`
-    that falls to all zeros is removed.
-    """
-    measures = [name for name in totals.schema.names if name not in totals.key]
-    shared_key = [name for name in totals.key if name in details.key]
-    all_zero = F.expr(" AND ".join(f"{name} = 0" for name in measures))
-
-    def adjust(batch: Batch) -> None:
-        replaced = details.read(matching=batch.changes.select(*details.key), before=batch.tag)
-        differences = (
-            summarize(replaced)
-            .withColumns({name: -F.col(name) for name in measures})
-            .unionByName(summarize(batch.changes))
-            .groupBy(*totals.key)
-            .agg(*[F.sum(name).alias(name) for name in measures])
-            .where(~all_zero)
-        )
-        stored = totals.read(matching=batch.changes.select(*shared_key).distinct())
-        adjusted = lookup(differences, stored.select(*totals.key, F.struct(*measures).alias("stored")), totals.key)
-        adjusted = adjusted.withColumns({name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in measures})
-        totals.apply(adjusted.drop("stored").withColumn(REMOVED, all_zero), batch.tag)
-
-    totals.store_initial()
-    follow(updates, details, adjust)
+
+def move_counts(batch: Batch, counts: StoredTable, summarize: Transform) -> None:
+    """Take the rows that a batch replaced out of the additive table `counts`, and put their successors in."""
+    replaced = batch.table.read(matching=batch.changes.select(*batch.table.key), before=batch.tag)
+    negated = {name: -F.col(name) for name in counts.schema.names if name not in counts.key}
+    counts.apply(summarize(batch.changes).unionByName(summarize(replaced).withColumns(negated)), batch.tag)

@@ -1,17 +1,17 @@
 """Live counts over submissions and self-checks, in which a later version moves a work to another count."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.operators.joins import lookup
 from coursemill.plans.progress import attendance
 from coursemill.plans.solutions import self_checks
 from coursemill.schemas import CLASS_USER, WORK
 from coursemill.sources.warehouse import Warehouse
 from coursemill.streaming.landing import Landing
-from coursemill.streaming.runner import follow_totals
+from coursemill.streaming.runner import follow, move_counts
+
+LEARNER_WEEK = (*CLASS_USER, "iso_year", "iso_week")
+ACTIVITY_ANSWER = ("activity_id", "self_check")
 
 
 def weekly_attendance(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -22,10 +22,10 @@ def weekly_attendance(landing: Landing, warehouse: Warehouse) -> DataFrame:
         .groupBy(*WORK)
         .agg(F.max("submit_time").alias("submit_time"))
     )
+    count = attendance.weekly_attendance
     works = warehouse.own_table("submit_times", last_times.schema, WORK)
-    schema = attendance.weekly_attendance(last_times).schema
-    weeks = warehouse.own_table("weekly_attendance", schema, [*CLASS_USER, "iso_year", "iso_week"])
-    follow_totals(last_times, works, weeks, attendance.weekly_attendance)
+    weeks = warehouse.own_table("weekly_attendance", count(last_times).schema, LEARNER_WEEK, additive=True)
+    follow(last_times, works, then=lambda batch: move_counts(batch, weeks, count))
     return weeks.read()
 
 
@@ -35,13 +35,19 @@ def self_check_distribution(landing: Landing, users: DataFrame, works: DataFrame
     The stored answers are taken from `works` on the first run. A post counts if its user and work are known
     when it arrives.
     """
-    posts = self_checks.valid_posts(landing.read(warehouse.spark, "form_posts"), users)
-    latest = self_checks.latest_answers(lookup(posts, works, WORK, "left_semi"))
-    posted = latest.select(*WORK, F.col("choice").alias("self_check"))
-    answers = replace(warehouse.own_table("answers", posted.schema, WORK), initial=self_checks.answered(works))
-
-    stored_counts = self_checks.self_check_distribution(works)
-    counts = warehouse.own_table("self_check_distribution", stored_counts.schema, ["activity_id", "self_check"])
-    counts = replace(counts, initial=stored_counts)
-    follow_totals(posted, answers, counts, self_checks.self_check_distribution)
+
+    def for_stored_works(posts: DataFrame) -> DataFrame:
+        known = self_checks.with_sender(posts, users).join(works, list(WORK), "left_semi")
+        return known.select(*WORK, F.col("choice").alias("self_check"))
+
+    count = self_checks.self_check_distribution
+    stored = self_checks.answered(works).select(*WORK, "self_check")
+    answers = warehouse.own_table("answers", stored.schema, WORK, initial=stored)
+    answers.store_initial()
+    at_first = count(answers.read())
+    counts = warehouse.own_table("self_check_distribution", at_first.schema, ACTIVITY_ANSWER, at_first, additive=True)
+    counts.store_initial()
+
+    latest = self_checks.latest_answers(landing.read(warehouse.spark, "form_posts"))
+    follow(latest, answers, prepare=for_stored_works, then=lambda batch: move_counts(batch, counts, count))
     return counts.read()

@@ -40,6 +40,15 @@ def test_changes_are_applied_once_per_tag(table, changes):
     assert rows(log.read()) == [(1, "first"), (1, "second")]
 
 
+def test_an_additive_table_sums_its_changes_and_drops_rows_at_zero(spark, tmp_path):
+    def counts(*records):
+        return spark.createDataFrame(records, "total long, name string")
+
+    table = StoredTable(spark, str(tmp_path), counts().schema, ["name"], counts((2, "a"), (1, None)), additive=True)
+    table.apply(counts((-2, "a"), (1, None), (5, "b"), (-1, "b")), "first")
+    assert rows(table.read()) == [(2, None), (4, "b")]
+
+
 def test_a_write_that_was_cut_short_does_not_count(table, changes):
     table.apply(changes((1, "lost", False)), "first")
     next(Path(table.path).glob("*/_SUCCESS")).unlink()
