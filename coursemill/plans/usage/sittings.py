@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.numbers import floor_div
 from coursemill.functions.times import PLATFORM_ZONE, wall_clock_to_epoch_ms
 from coursemill.operators.joins import lookup
+from coursemill.operators.skew import by_group_size
 from coursemill.operators.timeline import accumulate
 from coursemill.plans.badges.rules import DEFAULT_RULES, ScoringRules
 from coursemill.plans.visits import VIDEO, is_kind, left_ms, timed_visits
@@ -16,32 +17,37 @@ def study_sessions(log: DataFrame, max_gap_ms: int = 1_800_000) -> DataFrame:
     """Each learner's sittings. A visit opens one if it starts over `max_gap_ms` after all earlier ones ended."""
     if max_gap_ms <= 0:
         raise ValueError("max_gap_ms must be positive")
-    # Visits that start within one slot of that length always share a sitting, so they are merged before the
-    # window. What is left of a learner is then bounded by the calendar, not by their number of visits.
-    slots = (
-        timed_visits(log)
-        .groupBy(*LEARNER, floor_div(F.col("entered_ms"), max_gap_ms), "activity_id")
-        .agg(
+
+    def visit_by_visit(stays: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy(*LEARNER).orderBy("entered_ms")
+        earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        marked = stays.withColumn("after_break", F.col("entered_ms") - F.max("left_ms").over(earlier) > max_gap_ms)
+        return marked.withColumn("session_no", F.count_if("after_break").over(so_far) + 1)
+
+    def slot_by_slot(stays: DataFrame) -> DataFrame:
+        # Visits that start within one slot of the gap's length always share a sitting, so only the slots need
+        # numbering, and the calendar bounds how many of those a learner has.
+        stays = stays.withColumn("slot", floor_div(F.col("entered_ms"), max_gap_ms))
+        slots = stays.groupBy(*LEARNER, "slot").agg(
+            F.min("entered_ms").alias("entered_ms"), F.max("left_ms").alias("left_ms")
+        )
+        return lookup(stays, visit_by_visit(slots).select(*LEARNER, "slot", "session_no"), [*LEARNER, "slot"])
+
+    def summed_up(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy(*LEARNER, "session_no").agg(
             F.min("entered_ms").alias("start_ms"),
-            F.max(left_ms()).alias("end_ms"),
+            F.max("left_ms").alias("end_ms"),
             F.count("*").alias("visits"),
-            F.sum("duration_s").alias("total_s"),
-        )
-    )
-    in_time = Window.partitionBy(*LEARNER).orderBy("start_ms", "activity_id")
-    gap = F.col("start_ms") - F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    breaks_so_far = F.count_if("after_break").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        slots.withColumn("after_break", gap > max_gap_ms)
-        .withColumn("session_no", breaks_so_far + 1)
-        .groupBy(*LEARNER, "session_no")
-        .agg(
-            F.min("start_ms").alias("start_ms"),
-            F.max("end_ms").alias("end_ms"),
-            F.sum("visits").alias("visits"),
             F.count_distinct("activity_id").alias("activities"),
-            F.sum("total_s").alias("total_s"),
+            F.sum("duration_s").alias("total_s"),
         )
+
+    return by_group_size(
+        timed_visits(log).withColumn("left_ms", left_ms()),
+        LEARNER,
+        whole=lambda stays: summed_up(visit_by_visit(stays)),
+        split=lambda stays: summed_up(slot_by_slot(stays)),
     )
 
 
