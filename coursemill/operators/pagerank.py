@@ -1,4 +1,9 @@
-"""Weighted PageRank of many separate graphs at once."""
+"""Weighted PageRank of many separate graphs at once.
+
+Nodes with no way out share their score evenly, just as the random jump does, so they change only the scale of the
+solution. It is enough to solve `mass = 1 + damping * inflow` and divide by each graph's total (Gleich, "PageRank
+Beyond the Web", 2015). Once a step moves no mass by more than e, every mass is right to within a relative e.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -10,47 +15,47 @@ from coursemill.operators.joins import lookup
 from coursemill.operators.skew import by_group_size, spread
 from coursemill.sources.scratch import materialize, materialize_and_measure
 
+STEPS_PER_WRITE = 8
+
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The `weight_in`, `weight_out` and `score` of each `node` of each `graph`.
 
     `edges` has the integer columns `graph`, `source`, `target` and `weight`; a loop of weight 0 declares a node
-    without edges. Nodes with no way out share their score evenly, so each graph's scores sum to 1.
+    without edges. Each graph's scores sum to 1 and are right to within a relative `tolerance`.
 
-    A graph that fits in a task is solved there, which costs one shuffle in all. Larger ones take a join per
-    iteration. Both stop once no score moves by more than `tolerance` times the even share (1 - damping) / nodes,
-    which bounds the relative error of every score by `tolerance`.
+    A graph that fits in a task is solved there, which costs one shuffle in all. Larger ones take a join per step.
     """
+    # A score is the ratio of two masses, whose errors add up.
+    max_movement = tolerance / (2 + tolerance)
     return by_group_size(
         materialize(edges.select("graph", "source", "target", "weight"), "graphs"),
         ["graph"],
-        whole=lambda small: _in_tasks(small, damping, tolerance),
-        split=lambda large: _by_joins(large, damping, tolerance),
+        whole=lambda small: _in_tasks(small, damping, max_movement),
+        split=lambda large: _by_joins(large, damping, max_movement),
     )
 
 
-def _in_tasks(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _in_tasks(edges: DataFrame, damping: float, max_movement: float) -> DataFrame:
     def solve(key: tuple[pa.Scalar, ...], graph: pa.Table) -> pa.Table:
         weights = graph["weight"].to_numpy()
         nodes, ends = np.unique([graph["source"].to_numpy(), graph["target"].to_numpy()], return_inverse=True)
         sources, targets = ends.reshape(2, -1)
         size = len(nodes)
         weight_in, weight_out = np.bincount(targets, weights, size), np.bincount(sources, weights, size)
-        shares, is_stuck = weights / np.maximum(weight_out[sources], 1), weight_out == 0
-
-        even_share = (1 - damping) / size
-        scores, movement = np.full(size, 1 / size), np.inf
-        while movement > tolerance * even_share:
-            inflow = np.bincount(targets, shares * scores[sources], size) + scores @ is_stuck / size
-            previous, scores = scores, even_share + damping * inflow
-            movement = np.abs(scores - previous).max()
+        shares = weights / np.maximum(weight_out[sources], 1)
+
+        mass, movement = np.full(size, 1 / (1 - damping)), np.inf
+        while movement > max_movement:
+            previous, mass = mass, 1 + damping * np.bincount(targets, shares * mass[sources], size)
+            movement = np.abs(mass - previous).max()
         return pa.table(
             {
                 "graph": pa.repeat(key[0], size),
                 "node": nodes,
                 "weight_in": weight_in.astype(np.int64),
                 "weight_out": weight_out.astype(np.int64),
-                "score": scores,
+                "score": mass / mass.sum(),
             }
         )
 
@@ -58,32 +63,40 @@ def _in_tasks(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     return spread(edges, "graph").groupBy("graph").applyInArrow(solve, schema)
 
 
-def _by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _by_joins(edges: DataFrame, damping: float, max_movement: float) -> DataFrame:
     ends = edges.select("graph", "weight", F.posexplode(F.array("source", "target")).alias("is_target", "node"))
     nodes = ends.groupBy("graph", "node").agg(
         sum_if(F.col("is_target") == 1, "weight").alias("weight_in"),
         sum_if(F.col("is_target") == 0, "weight").alias("weight_out"),
     )
-    sizes = nodes.groupBy("graph").agg(F.count("*").alias("size"))
-    nodes = materialize(lookup(nodes, sizes, "graph").withColumn("score", 1 / F.col("size")), "ranks")
-    moves = materialize(edges.where(F.col("weight") > 0), "large-graphs")
+    shares = materialize(_shares(edges, nodes), "edge-shares")
 
-    even_share = (1 - damping) / F.col("size")
-    next_score = even_share + damping * (F.zeroifnull("inflow") + F.zeroifnull("stuck") / F.col("size"))
+    masses = nodes.select("graph", "node", F.lit(1 / (1 - damping)).alias("mass"))
     movement = np.inf
-    while movement > tolerance:
-        senders = nodes.select("graph", F.col("node").alias("source"), "score", "weight_out")
-        inflows = (
-            lookup(moves, senders, ["graph", "source"], "inner")
-            .groupBy("graph", F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("weight") / F.col("weight_out")).alias("inflow"))
-        )
-        stuck = nodes.where(F.col("weight_out") == 0).groupBy("graph").agg(F.sum("score").alias("stuck"))
-        advanced = (
-            lookup(nodes.join(inflows, ["graph", "node"], "left"), stuck, "graph")
-            .withColumns({"movement": F.abs(next_score - F.col("score")) / even_share, "score": next_score})
-            .drop("inflow", "stuck")
-        )
-        nodes, measured = materialize_and_measure(advanced, "ranks", movement=F.max("movement"))
+    while movement > max_movement:
+        for _ in range(STEPS_PER_WRITE):
+            masses = _step(masses, shares, damping)
+        masses, measured = materialize_and_measure(masses, "masses", movement=F.max("movement"))
         movement = measured["movement"]
-    return nodes.drop("size", "movement")
+
+    totals = masses.groupBy("graph").agg(F.sum("mass").alias("total"))
+    scored = lookup(nodes.join(masses, ["graph", "node"]), totals, "graph")
+    return scored.select(*nodes.columns, (F.col("mass") / F.col("total")).alias("score"))
+
+
+def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `share` of each `node`'s mass that goes to a `target`. An idle loop keeps every node in every step."""
+    moves = edges.where(F.col("weight") > 0).withColumnRenamed("source", "node")
+    shares = lookup(moves, nodes, ["graph", "node"]).withColumn("share", F.col("weight") / F.col("weight_out"))
+    idle_loops = nodes.select("graph", "node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    return idle_loops.unionByName(shares.select(*idle_loops.columns))
+
+
+def _step(masses: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
+    new_mass = 1 + damping * F.sum(F.col("share") * F.col("mass"))
+    old_mass = sum_if(F.col("share") == 0, "mass")
+    return (
+        lookup(shares, masses, ["graph", "node"], "inner", match_nulls=True)
+        .groupBy("graph", F.col("target").alias("node"))
+        .agg(new_mass.alias("mass"), F.abs(new_mass - old_mass).alias("movement"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import lookup
-from coursemill.sources.scratch import materialize
+from coursemill.sources.scratch import materialize_and_measure
 
 MAX_GROUP_ROWS_SETTING = "spark.coursemill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -29,9 +29,9 @@ def by_group_size(
     """
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
     crowded = sizes.where(F.col("_rows") > max_group_rows(rows.sparkSession)).select(*keys)
-    if crowded.isEmpty():
+    crowded, measured = materialize_and_measure(crowded, "crowded-keys", groups=F.count("*"))
+    if not measured["groups"]:
         return whole(rows)
-    crowded = materialize(crowded, "crowded-keys")
     ordinary_rows = lookup(rows, crowded, keys, "left_anti", match_nulls=True)
     crowded_rows = lookup(rows, crowded, keys, "left_semi", match_nulls=True)
     return whole(ordinary_rows).unionByName(split(crowded_rows))
