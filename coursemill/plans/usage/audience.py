@@ -56,10 +56,9 @@ def approx_active_users(log: DataFrame, zone: str = PLATFORM_ZONE, log2_sketch_s
     month = F.trunc(local_date(F.col("entered_ms"), zone), "month")
     cells = (
         timed_visits(log)
-        .groupBy("course_id", month.alias("month"), "user_id")
-        .agg(F.count("*").alias("visits"))
-        .groupBy("course_id", F.substring(F.col("month").cast("string"), 1, 7).alias("visit_month"))
-        .agg(F.sum("visits").alias("visits"), F.theta_sketch_agg("user_id", log2_sketch_size).alias("users"))
+        .groupBy("course_id", month.alias("first_day"))
+        .agg(F.count("*").alias("visits"), F.theta_sketch_agg("user_id", log2_sketch_size).alias("users"))
+        .withColumn("visit_month", F.substring_index(F.col("first_day").cast("string"), "-", 2))
     )
     return cells.cube("course_id", "visit_month").agg(
         F.sum("visits").alias("visits"),

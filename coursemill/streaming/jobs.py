@@ -19,6 +19,11 @@ def stream_sync_all(spark: SparkSession, data: Data, *, landing: Landing) -> Dat
     return refresh.sync_all(landing, open_warehouse(spark, data))
 
 
+def waiting_submissions(spark: SparkSession, data: Data) -> DataFrame:
+    """The submissions that `stream_sync_all` has rejected so far and will try again, with the reasons."""
+    return refresh.waiting_submissions(open_warehouse(spark, data))
+
+
 def stream_sync_users(spark: SparkSession, data: Data, *, landing: Landing) -> DataFrame:
     """Keep the users current from successive exports, of which the later always wins."""
     return refresh.sync_users(landing, open_warehouse(spark, data))

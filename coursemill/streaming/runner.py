@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.sources import files
 from coursemill.sources.stored import StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -47,8 +48,11 @@ def follow(
         if then:
             then(Batch(number, tag, table, changes))
 
+    checkpoint = f"{table.path}/_checkpoint"
+    if table.last_tag() and not files.exists(table.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches could not be told from stored ones")
     table.store_initial()
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).foreachBatch(store).start()
     try:
         query.awaitTermination()

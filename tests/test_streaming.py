@@ -1,6 +1,7 @@
 """Each stream ends with the table of its batch form, over several runs and after a stop inside a batch."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -13,11 +14,10 @@ from coursemill.plans.statements import statement, with_dependencies
 from coursemill.schemas import WORK
 from coursemill.session import temporary_settings
 from coursemill.sources.stored import StoredTable
-from coursemill.sources.tables import Locations, open_warehouse, read_table
+from coursemill.sources.tables import Locations, read_table
 from coursemill.streaming import jobs
 from coursemill.streaming.activity import VISIT_IDENTITY
 from coursemill.streaming.landing import Landing
-from coursemill.streaming.refresh import waiting_submissions
 from tests.comparison import assert_matches_sql, rows
 from tests.export_files import write_table_workbook
 from tests.tables import at, read_records, visit, work, write_rows
@@ -101,7 +101,7 @@ def test_a_submission_waits_for_its_class_and_is_taken_back_if_the_class_moves(s
 
     site.land("submissions_export", [work(attachment="sent"), work(1, 101, attachment="sent")])
     assert rows(site.run(jobs.stream_sync_all), *shown) == [(100, "original", "same")]
-    assert rows(waiting_submissions(open_warehouse(spark, site.data)), "reason") == [("unknown_class",)] * 2
+    assert rows(jobs.waiting_submissions(spark, site.data), "reason") == [("unknown_class",)] * 2
 
     site.land("access_log", [visit(100), visit(101)])
     site.land("submissions_export", [work(attachment="sent again", submit_time=at("2021-03-01"))])
@@ -121,6 +121,16 @@ def test_a_later_user_export_wins_even_if_it_lands_first(spark, tmp_path, empty_
     assert rows(users, "user_id", "user_name", "phone", "export_no") == [(1, "a", None, 2), (2, "b", "020", 1)]
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(site):
+    site.land("users_export", [(1, "a")])
+    site.run(jobs.stream_sync_users)
+    copy = f"{site.data.warehouse}-copy"
+    shutil.copytree(site.data.warehouse, copy, ignore=shutil.ignore_patterns("_checkpoint"))
+    site.data = Locations(warehouse=copy)
+    with pytest.raises(FileNotFoundError, match="_checkpoint is gone"):
+        site.run(jobs.stream_sync_users)
+
+
 def test_workbooks_can_land_too(spark, tmp_path):
     write_table_workbook(tmp_path / "users_export/export_no=3/a.xlsx", "users_export", [{"user_id": 1, "user_name": "a"}])
     users = jobs.stream_sync_users(spark, Locations(), landing=Landing(str(tmp_path), "xlsx"))
