@@ -20,6 +20,11 @@ def ratio_half_up(dividend: Column, divisor: Column) -> Column:
     return floor_div(2 * dividend + divisor, 2 * divisor)
 
 
+def logistic(log_odds: Column) -> Column:
+    """The probability that has these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The total of `value` over the rows that meet `condition`; 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value

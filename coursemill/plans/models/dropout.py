@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.numbers import floor_div, sum_if
+from coursemill.functions.numbers import floor_div, logistic, sum_if
 from coursemill.functions.times import DAY_MS
 from coursemill.operators.joins import lookup
 from coursemill.plans.visits import ASSIGNMENT, DISCUSSION, VIDEO, is_kind, timed_visits
@@ -75,8 +75,9 @@ def dropout_risk(log: DataFrame) -> DataFrame:
 
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
     # Scoring with the bare coefficients stays in generated code and sends no model object to the tasks.
-    weighted = [weight * F.col("signals")[position] for position, weight in enumerate(model.coefficients.toArray().tolist())]
-    return examples.select(*columns, (1 / (1 + F.exp(-model.intercept - sum(weighted)))).alias("risk"))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(weight * F.col("signals")[position] for position, weight in enumerate(weights))
+    return examples.select(*columns, logistic(log_odds).alias("risk"))
 
 
 def held_out_quality(risks: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ WITH weeks AS (
 ),
 runs AS (
     SELECT class_id, user_id, began, count(*) AS n
-    FROM (SELECT *, max(monday) FILTER (opens) OVER (PARTITION BY class_id, user_id ORDER BY monday) AS began FROM weeks)
+    FROM (
+        SELECT *, max(monday) FILTER (opens) OVER (PARTITION BY class_id, user_id ORDER BY monday) AS began FROM weeks
+    )
     GROUP BY ALL
 )
 SELECT

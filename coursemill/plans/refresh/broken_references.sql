@@ -6,7 +6,8 @@ FROM (
     UNION ALL
     SELECT 'user_roles', 'user_id', user_id FROM user_roles ANTI JOIN stored_users USING (user_id)
     UNION ALL
-    SELECT 'student_works', 'activity_id', activity_id FROM student_works ANTI JOIN stored_activities USING (activity_id)
+    SELECT 'student_works', 'activity_id', activity_id
+    FROM student_works ANTI JOIN stored_activities USING (activity_id)
     UNION ALL
     SELECT 'solutions', 'activity_id', activity_id FROM solutions ANTI JOIN stored_activities USING (activity_id)
 )

@@ -10,7 +10,7 @@ from coursemill.functions.times import PLATFORM_ZONE
 from coursemill.plans.badges.rules import DEFAULT_RULES, ScoringRules
 from coursemill.plans.refresh.dimensions import stacked
 from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables
-from coursemill.streaming import activity, badges, refresh, works
+from coursemill.streaming import activity, badges, refresh, submissions, works
 from coursemill.streaming.landing import Landing
 
 
@@ -21,7 +21,7 @@ def stream_sync_all(spark: SparkSession, data: Data, *, landing: Landing) -> Dat
 
 def waiting_submissions(spark: SparkSession, data: Data) -> DataFrame:
     """The submissions that `stream_sync_all` has rejected so far and will try again, with the reasons."""
-    return refresh.waiting_submissions(open_warehouse(spark, data))
+    return submissions.waiting_submissions(open_warehouse(spark, data))
 
 
 def stream_sync_users(spark: SparkSession, data: Data, *, landing: Landing) -> DataFrame:

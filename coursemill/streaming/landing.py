@@ -36,5 +36,6 @@ class Landing:
         )
         path = f"{self.folder}/{table}"
         if self.file_format == "xlsx":
-            return rows_of_workbooks(reader.load(path, "binaryFile", _BINARY_FILES, pathGlobFilter=WORKBOOK_NAMES), table)
+            workbooks = reader.load(path, "binaryFile", _BINARY_FILES, pathGlobFilter=WORKBOOK_NAMES)
+            return rows_of_workbooks(workbooks, table)
         return reader.schema(schemas.TABLES[table]).parquet(path).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))

@@ -4,38 +4,25 @@ A warehouse is kept either by these jobs or by the batch refresh, not by both: t
 rows that they have seen themselves.
 """
 
-import uuid
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from coursemill.operators.joins import lookup
 from coursemill.operators.latest import greatest_per_key
 from coursemill.plans.refresh.dimensions import Dimensions, derive_dimensions
-from coursemill.plans.refresh.submissions import check_submissions, latest_submissions
 from coursemill.plans.refresh.users import USER_DETAILS, named_users
-from coursemill.schemas import REJECTED_SUBMISSIONS, SUBMISSIONS, USERS, WORK
+from coursemill.schemas import USERS
 from coursemill.session import run_together
 from coursemill.sources.cells import SOURCE_FILE
-from coursemill.sources.stored import REMOVED, StoredTable
 from coursemill.sources.warehouse import Warehouse
 from coursemill.streaming.landing import Landing
-from coursemill.streaming.runner import Batch, follow
+from coursemill.streaming.runner import follow
+from coursemill.streaming.submissions import sync_student_works
 
 _NUMBERED_USERS = StructType([*USERS, StructField("export_no", IntegerType())])
-_SUBMITTED = ("attachment", "submit_time")
-# Per work: its last submission, why that is rejected, if it is, the course it was checked against, and what was
-# stored before the first submission came.
-_VERDICTS = StructType(
-    [
-        *REJECTED_SUBMISSIONS,
-        StructField("course_id", LongType()),
-        StructField("original", StructType([SUBMISSIONS[name] for name in _SUBMITTED])),
-    ]
-)
 
 
 def sync_users(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -58,84 +45,8 @@ def sync_dimensions(landing: Landing, warehouse: Warehouse) -> Dimensions:
     return {name: warehouse.read(name) for name in updates}
 
 
-def sync_student_works(landing: Landing, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
-    """Merge landed submission files into `student_works` and return it.
-
-    Earlier verdicts are reviewed first: a rejected work is accepted once the log rows it needs have landed, and
-    an accepted one is taken back if its class turns out to belong to a course that does not allow it.
-    """
-    verdicts, works = _verdicts(warehouse), warehouse.table("student_works")
-    works.store_initial()
-
-    if last_tag := verdicts.last_tag():
-        # The last run may have stopped between its verdicts and their effect.
-        _carry_out(verdicts, works, last_tag)
-        revised = _revised(verdicts.read(), dimensions)
-        if not revised.isEmpty():
-            review_tag = f"review{uuid.uuid4().hex}"
-            verdicts.apply(revised, review_tag)
-            _carry_out(verdicts, works, review_tag)
-
-    def settle(batch: Batch) -> None:
-        verdicts.apply(check_submissions(_with_originals(batch.changes, verdicts, works), dimensions), batch.tag)
-        _carry_out(verdicts, works, batch.tag)
-
-    latest = latest_submissions(landing.read(warehouse.spark, "submissions_export"))
-    follow(latest, warehouse.own_table("latest_submissions", SUBMISSIONS, WORK), then=settle)
-    return works.read()
-
-
 def sync_all(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Take in all users, log rows and submissions that have landed, and return `student_works`."""
     first_steps = [partial(sync_users, landing, warehouse), partial(sync_dimensions, landing, warehouse)]
     _, dimensions = run_together(warehouse.spark, first_steps)
     return sync_student_works(landing, dimensions, warehouse)
-
-
-def waiting_submissions(warehouse: Warehouse) -> DataFrame:
-    """The works that are rejected so far, with their reasons. Every run tries them again."""
-    return _verdicts(warehouse).read().where(F.col("reason").isNotNull()).select(*REJECTED_SUBMISSIONS.names)
-
-
-def _verdicts(warehouse: Warehouse) -> StoredTable:
-    return warehouse.own_table("submission_verdicts", _VERDICTS, WORK)
-
-
-def _with_originals(submissions: DataFrame, verdicts: StoredTable, works: StoredTable) -> DataFrame:
-    """Add `original`: what an earlier verdict remembers of the work, or else what is stored for it now."""
-    keys = submissions.select(*WORK)
-    remembered = verdicts.read(matching=keys).select(*WORK, F.struct("original").alias("earlier"))
-    stored = works.read(matching=keys).select(*WORK, F.struct(*_SUBMITTED).alias("stored"))
-    original = F.when(F.col("earlier").isNull(), F.col("stored")).otherwise(F.col("earlier.original"))
-    joined = submissions.join(remembered, list(WORK), "left").join(stored, list(WORK), "left")
-    return joined.select(*submissions.columns, original.alias("original"))
-
-
-def _revised(verdicts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The verdicts that the present dimensions change.
-
-    Courses, activities and enrolments are only ever added, so an accepted work is in doubt only if its class has
-    moved to another course.
-    """
-    courses_now = dimensions["classes"].select("class_id", F.col("course_id").alias("course_now"))
-    in_doubt = lookup(verdicts, courses_now, "class_id").where(
-        F.col("reason").isNotNull() | (F.col("course_id") != F.col("course_now"))
-    )
-    verdict = F.struct("course_id", "reason")
-    rechecked = check_submissions(in_doubt.select(*SUBMISSIONS.names, "original", verdict.alias("before")), dimensions)
-    return rechecked.where(verdict != F.col("before")).drop("before")
-
-
-def _carry_out(verdicts: StoredTable, works: StoredTable, tag: str) -> None:
-    """Give accepted works their submitted values, and rejected ones their original values or no row at all."""
-    decided = verdicts.changes(tag)
-    wanted = F.when(F.col("reason").isNull(), F.struct(*_SUBMITTED)).otherwise(F.col("original"))
-    stored = works.read(matching=decided.select(*WORK)).withColumn("stored", F.struct(*_SUBMITTED))
-    changes = (
-        decided.select(*WORK, wanted.alias("wanted"))
-        .join(stored, list(WORK), "left")
-        .where(~F.col("wanted").eqNullSafe(F.col("stored")))
-        .withColumns({name: F.col("wanted")[name] for name in _SUBMITTED})
-        .select(*works.schema.names, F.col("wanted").isNull().alias(REMOVED))
-    )
-    works.apply(changes, tag)

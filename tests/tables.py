@@ -75,4 +75,4 @@ def work(user_id: int = 1, activity_id: int = 100, **others) -> dict:
 
 def works_completed(*counts: int, class_id: int = 10) -> list[dict]:
     """Works such that user 1 completed the first count, user 2 the second, and so on."""
-    return [work(user, activity, class_id=class_id) for user, count in enumerate(counts, 1) for activity in range(count)]
+    return [work(user, number, class_id=class_id) for user, count in enumerate(counts, 1) for number in range(count)]

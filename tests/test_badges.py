@@ -87,7 +87,8 @@ def shared_activity(make_data):
 
 def test_a_unit_needs_every_activity_in_the_same_class(spark, shared_activity):
     assert rows(jobs.units_passed(spark, shared_activity)) == [(1, 10, 1, 0, 2), (1, 10, 1, 11, 1)]
-    assert rows(jobs.open_unit_activities(spark, shared_activity)) == [(1, 10, 1, 1, 2, 1, [3]), (1, 11, 1, 1, 2, 1, [2])]
+    still_open = jobs.open_unit_activities(spark, shared_activity)
+    assert rows(still_open) == [(1, 10, 1, 1, 2, 1, [3]), (1, 11, 1, 1, 2, 1, [2])]
 
 
 def test_an_activity_in_several_units_earns_its_points_once(spark, shared_activity):

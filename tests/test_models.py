@@ -30,7 +30,8 @@ def timelines(folder: str) -> dict[tuple, list[tuple[int, int]]]:
 
 
 @pytest.mark.parametrize(
-    "job", ["activity_flow_rank", "learner_segments", "assignment_difficulty", "dropout_risk", "next_activity_suggestions"]
+    "job",
+    ["activity_flow_rank", "learner_segments", "assignment_difficulty", "dropout_risk", "next_activity_suggestions"],
 )
 def test_an_empty_log_gives_no_rows(spark, empty_dir, job):
     assert rows(JOBS[job](spark, empty_dir)) == []

@@ -52,10 +52,10 @@ def test_an_export_without_a_needed_column_fails_before_anything_is_written(spar
 
 
 def test_the_latest_real_name_wins(spark, make_data):
-    names_over_time = {1: ["A", "B"], 2: ["A", "undefined"], 3: ["undefined"], 4: ["B", "A", "undefined"], 5: ["A", None]}
+    histories = {1: ["A", "B"], 2: ["A", "undefined"], 3: ["undefined"], 4: ["B", "A", "undefined"], 5: ["A", None]}
     log = [
         visit(course_id=course, course_name=name, entered_ms=time)
-        for course, names in names_over_time.items()
+        for course, names in histories.items()
         for time, name in enumerate(names)
     ]
     log += [visit(course_id=6, course_name=name, entered_ms=time) for name, time in [("B", 1), ("A", 1), ("C", None)]]

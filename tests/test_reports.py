@@ -47,7 +47,8 @@ def test_the_first_solution_is_shown_even_without_text(spark, three_submitters):
 def test_sql_parameters_are_only_ever_data(spark, three_submitters, answer, matches):
     # The second answer is an injection attempt that is made up for the test.
     sql = "SELECT count(*) FROM Student_Works JOIN activities USING (activity_id) WHERE self_check = :answer"
-    assert rows(courses.bound_sql_report(spark, three_submitters, sql=sql, parameters={"answer": answer})) == [(matches,)]
+    report = courses.bound_sql_report(spark, three_submitters, sql=sql, parameters={"answer": answer})
+    assert rows(report) == [(matches,)]
 
 
 def test_the_overview_rounds_halves_up_and_has_no_rate_without_activities(spark, make_data):

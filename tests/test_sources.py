@@ -37,13 +37,17 @@ def test_a_long_sheet_loses_no_row(spark, tmp_path):
 
 def test_columns_are_picked_by_header_in_each_workbook(spark, tmp_path):
     write_workbook(tmp_path / "a.xlsx", rows_xml([["活动id", "时长（秒）"], [1, 10], [None, 20]]))
-    write_workbook(tmp_path / "b.xlsx", rows_xml([["时长（秒）", "备注", "活动id"], [30, "x", "3"], [4e1, None, 1.2e17]]))
+    reordered = [["时长（秒）", "备注", "活动id"], [30, "x", "3"], [40.0, None, 1.2e17]]
+    write_workbook(tmp_path / "b.xlsx", rows_xml(reordered))
     loaded = exports.load_workbooks(spark, "video_lengths", str(tmp_path))
     assert rows(loaded) == [(None, 20), (1, 10), (3, 30), (120_000_000_000_000_000, 40)]
 
 
 def test_every_way_to_spell_a_cell_is_understood(spark, tmp_path):
-    shared = '<si><t>007</t></si><si><t/></si><si><r><t>李</t></r><r><rPr><b/></rPr><t>雷</t></r><rPh><t>li</t></rPh></si>'
+    shared = (
+        "<si><t>007</t></si><si><t/></si>"
+        "<si><r><t>李</t></r><r><rPr><b/></rPr><t>雷</t></r><rPh><t>li</t></rPh></si>"
+    )
     sheet_data = rows_xml([["class_id", "学号/工号", "姓名"]]) + (
         '<row><c><v>1</v></c><c t="s"><v>0</v></c><c t="s"><v>2</v></c></row>'
         '<row r="3"/><row r="4"><c r="A4" s="3"/></row>'

@@ -46,7 +46,7 @@ class Site:
         apply = StoredTable.apply
 
         def stop(stored, changes, tag):
-            if stored.path.endswith(f"/{table}"):
+            if stored.path.endswith(f"/{table}") and not stored.has(tag):
                 raise InterruptedError("stopped for the test")
             return apply(stored, changes, tag)
 
@@ -108,6 +108,7 @@ def test_a_submission_waits_for_its_class_and_is_taken_back_if_the_class_moves(s
     assert rows(site.run(jobs.stream_sync_all), *shown) == [(100, "sent again", "same"), (101, "sent", None)]
 
     site.land("access_log", [visit(200, course_id=2, entered_ms=1)])
+    site.run_until(jobs.stream_sync_all, "student_works")
     assert rows(site.run(jobs.stream_sync_all), *shown) == [(100, "original", "same")]
 
 
@@ -132,7 +133,8 @@ def test_a_table_without_its_checkpoint_is_not_continued(site):
 
 
 def test_workbooks_can_land_too(spark, tmp_path):
-    write_table_workbook(tmp_path / "users_export/export_no=3/a.xlsx", "users_export", [{"user_id": 1, "user_name": "a"}])
+    export = [{"user_id": 1, "user_name": "a"}]
+    write_table_workbook(tmp_path / "users_export/export_no=3/a.xlsx", "users_export", export)
     users = jobs.stream_sync_users(spark, Locations(), landing=Landing(str(tmp_path), "xlsx"))
     assert rows(users, "user_id", "user_name", "export_no") == [(1, "a", 3)]
 
@@ -164,7 +166,8 @@ def test_self_check_distribution(site, awkward_dir):
 def test_weekly_attendance(spark, site, awkward_dir):
     weeks = site.replay(jobs.stream_weekly_attendance, "submissions_export", stop_at="weekly_attendance")
     submissions = read_table(spark, awkward_dir, "submissions_export").where("class_id IS NOT NULL")
-    assert rows(weeks) == rows(weekly_attendance(submissions.groupBy(*WORK).agg(F.max("submit_time").alias("submit_time"))))
+    last_times = submissions.groupBy(*WORK).agg(F.max("submit_time").alias("submit_time"))
+    assert rows(weeks) == rows(weekly_attendance(last_times))
 
 
 def test_visits_that_land_again_are_not_appended_again(site, awkward_dir):
