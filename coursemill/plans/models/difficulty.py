@@ -8,12 +8,11 @@ A pass takes a Newton step for each parameter on its own. Anderson acceleration
 the last few steps, which needs only their inner products and saves most of the passes.
 """
 
-from itertools import combinations_with_replacement
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.functions.numbers import logistic
 from coursemill.operators.joins import lookup
 from coursemill.plans.visits import ASSIGNMENT, is_kind, visits
 from coursemill.schemas import ACTIVITY, LEARNER, WORK
@@ -21,12 +20,14 @@ from coursemill.sources.scratch import materialize, materialize_and_measure
 
 # An ability has only a user_id; a difficulty has only a course_id and an activity_id.
 PARAMETER = ("user_id", *ACTIVITY)
-REMEMBERED_STEPS = 6
+# Abilities and difficulties move at once to mend the same error, so full steps could overshoot for ever.
+STEP_SHARE = 2 / 3
 MAX_STEP = 1.0
+REMEMBERED_STEPS = 6
 MAX_PASSES = 200
 
 
-def attempts(log: DataFrame, submissions: DataFrame) -> DataFrame:
+def assignment_attempts(log: DataFrame, submissions: DataFrame) -> DataFrame:
     """Each assignment that a learner opened, with `success` 1 if they handed it in and 0 if not."""
     opened = visits(log).where(is_kind(ASSIGNMENT)).select(*LEARNER, "activity_id").distinct()
     handed_in = submissions.select(*WORK).distinct().withColumn("success", F.lit(1))
@@ -40,72 +41,65 @@ def assignment_difficulty(attempts: DataFrame, tolerance: float = 0.015) -> Data
     """
     attempts = materialize(attempts, "attempts")
     counts = attempts.groupBy(*ACTIVITY).agg(F.count("*").alias("attempts"), F.sum("success").alias("successes"))
-    if attempts.isEmpty():
-        return counts.withColumn("difficulty", F.lit(0.0))
 
-    parameters, remembered = None, 0
+    no_history = F.array().cast("array<double>")
+    at_zero = _slopes(attempts.withColumn("chance", F.lit(0.5)))
+    parameters = at_zero.withColumns({"value": F.lit(0.0), "steps": no_history, "targets": no_history})
+    remembered = 0
     for _ in range(MAX_PASSES):
         remembered = min(remembered + 1, REMEMBERED_STEPS)
-        parameters, measured = _newton_pass(attempts, parameters)
-        if measured["steepest"] <= tolerance:
-            difficulties = parameters.select(*ACTIVITY, F.col("value").alias("difficulty"))
-            return counts.join(difficulties, list(ACTIVITY))
-        if measured["longest_step"] >= MAX_STEP:
-            # Far from the optimum the loss is not quadratic, and earlier steps would mislead.
-            remembered = 1
-        blend = _blend_weights(measured["products"], remembered)
-        parameters = parameters.withColumn(
-            "value", sum(weight * F.col("targets")[age] for age, weight in enumerate(blend))
+        parameters, measured = materialize_and_measure(
+            _with_next_step(parameters, remembered),
+            "rasch-parameters",
+            steepest=F.expr("zeroifnull(max(abs(slope + value)))"),
+            longest_step=F.expr("max(abs(steps[0]))"),
+            products=_step_products(remembered),
         )
-    raise RuntimeError(f"the fit did not converge in {MAX_PASSES} passes")
-
+        if measured["steepest"] <= tolerance:
+            return counts.join(parameters.select(*ACTIVITY, F.col("value").alias("difficulty")), list(ACTIVITY))
 
-def _newton_pass(attempts: DataFrame, parameters: DataFrame | None) -> tuple[DataFrame, dict]:
-    """Put each parameter's Newton step, and the value it leads to, at the front of `steps` and `targets`."""
-    if parameters is None:
-        no_history = F.array().cast("array<double>")
-        slopes = _slopes(attempts.withColumn("chance", F.lit(0.5)))
-        slopes = slopes.withColumns({"value": F.lit(0.0), "steps": no_history, "targets": no_history})
-    else:
-        rows = lookup(attempts, parameters.select("user_id", F.col("value").alias("ability")), "user_id")
-        rows = lookup(rows, parameters.select(*ACTIVITY, F.col("value").alias("difficulty")), ACTIVITY)
-        chance = 1 / (1 + F.exp(F.col("difficulty") - F.col("ability")))
-        history = parameters.select(*PARAMETER, "value", "steps", "targets")
-        slopes = lookup(_slopes(rows.withColumn("chance", chance)), history, PARAMETER, match_nulls=True)
-
-    step = F.greatest(F.least(-F.col("gradient") / F.col("curvature"), F.lit(MAX_STEP)), F.lit(-MAX_STEP))
-    stepped = slopes.withColumn("gradient", F.col("slope") + F.col("value")).withColumns(
-        {
-            "steps": F.slice(F.array_prepend("steps", step), 1, REMEMBERED_STEPS),
-            "targets": F.slice(F.array_prepend("targets", F.col("value") + step), 1, REMEMBERED_STEPS),
-        }
-    )
-    pairs = combinations_with_replacement(range(REMEMBERED_STEPS), 2)
-    products = ", ".join(f"sum(curvature * get(steps, {one}) * get(steps, {other}))" for one, other in pairs)
-    return materialize_and_measure(
-        stepped,
-        "rasch-parameters",
-        steepest=F.max(F.abs("gradient")),
-        longest_step=F.max(F.abs(F.col("steps")[0])),
-        products=F.expr(f"array({products})"),
-    )
+        # Far from the optimum the loss is not quadratic, and earlier steps would mislead.
+        weights = [1.0] if measured["longest_step"] >= MAX_STEP else _blend_weights(measured["products"], remembered)
+        remembered = len(weights)
+        blend = sum(weight * F.col("targets")[age] for age, weight in enumerate(weights))
+        parameters = _with_slopes(parameters.select(*PARAMETER, blend.alias("value"), "steps", "targets"), attempts)
+    raise RuntimeError(f"the fit did not converge in {MAX_PASSES} passes")
 
 
 def _slopes(chances: DataFrame) -> DataFrame:
     """Per parameter, the first derivative of the attempts' loss and the second derivative of the whole loss."""
-    surplus = F.sum(F.col("chance") - F.col("success"))
     return chances.groupingSets([["user_id"], list(ACTIVITY)], *PARAMETER).agg(
-        F.when(F.col("user_id").isNull(), -surplus).otherwise(surplus).alias("slope"),
-        (1 + F.sum(F.col("chance") * (1 - F.col("chance")))).alias("curvature"),
+        F.expr("sum(chance - success) * if(user_id IS NULL, -1, 1) AS slope"),
+        F.expr("sum(chance * (1 - chance)) + 1 AS curvature"),
+    )
+
+
+def _with_slopes(parameters: DataFrame, attempts: DataFrame) -> DataFrame:
+    rows = lookup(attempts, parameters.selectExpr("user_id", "value AS ability"), "user_id")
+    rows = lookup(rows, parameters.selectExpr(*ACTIVITY, "value AS difficulty"), ACTIVITY)
+    chances = rows.withColumn("chance", logistic(F.col("ability") - F.col("difficulty")))
+    return lookup(_slopes(chances), parameters, PARAMETER, match_nulls=True)
+
+
+def _with_next_step(parameters: DataFrame, remembered: int) -> DataFrame:
+    """Put each parameter's step, and the value it leads to, at the front of `steps` and `targets`."""
+    step = F.expr(f"greatest(least(-{STEP_SHARE} * (slope + value) / curvature, {MAX_STEP}), -{MAX_STEP})")
+    newest = {"steps": step, "targets": F.col("value") + step}
+    return parameters.withColumns(
+        {name: F.slice(F.array_prepend(name, entry), 1, remembered) for name, entry in newest.items()}
     )
 
 
-def _blend_weights(products: list[float | None], remembered: int) -> list[float]:
+def _step_products(remembered: int) -> Column:
+    """The upper triangle of the inner products of the remembered steps."""
+    pairs = zip(*np.triu_indices(remembered))
+    return F.expr(f"array({', '.join(f'sum(curvature * steps[{one}] * steps[{other}])' for one, other in pairs)})")
+
+
+def _blend_weights(products: list[float], remembered: int) -> list[float]:
     """Weights that sum to 1 and make the blend of the remembered steps as short as possible."""
-    gram = np.zeros((REMEMBERED_STEPS, REMEMBERED_STEPS))
-    upper = np.triu_indices(REMEMBERED_STEPS)
-    gram[upper] = gram.T[upper] = [product or 0.0 for product in products]
-    gram = gram[:remembered, :remembered]
+    gram, upper = np.zeros((remembered, remembered)), np.triu_indices(remembered)
+    gram[upper] = gram.T[upper] = products
     scale = 1 / np.sqrt(np.diag(gram))
     weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-10 * np.eye(remembered), scale)
     return (weights / weights.sum()).tolist()

@@ -24,7 +24,7 @@ def learner_segments(spark: SparkSession, data: Data, *, count: int = 4, seed: i
 
 def assignment_difficulty(spark: SparkSession, data: Data) -> DataFrame:
     """How hard each assignment is to finish, allowing for who opened it."""
-    attempts = difficulty.attempts(*read_tables(spark, data, "access_log", "submissions_export"))
+    attempts = difficulty.assignment_attempts(*read_tables(spark, data, "access_log", "submissions_export"))
     return difficulty.assignment_difficulty(attempts)
 
 
