@@ -4,7 +4,6 @@ A warehouse is kept either by these jobs or by the batch refresh, not by both: t
 rows that they have seen themselves.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from coursemill.operators.latest import greatest_per_key
 from coursemill.plans.refresh.dimensions import Dimensions, derive_dimensions
 from coursemill.plans.refresh.users import USER_DETAILS, named_users
-from coursemill.schemas import USERS
+from coursemill.schemas import KEYS, USERS
 from coursemill.session import run_together
 from coursemill.sources.cells import SOURCE_FILE
 from coursemill.sources.warehouse import Warehouse
@@ -33,9 +32,10 @@ def sync_users(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """
     export_no = F.regexp_extract(SOURCE_FILE, r"/export_no=(\d+)/", 1).try_cast("int")
     exported = named_users(landing.read(warehouse.spark, "users_export")).withColumn("export_no", export_no)
-    table = warehouse.table("users")
+    warehouse.table("users").store_initial()
+    table = warehouse.own_table("users", _NUMBERED_USERS, KEYS["users"])
     follow(greatest_per_key(exported, table.key, ["export_no", *USER_DETAILS]), table)
-    return replace(table, schema=_NUMBERED_USERS).read()
+    return table.read()
 
 
 def sync_dimensions(landing: Landing, warehouse: Warehouse) -> Dimensions:

@@ -1,4 +1,4 @@
-"""Merge arriving submissions into the stored works, and revisit them as the log teaches us more.
+"""Merge arriving submissions into the stored works, and revisit them as more of the log lands.
 
 Each work's last submission is kept with its verdict. A verdict is stored first and carried out second, so a run
 that stops between the two is completed by the next.
@@ -48,6 +48,7 @@ def sync_student_works(landing: Landing, dimensions: Dimensions, warehouse: Ware
 
     if last_tag := verdicts.last_tag():
         carry_out(last_tag)
+    if verdicts.is_written():
         review_tag = _REVIEW + uuid.uuid4().hex
         verdicts.apply(_revised(verdicts.read(), dimensions), review_tag)
         carry_out(review_tag)

@@ -122,6 +122,13 @@ def test_a_later_user_export_wins_even_if_it_lands_first(spark, tmp_path, empty_
     assert rows(users, "user_id", "user_name", "phone", "export_no") == [(1, "a", None, 2), (2, "b", "020", 1)]
 
 
+def test_export_numbers_survive_being_folded_into_a_snapshot(spark, tmp_path, empty_dir):
+    site, numbers = Site(spark, tmp_path, empty_dir), range(StoredTable.max_change_sets)
+    for number in numbers:
+        site.land("users_export", [(number, "a")], f"export_no={number}")
+    assert rows(site.run(jobs.stream_sync_users), "user_id", "export_no") == list(zip(numbers, numbers))
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(site):
     site.land("users_export", [(1, "a")])
     site.run(jobs.stream_sync_users)
