@@ -57,6 +57,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         given["landing"] = Landing(options.landing, options.landing_format, options.max_files_per_batch)
 
     result = job(spark, data, **given)
+    if options.where:
+        result = result.where(options.where)
     if options.output:
         result.write.save(options.output, options.output_format, **_WRITER_OPTIONS[options.output_format])
     else:
@@ -93,6 +95,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     tables.add_argument("--warehouse", metavar="FOLDER", help="holds the stored tables; without it nothing is kept")
 
     result = command.add_argument_group("result")
+    result.add_argument("--where", metavar="CONDITION", help="keep only the result rows that meet a SQL condition")
     result.add_argument("--output", metavar="FOLDER", help="a new folder to write the result to")
     result.add_argument("--output-format", choices=_WRITER_OPTIONS, default="parquet")
     result.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if there is no --output")

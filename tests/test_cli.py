@@ -29,6 +29,13 @@ def test_options_reach_the_job_and_its_result_is_written(spark, make_data, tmp_p
     assert (written["user_id"], written["online_points"]) == ("1", "10")
 
 
+def test_a_result_can_be_filtered(spark, make_data, capsys):
+    data = make_data(activities=[(1, 100, "Loops"), (1, 101, "Lists")])
+    run(spark, "solution_details", "--data", data, "--where", "activity_id = 101")
+    shown = capsys.readouterr().out
+    assert "Lists" in shown and "Loops" not in shown
+
+
 def test_one_job_reads_what_another_stored(spark, tmp_path, capsys):
     write_rows(tmp_path / "landing/users_export/today.parquet", "users_export", [(1, "ann")])
     write_rows(tmp_path / "roles", "user_roles", [(1, "Admin")])
