@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coursemill.operators.ranking import top_rows
 from coursemill.plans.badges.rules import CATEGORIES, DEFAULT_MESSAGES, DEFAULT_RULES, PARTS, ScoringRules
-from coursemill.schemas import LEARNER
+from coursemill.schemas import CLASS, LEARNER
 
 
 def category_scores(features: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -48,12 +48,8 @@ def class_leaderboard(features: DataFrame, rules: ScoringRules = DEFAULT_RULES,
     """The learners with the most points in each class; the lower user id wins a tie."""
     total = sum(score.points for score in rules.scores().values())
     totals = features.select(*LEARNER, total.alias("total_points"))
-    leaders = top_rows(
-        totals, ["course_id", "class_id"], [F.desc("total_points"), "user_id"], places, salt_by="user_id"
-    )
-    return leaders.select(
-        "course_id", "class_id", "place", "user_id", "total_points", F.col("group_size").alias("class_learners")
-    )
+    leaders = top_rows(totals, CLASS, [F.desc("total_points"), "user_id"], places, salt_by="user_id")
+    return leaders.select(*CLASS, "place", "user_id", "total_points", F.col("group_size").alias("class_learners"))
 
 
 def level_moves(features: DataFrame, default: ScoringRules, trial: ScoringRules) -> DataFrame:

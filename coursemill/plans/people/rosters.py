@@ -9,7 +9,7 @@ from coursemill.operators.joins import attach_counts, lookup
 from coursemill.plans.visits import SHORT_VISIT_S
 from coursemill.schemas import CLASS_USER
 
-CLASS_NAME = ("class_id", "real_name")
+NAME_IN_CLASS = ("class_id", "real_name")
 
 
 def active_students(users: DataFrame, works: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def active_students(users: DataFrame, works: DataFrame) -> DataFrame:
 def reconcile_roster(roster: DataFrame, active: DataFrame) -> DataFrame:
     """Each distinct roster row with how many of the class's `active_students` bear exactly that name."""
     status = F.when(F.col("matches") > 0, "both").otherwise("left_only")
-    matched = attach_counts(roster.distinct(), active, CLASS_NAME, "matches")
+    matched = attach_counts(roster.distinct(), active, NAME_IN_CLASS, "matches")
     return matched.select(*roster.columns, status.alias("status"), "matches")
 
 
@@ -60,9 +60,9 @@ def term_gradebook(log: DataFrame, works: DataFrame, users: DataFrame, roster: D
         F.count_if(is_not_blank(F.col("self_check"))).alias("self_checked"),
     )
     measures = ["completed", "active_weeks", "self_checked", "online_s"]
-    listed = roster.select(*CLASS_NAME, F.lit(True).alias("on_roster")).distinct()
+    listed = roster.select(*NAME_IN_CLASS, F.lit(True).alias("on_roster")).distinct()
 
     learners = online.join(handed_in, list(CLASS_USER), "full_outer").fillna(0, measures)
     named = lookup(learners, users.select("user_id", "real_name", "ssid"), "user_id")
-    checked = lookup(named, listed, CLASS_NAME).fillna(False, ["on_roster"])
+    checked = lookup(named, listed, NAME_IN_CLASS).fillna(False, ["on_roster"])
     return checked.select(*CLASS_USER, "real_name", "ssid", "on_roster", *measures)

@@ -10,6 +10,7 @@ _WALL_CLOCK = TimestampNTZType()
 LEARNER = ("course_id", "class_id", "user_id")
 WORK = ("user_id", "class_id", "activity_id")
 ACTIVITY = ("course_id", "activity_id")
+CLASS = ("course_id", "class_id")
 CLASS_USER = ("class_id", "user_id")
 
 
