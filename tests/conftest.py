@@ -10,14 +10,23 @@ from coursemill.session import build_session, temporary_settings
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
+# Give small inputs the plans of large ones: nothing is broadcast, and a few rows make a crowded group.
+LARGE_SCALE_PLANS = {
+    MAX_GROUP_ROWS_SETTING: "6",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # The inputs are tiny, so the optimising compiler would only compete with the tests.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Many tests run the same plans, so generated code is worth keeping and sharing with the streams' sessions.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
@@ -32,13 +41,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def large_scale_plans(spark: SparkSession) -> Iterator[None]:
-    """Give small inputs the plans of large ones: nothing is broadcast, and a few rows make a crowded group."""
-    settings = {
-        MAX_GROUP_ROWS_SETTING: "6",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, LARGE_SCALE_PLANS):
         yield
 
 

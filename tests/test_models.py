@@ -152,7 +152,7 @@ def test_difficulties_stay_finite_when_everyone_or_nobody_succeeds(spark, make_d
 
 
 def test_the_fit_settles_when_everyone_attempts_everything(spark, make_data):
-    pairs = [(user, activity) for user in range(100) for activity in range(100)]
+    pairs = [(user, activity) for user in range(150) for activity in range(100)]
     log = [visit(activity, 60, "assignment", user_id=user) for user, activity in pairs]
     submissions = [work(user, activity) for user, activity in pairs if (7 * user + 13 * activity) % 100 >= 27]
     assert_fits_rasch_model(spark, make_data(access_log=log, submissions_export=submissions))

@@ -1,13 +1,16 @@
 """Every job whose result is fixed returns what its SQL statement says, with a plan that can scale."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from coursemill.cli import JOBS
 from coursemill.plans.statements import statement
+from coursemill.session import temporary_settings
 from tests.comparison import assert_matches_sql
+from tests.conftest import LARGE_SCALE_PLANS
 
 NAMED_OTHERWISE = {
     "sync_all": "refresh_counts",
@@ -35,26 +38,29 @@ STATEMENTS = {**NAMED_OTHERWISE, **{name: name for name in NAMED_ALIKE}}
 PAIRWISE_OR_PYTHON = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
-def physical_plan(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
-    result.explain()
-    return capsys.readouterr().out
+def check(spark: SparkSession, job: str, folder: str, needs_rows: bool) -> None:
+    result = JOBS[job](spark, folder)
+    assert not PAIRWISE_OR_PYTHON.search(result._jdf.queryExecution().sparkPlan().toString())
+    row_count = assert_matches_sql(result, statement(STATEMENTS[job]), folder)
+    assert row_count > 0 or not needs_rows
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), statement(STATEMENTS[job]), sample_dir)
-
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def checks(spark, request) -> dict[str, Future]:
+    """The selected jobs checked on one set of tables, side by side, because each mostly waits for Spark to plan.
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_awkward_tables_with_large_scale_plans(spark, awkward_dir, large_scale_plans, capsys, job):
-    result = JOBS[job](spark, awkward_dir)
-    assert not PAIRWISE_OR_PYTHON.search(physical_plan(result, capsys))
-    assert assert_matches_sql(result, statement(STATEMENTS[job]), awkward_dir) > 0
+    The awkward tables get the plans that large inputs would.
+    """
+    folder, needs_rows = request.getfixturevalue(request.param), request.param != "empty_dir"
+    selected = {item.callspec.params["job"] for item in request.session.items if "checks" in item.fixturenames}
+    settings = LARGE_SCALE_PLANS if request.param == "awkward_dir" else {}
+    with temporary_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(check, spark, job, folder, needs_rows) for job in selected}
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(JOBS[job](spark, empty_dir), statement(STATEMENTS[job]), empty_dir)
+def test_the_job_matches_its_statement(checks, job):
+    checks[job].result()
 
 
 @pytest.mark.parametrize("job", ["learner_features", "badge_report", "earned_medals"])
