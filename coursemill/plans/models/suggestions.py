@@ -9,8 +9,8 @@ from coursemill.plans.visits import timed_visits
 from coursemill.schemas import LEARNER
 from coursemill.sources.scratch import materialize
 
-# How much it counts that someone opened an activity one, two or three steps after another.
-FOLLOWER_WEIGHTS = (4, 2, 1)
+# How much it counts that someone opened an activity one or two steps after another.
+FOLLOWER_WEIGHTS = (2, 1)
 
 
 def suggest_next(log: DataFrame, count: int = 3) -> DataFrame:
@@ -32,29 +32,15 @@ def suggest_next(log: DataFrame, count: int = 3) -> DataFrame:
     wanted = wanted.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
     offered = lookup(wanted, _ranked_lists(known), ["course_id", "after_id", "place"], "inner", match_nulls=True)
 
+    rank = F.row_number().over(Window.partitionBy(*LEARNER, "after_id").orderBy("place"))
     is_popularity = F.col("after_id").isNull()
-    candidates = (
-        offered.unionByName(known.select(*LEARNER, "activity_id"), allowMissingColumns=True)
-        .repartition(*LEARNER)
-        .groupBy(*LEARNER, "activity_id")
-        .agg(
-            F.bool_or(F.col("place").isNull()).alias("is_known"),
-            F.min(F.when(~is_popularity, F.col("place"))).alias("follower_place"),
-            F.min(F.when(is_popularity, F.col("place"))).alias("popular_place"),
-        )
-        .where(~F.col("is_known"))
-    )
-    of_learner = Window.partitionBy(*LEARNER)
-    by_followers, by_popularity = F.asc_nulls_last("follower_place"), F.asc_nulls_last("popular_place")
     lists = (
-        candidates.withColumns(
-            {
-                "suggested": F.row_number().over(of_learner.orderBy(by_followers, by_popularity)),
-                "popular": F.row_number().over(of_learner.orderBy(by_popularity)),
-            }
-        )
+        offered.join(known, [*LEARNER, "activity_id"], "left_anti")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= count)
         .groupBy(*LEARNER)
-        .agg(_leading("suggested", count).alias("suggested_ids"), _leading("popular", count).alias("popular_ids"))
+        .agg(_by_rank(~is_popularity).alias("follower_ids"), _by_rank(is_popularity).alias("popular_ids"))
+        .withColumn("suggested_ids", F.slice(F.array_union("follower_ids", "popular_ids"), 1, count))
     )
     nothing = F.array().cast("array<bigint>")
     return learners.join(lists, list(LEARNER), "left").select(
@@ -103,6 +89,6 @@ def _ranked_lists(known: DataFrame) -> DataFrame:
     return ranked.select("course_id", "after_id", "place", "activity_id")
 
 
-def _leading(rank: str, count: int) -> Column:
-    entry = F.when(F.col(rank) <= count, F.struct(rank, "activity_id"))
+def _by_rank(is_in_list: Column) -> Column:
+    entry = F.when(is_in_list, F.struct("rank", "activity_id"))
     return F.sort_array(F.collect_list(entry))["activity_id"]
