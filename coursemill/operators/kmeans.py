@@ -22,7 +22,9 @@ def kmeans(
     There are `k` non-empty clusters, or as many as there are distinct vectors. At most the share `max_misplaced`
     of the rows lie nearer to another cluster's mean. `rows` is read once per pass, so it should be stored.
     """
-    points, weights = _weighted_sample(rows, columns, seed)
+    if k < 1:
+        raise ValueError("k must be positive")
+    points, weights = _weighted_sample(rows, columns, k, seed)
     if not len(points):
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
@@ -68,14 +70,18 @@ def _lloyd_pass(
     return np.array([cluster.mean for cluster in clusters]), share_changed
 
 
-def _weighted_sample(rows: DataFrame, columns: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct vectors with the number of rows each stands for, by priority sampling (Duffield et al., 2007)."""
+def _weighted_sample(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """About `SEED_SAMPLE` distinct vectors at most, in sorted order, with the number of rows each stands for.
+
+    This is threshold sampling (Duffield et al., 2005), topped up so that a dominant vector leaves at least `k`.
+    """
+    threshold = rows.count() / SEED_SAMPLE
     uniform = (F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(2**53)) + 1) / 2**53
+    priority = F.col("copies") / uniform
     vectors = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-    ranked = vectors.withColumn("priority", F.col("copies") / uniform).orderBy(F.desc("priority"), *columns)
-    sample = np.array(ranked.limit(SEED_SAMPLE + 1).collect(), dtype=float).reshape(-1, len(columns) + 2)
-    threshold = sample[-1, -1] if len(sample) > SEED_SAMPLE else 0
-    return sample[:SEED_SAMPLE, :-2], np.maximum(sample[:SEED_SAMPLE, -2], threshold)
+    drawn = vectors.where(priority >= threshold).union(vectors.orderBy(priority.desc()).limit(k))
+    sample = np.array(sorted(set(drawn.collect())), dtype=float).reshape(-1, len(columns) + 1)
+    return sample[:, :-1], np.maximum(sample[:, -1], threshold)
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coursemill.operators.components import connected_components
 from coursemill.operators.joins import attach_counts, lookup, restrict
+from coursemill.operators.kmeans import kmeans
 from coursemill.operators.latest import greatest_per_key, latest_per_key
 from coursemill.operators.merge import insert_missing, upsert
 from coursemill.operators.quantiles import quantile, value_counts
@@ -117,6 +118,12 @@ def test_quantiles_from_value_counts_are_exact(spark):
         assert found == pytest.approx(np.quantile(groups[key], shares))
 
 
+def test_kmeans_finds_rare_vectors_beside_a_dominant_one(spark):
+    points = spark.range(200_000).select(F.when(F.col("id") < 4, F.col("id") * 10.0).otherwise(0.0).alias("x"))
+    clusters = kmeans(points, ["x"], k=4).groupBy("x", "cluster", "distance").count()
+    assert rows(clusters) == [(0, 0, 0, 199_997), (10, 1, 0, 1), (20, 2, 0, 1), (30, 3, 0, 1)]
+
+
 def test_components_join_long_chains_and_big_stars(spark):
     generator = random.Random(2)
     chain = generator.sample(range(1000, 2000), 150)
