@@ -45,7 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("coursemill").setLevel(logging.INFO)
     with build_session(f"coursemill {options.job}") as spark:
-        run(spark, options)
+        try:
+            run(spark, options)
+        except FileNotFoundError as error:
+            raise SystemExit(f"coursemill {options.job}: {error}") from error
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:

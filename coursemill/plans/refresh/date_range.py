@@ -1,15 +1,11 @@
 """Cut the access log to a range of dates."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.times import date_to_epoch_ms, local_date
 from coursemill.sources.stored import StoredTable
 
-logger = logging.getLogger(__name__)
-
 
 def in_date_range(log: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """The rows entered from midnight UTC of `start` until before that of `end`, with their `entered_date`.
@@ -23,8 +19,8 @@ def in_date_range(log: DataFrame, start: str | None, end: str | None) -> DataFra
 
 
 def write_export(rows: DataFrame, export_dir: str) -> DataFrame:
-    """Write `rows` as the current version of the export at `export_dir` and return them as written."""
-    export = StoredTable(rows.sparkSession, export_dir, rows.schema)
-    written = export.replace(rows)
-    logger.info("wrote the export to %s", export.snapshot_path())
-    return written
+    """Write `rows` as the export at `export_dir` and return them as written.
+
+    The export is the newest numbered folder in there, so a rerun replaces it without ever leaving it half written.
+    """
+    return StoredTable(rows.sparkSession, export_dir, rows.schema).replace(rows)

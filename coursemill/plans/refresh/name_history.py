@@ -17,7 +17,7 @@ def activity_name_history(log: DataFrame) -> DataFrame:
     Runs of equal names are found hour by hour and then stitched together, so that the rows of a busy activity
     never meet in one task.
     """
-    runs = _hourly_runs(_telling_sightings(log))
+    runs = materialize(_hourly_runs(_telling_sightings(log)), "name-runs")
     return (
         lookup(runs, _seams(runs), [*ACTIVITY, "hour"], "inner", match_nulls=True)
         .where(F.col("run_no") > F.col("continued"))

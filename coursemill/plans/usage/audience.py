@@ -74,7 +74,7 @@ def approx_platform_top_percent(log: DataFrame, cut_points: int = 200) -> DataFr
     """
     users = visits(log).groupBy("user_id").agg(F.sum("duration_s").alias("online_s"))
     shares = ", ".join(str((number + 0.5) / cut_points) for number in range(cut_points))
-    cuts = F.percentile_approx("online_s", F.expr(f"array({shares})"), 10_000)
+    cuts = F.percentile_approx("online_s", F.expr(f"array({shares})"), accuracy=10 * cut_points)
     platform = users.agg(F.struct(F.count("*").alias("users"), cuts.alias("cuts"))).scalar()
 
     share_above = F.size(F.filter("platform.cuts", lambda cut: cut > F.col("online_s"))) / cut_points

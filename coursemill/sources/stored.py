@@ -9,6 +9,7 @@ write goes to a new numbered folder, which counts once Spark has put its `_SUCCE
 The table is its newest snapshot with the later changes applied. One job writes to a table at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from coursemill.operators.latest import greatest_per_key
 from coursemill.operators.merge import new_rows
 from coursemill.sources import files
 
+logger = logging.getLogger(__name__)
+
 REMOVED = "removed"
 _VERSION = "_version"
 _SNAPSHOT = "snapshot"
@@ -161,4 +164,5 @@ class StoredTable:
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(f"{self.path}/{name}")
+        logger.info("wrote %s/%s", self.path, name)
         return self._scan(rows.schema, name)
