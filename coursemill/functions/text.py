@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def has_text(value: Column) -> Column:
@@ -22,6 +21,6 @@ def lenient_name(name: Column) -> Column:
 
 def tidy_name(name: Column) -> Column:
     """A person's name in Unicode form NFKC, lower case, without any white space."""
-    # Spark has no Unicode normalisation, so this one step runs in Python, on Arrow batches.
-    normalize = F.pandas_udf(lambda names: names.str.normalize("NFKC"), StringType())
-    return F.regexp_replace(F.lower(normalize(name)), r"(?U)\s+", "")
+    # Spark has no function for this, but it ships with ICU, whose compatibility composition is NFKC.
+    normalized = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(True))
+    return F.when(name.isNotNull(), F.regexp_replace(F.lower(normalized), r"(?U)\s+", ""))
