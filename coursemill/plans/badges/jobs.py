@@ -18,7 +18,8 @@ from coursemill.sources.tables import Data, read_tables
 
 def _achievements(spark: SparkSession, data: Data, rules: ScoringRules, **scope: int | None) -> DataFrame:
     log, video_lengths, syllabus = read_tables(spark, data, "access_log", "video_lengths", "syllabus")
-    return medals.achievements(features.activity_totals(restrict(log, **scope), video_lengths), syllabus, rules)
+    totals = features.activity_totals(restrict(log, **scope), video_lengths)
+    return medals.achievements(totals, units.unit_memberships(syllabus), rules)
 
 
 def _visited_and_syllabus(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:

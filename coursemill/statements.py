@@ -7,20 +7,16 @@ build on others by naming them in a comment such as `-- uses: visits, learner_fe
 import re
 from pathlib import Path
 
-_PLANS = Path(__file__).parent
+_PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def statement(name: str) -> str:
     """The query in `<name>.sql`, complete with those it uses."""
-    (path,) = _PLANS.rglob(f"{name}.sql")
-    return with_dependencies(path.read_text(encoding="utf-8"))
-
-
-def with_dependencies(sql: str) -> str:
-    """`sql` preceded by the statements that its `uses` comment names."""
+    (path,) = _PACKAGE.rglob(f"{name}.sql")
+    sql = path.read_text(encoding="utf-8")
     uses = _USES.search(sql)
     if not uses:
         return sql
-    definitions = ",\n".join(f"{name} AS (\n{statement(name)}\n)" for name in uses[1].split(", "))
+    definitions = ",\n".join(f"{used} AS (\n{statement(used)}\n)" for used in uses[1].split(", "))
     return f"WITH {definitions}\nSELECT * FROM (\n{sql}\n)"

@@ -9,8 +9,8 @@ from coursemill.cli import JOBS
 from coursemill.functions.times import DAY_MS
 from coursemill.operators.skew import MAX_GROUP_ROWS_SETTING
 from coursemill.plans.models import jobs
-from coursemill.plans.statements import statement
 from coursemill.session import temporary_settings
+from coursemill.statements import statement
 from tests.comparison import rows, run_sql, tuples
 from tests.tables import read_records, visit, work
 

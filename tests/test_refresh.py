@@ -6,9 +6,9 @@ import pytest
 from coursemill.plans.courses import jobs as courses
 from coursemill.plans.refresh import jobs
 from coursemill.plans.solutions import jobs as forms
-from coursemill.plans.statements import statement
 from coursemill.sources.stored import StoredTable
 from coursemill.sources.tables import Locations, read_table
+from coursemill.statements import statement
 from tests.comparison import assert_matches_sql, rows
 from tests.tables import at, read_records, visit, work
 

@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from coursemill.plans.badges import jobs as badges
-from coursemill.plans.statements import statement
 from coursemill.sources import exports
 from coursemill.sources.tables import Locations, read_table
+from coursemill.statements import statement
 from tests.comparison import assert_matches_sql, in_order, rows
 from tests.export_files import rows_xml, write_table_csv, write_table_workbook, write_workbook
 from tests.tables import at, read_records, visit

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from coursemill.cli import JOBS
-from coursemill.plans.statements import statement
 from coursemill.session import temporary_settings
+from coursemill.statements import statement
 from tests.comparison import assert_matches_sql
 from tests.conftest import LARGE_SCALE_PLANS
 

@@ -7,16 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coursemill.plans.progress.attendance import weekly_attendance
-from coursemill.plans.statements import statement, with_dependencies
-from coursemill.schemas import WORK
+from coursemill.plans.refresh.jobs import sync_users
 from coursemill.session import temporary_settings
 from coursemill.sources.stored import StoredTable
 from coursemill.sources.tables import Locations, read_table
+from coursemill.statements import statement
 from coursemill.streaming import jobs
-from coursemill.streaming.activity import VISIT_IDENTITY
 from coursemill.streaming.landing import Landing
 from tests.comparison import assert_matches_sql, rows
 from tests.export_files import write_table_workbook
@@ -84,8 +81,8 @@ def site(spark, tmp_path, awkward_dir):
 def test_all_six_tables(spark, site, awkward_dir):
     exports = ("users_export", "access_log", "submissions_export")
     works = site.replay(jobs.stream_sync_all, *exports, stop_at="student_works")
-    for result, name in [(works, "merged_works"), (read_table(spark, site.data, "users"), "merged_users")]:
-        assert_matches_sql(result, f"SELECT * EXCLUDE (action) FROM ({statement(name)})", awkward_dir)
+    assert_matches_sql(works, statement("streamed_works"), awkward_dir)
+    assert rows(read_table(spark, site.data, "users")) == rows(sync_users(spark, awkward_dir).drop("action"))
     for name in ("courses", "activities", "classes", "enrollment"):
         assert_matches_sql(read_table(spark, site.data, name), statement(name), awkward_dir)
 
@@ -153,8 +150,7 @@ def test_learner_features(site, awkward_dir):
 
 def test_each_medal_is_awarded_once_and_in_order(site, awkward_dir):
     awards = site.replay(jobs.stream_medal_awards, "access_log", stop_at="medal_awards")
-    earned = f"SELECT * EXCLUDE (medal_name) FROM ({statement('earned_medals')})"
-    assert_matches_sql(awards.drop("batch_no"), earned, awkward_dir)
+    assert_matches_sql(awards.drop("batch_no"), statement("awarded_medals"), awkward_dir)
 
     by_medal = rows(awards.where("category <> 'unit'"))
     assert by_medal == sorted(by_medal, key=lambda award: (*award[:4], award[5]))
@@ -163,36 +159,23 @@ def test_each_medal_is_awarded_once_and_in_order(site, awkward_dir):
 
 def test_self_check_distribution(site, awkward_dir):
     counts = site.replay(jobs.stream_self_check_distribution, "form_posts", stop_at="self_check_distribution")
-    sql = """-- uses: applied_self_checks
-        SELECT activity_id, self_check, count(*) AS answers
-        FROM applied_self_checks WHERE trim(self_check, ' ') <> '' GROUP BY ALL
-    """
-    assert_matches_sql(counts, with_dependencies(sql), awkward_dir)
+    assert_matches_sql(counts, statement("answers_after_posts"), awkward_dir)
 
 
-def test_weekly_attendance(spark, site, awkward_dir):
+def test_weekly_attendance(site, awkward_dir):
     weeks = site.replay(jobs.stream_weekly_attendance, "submissions_export", stop_at="weekly_attendance")
-    submissions = read_table(spark, awkward_dir, "submissions_export").where("class_id IS NOT NULL")
-    last_times = submissions.groupBy(*WORK).agg(F.max("submit_time").alias("submit_time"))
-    assert rows(weeks) == rows(weekly_attendance(last_times))
+    assert_matches_sql(weeks, statement("attendance_by_last_submission"), awkward_dir)
 
 
 def test_visits_that_land_again_are_not_appended_again(site, awkward_dir):
     site.replay(jobs.stream_distinct_visits, "access_log", stop_at="distinct_visits")
     site.land("access_log", [{**row, "activity_name": "renamed"} for row in read_records(awkward_dir, "access_log")])
-    distinct = f"SELECT DISTINCT {', '.join(VISIT_IDENTITY)} FROM access_log"
-    assert_matches_sql(site.run(jobs.stream_distinct_visits), distinct, awkward_dir)
+    assert_matches_sql(site.run(jobs.stream_distinct_visits), statement("distinct_visits"), awkward_dir)
 
 
 def test_daily_class_activity(site, awkward_dir):
     days = site.replay(jobs.stream_daily_class_activity, "access_log", stop_at="daily_class_activity")
-    sql = """-- uses: visits
-        SELECT
-            class_id, (epoch_ms(entered_ms) + INTERVAL 8 HOUR)::DATE AS visit_date, count(*) AS visits,
-            count(DISTINCT user_id) AS learners, sum(duration_s)::BIGINT AS online_s
-        FROM visits WHERE entered_ms IS NOT NULL GROUP BY ALL
-    """
-    assert_matches_sql(days, with_dependencies(sql), awkward_dir)
+    assert_matches_sql(days, statement("daily_class_activity"), awkward_dir)
 
 
 def test_batches_without_a_usable_row_do_not_disturb_the_state(site):

@@ -6,16 +6,16 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.plans.statements import with_dependencies
 from coursemill.plans.usage import audience, jobs
+from coursemill.statements import statement
 from tests.comparison import rows, run_sql, tuples
 from tests.tables import at, visit, work
 
 ALL_TABLES = ["large_sample_dir", "awkward_dir", "empty_dir"]
 
 
-def over_visits(sql: str, folder: str) -> list[tuple]:
-    return tuples(run_sql(with_dependencies(f"-- uses: visits\n{sql}"), folder))
+def exact_rows(name: str, folder: str) -> list[tuple]:
+    return tuples(run_sql(statement(name), folder))
 
 
 def one_visit_each(spark: SparkSession, users: int) -> DataFrame:
@@ -54,12 +54,7 @@ def test_the_duration_profile_interpolates_quartiles(spark, make_data):
 @pytest.mark.parametrize("tables", ALL_TABLES)
 def test_active_user_estimates_are_close(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    sql = """
-        SELECT course_id, month, count(*), count(DISTINCT user_id)
-        FROM (SELECT *, strftime(epoch_ms(entered_ms) + INTERVAL 8 HOUR, '%Y-%m') AS month FROM visits)
-        WHERE month IS NOT NULL GROUP BY CUBE (course_id, month) HAVING count(*) > 0
-    """
-    exact = {row[:3]: row[3] for row in over_visits(sql, folder)}
+    exact = {row[:3]: row[3] for row in exact_rows("exact_active_users", folder)}
     estimates = {row[:3]: row[3] for row in rows(jobs.approx_active_users(spark, folder))}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -74,8 +69,7 @@ def test_repeats_do_not_change_the_estimate_of_a_large_audience(spark):
 @pytest.mark.parametrize("tables", ALL_TABLES)
 def test_estimated_quartiles_are_within_one_percent_of_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    sql = "SELECT course_id, activity_type, list(duration_s) FROM visits WHERE activity_type IS NOT NULL GROUP BY ALL"
-    groups = {(course, kind): sorted(durations) for course, kind, durations in over_visits(sql, folder)}
+    groups = {(course, kind): durations for course, kind, durations in exact_rows("sorted_durations", folder)}
     estimates = rows(jobs.approx_duration_quartiles(spark, folder))
     assert len(estimates) == len(groups)
     for course, kind, count, shortest, *quartiles, longest in estimates:
@@ -90,13 +84,11 @@ def test_estimated_quartiles_are_within_one_percent_of_rank(spark, request, tabl
 @pytest.mark.parametrize("tables", ALL_TABLES)
 def test_the_platform_top_percent_is_within_one_point_and_never_rises_with_time(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    online = dict(over_visits("SELECT user_id, sum(duration_s)::BIGINT FROM visits GROUP BY ALL", folder))
-    times, users = sorted(online.values()), len(online)
+    exact = sorted(exact_rows("exact_platform_top_percent", folder))
     estimates = rows(jobs.approx_platform_top_percent(spark, folder))
-    assert {user: seconds for user, seconds, _ in estimates} == online
-    for _, seconds, percent in estimates:
-        exact = 100 * (users - bisect_right(times, seconds)) / (users + 1)
-        assert percent == pytest.approx(exact, abs=max(1, 100 / (users + 1)))
+    allowance = max(1, 100 / (len(exact) + 1))
+    assert [row[:2] for row in estimates] == [row[:2] for row in exact]
+    assert [row[2] for row in estimates] == pytest.approx([row[2] for row in exact], abs=allowance)
 
     steps = sorted({row[1:] for row in estimates})
     assert all(less[0] < more[0] and less[1] >= more[1] for less, more in zip(steps, steps[1:]))
