@@ -27,7 +27,7 @@ class Landing:
             raise ValueError(f"file_format must be one of {', '.join(LANDING_FORMATS)}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows of `table`, each with its `source_file`."""
+        """The arriving rows of `table`, each with its `source_file`. A column that a Parquet file lacks is null."""
         reader = spark.readStream.options(
             maxFilesPerTrigger=self.max_files_per_batch,
             recursiveFileLookup=True,
