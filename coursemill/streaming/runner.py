@@ -1,7 +1,7 @@
 """Feed a stream into stored tables, exactly once per micro-batch.
 
-Spark cannot chain two aggregates in update mode. So a job stores its finer aggregate with `follow`, and carries
-each batch's changes over to the coarser one with `recompute_groups` or `move_counts`.
+Spark cannot chain two aggregates in update mode. A job that needs two stores the finer with `follow`, and
+carries each batch's changes over to the coarser with `recompute_groups` or `move_counts`.
 """
 
 from collections.abc import Callable
