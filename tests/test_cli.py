@@ -1,5 +1,6 @@
 import csv
 import json
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,11 @@ def test_every_job_has_help(capsys):
         assert "--warehouse" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [job for job in cli.JOBS if f"`{job}`" not in readme] == []
+
+
 def test_options_reach_the_job_and_its_result_is_written(spark, make_data, tmp_path):
     data = make_data(access_log=[visit(duration_s=600), visit(user_id=2)])
     rules = json.dumps({"online_seconds_per_point": 60})

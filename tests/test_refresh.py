@@ -63,6 +63,18 @@ def test_the_latest_real_name_wins(spark, make_data):
     assert rows(listing, "course_id", "name") == [(1, "B"), (2, "A"), (4, "A"), (5, None), (6, "B")]
 
 
+def test_a_second_export_lists_only_what_it_changed(spark, make_data, tmp_path):
+    earlier = [visit(100), visit(101)]
+    later = [*earlier, visit(101, activity_name="Renamed", user_id=2, entered_ms=1)]
+    first, second = (Locations(make_data(access_log=log), warehouse=str(tmp_path)) for log in (earlier, later))
+    jobs.sync_dimensions(spark, first)
+    assert rows(jobs.dimension_changes(spark, second)) == [
+        ("activities", 1, None, 101, None, "Renamed", "page", "Activity", "updated"),
+        ("enrollment", None, 10, None, 2, None, None, None, "inserted"),
+    ]
+    assert rows(jobs.dimension_changes(spark, second)) == []
+
+
 def test_valid_submissions_overwrite_but_keep_self_checks(spark, make_data, tmp_path):
     early, late = at("2021-03-01 10:00"), at("2021-03-02 10:00")
     folder = make_data(

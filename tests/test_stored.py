@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from coursemill.schemas import COURSES
-from coursemill.sources.scratch import materialize_and_measure
+from coursemill.sources.scratch import materialize_and_measure, scratch_folder
 from coursemill.sources.stored import StoredTable
 from tests.comparison import rows
 
@@ -70,3 +71,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     copy, measured = materialize_and_measure(spark.range(5), "numbers", total=F.sum("id"))
     assert measured == {"total": 10} and copy.count() == 5
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in copy.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "anything")
