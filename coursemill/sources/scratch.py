@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from coursemill.sources import files
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,6 +26,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new `scratch_folder` for something large, which is removed at the end of the `with` block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        files.remove(spark, folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and continue from the written copy.
 
