@@ -1,111 +1,123 @@
 """k-means whose result depends only on the rows and the seed, not on their order or partitioning.
 
-MLlib's initialisation draws per partition and is tried once. Here several starts are tried on a small sample
-that is picked by hash, and the best is refined by Lloyd passes over all rows.
+MLlib's initialisation draws per partition and is tried once. Here several starts are drawn from all rows by hash.
+They advance together, in one aggregate per pass, and are compared by their cost over all rows.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_SAMPLE = 2048
-SEED_STARTS = 12
+Centres = list[list[float]]
+
+
+class _Pass(NamedTuple):
+    """What assigning all rows to some centres shows: the clusters' means, the cost, and the share that moved."""
+
+    means: Centres
+    cost: float
+    moved: float
 
 
 def kmeans(
-    rows: DataFrame, columns: Sequence[str], k: int, seed: int = 0, max_misplaced: float = 0.005
+    rows: DataFrame,
+    columns: Sequence[str],
+    k: int,
+    seed: int = 0,
+    max_misplaced: float = 0.01,
+    starts: int = 12,
+    max_passes: int = 300,
 ) -> DataFrame:
     """Add each row's `cluster`, from 0, and its Euclidean `distance` to the mean of that cluster.
 
-    There are `k` non-empty clusters, or as many as there are distinct vectors. At most the share `max_misplaced`
-    of the rows lie nearer to another cluster's mean. `rows` is read once per pass, so it should be stored.
+    There are `k` non-empty clusters, or as many as there are distinct vectors, ordered by the sum of their mean. At
+    most the share `max_misplaced` of the rows lie nearer to another cluster's mean; if no start gets there within
+    `max_passes`, the job fails. `rows` is read once per pass, so it should be stored.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    points, weights = _weighted_sample(rows, columns, k, seed)
-    if not len(points):
+    centres = earlier = _draw_starts(rows, columns, k, seed, starts)
+    if not centres[0]:
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _best_start(points, weights, min(k, len(points)), np.random.default_rng(seed))
-    centres = centres[centres.sum(axis=1).argsort()]
-    means, _ = _lloyd_pass(rows, columns, centres, centres)
-    while True:
-        next_means, misplaced = _lloyd_pass(rows, columns, means, centres)
-        if misplaced <= max_misplaced or len(next_means) < len(means):
+    for number in range(max_passes):
+        passes = _lloyd_pass(rows, columns, centres, earlier)
+        # The last digits of a cost depend on the order of summing, and must not pick the winner.
+        best = min(passes, key=lambda start: (float(f"{passes[start].cost:.8g}"), start))
+        if number and passes[best].moved <= max_misplaced:
+            return _labelled(rows, columns, earlier[best], centres[best])
+        earlier = centres
+        centres = {start: seen.means for start, seen in passes.items() if len(seen.means) == len(earlier[start])}
+        if not centres:
+            raise RuntimeError("every start lost a cluster; try another seed")
+    raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
+
+
+def _draw_starts(rows: DataFrame, columns: Sequence[str], k: int, seed: int, starts: int) -> dict[int, Centres]:
+    """k-means++: the rows race, each at a speed of its squared distance, and the winner is the next centre."""
+    centres = {start: [] for start in range(starts)}
+    for drawn in range(k):
+        ticket = F.xxhash64(F.lit(f"{seed}/{drawn}"), "_start", *rows.columns)
+        uniform = (F.pmod(ticket, F.lit(2**53)) + 1) / 2**53
+        speed = F.array_min(_squared_distances(columns, "_centres", drawn)) if drawn else F.lit(1)
+        winner = F.min_by(F.array(*columns), F.try_divide(-F.log(uniform), speed))
+        winners = dict(_for_each_start(rows, centres, centres).groupBy("_start").agg(winner).collect())
+        if not winners or None in winners.values():
             break
-        centres, means = means, next_means
+        centres = {start: [*centres[start], winners[start]] for start in centres}
+    return centres
 
-    distance = F.sqrt(_squared_distances(columns, means)[F.col("cluster")])
-    return rows.withColumn("cluster", _nearest(columns, centres)).withColumn("distance", distance)
 
-
-def _squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
-    squares = [[f"pow(`{name}` - ({x!r}D), 2)" for name, x in zip(columns, centre)] for centre in centres.tolist()]
-    return F.array(*[F.expr(" + ".join(terms)) for terms in squares])
+def _lloyd_pass(
+    rows: DataFrame, columns: Sequence[str], centres: dict[int, Centres], earlier: dict[int, Centres]
+) -> dict[int, _Pass]:
+    k = max(map(len, centres.values()))
+    now, before = (_squared_distances(columns, name, k) for name in ("_centres", "_earlier"))
+    measured = _for_each_start(rows, centres, earlier).withColumns({"_now": now, "_before": before})
+    totals = measured.groupBy("_start", _nearest("_now")).agg(
+        F.array(*map(F.avg, columns)),
+        F.sum(F.array_min("_now")),
+        F.count_if(_nearest("_now") != _nearest("_before")),
+        F.count("*"),
+    )
+    clusters = defaultdict(list)
+    for start, _, *values in sorted(totals.collect()):
+        clusters[start].append(values)
+    by_start = {start: zip(*values) for start, values in clusters.items()}
+    return {
+        start: _Pass(list(means), sum(costs), sum(moved) / sum(sizes))
+        for start, (means, costs, moved, sizes) in by_start.items()
+    }
+
+
+def _labelled(rows: DataFrame, columns: Sequence[str], centres: Centres, means: Centres) -> DataFrame:
+    """The rows in the clusters around `centres`, whose `means` are known."""
+    order = sorted(range(len(means)), key=lambda cluster: sum(means[cluster]))
+    nearest = _nearest(_squared_distances(columns, "_earlier", len(means)))
+    return _for_each_start(rows, {0: means}, {0: centres}).select(
+        *rows.columns,
+        F.lit([order.index(cluster) for cluster in range(len(means))])[nearest].alias("cluster"),
+        F.sqrt(_squared_distances(columns, "_centres", len(means))[nearest]).alias("distance"),
+    )
 
 
-def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(columns, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _for_each_start(rows: DataFrame, centres: dict[int, Centres], earlier: dict[int, Centres]) -> DataFrame:
+    """Each row once per start. As data rather than numbers in the code, new centres need no new compilation."""
+    starts = [{"_start": start, "_centres": centres[start], "_earlier": earlier[start]} for start in centres]
+    schema = "array<struct<_start int, _centres array<array<double>>, _earlier array<array<double>>>>"
+    return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(starts)), schema)))
 
 
-def _lloyd_pass(
-    rows: DataFrame, columns: Sequence[str], centres: np.ndarray, earlier_centres: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The means of the clusters around `centres`, and the share of rows that changed cluster."""
-    changed = F.col("cluster") != _nearest(columns, earlier_centres)
-    clusters = sorted(
-        rows.withColumn("cluster", _nearest(columns, centres))
-        .groupBy("cluster")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(changed).alias("changed"),
-            F.array(*map(F.avg, columns)).alias("mean"),
-        )
-        .collect()
-    )
-    share_changed = sum(cluster.changed for cluster in clusters) / sum(cluster.rows for cluster in clusters)
-    return np.array([cluster.mean for cluster in clusters]), share_changed
+def _squared_distances(columns: Sequence[str], centres: str, k: int) -> Column:
+    def squared_distance(cluster: int) -> str:
+        return " + ".join(f"pow(`{name}` - {centres}[{cluster}][{axis}], 2)" for axis, name in enumerate(columns))
 
+    return F.expr(f"array({', '.join(map(squared_distance, range(k)))})")
 
-def _weighted_sample(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About `SEED_SAMPLE` distinct vectors at most, in sorted order, with the number of rows each stands for.
 
-    This is threshold sampling (Duffield et al., 2005), topped up so that a dominant vector leaves at least `k`.
-    """
-    threshold = rows.count() / SEED_SAMPLE
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(2**53)) + 1) / 2**53
-    priority = F.col("copies") / uniform
-    vectors = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-    drawn = vectors.where(priority >= threshold).union(vectors.orderBy(priority.desc()).limit(k))
-    sample = np.array(sorted(set(drawn.collect())), dtype=float).reshape(-1, len(columns) + 1)
-    return sample[:, :-1], np.maximum(sample[:, -1], threshold)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The cheapest of several k-means++ runs on the sample. Every centre is the nearest of some point."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def memberships(centres: np.ndarray) -> np.ndarray:
-        return np.eye(k)[squared_distances(centres).argmin(axis=1)].T * weights
-
-    def one_run() -> np.ndarray:
-        centres, odds = points[:0], weights
-        for _ in range(k):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        members = memberships(centres)
-        for _ in range(25):
-            means = members @ points / members.sum(axis=1, keepdims=True)
-            members = memberships(means)
-            if not members.any(axis=1).all():
-                break
-            centres = means
-        return centres
-
-    runs = [one_run() for _ in range(SEED_STARTS)]
-    return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+def _nearest(distances: Column | str) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
