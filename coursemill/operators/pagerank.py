@@ -5,6 +5,8 @@ solution. It is enough to solve `mass = 1 + damping * inflow` and divide by each
 Beyond the Web", 2015). Once a step moves no mass by more than e, every mass is right to within a relative e.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from coursemill.operators.joins import lookup
 from coursemill.operators.skew import by_group_size, spread
 from coursemill.sources.scratch import materialize, materialize_and_measure
 
-STEPS_PER_WRITE = 8
+STEPS_PER_TEST = 8
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -25,6 +27,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     without edges. Each graph's scores sum to 1 and are right to within a relative `tolerance`.
 
     A graph that fits in a task is solved there, which costs one shuffle in all. Larger ones take a join per step.
+    Either way a graph stops at the first of every `STEPS_PER_TEST` steps that has settled it, so both agree.
     """
     # A score is the ratio of two masses, whose errors add up.
     max_movement = tolerance / (2 + tolerance)
@@ -47,7 +50,8 @@ def _in_tasks(edges: DataFrame, damping: float, max_movement: float) -> DataFram
 
         mass, movement = np.full(size, 1 / (1 - damping)), np.inf
         while movement > max_movement:
-            previous, mass = mass, 1 + damping * np.bincount(targets, shares * mass[sources], size)
+            for _ in range(STEPS_PER_TEST):
+                previous, mass = mass, 1 + damping * np.bincount(targets, shares * mass[sources], size)
             movement = np.abs(mass - previous).max()
         return pa.table(
             {
@@ -72,16 +76,19 @@ def _by_joins(edges: DataFrame, damping: float, max_movement: float) -> DataFram
     shares = materialize(_shares(edges, nodes), "edge-shares")
 
     masses = nodes.select("graph", "node", F.lit(1 / (1 - damping)).alias("mass"))
-    movement = np.inf
-    while movement > max_movement:
-        for _ in range(STEPS_PER_WRITE):
+    scores, unsettled = [], 1
+    while unsettled:
+        for _ in range(STEPS_PER_TEST):
             masses = _step(masses, shares, damping)
-        masses, measured = materialize_and_measure(masses, "masses", movement=F.max("movement"))
-        movement = measured["movement"]
-
-    totals = masses.groupBy("graph").agg(F.sum("mass").alias("total"))
-    scored = lookup(nodes.join(masses, ["graph", "node"]), totals, "graph")
-    return scored.select(*nodes.columns, (F.col("mass") / F.col("total")).alias("score"))
+        masses = materialize(masses, "masses")
+        graphs = masses.groupBy("graph").agg(
+            F.sum("mass").alias("total"), (F.max("movement") > max_movement).alias("is_moving")
+        )
+        graphs, measured = materialize_and_measure(graphs, "graph-totals", unsettled=F.count_if("is_moving"))
+        judged, unsettled = lookup(masses, graphs, "graph"), measured["unsettled"]
+        scores.append(judged.where("NOT is_moving").selectExpr("graph", "node", "mass / total AS score"))
+        masses = judged.where("is_moving").select("graph", "node", "mass")
+    return nodes.join(reduce(DataFrame.union, scores), ["graph", "node"])
 
 
 def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.numbers import floor_div, logistic, sum_if
 from coursemill.functions.times import DAY_MS
 from coursemill.operators.joins import lookup
+from coursemill.operators.ranking import number_rows
 from coursemill.plans.visits import ASSIGNMENT, DISCUSSION, VIDEO, is_kind, timed_visits
 from coursemill.schemas import LEARNER
 from coursemill.sources.scratch import materialize
@@ -16,7 +17,6 @@ OBSERVED_WEEKS = 3
 STAY_DAYS = 42
 # One user in this many is scored but never trained on, to measure the model.
 HOLD_OUT_EVERY = 5
-RISK_STEPS = 10_000
 
 
 def _early_signals() -> list[Column]:
@@ -83,39 +83,25 @@ def dropout_risk(log: DataFrame) -> DataFrame:
 def held_out_quality(risks: DataFrame) -> DataFrame:
     """One row on the held-out learners with a known outcome: area under the ROC curve and squared error.
 
-    `baseline_squared_error` is that of always predicting the share of dropouts in the training set. For the
-    area, risks are told apart to four decimals, which bounds the list it is computed from.
+    `baseline_squared_error` is that of always predicting the share of dropouts in the training set. The area is
+    exact: it follows from the dropouts' ranks by risk, where equal risks share their mean rank.
     """
-    outcome = F.col("dropped").cast("int")
-    is_tested = F.col("held_out") & outcome.isNotNull()
-    steps = risks.groupBy(F.floor(F.col("risk") * RISK_STEPS).alias("step")).agg(
-        sum_if(is_tested, outcome).alias("left"),
-        sum_if(is_tested, 1 - outcome).alias("stayed"),
-        sum_if(is_tested, (F.col("risk") - outcome) ** 2).alias("squared_error"),
-        F.count_if(_is_training()).alias("trained"),
-        sum_if(_is_training(), outcome).alias("trained_left"),
+    tested = risks.where(F.col("held_out") & F.col("dropped").isNotNull())
+    by_risk = number_rows(tested, ["held_out"], ["risk", *LEARNER]).groupBy("risk").agg(
+        F.avg("place").alias("rank"), F.count_if("dropped").alias("left"), F.count_if(~F.col("dropped")).alias("stayed")
     )
-    totals = steps.agg(
-        F.zeroifnull(F.sum("left")).alias("dropouts"),
-        F.zeroifnull(F.sum("stayed")).alias("stayers"),
-        F.sum("squared_error").alias("squared_error"),
-        F.try_divide(F.sum("trained_left"), F.sum("trained")).alias("share"),
-        F.sort_array(F.collect_list(F.struct("step", "left", "stayed"))).alias("by_risk"),
-    )
-    well_ordered_pairs = F.aggregate(
-        "by_risk",
-        F.struct(F.lit(0.0).alias("stayed"), F.lit(0.0).alias("pairs")),
-        lambda below, step: F.struct(
-            (below.stayed + step.stayed).alias("stayed"),
-            (below.pairs + step.left * (below.stayed + step.stayed / 2)).alias("pairs"),
-        ),
-    ).pairs
-    dropouts, stayers, share = F.col("dropouts"), F.col("stayers"), F.col("share")
-    baseline_error = dropouts * (1 - share) ** 2 + stayers * share**2
-    return totals.select(
-        dropouts,
-        stayers,
+    dropouts, stayers = F.zeroifnull(F.sum("left")), F.zeroifnull(F.sum("stayed"))
+    well_ordered_pairs = F.sum(F.col("rank") * F.col("left")) - dropouts * (dropouts + 1.0) / 2
+
+    def mean_squared_error(predicted: Column) -> Column:
+        errors = F.col("left") * (1 - predicted) ** 2 + F.col("stayed") * predicted**2
+        return F.try_divide(F.sum(errors), dropouts + stayers)
+
+    base_rate = risks.where(_is_training()).agg(F.avg(F.col("dropped").cast("int"))).scalar()
+    return by_risk.withColumn("base_rate", base_rate).agg(
+        dropouts.alias("dropouts"),
+        stayers.alias("stayers"),
         F.try_divide(well_ordered_pairs, dropouts.cast("double") * stayers).alias("area_under_roc"),
-        F.try_divide("squared_error", dropouts + stayers).alias("mean_squared_error"),
-        F.try_divide(baseline_error, dropouts + stayers).alias("baseline_squared_error"),
+        mean_squared_error(F.col("risk")).alias("mean_squared_error"),
+        mean_squared_error(F.col("base_rate")).alias("baseline_squared_error"),
     )

@@ -11,7 +11,7 @@ from coursemill.operators.skew import MAX_GROUP_ROWS_SETTING
 from coursemill.plans.models import jobs
 from coursemill.session import temporary_settings
 from coursemill.statements import statement
-from tests.comparison import rows, run_sql, tuples
+from tests.comparison import assert_same_rows, rows, run_sql, tuples
 from tests.tables import read_records, visit, work
 
 
@@ -37,7 +37,7 @@ def test_an_empty_log_gives_no_rows(spark, empty_dir, job):
     assert rows(JOBS[job](spark, empty_dir)) == []
 
 
-def assert_solves_pagerank(spark, folder: str) -> None:
+def assert_solves_pagerank(spark, folder: str) -> list[tuple]:
     nodes, moves = defaultdict(set), defaultdict(Counter)
     for (course, _, _), steps in timelines(folder).items():
         path = [activity for _, activity in steps]
@@ -56,6 +56,7 @@ def assert_solves_pagerank(spark, folder: str) -> None:
     ranked = rows(jobs.activity_flow_rank(spark, folder))
     assert [row[:4] for row in ranked] == [row[:4] for row in expected]
     assert [row[4] for row in ranked] == pytest.approx([row[4] for row in expected], rel=1e-3)
+    return ranked
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -64,14 +65,16 @@ def test_flow_rank_solves_the_pagerank_equations(spark, request, tables):
 
 
 def test_flow_rank_of_a_course_and_a_learner_too_large_for_one_task(spark, make_data):
-    paths = {(1, 1): [1, 2, 2, 3, 1, 3, 2, 1, 4], (1, 2): [5], (1, 3): [3, 4], (2, 1): [1, 2]}
+    paths = {(1, 1): [1, 2, 2, 3, 1, 3, 2, 1, 4], (1, 2): [5], (1, 3): [3, 4], (2, 1): [1, 2], (3, 1): range(6)}
     log = [
         visit(activity, course_id=course, user_id=user, entered_ms=step * DAY_MS)
         for (course, user), path in paths.items()
         for step, activity in enumerate(path)
     ]
+    folder = make_data(access_log=log + log[:3])
     with temporary_settings(spark, {MAX_GROUP_ROWS_SETTING: "4"}):
-        assert_solves_pagerank(spark, make_data(access_log=log + log[:3]))
+        by_joins = assert_solves_pagerank(spark, folder)
+    assert_same_rows(by_joins, rows(jobs.activity_flow_rank(spark, folder)))
 
 
 @pytest.mark.parametrize("tables", ["large_sample_dir", "awkward_dir"])
@@ -98,7 +101,7 @@ def test_segments_are_a_good_four_way_split(spark, request, tables):
     assert set(labels) == {0, 1, 2, 3}
     assert reported == pytest.approx(distances(labels)[np.arange(len(labels)), labels], abs=1e-6)
     assert (distances(labels).argmin(axis=1) == labels).mean() >= 0.95
-    assert (reported**2).sum() <= 1.1 * min(map(cost_from_random_start, range(30)))
+    assert (reported**2).sum() <= 1.02 * min(map(cost_from_random_start, range(30)))
 
 
 def test_segments_do_not_depend_on_row_order(spark, awkward_dir, make_data):
@@ -171,7 +174,7 @@ def test_dropout_risk_beats_the_base_rate_on_held_out_learners(spark, large_samp
     assert area >= 0.7 and error < baseline
 
     (reported,) = rows(jobs.dropout_model_quality(spark, large_sample_dir))
-    assert reported == pytest.approx((len(leavers), len(stayers), area, error, baseline), abs=1e-3)
+    assert reported == pytest.approx((len(leavers), len(stayers), area, error, baseline), abs=1e-9)
 
 
 def test_dropout_outcomes_are_unknown_where_the_log_ends_too_soon(spark, awkward_dir):
