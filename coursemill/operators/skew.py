@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import lookup
-from coursemill.sources.scratch import materialize_and_measure
+from coursemill.sources.scratch import materialize, materialize_and_measure
 
 MAX_GROUP_ROWS_SETTING = "spark.coursemill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -32,9 +32,27 @@ def by_group_size(
     crowded, measured = materialize_and_measure(crowded, "crowded-keys", groups=F.count("*"))
     if not measured["groups"]:
         return whole(rows)
-    ordinary_rows = lookup(rows, crowded, keys, "left_anti", match_nulls=True)
-    crowded_rows = lookup(rows, crowded, keys, "left_semi", match_nulls=True)
-    return whole(ordinary_rows).unionByName(split(crowded_rows))
+    # Both plans read the rows, `split` more than once, so they are computed and sorted out a single time.
+    marked = lookup(rows, crowded.withColumn("_is_crowded", F.lit(True)), keys, match_nulls=True)
+    marked = materialize(marked, "marked-rows")
+    ordinary_rows, crowded_rows = marked.where("_is_crowded IS NULL"), marked.where("_is_crowded")
+    return whole(ordinary_rows.drop("_is_crowded")).unionByName(split(crowded_rows.drop("_is_crowded")))
+
+
+def multiplying_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key has several rows on both sides, so that its output can dwarf its input.
+
+    Adaptive execution splits by input bytes and would miss that. Here each key's `many` rows are dealt into as
+    many parts as its output needs, and its `few` rows are repeated for each part.
+    """
+    many, few = materialize(many, "many-side"), materialize(few, "few-side")
+    sizes = many.groupBy(key).agg(F.count("*").alias("many")).join(few.groupBy(key).count(), key)
+    parts = F.least(F.ceil(F.col("many") * F.col("count") / max_group_rows(many.sparkSession)), "many")
+    parts = sizes.select(key, parts.alias("_parts"))
+    dealt = lookup(many, parts, key, "inner").withColumn("_part", F.pmod(F.xxhash64(*many.columns), "_parts"))
+    repeated = lookup(few, parts, key, "inner").withColumn("_part", F.expr("explode(sequence(0L, _parts - 1))"))
+    sides = [spread(side.drop("_parts"), key, "_part") for side in (dealt, repeated)]
+    return sides[0].join(sides[1], [key, "_part"]).drop("_part")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

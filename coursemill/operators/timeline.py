@@ -23,8 +23,8 @@ def accumulate(
     """Add `<measure>_before`: the measure aggregated over the key's earlier events, null for the first.
 
     `order` starts with a non-null time in epoch milliseconds. Each aggregate must be one that can be applied
-    to its own results, such as `sum` or `max`. Events that are equal in `keys` and `order` come back either
-    in an arbitrary sequence or merged into one. Other columns are dropped.
+    to its own results, such as `sum` or `max`. Events that are equal in `keys` and `order` are merged into
+    one. Other columns are dropped.
     """
 
     def before(partition: Sequence[str], sequence: Sequence[str], suffix: str) -> dict[str, Column]:
@@ -35,7 +35,7 @@ def accumulate(
         return rows.groupBy(*columns).agg(*[aggregate(name).alias(name) for name, aggregate in measures.items()])
 
     def in_one_task(part: DataFrame) -> DataFrame:
-        return part.withColumns(before(keys, order, "_before"))
+        return merged(part.repartition(*keys), *keys, *order).withColumns(before(keys, order, "_before"))
 
     def hour_by_hour(part: DataFrame) -> DataFrame:
         # Every hour opens with a row that carries all earlier hours. Its null time makes it sort first.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.text import is_not_blank
 from coursemill.operators.joins import attach_counts, lookup, restrict
 from coursemill.operators.ranking import number_rows
+from coursemill.operators.skew import multiplying_join
 from coursemill.plans.courses.catalog import with_solution_count
 from coursemill.plans.refresh.dimensions import Dimensions
 from coursemill.plans.visits import ASSIGNMENT, is_kind, visits
@@ -51,7 +52,7 @@ def missing_assignments(dimensions: Dimensions, works: DataFrame) -> DataFrame:
     assignments = dimensions["activities"].where(is_kind(ASSIGNMENT)).select(*ACTIVITY, "activity_name")
     set_in_class = lookup(dimensions["classes"].select("class_id", "course_id"), assignments, "course_id", "inner")
     set_in_class = attach_counts(set_in_class, works, CLASS_ACTIVITY, "classmates_done")
-    due = lookup(dimensions["enrollment"], set_in_class, "class_id", "inner")
+    due = multiplying_join(dimensions["enrollment"], set_in_class, "class_id")
     return due.join(works, list(WORK), "left_anti").select(
         "class_id", "user_id", "activity_id", "course_id", "activity_name", "classmates_done"
     )

@@ -1,6 +1,7 @@
 """The general operators against plain Python versions."""
 
 import random
+from collections import Counter
 from collections import defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from coursemill.operators.latest import greatest_per_key, latest_per_key
 from coursemill.operators.merge import insert_missing, upsert
 from coursemill.operators.quantiles import quantile, value_counts
 from coursemill.operators.ranking import number_rows, top_rows
+from coursemill.operators.skew import multiplying_join
 from coursemill.operators.timeline import HOUR_MS, accumulate
 from coursemill.session import temporary_settings
 from tests.comparison import in_order, rows
@@ -110,6 +112,14 @@ def test_running_totals_carry_across_the_hours_of_a_crowded_key(spark, large_sca
     assert rows(totals, "key", "value", "value_before") == in_order(expected)
 
 
+def test_the_output_of_a_crowded_key_comes_from_many_tasks(spark, large_scale_plans):
+    learners = spark.createDataFrame([(1, user) for user in range(200)] + [(2, 0), (3, 0)], "class long, user long")
+    tasks = spark.createDataFrame([(1, 7), (1, 8), (2, 9), (4, 9)], "class long, task long")
+    joined = rows(multiplying_join(learners, tasks, "class").withColumn("part", F.spark_partition_id()))
+    assert [row[:3] for row in joined] == rows(learners.join(tasks, "class"))
+    assert max(Counter(row[3] for row in joined).values()) < len(joined) / 3
+
+
 def test_quantiles_from_value_counts_are_exact(spark):
     groups = {key: [value // 50 for value in values] for key, values in uneven_groups().items()}
     shares = [0, 0.25, 0.5, 0.75, 1]
