@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursemill.operators.timeline import accumulate
 from coursemill.plans.badges.features import MEASURES, visit_contributions
 from coursemill.plans.badges.rules import CATEGORIES, DEFAULT_RULES, LEVEL_MEDALS, ScoringRules
-from coursemill.plans.visits import REWATCH_VIEWS, VIDEO, is_kind, timed_visits, with_video_length
+from coursemill.plans.visits import REWATCH_VIEWS, VIDEO, is_kind, timed_visits, with_length_of_videos
 from coursemill.schemas import LEARNER
 
 LAST_MEDAL_LEVEL = LEVEL_MEDALS + 1
@@ -14,7 +14,7 @@ LAST_MEDAL_LEVEL = LEVEL_MEDALS + 1
 
 def _gains(visits: DataFrame, video_lengths: DataFrame) -> DataFrame:
     """What the measures gain, and when: one row per visit, and one more when a video becomes rewatched."""
-    from_visits = with_video_length(visits, video_lengths).select(
+    from_visits = with_length_of_videos(visits, video_lengths).select(
         *LEARNER, "entered_ms", *[amount.alias(name) for name, amount in visit_contributions().items()]
     )
     # Spark applies this limit before the shuffle too, so a much-viewed video sends two rows per task.

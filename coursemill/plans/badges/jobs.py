@@ -33,11 +33,12 @@ def learner_features(
     *,
     course_id: int | None = None,
     class_id: int | None = None,
+    user_id: int | None = None,
     require_video: bool = False,
 ) -> DataFrame:
     """Nine engagement measures for every learner in every class."""
     log, video_lengths = read_tables(spark, data, "access_log", "video_lengths")
-    log = restrict(log, course_id=course_id, class_id=class_id)
+    log = restrict(log, course_id=course_id, class_id=class_id, user_id=user_id)
     return features.learner_features(log, video_lengths, require_video)
 
 
@@ -76,9 +77,13 @@ def score_messages(
     *,
     rules: ScoringRules = DEFAULT_RULES,
     templates: Mapping[str, str] = DEFAULT_MESSAGES,
+    course_id: int | None = None,
+    class_id: int | None = None,
+    user_id: int | None = None,
 ) -> DataFrame:
     """Each learner's four scores with the parts they come from and a line that explains them."""
-    return scores.score_messages(learner_features(spark, data), rules, templates)
+    measures = learner_features(spark, data, course_id=course_id, class_id=class_id, user_id=user_id)
+    return scores.score_messages(measures, rules, templates)
 
 
 def class_leaderboard(

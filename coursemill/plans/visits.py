@@ -42,6 +42,12 @@ def with_video_length(rows: DataFrame, video_lengths: DataFrame) -> DataFrame:
     return lookup(rows, lengths, "activity_id")
 
 
+def with_length_of_videos(rows: DataFrame, video_lengths: DataFrame) -> DataFrame:
+    """Add `length_s` to the video visits. All others get null, without passing through the join."""
+    others = rows.where(~F.col("activity_type").eqNullSafe(VIDEO))
+    return with_video_length(rows.where(is_kind(VIDEO)), video_lengths).unionByName(others, allowMissingColumns=True)
+
+
 def is_high_watch() -> Column:
     """Whether a visit lasted over half of `length_s`: always for length 0, never for an unknown length."""
     return F.coalesce(F.col("duration_s") > HIGH_WATCH_SHARE * F.col("length_s"), F.lit(False))
