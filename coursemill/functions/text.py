@@ -22,5 +22,7 @@ def lenient_name(name: Column) -> Column:
 def tidy_name(name: Column) -> Column:
     """A person's name in Unicode form NFKC, lower case, without any white space."""
     # Spark has no function for this, but it ships with ICU, whose compatibility composition is NFKC.
-    normalized = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(True))
-    return F.when(name.isNotNull(), F.regexp_replace(F.lower(normalized), r"(?U)\s+", ""))
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(True))
+    # The call is slow, and changes neither ASCII nor the common Chinese characters.
+    normalized = F.when(name.rlike(r"[^\x00-\x7F\u4E00-\u9FFF]"), composed).otherwise(name)
+    return F.regexp_replace(F.lower(normalized), r"(?U)\s+", "")

@@ -1,20 +1,20 @@
 """Apply teachers' solution edits."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import lookup
 from coursemill.operators.latest import greatest_per_key
 from coursemill.operators.merge import INSERTED, UNCHANGED, UPDATED, new_rows
+from coursemill.operators.ranking import number_rows
 
 SOLUTION_FORM = "solution"
-ID_SERIES = 256
 
 
 def upsert_solutions(solutions: DataFrame, posts: DataFrame) -> DataFrame:
     """The solutions after the last edit of each activity has replaced the text of all its solutions.
 
-    An activity without a solution gets one, under a new id. `previous_id` is null for those rows, and `action`
+    An activity without a solution gets one, under the next id. `previous_id` is null for those rows, and `action`
     says what happened to each row.
     """
     edits = posts.where((F.col("form_name") == SOLUTION_FORM) & F.col("activity_id").isNotNull())
@@ -28,18 +28,8 @@ def upsert_solutions(solutions: DataFrame, posts: DataFrame) -> DataFrame:
         F.when(is_edited, F.col("edit.post_text")).otherwise(F.col("post_text")).alias("post_text"),
         F.when(is_edited, UPDATED).otherwise(UNCHANGED).alias("action"),
     )
-    added = new_rows(solutions.select("activity_id").distinct(), edits, ["activity_id"]).select(
-        _unused_id(solutions).alias("solution_id"), "activity_id", "post_text", F.lit(INSERTED).alias("action")
-    )
+    first_ones = new_rows(solutions.select("activity_id").distinct(), edits, ["activity_id"])
+    numbered = number_rows(first_ones.withColumn("action", F.lit(INSERTED)), ["action"], ["activity_id"])
+    highest_id = solutions.agg(F.greatest(F.max("solution_id"), F.lit(0))).scalar()
+    added = numbered.select((highest_id + F.col("place")).alias("solution_id"), "activity_id", "post_text", "action")
     return kept.unionByName(added, allowMissingColumns=True)
-
-
-def _unused_id(solutions: DataFrame) -> Column:
-    """A distinct id above all stored ones for each activity.
-
-    Interleaved series are numbered in parallel, give the same ids when a task is retried, and leave small gaps.
-    """
-    highest = solutions.agg(F.greatest(F.max("solution_id"), F.lit(0))).scalar()
-    series = F.pmod(F.xxhash64("activity_id"), F.lit(ID_SERIES))
-    earlier_in_series = F.row_number().over(Window.partitionBy(series).orderBy("activity_id")).cast("long") - 1
-    return highest + 1 + earlier_in_series * ID_SERIES + series

@@ -1,9 +1,10 @@
 """When visits took place and how long they lasted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemill.functions.times import PLATFORM_ZONE, local_iso_text
+from coursemill.operators.quantiles import quantile, value_counts
 from coursemill.plans.visits import ASSIGNMENT, DISCUSSION, VIDEO, left_ms, visits
 from coursemill.schemas import LEARNER
 
@@ -26,13 +27,16 @@ def corrected_visits(log: DataFrame, zone: str = PLATFORM_ZONE) -> DataFrame:
 def duration_profile(log: DataFrame) -> DataFrame:
     """Per learner and kind of activity: count, mean, sample deviation, exact quartiles and range of durations."""
     scored_kinds = visits(log).where(F.col("activity_type").isin(VIDEO, ASSIGNMENT, DISCUSSION))
-    quartiles = F.percentile("duration_s", list(QUARTILES.values()))
-    return scored_kinds.groupBy(*LEARNER, "activity_type").agg(
-        F.count("*").alias("visits"),
-        F.avg("duration_s").alias("mean_s"),
-        F.stddev_samp("duration_s").alias("stddev_s"),
+    group, frequency = (*LEARNER, "activity_type"), F.col("frequency")
+    mean = F.sum(F.col("duration_s") * frequency).over(Window.partitionBy(*group)) / F.col("group_size")
+    counts = value_counts(scored_kinds, group, "duration_s").withColumn("mean", mean)
+    variance = F.try_divide(F.sum(frequency * (F.col("duration_s") - F.col("mean")) ** 2), F.sum(frequency) - 1)
+    return counts.groupBy(*group).agg(
+        F.sum(frequency).alias("visits"),
+        F.max("mean").alias("mean_s"),
+        F.sqrt(variance).alias("stddev_s"),
         F.min("duration_s").alias("min_s"),
-        *[quartiles[position].alias(name) for position, name in enumerate(QUARTILES)],
+        *[quantile("duration_s", share).alias(name) for name, share in QUARTILES.items()],
         F.max("duration_s").alias("max_s"),
     )
 
