@@ -1,10 +1,15 @@
 """Cut the access log to a range of dates."""
 
+import uuid
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.times import date_to_epoch_ms, local_date
-from coursemill.sources.stored import StoredTable
+from coursemill.sources import files
+
+_MARKER = "_SUCCESS"
 
 
 def in_date_range(log: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -19,8 +24,20 @@ def in_date_range(log: DataFrame, start: str | None, end: str | None) -> DataFra
 
 
 def write_export(rows: DataFrame, export_dir: str) -> DataFrame:
-    """Write `rows` as the export at `export_dir` and return them as written.
+    """Make `rows` the plain Parquet folder `export_dir`, and return them as written.
 
-    The export is the newest numbered folder in there, so a rerun replaces it without ever leaving it half written.
+    The new files are completed in a subfolder first, and an earlier export is kept in another. Readers skip both,
+    because their names start with an underscore. The `_SUCCESS` marker is absent while the files change places.
     """
-    return StoredTable(rows.sparkSession, export_dir, rows.schema).replace(rows)
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    earlier = [name for name in files.list_names(spark, export_dir) if name == _MARKER or name[0] not in "_."]
+    if foreign := [name for name in earlier if name != _MARKER and not fnmatch(name, "part-*.parquet")]:
+        raise FileExistsError(f"{export_dir} holds {foreign[0]}, which is no part of an export")
+
+    staging = f"{export_dir}/_staging-{run}"
+    rows.write.parquet(staging)
+    # In the order of their names the marker comes before the parts, so it leaves first and arrives last.
+    files.move(spark, earlier, export_dir, f"{export_dir}/_before-{run}")
+    files.move(spark, reversed(files.list_names(spark, staging)), staging, export_dir)
+    files.remove(spark, staging)
+    return spark.read.schema(rows.schema).parquet(export_dir)

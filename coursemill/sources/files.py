@@ -1,5 +1,9 @@
 """The few file operations the jobs need, on whichever file system Spark reads a path from."""
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,6 +18,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def as_pattern(uri: str) -> str:
+    """The path by which Spark's readers find exactly the file that Spark reported under `uri`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def move(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move the named entries of one folder to another, one after the other."""
+    for name in names:
+        file_system, new_path = _resolve(spark, f"{target}/{name}")
+        file_system.mkdirs(new_path.getParent())
+        if not file_system.rename(_resolve(spark, f"{source}/{name}")[1], new_path):
+            raise OSError(f"cannot move {name} from {source} to {target}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a file or folder that this run has made."""
     file_system, hadoop_path = _resolve(spark, path)
