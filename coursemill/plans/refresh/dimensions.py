@@ -1,6 +1,6 @@
 """Courses, activities, classes and enrolments, which the platform exports only as columns of the log.
 
-Every log row counts here, however short. The four `derive_` functions accept a stream as well.
+Every log row counts here, however short.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from coursemill.operators.latest import latest_per_key
 from coursemill.operators.merge import UNCHANGED, insert_missing, upsert
 from coursemill.operators.unions import stack
-from coursemill.schemas import ACTIVITY, CLASS_USER
+from coursemill.schemas import KEYS, TABLES
 from coursemill.session import run_together
+from coursemill.sources.scratch import materialize
 from coursemill.sources.tables import Data, find_table, read_table
 from coursemill.sources.warehouse import Warehouse
 
@@ -24,58 +25,68 @@ ACTIVITY_PLACEHOLDER = "[object Object]"
 _NAME_COLUMNS = {"courses": "course_name", "activities": "activity_name", "classes": "class_name"}
 _STACKED_COLUMNS = ("table_name", "course_id", "class_id", "activity_id", "user_id", "name", "activity_type")
 
-Dimensions = Mapping[str, DataFrame]
+# The log rows that tell about each table, and the columns that give its key and its values in a sighting.
+_TELLING_ROWS = {
+    "courses": f"course_name IS DISTINCT FROM '{COURSE_PLACEHOLDER}'",
+    "activities": f"activity_name IS DISTINCT FROM '{ACTIVITY_PLACEHOLDER}'",
+    "classes": "class_id IS NOT NULL",
+    "enrollment": "class_id IS NOT NULL",
+}
+SIGHTING_KEY, _SIGHTED_VALUES = ("table_name", "first_id", "second_id"), ("course_id", "name", "activity_type")
+_SIGHTED_COLUMNS = {
+    "courses": ("course_id", None, None, "course_name", None),
+    "activities": ("course_id", "activity_id", None, "activity_name", "activity_type"),
+    "classes": ("class_id", None, "course_id", "class_name", None),
+    "enrollment": ("class_id", "user_id", None, None, None),
+}
 
+Dimensions = Mapping[str, DataFrame]
 
-def derive_courses(log: DataFrame) -> DataFrame:
-    """Each course's latest real name, which may be null. A course seen only as a placeholder has no row."""
-    named = log.where(~F.col("course_name").eqNullSafe(COURSE_PLACEHOLDER))
-    return latest_per_key(named, ["course_id"], "entered_ms", ["course_name"])
 
+def derive(log: DataFrame, name: str) -> DataFrame:
+    """One of the four tables as the log alone shows it.
 
-def derive_activities(log: DataFrame) -> DataFrame:
-    """Each activity's latest real name and the type logged with it."""
-    named = log.where(~F.col("activity_name").eqNullSafe(ACTIVITY_PLACEHOLDER))
-    return latest_per_key(named, ACTIVITY, "entered_ms", ["activity_name", "activity_type"])
+    Each key has the values of its latest row, which may be null. One seen only with a placeholder has no row.
+    """
+    rows, values = log.where(_TELLING_ROWS[name]), TABLES[name].names[len(KEYS[name]) :]
+    return latest_per_key(rows, KEYS[name], "entered_ms", values) if values else rows.select(*KEYS[name]).distinct()
 
 
-def derive_classes(log: DataFrame) -> DataFrame:
-    """Each class's latest course and name."""
-    in_class = log.where(F.col("class_id").isNotNull())
-    return latest_per_key(in_class, ["class_id"], "entered_ms", ["course_id", "class_name"])
+def latest_sightings(log: DataFrame) -> DataFrame:
+    """All four tables in one listing, from a single pass over the log, which may be a stream."""
+    per_table = [
+        ", ".join([_TELLING_ROWS[name], f"'{name}'", *[column or "NULL" for column in columns]])
+        for name, columns in _SIGHTED_COLUMNS.items()
+    ]
+    sighting = F.expr(f"stack(4, {', '.join(per_table)})").alias("is_telling", *SIGHTING_KEY, *_SIGHTED_VALUES)
+    sightings = log.select("entered_ms", sighting).where("is_telling")
+    return latest_per_key(sightings, SIGHTING_KEY, "entered_ms", _SIGHTED_VALUES)
 
 
-def derive_enrollment(log: DataFrame) -> DataFrame:
-    """Who is in which class: one visit is enough."""
-    in_class = log.where(F.col("class_id").isNotNull())
-    # On a stream, `distinct` would shuffle every row, whereas an aggregate combines them first.
-    return in_class.groupBy(*CLASS_USER).count().drop("count")
+def split_sightings(sightings: DataFrame) -> Dimensions:
+    """The four tables in `latest_sightings`."""
 
+    def table(name: str) -> DataFrame:
+        sources = zip([*SIGHTING_KEY[1:], *_SIGHTED_VALUES], _SIGHTED_COLUMNS[name])
+        columns = [F.col(source).alias(column) for source, column in sources if column]
+        return sightings.where(F.col("table_name") == name).select(*columns)
 
-_DERIVATIONS = {
-    "courses": derive_courses,
-    "activities": derive_activities,
-    "classes": derive_classes,
-    "enrollment": derive_enrollment,
-}
+    return {name: table(name) for name in _SIGHTED_COLUMNS}
 
 
-def derive_dimensions(log: DataFrame) -> Dimensions:
-    """The four tables as the log alone shows them."""
-    return {name: derive(log) for name, derive in _DERIVATIONS.items()}
+def find_or_derive(spark: SparkSession, data: Data, name: str) -> DataFrame | None:
+    """Like `find_table`, but one of the four that no refresh has stored yet is derived from the log."""
+    rows = find_table(spark, data, name)
+    return derive(read_table(spark, data, "access_log"), name) if rows is None and name in _TELLING_ROWS else rows
 
 
 def read_dimensions(spark: SparkSession, data: Data, *names: str) -> Dimensions:
-    """The named tables as they are stored. Those that no refresh has stored yet are derived from the log."""
-    tables = {name: find_table(spark, data, name) for name in names}
-    if missing := [name for name, rows in tables.items() if rows is None]:
-        log = read_table(spark, data, "access_log")
-        tables.update({name: _DERIVATIONS[name](log) for name in missing})
-    return tables
+    """Several of the four tables, stored or derived."""
+    return dict(zip(names, run_together(spark, [partial(find_or_derive, spark, data, name) for name in names])))
 
 
 def merge_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
-    """The four tables as they are once the log is merged in. Nothing is written.
+    """The four tables as they are once the log is merged in. No table is changed.
 
     Each row comes with its `action` and, where it has a name, the previous one.
     """
@@ -86,13 +97,14 @@ def merge_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
             return upsert(table.read(), derived, table.key, keep_previous=[_NAME_COLUMNS[name]])
         return insert_missing(table.read(), derived, table.key)
 
-    return {name: merge(name, derived) for name, derived in derive_dimensions(log).items()}
+    sightings = materialize(latest_sightings(log), "sightings")
+    return {name: merge(name, derived) for name, derived in split_sightings(sightings).items()}
 
 
 def refresh_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
-    """Store `merge_dimensions` and return the four tables as written."""
+    """Store what `merge_dimensions` changes, and return its four tables."""
     merged = merge_dimensions(log, warehouse)
-    writes = [partial(warehouse.table(name).replace, rows) for name, rows in merged.items()]
+    writes = [partial(warehouse.table(name).merge, rows) for name, rows in merged.items()]
     return dict(zip(merged, run_together(warehouse.spark, writes)))
 
 

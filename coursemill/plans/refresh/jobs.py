@@ -9,13 +9,13 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursemill.operators.unions import stack
 from coursemill.plans.refresh import daily, date_range, dimensions, name_history, quality, submissions, transfer, users
-from coursemill.schemas import KEYS
 from coursemill.sources.database import Database
 from coursemill.sources.scratch import scratch_folder
 from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables
 
-NO_PROPERTIES: Mapping[str, str] = MappingProxyType({})
+NOTHING: Mapping[str, str] = MappingProxyType({})
 
 
 def sync_all(spark: SparkSession, data: Data) -> DataFrame:
@@ -71,6 +71,13 @@ def broken_references(spark: SparkSession, data: Data) -> DataFrame:
     return quality.broken_references(*read_tables(spark, data, *names))
 
 
+def withdrawn_records(spark: SparkSession, data: Data) -> DataFrame:
+    """The stored users, activities and works that the platform no longer exports, with the works they affect."""
+    sources = {"users": "users_export", "activities": "access_log", "student_works": "submissions_export"}
+    stored, exports = read_tables(spark, data, *sources), read_tables(spark, data, *sources.values())
+    return quality.withdrawn_records(dict(zip(sources, stored)), dict(zip(sources, exports)))
+
+
 def activity_name_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each activity's successive names and when each was in use."""
     return name_history.activity_name_history(read_table(spark, data, "access_log"))
@@ -94,11 +101,15 @@ def import_tables(
     data: Data,
     *,
     url: str,
-    properties: Mapping[str, str] = NO_PROPERTIES,
-    names: Sequence[str] = (*KEYS, "user_roles"),
+    properties: Mapping[str, str] = NOTHING,
+    mapping: Mapping[str, str] = NOTHING,
+    names: Sequence[str] = transfer.IMPORTED_TABLES,
 ) -> DataFrame:
-    """Fill the warehouse from the tables of a SQL database, given its JDBC `url`."""
-    return transfer.import_tables(Database(spark, url, properties), names, open_warehouse(spark, data))
+    """Fill the warehouse from the tables of a SQL database, given its JDBC `url`.
+
+    `mapping` holds the names that differ there, as in {"users": "Users", "users.user_id": "UserID"}.
+    """
+    return transfer.import_tables(Database(spark, url, properties), names, mapping, open_warehouse(spark, data))
 
 
 def publish_tables(
@@ -106,9 +117,17 @@ def publish_tables(
     data: Data,
     *,
     url: str,
-    properties: Mapping[str, str] = NO_PROPERTIES,
-    names: Sequence[str] = tuple(KEYS),
+    properties: Mapping[str, str] = NOTHING,
+    mapping: Mapping[str, str] = NOTHING,
+    names: Sequence[str] = transfer.PUBLISHED_TABLES,
+    site_columns: Sequence[str] = transfer.SITE_COLUMNS,
+    list_keys: bool = False,
 ) -> DataFrame:
-    """Bring a SQL database up to date with the stored tables, sending only the rows that differ."""
-    tables = dict(zip(names, read_tables(spark, data, *names)))
-    return transfer.publish_tables(tables, Database(spark, url, properties))
+    """Bring a SQL database up to date with the stored tables, sending only the rows that differ.
+
+    `mapping` is as for `import_tables`, and the `site_columns` are never written. The result counts the changes
+    per table, or with `list_keys` has a row for each.
+    """
+    tables = {name: rows.drop(*site_columns) for name, rows in zip(names, read_tables(spark, data, *names))}
+    changes = transfer.publish_tables(tables, Database(spark, url, properties), mapping)
+    return stack(changes, "table_name") if list_keys else transfer.count_changes(changes)

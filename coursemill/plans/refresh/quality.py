@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.numbers import sum_if
+from coursemill.functions.text import is_not_blank
+from coursemill.operators.joins import lookup
 from coursemill.operators.unions import stack
 from coursemill.plans.refresh.dimensions import ACTIVITY_PLACEHOLDER, COURSE_PLACEHOLDER
 from coursemill.plans.visits import SHORT_VISIT_S
-from coursemill.schemas import WORK
+from coursemill.schemas import KEYS, WORK
 
 
 def export_quality_report(log: DataFrame, users: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -52,6 +54,31 @@ def broken_references(
     return stack(by_column, "column_name").select("table_name", "column_name", "missing_id", "affected")
 
 
+def withdrawn_records(stored: Mapping[str, DataFrame], exports: Mapping[str, DataFrame]) -> DataFrame:
+    """The stored users, activities and works whose key is in no row of their export.
+
+    The refresh never deletes, so the reports still count them. Each comes with the number of stored `works` that
+    it affects and how many of those are `self_checked`. Both arguments go by the names of the stored tables.
+    """
+    is_checked = is_not_blank(F.col("self_check"))
+    works = stored["student_works"].select(*WORK, F.lit(1).alias("works"), is_checked.cast("int").alias("self_checked"))
+
+    def gone(table: str, rows: DataFrame) -> DataFrame:
+        return rows.join(exports[table].select(*KEYS[table]).distinct(), list(KEYS[table]), "left_anti")
+
+    def with_works(table: str, column: str) -> DataFrame:
+        counts = works.groupBy(column).agg(*[F.sum(name).alias(name) for name in ("works", "self_checked")])
+        return lookup(gone(table, stored[table].select(*KEYS[table])), counts, column)
+
+    listed = {
+        "users": with_works("users", "user_id"),
+        "activities": with_works("activities", "activity_id"),
+        "student_works": gone("student_works", works),
+    }
+    counts = [F.zeroifnull(name).alias(name) for name in ("works", "self_checked")]
+    return stack(listed, "table_name").select("table_name", "course_id", "class_id", "activity_id", "user_id", *counts)
+
+
 def _profile(rows: DataFrame, row_checks: Mapping[str, Column], key: Sequence[str] = ()) -> DataFrame:
     """All checks of one export in one scan: the row checks, repeated rows and, given a key, conflicts."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -1,19 +1,24 @@
 """Read a folder of CSV files as one table."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coursemill.session import temporary_settings
+from coursemill.sources import files
 from coursemill.sources.cells import SOURCE_FILE, apply_schema
 
 # Quotes are doubled rather than escaped, and a quoted field may span lines.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
 # One character per byte. In GBK no byte of a longer character is a comma, a quote or a line break.
 _RAW_BYTES = "ISO-8859-1"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Tables are opened side by side, and the setting that allows GBK belongs to the whole session.
 _CHARSET_SETTING_LOCK = Lock()
 
@@ -23,28 +28,41 @@ def read_csv_files(
 ) -> DataFrame:
     """The records of every CSV file under `path`, each with its `source_file`. Empty fields are null.
 
-    Columns are picked by header, or come from folder names such as `course_id=7`. The files must order their
-    columns alike and, if `schema` holds text, end their lines alike. A file that does not, a missing header and an
-    unreadable value each fail the job.
+    Columns are picked by header, or come from folder names such as `course_id=7`. Each file may order its columns
+    and end its lines in its own way. A missing header and an unreadable value both fail the job.
     """
-    # Left to detect each file's line ending, Spark would also rewrite it inside quoted text.
     text_columns = [field.name for field in schema if field.dataType == StringType()]
-    ending = _line_ending(spark, path) if text_columns else None
     read_as = encoding if encoding.upper().startswith("UTF-") else _RAW_BYTES
-    fields = spark.read.csv(path, encoding=read_as, lineSep=ending, enforceSchema=False, mode="FAILFAST", **_DIALECT)
-
-    titles = {name: headers[name] for name in schema.names}
-    if read_as != encoding:
-        titles = {name: title.encode(encoding).decode(read_as) for name, title in titles.items()}
-    if missing := [headers[name] for name, title in titles.items() if title not in fields.columns]:
-        raise ValueError(f"cannot read {path}: the header lacks {', '.join(missing)}")
-    cells = fields.select(
-        *[F.col(f"`{title.replace('`', '``')}`").cast("string").alias(name) for name, title in titles.items()],
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-    )
+
+    def read_alike(header_line: bytes, paths: list[str]) -> DataFrame:
+        titles = next(csv.reader(header_line.decode(encoding, "replace").lstrip(_BYTE_ORDER_MARK).splitlines()), [])
+        by_position = StructType([StructField(f"_{position}", StringType()) for position in range(len(titles))])
+        # Left to detect the line ending, Spark would also rewrite it inside quoted text.
+        ending = None if not text_columns else "\r\n" if b"\r" in header_line else "\n"
+        reader = spark.read if paths == [path] else spark.read.option("basePath", path)
+        fields = reader.csv(paths, by_position, encoding=read_as, lineSep=ending, mode="FAILFAST", **_DIALECT)
+
+        from_folders = fields.columns[len(titles) :]
+        columns = dict(reversed([*zip(titles + from_folders, fields.columns)]))
+        if missing := [headers[name] for name in schema.names if headers[name] not in columns]:
+            raise ValueError(f"cannot read {paths[0]}: the header lacks {', '.join(missing)}")
+        picked = [F.col(columns[headers[name]]).cast("string").alias(name) for name in schema.names]
+        return fields.select(*picked, F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+    cells = reduce(DataFrame.union, [read_alike(*group) for group in _by_header_line(spark, path).items()])
     return apply_schema(cells if read_as == encoding else _decoded(cells, text_columns, encoding), schema)
 
 
+def _by_header_line(spark: SparkSession, path: str) -> dict[bytes, list[str]]:
+    """The files under `path` by their first line, or just `path` if they all begin alike. Empty files have none."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    numbered = lines.select("_metadata.file_path", F.col("value").cast("binary"), F.monotonically_increasing_id())
+    groups = defaultdict(list)
+    for file, line in numbered.toDF("file", "line", "number").groupBy("file").agg(F.min_by("line", "number")).collect():
+        groups[bytes(line)].append(files.as_pattern(file))
+    return groups if len(groups) > 1 else {next(iter(groups), b""): [path]}
+
+
 def _decoded(cells: DataFrame, columns: Sequence[str], encoding: str) -> DataFrame:
     """Decode fields that were read as raw bytes.
 
@@ -53,8 +71,3 @@ def _decoded(cells: DataFrame, columns: Sequence[str], encoding: str) -> DataFra
     """
     with _CHARSET_SETTING_LOCK, temporary_settings(cells.sparkSession, {"spark.sql.legacy.javaCharsets": "true"}):
         return cells.withColumns({name: F.decode(F.encode(name, _RAW_BYTES), encoding) for name in columns})
-
-
-def _line_ending(spark: SparkSession, path: str) -> str:
-    header = spark.read.text(path, lineSep="\n").select(F.col("value").cast("binary")).first()
-    return "\r\n" if header and b"\r" in header.value else "\n"

@@ -10,7 +10,7 @@ from coursemill import schemas
 from coursemill.operators.unions import stack
 from coursemill.sources.cells import SOURCE_FILE
 from coursemill.sources.csv_files import read_csv_files
-from coursemill.sources.workbooks import WORKBOOK_NAMES, decode_workbooks
+from coursemill.sources.decoding import decode_files, file_pattern
 
 # The column titles in the files; any other column goes by its own name. The user export has no titles to rely
 # on and is read by position.
@@ -50,16 +50,16 @@ def headers(table: str) -> dict[str, str]:
     return {name: titles.get(name, name) for name in schemas.TABLES[table].names}
 
 
-def rows_of_workbooks(workbooks: DataFrame, table: str) -> DataFrame:
+def rows_of_files(binary_files: DataFrame, table: str) -> DataFrame:
     """The rows of `table`, each with its `source_file`, from a batch or a stream of binary files."""
     titles = None if table == "users_export" else headers(table)
-    return decode_workbooks(workbooks, schemas.TABLES[table], titles, TIME_COLUMNS)
+    return decode_files(binary_files, schemas.TABLES[table], titles, TIME_COLUMNS)
 
 
 def load_workbooks(spark: SparkSession, table: str, path: str) -> DataFrame:
     """The rows of `table` from a workbook or a folder of workbooks."""
-    workbooks = spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_NAMES).load(path)
-    return rows_of_workbooks(workbooks, table).drop(SOURCE_FILE)
+    workbooks = spark.read.format("binaryFile").option("pathGlobFilter", file_pattern("xlsx")).load(path)
+    return rows_of_files(workbooks, table).drop(SOURCE_FILE)
 
 
 def load_csv(spark: SparkSession, table: str, path: str, encoding: str | None = None) -> DataFrame:

@@ -5,11 +5,11 @@ from dataclasses import dataclass, field
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from coursemill import schemas
 from coursemill.session import run_together
 from coursemill.sources import exports, files
+from coursemill.sources.parquet_files import read_parquet
 from coursemill.sources.scratch import materialize, scratch_folder
 from coursemill.sources.warehouse import Warehouse
 
@@ -41,14 +41,6 @@ class Locations:
 Data = str | Locations
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet table. A missing column, which Spark would fill with nulls, fails."""
-    present = spark.read.parquet(path).columns
-    if missing := [name for name in schema.names if name not in present]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-
-
 def find_table(spark: SparkSession, data: Data, name: str) -> DataFrame | None:
     """A table from the warehouse, or else from its files; None if it is in neither."""
     locations = _locations(data)

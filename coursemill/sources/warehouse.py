@@ -22,10 +22,10 @@ class Warehouse:
     root: str
     starting_rows: Callable[[str], DataFrame | None] = _nothing
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, by_class: bool = False) -> StoredTable:
         """One of the tables that `schemas` declares."""
         path, key = f"{self.root}/{name}", schemas.KEYS.get(name, ())
-        return StoredTable(self.spark, path, schemas.TABLES[name], key, self.starting_rows(name))
+        return StoredTable(self.spark, path, schemas.TABLES[name], key, self.starting_rows(name), by_class=by_class)
 
     def own_table(
         self,
@@ -34,9 +34,10 @@ class Warehouse:
         key: Sequence[str] = (),
         initial: DataFrame | None = None,
         additive: bool = False,
+        by_class: bool = False,
     ) -> StoredTable:
         """A table that belongs to one job, which gives it its shape."""
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, key, initial, additive)
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, key, initial, additive, by_class)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

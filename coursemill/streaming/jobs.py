@@ -47,6 +47,14 @@ def stream_medal_awards(
     return badges.medal_awards(landing, video_lengths, syllabus, open_warehouse(spark, data), rules)
 
 
+def stream_badges_from_exports(
+    spark: SparkSession, data: Data, *, landing: Landing, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """Keep points, levels and medals current from overlapping log exports, counting no visit again."""
+    video_lengths, syllabus = read_tables(spark, data, "video_lengths", "syllabus")
+    return badges.badges_from_exports(landing, video_lengths, syllabus, open_warehouse(spark, data), rules)
+
+
 def stream_self_check_distribution(spark: SparkSession, data: Data, *, landing: Landing) -> DataFrame:
     """Keep each activity's counts of self-check answers current as learners post and change them."""
     users, stored_works = read_tables(spark, data, "users", "student_works")

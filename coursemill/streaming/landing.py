@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill import schemas
 from coursemill.sources.cells import SOURCE_FILE
-from coursemill.sources.exports import rows_of_workbooks
-from coursemill.sources.workbooks import WORKBOOK_NAMES
+from coursemill.sources.decoding import file_pattern
+from coursemill.sources.exports import rows_of_files
+from coursemill.sources.parquet_files import stream_parquet
 
-LANDING_FORMATS = ("parquet", "xlsx")
+LANDING_FORMATS = ("parquet", "xlsx", "csv", "xlsx+csv")
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -27,15 +28,21 @@ class Landing:
             raise ValueError(f"file_format must be one of {', '.join(LANDING_FORMATS)}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows of `table`, each with its `source_file`. A column that a Parquet file lacks is null."""
+        """The arriving rows of `table`, each with its `source_file`. A file that lacks a needed column fails."""
         reader = spark.readStream.options(
             maxFilesPerTrigger=self.max_files_per_batch,
             recursiveFileLookup=True,
             # By default Spark ignores a file that is a week older than the newest, as a copied export may well be.
             maxFileAge="36500d",
         )
-        path = f"{self.folder}/{table}"
-        if self.file_format == "xlsx":
-            workbooks = reader.load(path, "binaryFile", _BINARY_FILES, pathGlobFilter=WORKBOOK_NAMES)
-            return rows_of_workbooks(workbooks, table)
-        return reader.schema(schemas.TABLES[table]).parquet(path).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+        # As a pattern, a subfolder that does not exist yet simply matches nothing.
+        path = f"{self.folder}/{{{table}}}"
+        if self.file_format == "parquet":
+            return stream_parquet(reader, path, schemas.TABLES[table])
+        names = file_pattern(*self.file_format.split("+"))
+        return rows_of_files(reader.load(path, "binaryFile", _BINARY_FILES, pathGlobFilter=names), table)
+
+
+def export_number() -> Column:
+    """The number of the export that a row came with, from a subfolder such as `export_no=2`; null without one."""
+    return F.regexp_extract(SOURCE_FILE, r"/export_no=(\d+)/", 1).try_cast("int")

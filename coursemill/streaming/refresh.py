@@ -7,18 +7,16 @@ rows that they have seen themselves.
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from coursemill.operators.latest import greatest_per_key
-from coursemill.plans.refresh.dimensions import Dimensions, derive_dimensions
+from coursemill.plans.refresh.dimensions import SIGHTING_KEY, Dimensions, latest_sightings, split_sightings
 from coursemill.plans.refresh.users import USER_DETAILS, named_users
 from coursemill.schemas import KEYS, USERS
 from coursemill.session import run_together
-from coursemill.sources.cells import SOURCE_FILE
 from coursemill.sources.warehouse import Warehouse
-from coursemill.streaming.landing import Landing
-from coursemill.streaming.runner import follow
+from coursemill.streaming.landing import Landing, export_number
+from coursemill.streaming.runner import Batch, follow
 from coursemill.streaming.submissions import sync_student_works
 
 _NUMBERED_USERS = StructType([*USERS, StructField("export_no", IntegerType())])
@@ -30,8 +28,7 @@ def sync_users(landing: Landing, warehouse: Warehouse) -> DataFrame:
     Files in a subfolder `export_no=2` beat those in `export_no=1`, whichever are picked up first, and both beat
     files without a number.
     """
-    export_no = F.regexp_extract(SOURCE_FILE, r"/export_no=(\d+)/", 1).try_cast("int")
-    exported = named_users(landing.read(warehouse.spark, "users_export")).withColumn("export_no", export_no)
+    exported = named_users(landing.read(warehouse.spark, "users_export")).withColumn("export_no", export_number())
     warehouse.table("users").store_initial()
     table = warehouse.own_table("users", _NUMBERED_USERS, KEYS["users"])
     follow(greatest_per_key(exported, table.key, ["export_no", *USER_DETAILS]), table)
@@ -40,9 +37,16 @@ def sync_users(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 def sync_dimensions(landing: Landing, warehouse: Warehouse) -> Dimensions:
     """Merge landed log files into courses, activities, classes and enrolments, and return the four tables."""
-    updates = derive_dimensions(landing.read(warehouse.spark, "access_log"))
-    run_together(warehouse.spark, [partial(follow, rows, warehouse.table(name)) for name, rows in updates.items()])
-    return {name: warehouse.read(name) for name in updates}
+    sightings = latest_sightings(landing.read(warehouse.spark, "access_log"))
+    tables = {name: warehouse.table(name) for name in split_sightings(sightings)}
+
+    def pass_on(batch: Batch) -> None:
+        changes, tag = split_sightings(batch.changes), f"log-{batch.tag}"
+        run_together(warehouse.spark, [partial(tables[name].apply, changes[name], tag) for name in tables])
+
+    run_together(warehouse.spark, [table.store_initial for table in tables.values()])
+    follow(sightings, warehouse.own_table("log_sightings", sightings.schema, SIGHTING_KEY), then=pass_on)
+    return {name: table.read() for name, table in tables.items()}
 
 
 def sync_all(landing: Landing, warehouse: Warehouse) -> DataFrame:

@@ -10,11 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.session import temporary_settings
 from coursemill.sources import files
 from coursemill.sources.stored import StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -44,7 +47,9 @@ def follow(
         if table.has(tag):
             # An aggregate's state advances only if the batch is computed.
             rows.write.format("noop").mode("append").save()
-        changes = table.apply(prepare(rows) if prepare else rows, tag)
+        # Spark turns adaptive execution off for a stream with state. The steps after the state can have it back.
+        with temporary_settings(rows.sparkSession, {_ADAPTIVE: table.spark.conf.get(_ADAPTIVE)}):
+            changes = table.apply(prepare(rows) if prepare else rows, tag)
         if then:
             then(Batch(number, tag, table, changes))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from coursemill.operators.joins import lookup
+from coursemill.operators.merge import new_rows
 from coursemill.plans.refresh.dimensions import Dimensions
 from coursemill.plans.refresh.submissions import SUBMITTED, check_submissions, latest_submissions
 from coursemill.schemas import REJECTED_SUBMISSIONS, SUBMISSIONS, WORK
@@ -29,9 +30,11 @@ def sync_student_works(landing: Landing, dimensions: Dimensions, warehouse: Ware
     """Merge landed submission files into `student_works` and return it.
 
     Earlier verdicts are reviewed first: a rejected work is accepted once the log rows it needs have landed, and
-    an accepted one is taken back if its class turns out to belong to a course that does not allow it.
+    an accepted one is taken back if its class turns out to belong to a course that does not allow it. Its row
+    is then set aside whole, so that its typed-in text and self-check return if it is accepted again.
     """
-    works, verdicts = warehouse.table("student_works"), _verdicts(warehouse)
+    works, verdicts = warehouse.table("student_works", by_class=True), _verdicts(warehouse)
+    set_aside = warehouse.own_table("works_taken_back", works.schema, WORK, by_class=True)
     originals = warehouse.own_table("works_before_streaming", SUBMISSIONS, WORK, initial=works.read())
     run_together(warehouse.spark, [works.store_initial, originals.store_initial])
 
@@ -39,14 +42,16 @@ def sync_student_works(landing: Landing, dimensions: Dimensions, warehouse: Ware
         decided = verdicts.changes(tag)
         wanted = decided.where(F.col("reason").isNull()).select(*WORK, F.struct(*SUBMITTED).alias("wanted"))
         if tag.startswith(_REVIEW):
-            wanted = wanted.unionByName(_taken_back(decided.where(F.col("reason").isNotNull()), originals))
-        works.apply(_differences(wanted, works), tag)
+            rejected = decided.where(F.col("reason").isNotNull()).select(*WORK)
+            set_aside.apply(works.read(matching=rejected), tag)
+            wanted = wanted.unionByName(_taken_back(rejected, originals))
+        works.apply(_differences(wanted, works, set_aside), tag)
 
     def settle(batch: Batch) -> None:
         verdicts.apply(check_submissions(batch.changes, dimensions), batch.tag)
         carry_out(batch.tag)
 
-    if last_tag := verdicts.last_tag():
+    if (last_tag := verdicts.last_tag()) and not works.has(last_tag):
         carry_out(last_tag)
     if verdicts.is_written():
         review_tag = _REVIEW + uuid.uuid4().hex
@@ -82,16 +87,18 @@ def _revised(verdicts: DataFrame, dimensions: Dimensions) -> DataFrame:
     return rechecked.where(verdict != F.col("before")).drop("before")
 
 
-def _taken_back(rejected: DataFrame, originals: StoredTable) -> DataFrame:
+def _taken_back(keys: DataFrame, originals: StoredTable) -> DataFrame:
     """Each work with the values it had before any submission was streamed; null if it was not stored then."""
-    keys = rejected.select(*WORK)
     before = originals.read(matching=keys).select(*WORK, F.struct(*SUBMITTED).alias("wanted"))
     return keys.join(before, list(WORK), "left")
 
 
-def _differences(wanted: DataFrame, works: StoredTable) -> DataFrame:
+def _differences(wanted: DataFrame, works: StoredTable, set_aside: StoredTable) -> DataFrame:
     """The changes that give each work its `wanted` values, or remove it where those are null."""
     stored = works.read(matching=wanted.select(*WORK)).withColumn("stored", F.struct(*SUBMITTED))
+    if set_aside.is_written():
+        returning = new_rows(stored, set_aside.read(matching=wanted.select(*WORK)), WORK)
+        stored = stored.unionByName(returning, allowMissingColumns=True)
     return (
         wanted.join(stored, list(WORK), "left")
         .where(~F.col("wanted").eqNullSafe(F.col("stored")))

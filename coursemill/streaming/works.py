@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.operators.joins import lookup
+from coursemill.plans.people.accounts import user_ids_by_name
 from coursemill.plans.progress import attendance
 from coursemill.plans.solutions import self_checks
 from coursemill.schemas import CLASS_USER, WORK
+from coursemill.sources.scratch import materialize, scratch_folder
+from coursemill.sources.stored import StoredTable
 from coursemill.sources.warehouse import Warehouse
 from coursemill.streaming.landing import Landing
 from coursemill.streaming.runner import follow, move_counts
 
 LEARNER_WEEK = (*CLASS_USER, "iso_year", "iso_week")
 ACTIVITY_ANSWER = ("activity_id", "self_check")
+SENDER_WORK = ("user_name", "class_id", "activity_id")
 
 
 def weekly_attendance(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -23,7 +28,7 @@ def weekly_attendance(landing: Landing, warehouse: Warehouse) -> DataFrame:
         .agg(F.max("submit_time").alias("submit_time"))
     )
     count = attendance.weekly_attendance
-    works = warehouse.own_table("submit_times", last_times.schema, WORK)
+    works = warehouse.own_table("submit_times", last_times.schema, WORK, by_class=True)
     weeks = warehouse.own_table("weekly_attendance", count(last_times).schema, LEARNER_WEEK, additive=True)
     follow(last_times, works, then=lambda batch: move_counts(batch, weeks, count))
     return weeks.read()
@@ -35,14 +40,20 @@ def self_check_distribution(landing: Landing, users: DataFrame, works: DataFrame
     The stored answers are taken from `works` on the first run. A post counts if its user and work are known
     when it arrives.
     """
+    # Users and works are matched once per run, so that a batch looks only at the classes it has posts for.
+    named = lookup(works.select(*WORK), user_ids_by_name(users).drop("accounts"), "user_id", "inner")
+    known = StoredTable(warehouse.spark, scratch_folder(warehouse.spark, "named-works"), named.schema, by_class=True)
 
     def for_stored_works(posts: DataFrame) -> DataFrame:
-        known = self_checks.with_sender(posts, users).join(works, list(WORK), "left_semi")
-        return known.select(*WORK, F.col("choice").alias("self_check"))
+        if not known.is_written():
+            known.replace(named)
+        posts = materialize(posts, "answers")
+        matched = posts.join(known.read(matching=posts.select(*SENDER_WORK)), list(SENDER_WORK))
+        return matched.select(*WORK, F.col("choice").alias("self_check"))
 
     count = self_checks.self_check_distribution
     stored = self_checks.answered(works).select(*WORK, "self_check")
-    answers = warehouse.own_table("answers", stored.schema, WORK, initial=stored)
+    answers = warehouse.own_table("answers", stored.schema, WORK, initial=stored, by_class=True)
     answers.store_initial()
     at_first = count(answers.read())
     counts = warehouse.own_table("self_check_distribution", at_first.schema, ACTIVITY_ANSWER, at_first, additive=True)

@@ -9,8 +9,8 @@ from coursemill.plans.solutions import jobs as forms
 from coursemill.sources.stored import StoredTable
 from coursemill.sources.tables import Locations, read_table
 from coursemill.statements import statement
-from tests.comparison import assert_matches_sql, rows
-from tests.tables import at, read_records, visit, work
+from tests.comparison import assert_matches_sql, in_order, rows, tuples
+from tests.tables import at, read_records, visit, work, write_rows
 
 REFRESHED = ("users", "courses", "activities", "classes", "enrollment", "student_works", "rejected_submissions")
 
@@ -39,7 +39,9 @@ def test_a_stopped_refresh_can_be_run_again_and_a_repeat_changes_nothing(spark,
     jobs.sync_all(spark, stopped)
     assert contents(spark, stopped) == contents(spark, undisturbed)
 
+    written = set(tmp_path.glob("stopped/*/*"))
     assert rows(jobs.sync_all(spark, stopped), "inserted", "updated") == [(0, 0)] * 6
+    assert [folder.parent.name for folder in set(tmp_path.glob("stopped/*/*")) - written] == ["rejected_submissions"]
 
 
 def test_an_export_without_a_needed_column_fails_before_anything_is_written(spark, make_data, tmp_path):
@@ -51,6 +53,17 @@ def test_an_export_without_a_needed_column_fails_before_anything_is_written(spar
     assert not (tmp_path / "warehouse").exists()
 
 
+@pytest.mark.parametrize("column", ["attachment", "class_id", "submit_time"])
+def test_one_incomplete_file_among_sound_ones_fails_by_name(spark, make_data, tmp_path, column):
+    for name in "abc":
+        write_rows(tmp_path / f"export/{name}.parquet", "submissions_export", [work()])
+    pq.write_table(pq.read_table(tmp_path / "export/b.parquet").drop_columns(column), tmp_path / "export/b.parquet")
+    data = Locations(make_data(), {"submissions_export": str(tmp_path / "export")}, warehouse=str(tmp_path / "tables"))
+    with pytest.raises(ValueError, match=f"b.parquet lacks the columns {column}"):
+        jobs.sync_all(spark, data)
+    assert not (tmp_path / "tables").exists()
+
+
 def test_the_latest_real_name_wins(spark, make_data):
     histories = {1: ["A", "B"], 2: ["A", "undefined"], 3: ["undefined"], 4: ["B", "A", "undefined"], 5: ["A", None]}
     log = [
@@ -73,6 +86,8 @@ def test_a_second_export_lists_only_what_it_changed(spark, make_data, tmp_path):
         ("enrollment", None, 10, None, 2, None, None, None, "inserted"),
     ]
     assert rows(jobs.dimension_changes(spark, second)) == []
+    first_load, appended = map(pq.read_table, sorted(tmp_path.glob("enrollment/*")))
+    assert (tuples(first_load), tuples(appended.select(first_load.column_names))) == ([(10, 1)], [(10, 2)])
 
 
 def test_valid_submissions_overwrite_but_keep_self_checks(spark, make_data, tmp_path):
@@ -122,7 +137,10 @@ def test_a_date_range_is_half_open_and_a_rerun_replaces_the_export(spark, make_d
 
     export = jobs.export_date_range(spark, data, start="2021-1-1", end="2021-01-02", export_dir=str(tmp_path))
     assert rows(export, "entered_ms") == [(start,), (start,), (end - 1,)]
-    assert rows(StoredTable(spark, str(tmp_path), export.schema).read()) == rows(export)
+    assert rows(spark.read.parquet(str(tmp_path))) == rows(export) == in_order(tuples(pq.read_table(tmp_path)))
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 3
+    with pytest.raises(FileExistsError, match="no part of an export"):
+        jobs.export_date_range(spark, data, export_dir=data)
     with pytest.raises(ValueError):
         jobs.export_date_range(spark, data, start="2021-13-1", end=None)
 

@@ -77,6 +77,17 @@ def test_users_are_read_by_position_without_the_unnamed(spark, tmp_path):
     assert rows(exports.load_user_workbooks(spark, path)) == [(1, " Ann", "010", None, None, None, None)]
 
 
+def test_student_numbers_in_numeric_cells_come_back_as_digits(spark, tmp_path):
+    sheet_data = rows_xml([["class_id", "学号/工号", "姓名", "备注"], [1, 202001.0, 12.5]])
+    sheet_data += '<row><c><v>1</v></c><c><v>2.020010123E9</v></c><c r="D3" t="e"><v>#REF!</v></c></row>'
+    loaded = exports.load_workbooks(spark, "roster", write_workbook(tmp_path / "list.xlsx", sheet_data))
+    assert rows(loaded) == [(1, "202001", "12.5"), (1, "2020010123", None)]
+
+    broken = write_workbook(tmp_path / "broken.xlsx", sheet_data + '<row><c r="C4" t="e"><v>#N/A</v></c></row>')
+    with pytest.raises(PySparkException, match="broken.xlsx: a cell holds the error #N/A"):
+        exports.load_workbooks(spark, "roster", broken).collect()
+
+
 def test_a_folder_name_can_supply_the_class_or_course(spark, tmp_path):
     write_workbook(tmp_path / "roster.xlsx/class_id=7/list.xlsx", rows_xml([["学号/工号", "姓名"], ["01", "李雷"]]))
     (tmp_path / "syllabus.csv/course_id=3").mkdir(parents=True)
@@ -130,6 +141,19 @@ def test_files_of_numbers_may_mix_line_endings(spark, tmp_path):
     assert rows(exports.load_csv(spark, "video_lengths", str(tmp_path))) == [(1, 10), (2, None)]
 
 
+def test_files_may_order_their_columns_and_end_their_lines_in_their_own_way(spark, tmp_path):
+    contents = {
+        "class_id=1/a [old].csv": '学号/工号,姓名\r\n01,"李\n雷"\r\n',
+        "class_id=1/b 100%.csv": '学号/工号,姓名\n02,"韩\r\n梅"\n',
+        "class_id=2/名单.csv": "姓名,备注,学号/工号\nAnn,x,03\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode("gbk"))
+    loaded = exports.load_csv(spark, "roster", str(tmp_path), "GBK")
+    assert rows(loaded) == [(1, "01", "李\n雷"), (1, "02", "韩\r\n梅"), (2, "03", "Ann")]
+
+
 def test_course_files_keep_empty_records_and_skip_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "units.csv").write_text("学习活动id,备注,单元,course_id\n100,第一课,,1\n", "gbk")
     (tmp_path / "lengths.csv").write_text("活动id,时长（秒）\n100,0\n,\n100,0\n", "utf-8-sig")
@@ -146,7 +170,7 @@ def test_course_files_keep_empty_records_and_skip_a_byte_order_mark(spark, tmp_p
     [
         (["活动id\n1\n"], "the header lacks"),
         (["活动id,时长（秒）\n1,3:20\n"], "unreadable length_s '3:20'"),
-        (["活动id,时长（秒）\n1,2\n", "时长（秒）,活动id\n1,2\n"], r"\.csv"),
+        (["活动id,时长（秒）\n1,2\n", "时长（秒）,备注\n1,2\n"], r"1\.csv: the header lacks 活动id"),
     ],
 )
 def test_csv_files_that_do_not_fit_fail(spark, tmp_path, contents, complaint):

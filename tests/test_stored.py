@@ -7,9 +7,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from coursemill.schemas import COURSES
+from coursemill.schemas import COURSES, ENROLLMENT
 from coursemill.sources.scratch import materialize_and_measure, scratch_folder
-from coursemill.sources.stored import StoredTable
+from coursemill.sources.stored import CLASSES_PER_RANGE, StoredTable
 from tests.comparison import rows
 
 
@@ -67,6 +67,30 @@ def test_many_change_sets_are_folded_into_a_snapshot(spark, table, changes):
     assert table.last_tag() == "second"
 
 
+def test_a_table_without_a_key_is_folded_too(spark, table, changes):
+    log = replace(table, key=(), initial=None, max_change_sets=2)
+    for tag in ("first", "second"):
+        log.apply(changes((1, "again", False)), tag)
+    assert rows(spark.read.parquet(log.snapshot_path())) == rows(log.read()) == [(1, "again")] * 2
+
+
+def test_a_lookup_of_one_class_opens_only_the_files_of_its_range(spark, tmp_path):
+    def pairs(*records):
+        return spark.createDataFrame(records, ENROLLMENT)
+
+    old, new = 5, 3 * CLASSES_PER_RANGE
+    table = StoredTable(spark, str(tmp_path), ENROLLMENT, ENROLLMENT.names, by_class=True)
+    table.replace(pairs((old, 1), (new, 1), (None, 1)))
+    table.apply(pairs((old, 2), (new, 2), (-(2**62), 2)), "first")
+    table.apply(pairs((old, 3)), "second")
+
+    found = table.read(matching=pairs((new, 0)).select("class_id"))
+    assert rows(found) == [(new, 1), (new, 2)]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"class_range=3"}
+    assert rows(table.read(matching=pairs((None, 1), (None, 2)))) == [(None, 1)]
+    assert rows(table.read(matching=pairs())) == [] and table.read().count() == 7
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     copy, measured = materialize_and_measure(spark.range(5), "numbers", total=F.sum("id"))
     assert measured == {"total": 10} and copy.count() == 5

@@ -4,11 +4,13 @@ import os
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.plans.refresh.jobs import sync_users
+from coursemill.plans.solutions.jobs import apply_self_checks
 from coursemill.session import temporary_settings
 from coursemill.sources.stored import StoredTable
 from coursemill.sources.tables import Locations, read_table
@@ -16,7 +18,7 @@ from coursemill.statements import statement
 from coursemill.streaming import jobs
 from coursemill.streaming.landing import Landing
 from tests.comparison import assert_matches_sql, rows
-from tests.export_files import write_table_workbook
+from tests.export_files import write_table_csv, write_table_workbook
 from tests.tables import at, read_records, visit, work, write_rows
 
 
@@ -26,8 +28,7 @@ class Site:
     def __init__(self, spark: SparkSession, root: Path, data_dir: str):
         self.spark, self.landing_dir, self.files = spark, root / "landing", 0
         self.data = Locations(data_dir, warehouse=str(root / "warehouse"))
-        for table in ("users_export", "access_log", "submissions_export", "form_posts"):
-            (self.landing_dir / table).mkdir(parents=True)
+        self.file_format = "parquet"
 
     def land(self, table: str, records: list, subfolder: str = "") -> Path:
         self.files += 1
@@ -36,7 +37,7 @@ class Site:
         return path
 
     def run(self, job) -> DataFrame:
-        return job(self.spark, self.data, landing=Landing(str(self.landing_dir), max_files_per_batch=1))
+        return job(self.spark, self.data, landing=Landing(str(self.landing_dir), self.file_format, 1))
 
     def run_until(self, job, table: str) -> None:
         """Run `job` until it is about to change `table`, and stop it there."""
@@ -109,6 +110,30 @@ def test_a_submission_waits_for_its_class_and_is_taken_back_if_the_class_moves(s
     assert rows(site.run(jobs.stream_sync_all), *shown) == [(100, "original", "same")]
 
 
+def test_a_self_check_survives_its_class_moving_away_and_back(spark, tmp_path, make_data):
+    answer = (1, "self_check", "ann", 10, 100, "same", None, at("2021-03-01"))
+    site = Site(spark, tmp_path, make_data(users=[(1, "ann")], form_posts=[answer]))
+    site.land("access_log", [visit()])
+    site.land("submissions_export", [work(attachment="sent")])
+    site.run(jobs.stream_sync_all)
+    apply_self_checks(spark, site.data)
+
+    site.land("access_log", [visit(200, course_id=2, entered_ms=1)])
+    assert rows(site.run(jobs.stream_sync_all)) == []
+    site.land("access_log", [visit(entered_ms=2)])
+    assert rows(site.run(jobs.stream_sync_all)) == [(1, 10, 100, "sent", None, None, "same", at("2021-03-01"))]
+
+
+def test_a_landed_file_without_a_needed_column_fails_by_name_and_changes_nothing(spark, tmp_path, make_data):
+    site = Site(spark, tmp_path, make_data(student_works=[work(attachment="stored")]))
+    site.land("access_log", [visit()])
+    path = site.land("submissions_export", [work()])
+    pq.write_table(pq.read_table(path).drop_columns("attachment"), path)
+    with pytest.raises(StreamingQueryException, match="2.parquet lacks the column attachment"):
+        site.run(jobs.stream_sync_all)
+    assert rows(read_table(spark, site.data, "student_works"), "attachment") == [("stored",)]
+
+
 def test_a_later_user_export_wins_even_if_it_lands_first(spark, tmp_path, empty_dir):
     site = Site(spark, tmp_path, empty_dir)
     site.land("users_export", [(1, "a", None), (2, None, "unnamed")], "export_no=2")
@@ -148,6 +173,25 @@ def test_learner_features(site, awkward_dir):
     assert_matches_sql(features, statement("learner_features"), awkward_dir)
 
 
+def test_overlapping_exports_count_each_visit_as_the_highest_export_has_it(site, awkward_dir):
+    log, exports = read_records(awkward_dir, "access_log"), site.landing_dir / "access_log"
+    log = [{**row, "course_name": "课程", "class_name": 'a,"b"\r\n', "activity_name": None} for row in log]
+    site.file_format = "xlsx+csv"
+    write_table_csv(exports / "export_no=2/a.csv", "access_log", log[0::2], "gbk")
+    outdated = [{**row, "activity_type": "video"} for row in log]
+    write_table_workbook(exports / "export_no=1/a.xlsx", "access_log", outdated)
+    site.run(jobs.stream_badges_from_exports)
+    write_table_csv(exports / "export_no=2/b.csv", "access_log", log[1::2], "utf-8-sig")
+    site.run_until(jobs.stream_badges_from_exports, "badge_report")
+    assert_matches_sql(site.run(jobs.stream_badges_from_exports), statement("badge_report"), awkward_dir)
+
+    write_table_csv(exports / "export_no=10/a.csv", "access_log", log, "utf-8")
+    assert_matches_sql(site.run(jobs.stream_badges_from_exports), statement("badge_report"), awkward_dir)
+    write_table_csv(exports / "export_no=11/other.csv", "video_lengths", [], "gbk")
+    with pytest.raises(StreamingQueryException, match="other.csv: the header lacks"):
+        site.run(jobs.stream_badges_from_exports)
+
+
 def test_each_medal_is_awarded_once_and_in_order(site, awkward_dir):
     awards = site.replay(jobs.stream_medal_awards, "access_log", stop_at="medal_awards")
     assert_matches_sql(awards.drop("batch_no"), statement("awarded_medals"), awkward_dir)
