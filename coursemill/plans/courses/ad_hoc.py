@@ -26,10 +26,12 @@ COMPLETION_COUNTS_PARAMETERS = {"activity_type": "assignment", "answer": "same"}
 def run_sql(
     spark: SparkSession, tables: Mapping[str, DataFrame], sql: str, parameters: Mapping[str, object]
 ) -> DataFrame:
-    """Run `sql` over `tables`, which become temporary views of the session under their names.
+    """Run the query `sql` over `tables`, which it alone can see under their names.
 
     Each `:name` marker is bound to its parameter after parsing, so a value is never read as SQL.
     """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(sql, args=dict(parameters))
+    if not tables:
+        return spark.sql(sql, args=dict(parameters))
+    definitions = ", ".join(f"{name} AS (FROM {{{name}}})" for name in tables)
+    query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} ({query}\n)", args=dict(parameters), **tables)

@@ -1,14 +1,18 @@
 """Entry points of the course and assignment reports."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.operators.joins import restrict
 from coursemill.plans.courses import ad_hoc, assignments, catalog
-from coursemill.plans.refresh.dimensions import read_dimensions
+from coursemill.plans.refresh.dimensions import find_or_derive, read_dimensions
 from coursemill.schemas import TABLES
-from coursemill.sources.tables import Data, find_table, read_table, read_tables
+from coursemill.sources.tables import FILE_NAMES, Data, read_table, read_tables
+
+# SQL may call a table by its own name or by that of its file.
+_SQL_NAMES = {alias: name for name in TABLES for alias in (name, FILE_NAMES.get(name, name))}
 
 
 def course_overview(spark: SparkSession, data: Data, *, user_name: str | None = None) -> DataFrame:
@@ -58,6 +62,7 @@ def bound_sql_report(
 ) -> DataFrame:
     """Run SQL with named parameters over the stored tables; by default, completion counts per assignment."""
     # Opening a large table means listing its files, so only those that the text mentions are opened.
-    mentioned = {name: find_table(spark, data, name) for name in TABLES if name in sql.lower()}
-    tables = {name: rows for name, rows in mentioned.items() if rows is not None}
+    words = set(re.findall(r"\w+", sql.lower()))
+    mentioned = {alias: find_or_derive(spark, data, name) for alias, name in _SQL_NAMES.items() if alias in words}
+    tables = {alias: rows for alias, rows in mentioned.items() if rows is not None}
     return ad_hoc.run_sql(spark, tables, sql, parameters)
