@@ -14,6 +14,7 @@ from coursemill.plans.badges import jobs as badges
 from coursemill.plans.badges.rules import ScoringRules
 from coursemill.plans.courses import jobs as courses
 from coursemill.plans.models import jobs as models
+from coursemill.plans.pages import jobs as pages
 from coursemill.plans.people import jobs as people
 from coursemill.plans.progress import jobs as progress
 from coursemill.plans.refresh import jobs as refresh
@@ -28,7 +29,7 @@ Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     name: job
-    for module in (refresh, solutions, courses, progress, people, badges, usage, models, streams)
+    for module in (refresh, solutions, courses, progress, people, badges, pages, usage, models, streams)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.plans.refresh.dimensions import read_dimensions
-from coursemill.plans.solutions import edits, published, self_checks
+from coursemill.plans.solutions import audit, edits, published, self_checks
 from coursemill.schemas import WORK
 from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables
 
@@ -49,3 +49,8 @@ def self_check_forms(spark: SparkSession, data: Data) -> DataFrame:
 def self_check_distribution(spark: SparkSession, data: Data) -> DataFrame:
     """How learners rated their work, per activity and answer."""
     return self_checks.self_check_distribution(read_table(spark, data, "student_works"))
+
+
+def form_post_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Every form post with whether it takes effect, or why not, and whether an administrator sent it."""
+    return audit.form_post_audit(*read_tables(spark, data, "form_posts", "users", "user_roles", "student_works"))

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from coursemill.plans.courses import jobs as courses
+from coursemill.plans.pages import jobs as pages
 from coursemill.plans.progress import jobs as progress
 from coursemill.plans.solutions import jobs as solutions
 from tests.comparison import rows
@@ -51,6 +52,38 @@ def test_sql_parameters_are_only_ever_data(spark, three_submitters, answer, matc
     assert rows(report) == [(matches,)]
 
 
+def test_sql_sees_derived_tables_and_file_names_but_nothing_of_an_earlier_call(spark, make_data, tmp_path):
+    data = make_data(access_log=[visit(), visit(user_id=2)], activities=[(1, 100)])
+    sql = """
+        WITH enrolled AS (SELECT * FROM enrollment JOIN classes USING (class_id) JOIN courses USING (course_id))
+        SELECT user_id, '{' || course_name || '}' FROM enrolled JOIN stored_activities USING (course_id)
+        ORDER BY user_id DESC;
+    """
+    assert courses.bound_sql_report(spark, data, sql=sql).collect() == [(2, "{Course}"), (1, "{Course}")]
+    assert spark.catalog.listTables() == []
+    with pytest.raises(FileNotFoundError):
+        courses.bound_sql_report(spark, str(tmp_path), sql="FROM stored_activities")
+
+
+def test_reports_can_be_asked_for_by_login_name(spark, make_data):
+    data = make_data(
+        users=[(1, "ann"), (2, "bo")],
+        activities=[(1, 100)],
+        student_works=[{"user_id": user, "class_id": 10, "activity_id": 100} for user in (1, 2)],
+        access_log=[visit(duration_s=36_000, user_id=user) for user in (1, 2)],
+    )
+
+    def report(name: str, *columns: str, user_name: str = "bo") -> list[tuple]:
+        return rows(pages.learner_report(spark, data, report=name, user_name=user_name, class_id=10), *columns)
+
+    assert report("works", "user_name", "submit_rank", "person_completed") == [("bo", 2, 2)]
+    assert report("progress", "user_id", "top_percent") == [(2, 33)]
+    assert report("medals", "user_id", "category", "medal_no") == [(2, "online", 1)]
+    assert report("messages", "user_id") == [(2,)] * 4
+    assert report("works", user_name="nobody") == []
+    assert rows(pages.learner_pages(spark, data, user_name="bo", class_id=10), "work_ranks") == [([2],)]
+
+
 def test_the_overview_rounds_halves_up_and_has_no_rate_without_activities(spark, make_data):
     data = make_data(
         access_log=[visit(), visit(course_id=2, class_id=20, class_name=None), visit(user_id=2)],

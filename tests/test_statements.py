@@ -31,7 +31,8 @@ NAMED_ALIKE = """
     active_students term_gradebook learner_features badge_report earned_medals score_messages class_leaderboard
     badge_rule_change level_up_times units_passed open_unit_activities unit_funnel activity_sets
     course_file_findings corrected_visits duration_profile watch_ratio video_engagement study_sessions
-    online_time_without_overlap effort_before_submission usage_rollup weekly_retention
+    online_time_without_overlap effort_before_submission usage_rollup weekly_retention withdrawn_records
+    form_post_audit learner_pages
 """.split()
 STATEMENTS = {**NAMED_OTHERWISE, **{name: name for name in NAMED_ALIKE}}
 
@@ -64,8 +65,16 @@ def test_the_job_matches_its_statement(checks, job):
 
 
 @pytest.mark.parametrize("job", ["learner_features", "badge_report", "earned_medals"])
-def test_badges_read_the_log_once_without_its_names(spark, sample_dir, capsys, job):
+def test_badges_read_each_log_row_once_without_its_names(spark, sample_dir, capsys, job):
     JOBS[job](spark, sample_dir, class_id=7).explain("formatted")
-    (scan,) = [node for node in capsys.readouterr().out.split("\n\n") if "access_log.parquet" in node]
-    assert "EqualTo(class_id,7)" in scan and "GreaterThan(duration_s,5)" in scan
-    assert "_name" not in scan
+    videos, others = [node for node in capsys.readouterr().out.split("\n\n") if "access_log.parquet" in node]
+    assert "EqualTo(activity_type,video)" in videos and "Not(EqualNullSafe(activity_type,video))" in others
+    for scan in (videos, others):
+        assert "EqualTo(class_id,7)" in scan and "GreaterThan(duration_s,5)" in scan
+        assert "_name" not in scan
+
+
+def test_only_video_visits_are_shuffled_to_meet_their_lengths(spark, sample_dir, large_scale_plans):
+    plan = JOBS["badge_report"](spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    (shuffled,) = re.findall(r"Exchange hashpartitioning\(coalesce\(activity_id.*?FileScan", plan, re.DOTALL)
+    assert re.search(r"Filter .*activity_type#\d+ = video", shuffled)
