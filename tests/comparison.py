@@ -38,7 +38,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets, with floats compared to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(in_order(actual), in_order(expected)):
-        assert all(map(_is_close, got, wanted)), f"{got} instead of {wanted}"
+        assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"{got} instead of {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
