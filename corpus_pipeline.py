@@ -72,7 +72,8 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
     for name, stage in STAGES:
         result = StoredTable(spark, f"{work_folder}/{name}", docs.schema)
         if not result.is_written():
-            result.replace(stage(spark, docs, sf_dir))
+            kept = stage(spark, docs, sf_dir)
+            StoredTable(spark, result.path, kept.schema).replace(kept)
         logger.info("the result of %s is in %s", name, result.snapshot_path())
         docs = spark.read.parquet(result.snapshot_path())
     return docs
