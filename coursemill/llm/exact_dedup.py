@@ -103,10 +103,7 @@ def _append_to_files(stream: DataFrame, folder: str) -> None:
 
 def _check_hits(spark: SparkSession, source: str, batch: DataFrame) -> DataFrame:
     """The batch's rows for the ledger. A hit that differs from its digest's first text keeps its own text there."""
-    # The stream's own session has no adaptive execution, which the joins need for a large group of copies.
-    folder = scratch_folder(spark, "dedup-batch")
-    batch.write.parquet(folder)
-    batch = spark.read.schema(batch.schema).parquet(folder)
+    batch = materialize(batch, "dedup-batch")
     firsts = batch.where("doc_id IS NULL").selectExpr("digest", "first.doc_id first_id", "first.place first_place")
     rows = materialize(lookup(batch.where("doc_id IS NOT NULL").drop("first"), firsts, "digest"), "dedup-rows")
 

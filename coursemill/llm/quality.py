@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coursemill.llm.arrays import owners
 from coursemill.llm.batches import Columns, binary_column, flat_values, map_portions, map_tasks

@@ -33,7 +33,7 @@ def test_the_banded_distance_equals_the_full_matrix(spark, threshold):
     chance = random.Random(threshold)
     texts = ["".join(chance.choices("ab😀", k=chance.randrange(30))) for _ in range(1_500)]
     pairs = [sorted([text, mistyped(text, chance, chance.randrange(threshold + 4))], key=len) for text in texts]
-    table = spark.createDataFrame([pair for pair in pairs if len(pair[1]) - len(pair[0]) <= threshold], "a string, b string")
+    table = spark.createDataFrame(pairs, "a string, b string").where(F.length("b") - F.length("a") <= threshold)
     for one, other, found in rows(table.withColumn("found", banded_distance(F.col("a"), F.col("b"), threshold))):
         assert found == min(distance(one, other), threshold + 1), (one, other)
 
@@ -41,7 +41,7 @@ def test_the_banded_distance_equals_the_full_matrix(spark, threshold):
 @pytest.mark.parametrize("similarity", [LineSimilarity(3, 8), LineSimilarity(2, 8, max_lines_per_segment=12)])
 def test_all_links_are_found_whether_or_not_segments_are_refined(documents_of, similarity, nothing_broadcast):
     chance = random.Random(7)
-    lines = [mistyped(base, chance, chance.randrange(5)) for base in ["posted-by-user-1234", "aaaaabaaaa"] for _ in range(70)]
+    lines = [mistyped(base, chance, chance.randrange(5)) for base in ["posted-by-user-1234", "aaaaabaaaa"] * 70]
     chance.shuffle(lines)
     corpus = [(number, "\n".join(lines[4 * number : 4 * number + 4])) for number in range(35)]
 
