@@ -110,6 +110,20 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicate_lines(read_table(spark, folder, "documents"))
 
 
+JOBS = (
+    license_scan,
+    exact_duplicates,
+    benchmark_contamination,
+    packed_pieces,
+    toxicity_scores,
+    stored_tokens,
+    quality_scores,
+    near_duplicates,
+    repeated_passages,
+    deduplicated_lines,
+)
+
+
 def _training_labels(spark: SparkSession, folder: str, column: str, fold: tuple[int, int]) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out(*fold)).select("doc_id", F.col(column).alias("label"))
 

@@ -6,18 +6,6 @@ from coursemill.llm.corpus import read_table
 from tests.comparison import rows
 from tests.llm.corpora import effective, odd_rows, prose, reworded, write_corpus
 
-JOBS = [
-    jobs.license_scan,
-    jobs.exact_duplicates,
-    jobs.benchmark_contamination,
-    jobs.packed_pieces,
-    jobs.toxicity_scores,
-    jobs.stored_tokens,
-    jobs.quality_scores,
-    jobs.near_duplicates,
-    jobs.repeated_passages,
-    jobs.deduplicated_lines,
-]
 # The ids that each stage must drop from `planted_dir`. The insult is invented.
 DROPPED = {
     "toxicity": set(range(100, 140)),
@@ -62,6 +50,6 @@ def test_a_filter_alone_takes_odd_rows_and_leaves_the_kept_ones_unchanged(spark,
     assert [row[0] for row in kept_rows] == sorted(set(effective(CORPUS)) - dropped)
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert rows(job(spark, write_corpus(tmp_path, []))) == []
