@@ -181,8 +181,10 @@ def _refined(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _verified(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    indexed = entries.where("is_own").select("key", F.struct(*_PLACE).alias("one"), F.col("line").alias("shorter"))
-    probing = entries.select("key", "surplus", F.struct(*_PLACE).alias("other"), F.col("line").alias("longer"))
+    """The links. Verification is the join's condition, so candidates that fail it never become rows."""
+    place = f"struct({', '.join(_PLACE)})"
+    indexed = entries.where("is_own").selectExpr("key segment", f"{place} one", "line shorter", "length(line) length")
+    probing = entries.selectExpr("key", "surplus", f"{place} other", "line longer")
     shorter, longer, edits = F.col("shorter"), F.col("longer"), similarity.max_edits
 
     # An edit spoils only one piece of a line, which rejects most candidates at a fraction of the distance's cost.
@@ -191,9 +193,8 @@ def _verified(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
         nearby = F.substr(longer, F.greatest(start - edits, F.lit(1)), size + 2 * edits)
         spoiled += (~F.contains(nearby, F.substr(shorter, start, size))).cast("int")
     distance = banded_distance(shorter, longer, edits)
-    is_link = F.when(spoiled <= edits, distance <= edits)
-    pairs = probing.join(indexed.withColumn("length", F.length(shorter)), "key")
-    links = pairs.where(F.when(F.expr("surplus > 0 OR one < other"), is_link))
+    is_link = F.when(F.expr("surplus > 0 OR one < other"), F.when(spoiled <= edits, distance <= edits))
+    links = probing.join(indexed, (F.col("key") == F.col("segment")) & is_link)
     later, earlier = F.greatest("one", "other"), F.least("one", "other")
     return links.select(
         *[later[name].alias(name) for name in _PLACE],
