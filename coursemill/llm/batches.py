@@ -103,3 +103,8 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """A row with the list of `values` between each two `offsets`."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def unnested(lists: pa.Array) -> list[np.ndarray]:
+    """For all elements of lists of structs: the row that each is in, and then each field."""
+    return [column.to_numpy() for column in (lists.value_parent_indices(), *lists.flatten().flatten())]

@@ -6,7 +6,7 @@ Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale for Large Language
 
 import numpy as np
 
-from coursemill.llm.arrays import owners, ranges, run_bounds, sort_with_order
+from coursemill.llm.arrays import mix, offsets_of, owners, ranges, run_bounds, seeds, sort_with_order
 
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -40,6 +40,23 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     return windows[:, np.argsort(windows[1])]
 
 
+def first_equal(hashes: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """For each start in sequences of these `lengths`, the first start in its sequence of the same `width` hashes.
+
+    A start too close to the end of its sequence is its own first.
+    """
+    keys, covered = hashes, 1
+    for seed in seeds((width - 1).bit_length()):
+        step = min(covered, width - covered)
+        keys, covered = keys * seed + np.roll(keys, -step), covered + step
+    counts = np.maximum(lengths - width + 1, 0)
+    firsts, starts = np.arange(len(hashes)), ranges(offsets_of(lengths)[:-1], counts)
+    in_sequence = mix(keys[starts]).view(np.int64) + owners(counts)
+    _, first, kind = np.unique(in_sequence, return_index=True, return_inverse=True)
+    firsts[starts] = starts[first][kind]
+    return firsts
+
+
 def sliding_jaccard(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
     """For each start, the Jaccard similarity of the next `width` hashes of two equally long sequences."""
     union = _sliding_distinct(np.column_stack([one, other]).ravel(), 2 * width)[::2]

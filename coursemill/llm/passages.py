@@ -7,6 +7,9 @@ matches. Stretches where enough matches with the same source overlap are verifie
 
 The first holder of a min-hash may share only a few words, and so hide a true source. The stretches to which this
 can have happened are then matched once more, by a hash of all their words.
+
+A stretch that its own document already has is an *echo*. A repetitive text is nearly all echoes, each of which
+would be a match of its own. So echoes are left out, and take over the verdict on their first occurrence at the end.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemill.llm.arrays import owners, ranges, run_bounds, seeds
-from coursemill.llm.batches import PORTION_BYTES, Columns, map_portions, map_tasks, whole_groups
-from coursemill.llm.compact_windows import compact_windows, sliding_jaccard
+from coursemill.llm.arrays import distinct, offsets_of, owners, ranges, run_bounds, seeds
+from coursemill.llm.batches import PORTION_BYTES, Columns, map_portions, map_tasks, unnested, whole_groups
+from coursemill.llm.compact_windows import compact_windows, first_equal, sliding_jaccard
 from coursemill.llm.corpus import broadcast_if_small, texts_of
 from coursemill.llm.spans import remove_spans
 from coursemill.llm.words import Words
@@ -32,7 +35,7 @@ from coursemill.sources.scratch import materialize
 _WINDOWS = "min_hash long, doc_id long, place long, is_first_in_document boolean"
 _FIELD_BITS = 16
 _ALIGNMENT = ["doc_id", "source_doc_id", "shift"]
-_EXCERPTS = "doc_id long, source_doc_id long, shift long, start long, is_source boolean, text binary"
+_RUNS = "pair long, first long, count long, similarity double"
 _PASSAGES = "doc_id long, start_word long, end_word long, source_doc_id long, source_start_word long, similarity double"
 _WORDS_PER_REQUEST_LIST = 200_000
 
@@ -61,11 +64,12 @@ class Repetition:
 
 
 def repeated_passages(documents: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
-    """A row for each run of stretches that repeat those of a document with a lower id.
+    """A row for each passage: overlapping stretches that repeat stretches of one document with a lower id.
 
-    The words from `start_word` up to `end_word` of `doc_id` match those from `source_start_word` on of
-    `source_doc_id`, with the stretches' mean `similarity`. Passages with different sources may overlap. Every exact
-    repeat is found and every row is verified; an inexact repeat can be missed if too few min-hashes agree.
+    It spans the words from `start_word` up to `end_word` of `doc_id`. Its first stretch matches the one at
+    `source_start_word` of `source_doc_id`, and `similarity` is the mean over its stretches. A stretch with several
+    sources goes to the most similar, then the lowest, so only the ends of passages can overlap. Every exact repeat is
+    found and every stretch is verified; an inexact repeat can be missed if too few min-hashes agree.
 
     Words are letters and digits, with A to Z as lower case. Null, empty and short texts have no passages, and nor
     does a text that only repeats itself. Rows without a `doc_id` are left out, rows that share one count once,
@@ -73,17 +77,19 @@ def repeated_passages(documents: DataFrame, repetition: Repetition = Repetition(
     """
     texts = texts_of(documents)
     matches = materialize(_matches(map_portions(texts, partial(_windows, repetition), _WINDOWS)), "window-matches")
-    passages = materialize(_verified(texts, matches, repetition.votes, repetition), "passages")
+    runs = materialize(_verified(texts, matches, repetition.votes, repetition), "repeated-runs")
 
     # The first of two equal stretches gives the second enough votes, unless too many of its own windows came late.
     late = matches.selectExpr("doc_id", "own_start start", "own_end end", "1 weight")
-    settled = passages.select(
-        "doc_id", "start_word", F.col("end_word") - repetition.min_words + 1, F.lit(-repetition.hashes)
-    )
+    settled = runs.select("doc_id", "start", "end", F.lit(-repetition.hashes))
     doubtful = _covered(late.union(settled), ["doc_id"], repetition.hashes - repetition.votes + 1)
-    requests = doubtful.selectExpr("*", "doc_id source_doc_id", "0L shift", "false is_source")
-    stretches = map_portions(_excerpts(texts, requests, repetition), partial(_whole_stretches, repetition), _WINDOWS)
-    return passages.union(_verified(texts, _matches(materialize(stretches, "stretches")), 1, repetition))
+    excerpts = _excerpts(texts, materialize(doubtful.withColumn("tag", F.col("doc_id")), "doubtful"), repetition)
+    stretches = materialize(map_portions(excerpts, partial(_whole_stretches, repetition), _WINDOWS), "stretches")
+    runs = runs.union(_verified(texts, _matches(stretches), 1, repetition))
+
+    listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct(*runs.drop("doc_id").columns)).alias("runs"))
+    with_runs = texts.join(broadcast_if_small(listed, "run-lists", 5 * F.size("runs")), "doc_id")
+    return map_portions(with_runs, partial(_passages, repetition), _PASSAGES)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -130,24 +136,31 @@ def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame
 
 
 def _verified(texts: DataFrame, matches: DataFrame, votes: int, repetition: Repetition) -> DataFrame:
+    """The runs of stretches, from `start` to `end`, that have enough `votes` for an alignment and prove similar."""
     with_earlier = matches.where("source_doc_id < doc_id AND start < end").withColumn("weight", F.lit(1))
-    requests = _covered(with_earlier, _ALIGNMENT, votes).withColumn("is_source", F.explode(F.lit([False, True])))
-    excerpts = _excerpts(texts, requests, repetition).withColumn("pair", F.xxhash64(*_ALIGNMENT, "start"))
-    side_by_side = spread(excerpts, "pair").sortWithinPartitions("pair", *_ALIGNMENT, "start", "is_source")
-    return map_tasks(side_by_side, partial(_compare, repetition), _PASSAGES)
+    candidates = _covered(with_earlier, _ALIGNMENT, votes).withColumn("pair", F.monotonically_increasing_id())
+    candidates = materialize(candidates, "candidates")
+    own = candidates.selectExpr("doc_id", "start", "end", "2 * pair AS tag")
+    sources = candidates.selectExpr("source_doc_id", "start + shift", "end + shift", "2 * pair + 1")
+    excerpts = _excerpts(texts, own.union(sources), repetition).selectExpr("tag div 2 AS pair", "tag", "text")
+    side_by_side = spread(excerpts, "pair").sortWithinPartitions("tag")
+    runs = map_tasks(side_by_side, partial(_compare, repetition), _RUNS)
+    return runs.join(candidates, "pair").selectExpr(
+        *_ALIGNMENT, "start + first AS start", "start + first + count AS end", "similarity"
+    )
 
 
 def _excerpts(texts: DataFrame, requests: DataFrame, repetition: Repetition) -> DataFrame:
-    """The `text` of each requested range of stretches. A document is parsed once per bounded list of requests."""
-    holder = F.when(F.col("is_source"), F.col("source_doc_id")).otherwise(F.col("doc_id"))
-    words = F.col("end") - F.col("start") + repetition.min_words - 1
-    requests = materialize(requests.withColumns({"holder": holder, "words": words}), "requests")
-    sizes = requests.groupBy("holder").agg(F.ceil(F.sum("words") / _WORDS_PER_REQUEST_LIST).alias("lists"))
-    lists = lookup(requests, sizes, "holder").groupBy("holder", F.pmod(F.xxhash64("doc_id", "start"), F.col("lists")))
-    lists = lists.agg(F.collect_list(F.struct(*_ALIGNMENT, "start", "is_source", "words")).alias("requests"))
-    lists = broadcast_if_small(lists.select("holder", "requests"), "request-lists", 6 * F.size("requests"))
-    requested = lookup(texts.toDF("holder", "text"), lists, "holder", "inner")
-    return map_tasks(requested, _cut_excerpts, _EXCERPTS)
+    """The `tag`, `start` and `text` of each requested range of stretches of a `doc_id`.
+
+    A document is parsed once per bounded list of requests, so a much-copied one is spread over many tasks.
+    """
+    requests = requests.withColumn("words", F.col("end") - F.col("start") + repetition.min_words - 1)
+    sizes = requests.groupBy("doc_id").agg(F.ceil(F.sum("words") / _WORDS_PER_REQUEST_LIST).alias("lists"))
+    lists = lookup(requests, sizes, "doc_id").groupBy("doc_id", F.pmod(F.xxhash64("tag"), F.col("lists")))
+    lists = lists.agg(F.collect_list(F.struct("tag", "start", "words")).alias("requests")).select("doc_id", "requests")
+    requested = lookup(texts, broadcast_if_small(lists, "request-lists", 3 * F.size("requests")), "doc_id", "inner")
+    return map_tasks(requested, _cut_excerpts, "tag long, start long, text binary")
 
 
 def _windows(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
@@ -157,25 +170,34 @@ def _windows(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
         hashes = shingles * seed
         left, centre, right = compact_windows(hashes, offsets, repetition.width)
         first, last = np.maximum(left, centre - repetition.width + 1), np.minimum(centre, right - repetition.width)
-        found.append([hashes[centre].view(np.int64), centre, (centre - first) << _FIELD_BITS | centre - last])
-    min_hashes, centre, reach = np.hstack(found)
+        found.append([hashes[centre].view(np.int64), centre, first, last])
+    min_hashes, centre, first, last = np.hstack(found)
     row = np.searchsorted(offsets, centre, "right") - 1
+    place = ((centre - offsets[row]) << _FIELD_BITS | centre - first) << _FIELD_BITS | centre - last
     is_first = np.zeros(len(row), bool)
     is_first[np.unique(min_hashes + row, return_index=True)[1]] = True
+
+    # Only a document with a repeated min-hash can have echoes.
+    repetitive, is_original = distinct(row[~is_first]), np.ones(len(shingles), bool)
+    lengths = np.diff(offsets)[repetitive]
+    inside = ranges(offsets[repetitive], lengths)
+    is_original[inside] = first_equal(shingles[inside], lengths, repetition.width) == np.arange(len(inside))
+    originals_before = offsets_of(is_original)
+    kept = np.flatnonzero(originals_before[last + 1] > originals_before[first])
     return {
-        "min_hash": min_hashes,
-        "doc_id": portion["doc_id"].take(row),
-        "place": (centre - offsets[row]) << 2 * _FIELD_BITS | reach,
-        "is_first_in_document": is_first,
+        "min_hash": min_hashes[kept],
+        "doc_id": portion["doc_id"].take(row[kept]),
+        "place": place[kept],
+        "is_first_in_document": is_first[kept],
     }
 
 
 def _whole_stretches(repetition: Repetition, excerpts: pa.RecordBatch) -> Columns:
-    """A window for each single stretch, under a hash of all its words."""
+    """A window for each single stretch, under a hash of all its words. An excerpt's tag is its document."""
     hashes, offsets = Words(excerpts["text"]).shingles(repetition.min_words)
     return {
         "min_hash": hashes.view(np.int64),
-        "doc_id": excerpts["doc_id"].take(owners(np.diff(offsets))),
+        "doc_id": excerpts["tag"].take(owners(np.diff(offsets))),
         "place": ranges(excerpts["start"].to_numpy(), np.diff(offsets)) << 2 * _FIELD_BITS,
         "is_first_in_document": np.ones(len(hashes), bool),
     }
@@ -183,22 +205,20 @@ def _whole_stretches(repetition: Repetition, excerpts: pa.RecordBatch) -> Column
 
 def _cut_excerpts(portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for portion in portions:
-        words, requests = Words(portion["text"]), pa.RecordBatch.from_struct_array(portion["requests"].flatten())
-        start, shift, is_source, count = (np.array(requests[name]) for name in ("start", "shift", "is_source", "words"))
-        first = words.offsets[portion["requests"].value_parent_indices().to_numpy()] + start + shift * is_source
-        data, begins, ends = words.data.tobytes(), words.starts[first], words.ends[first + count - 1]
+        words, (row, tags, starts, counts) = Words(portion["text"]), unnested(portion["requests"])
+        first = words.offsets[row] + starts
+        data, begins, ends = words.data.tobytes(), words.starts[first], words.ends[first + counts - 1]
         bounds = run_bounds(np.cumsum(ends - begins) // PORTION_BYTES)
         for some in map(slice, bounds, bounds[1:]):
             texts = [data[begin:end] for begin, end in zip(begins[some], ends[some])]
-            yield {**dict(zip(requests.column_names, requests[some].columns)), "text": texts}
+            yield {"tag": tags[some], "start": starts[some], "text": texts}
 
 
 def _compare(repetition: Repetition, portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The rows alternate between a candidate and its source, which have the same number of words."""
     for portion in whole_groups(portions, "pair"):
-        candidates, sources = portion[0::2], portion[1::2]
-        shingles, offsets = Words(candidates["text"]).shingles(repetition.shingle_words)
-        source_shingles, _ = Words(sources["text"]).shingles(repetition.shingle_words)
+        shingles, offsets = Words(portion["text"][0::2]).shingles(repetition.shingle_words)
+        source_shingles, _ = Words(portion["text"][1::2]).shingles(repetition.shingle_words)
         similarity = sliding_jaccard(shingles, source_shingles, repetition.width)
         stretches = ranges(offsets[:-1], np.diff(offsets) - repetition.width + 1)
         repeated = stretches[similarity[stretches] >= repetition.threshold]
@@ -206,13 +226,36 @@ def _compare(repetition: Repetition, portions: Iterator[pa.RecordBatch]) -> Iter
         row = np.searchsorted(offsets, repeated, "right") - 1
         bounds = run_bounds(repeated + row - np.arange(len(repeated)))
         firsts, counts = bounds[:-1], np.diff(bounds)
-        found = candidates.take(row[firsts])
-        start = found["start"].to_numpy() + repeated[firsts] - offsets[row[firsts]]
         yield {
-            "doc_id": found["doc_id"],
-            "start_word": start,
-            "end_word": start + counts + repetition.min_words - 1,
-            "source_doc_id": found["source_doc_id"],
-            "source_start_word": start + found["shift"].to_numpy(),
-            "similarity": (np.add.reduceat(similarity[repeated], firsts) / counts).round(9),
+            "pair": portion["pair"].take(2 * row[firsts]),
+            "first": repeated[firsts] - offsets[row[firsts]],
+            "count": counts,
+            "similarity": np.add.reduceat(similarity[repeated], firsts) / counts,
         }
+
+
+def _passages(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
+    shingles, offsets = Words(portion["text"]).shingles(repetition.shingle_words)
+    runs = row, source, shift, start, end, similarity = unnested(portion["runs"])
+    best_last = np.lexsort((-shift, -source, similarity.round(9)))
+    row, source, shift, start, end, similarity = (column[best_last] for column in runs)
+    best_run = np.full(len(shingles), -1)
+    np.maximum.at(best_run, ranges(offsets[row] + start, end - start), owners(end - start))
+
+    originals = first_equal(shingles, np.diff(offsets), repetition.width)
+    stretches = np.flatnonzero(best_run[originals] >= 0)
+    stretches = stretches[np.argsort(source[best_run[originals[stretches]]], kind="stable")]
+    run = best_run[originals[stretches]]
+    is_bound = np.ones(len(run) + 1, bool)
+    is_bound[1:-1] = np.diff(source[run]) | np.diff(row[run]) | (np.diff(stretches) > repetition.min_words)
+    bounds = np.flatnonzero(is_bound)
+    first, last, first_run = stretches[bounds[:-1]], stretches[bounds[1:] - 1], run[bounds[:-1]]
+    origin = offsets[row[first_run]]
+    return {
+        "doc_id": portion["doc_id"].take(row[first_run]),
+        "start_word": first - origin,
+        "end_word": last - origin + repetition.min_words,
+        "source_doc_id": source[first_run],
+        "source_start_word": originals[first] - origin + shift[first_run],
+        "similarity": (np.add.reduceat(similarity[run], bounds[:-1]) / np.diff(bounds)).round(6),
+    }

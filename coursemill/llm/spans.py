@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.llm.arrays import offsets_of
-from coursemill.llm.batches import Columns, binary_column, map_portions
+from coursemill.llm.batches import Columns, binary_column, map_portions, unnested
 from coursemill.llm.corpus import broadcast_if_small, texts_of
 from coursemill.llm.words import Words
 
@@ -43,10 +43,8 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _cut(portion: pa.RecordBatch) -> Columns:
-    words, spans = Words(portion["text"]), portion["spans"].flatten()
-    row = portion["spans"].value_parent_indices().to_numpy()
-    first = words.offsets[row] + spans.field("start").to_numpy()
-    last = words.offsets[row] + np.minimum(spans.field("end").to_numpy(), words.counts[row]) - 1
+    words, (row, starts, ends) = Words(portion["text"]), unnested(portion["spans"])
+    first, last = words.offsets[row] + starts, words.offsets[row] + np.minimum(ends, words.counts[row]) - 1
     # `Words` puts a separator before each text, which goes as well.
     cut_from = np.sort(np.append(words.starts[first[first <= last]], words.origins - 1))
     cut_to = np.sort(np.append(words.ends[last[first <= last]], words.origins))

@@ -1,27 +1,37 @@
 from collections import defaultdict
 
-import pytest
-
 from coursemill.llm import jobs
 from coursemill.llm.passages import Repetition, remove_passages, repeated_passages
 from tests.comparison import rows, run_sql, tuples
 from tests.llm.corpora import effective, odd_rows, prose, reworded, words
 
 
+def shingles(stretch: list[str]) -> set[tuple]:
+    return set(zip(*[stretch[i:] for i in range(5)]))
+
+
 def jaccard(one: list[str], other: list[str]) -> float:
-    a, b = ({tuple(side[i : i + 5]) for i in range(len(side) - 4)} for side in (one, other))
-    return len(a & b) / len(a | b)
+    return len(shingles(one) & shingles(other)) / len(shingles(one) | shingles(other))
+
+
+def assert_made_of_repeated_stretches(passage: list[str], source: list[str]) -> None:
+    """Cover the passage from left to right, each time with the last stretch that resembles one of the source."""
+    in_source, start = [shingles(source[i : i + 50]) for i in range(len(source) - 49)], 0
+
+    def is_repeated(start: int) -> bool:
+        own = shingles(passage[start : start + 50])
+        return any(len(own & other) >= 0.8 * len(own | other) for other in in_source if not own.isdisjoint(other))
+
+    while start < len(passage) - 50:
+        start = next(filter(is_repeated, range(min(start + 50, len(passage) - 50), start, -1)))
 
 
 def assert_sound_and_complete_for_exact_repeats(found: list[tuple], texts: dict[int, str]) -> None:
     split, reported, first_holder = {doc_id: words(text) for doc_id, text in texts.items()}, set(), {}
     for doc_id, start, end, source, source_start, similarity in found:
-        assert source < doc_id and end <= len(split[doc_id]) and 0 <= source_start <= len(split[source]) - (end - start)
-        each = [
-            jaccard(split[doc_id][start + i : start + i + 50], split[source][source_start + i : source_start + i + 50])
-            for i in range(end - start - 49)
-        ]
-        assert min(each) >= 0.8 and similarity == pytest.approx(sum(each) / len(each))
+        assert source < doc_id and start + 50 <= end <= len(split[doc_id]) and 0.8 <= similarity <= 1
+        assert jaccard(split[doc_id][start : start + 50], split[source][source_start : source_start + 50]) >= 0.8
+        assert_made_of_repeated_stretches(split[doc_id][start:end], split[source])
         reported.update((doc_id, stretch) for stretch in range(start, end - 49))
     for doc_id, own in split.items():
         for start in range(len(own) - 49):
@@ -44,6 +54,7 @@ def test_odd_rows_and_sources_hidden_behind_earlier_fragments(documents_of, noth
     found = rows(repeated_passages(documents_of(corpus)))
     assert_sound_and_complete_for_exact_repeats(found, effective(corpus))
     assert {row[0] for row in found} == {46, 47, 48, 49, 9100, 9101, 2**40}
+    assert [row for row in found if row[0] == 9100] == [(9100, 0, 80, 9009, 0, 1.0)]
 
 
 def test_nearly_all_words_of_edited_passages_are_found(documents_of):
