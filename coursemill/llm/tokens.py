@@ -6,7 +6,6 @@ at places where that pattern certainly splits, so the pieces' ids, put together,
 
 import os
 import re
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,8 @@ ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_CALL = 4 << 20
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_MAX_MEMO_BYTES = 200 << 20
-_BYTES_PER_ENTRY = 130
+_MEMO_SCHEMA = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+_MAX_MEMO_BYTES = 64 << 20
 _PIECES_PER_TEXT = 200
 _CLOSING_MARKS = np.isin(np.arange(256), list(b'\n!"),.:;?'))
 # ASCII white space and controls, and the first bytes of all other white space in UTF-8.
@@ -49,8 +48,8 @@ class Encoder:
 
         self._end_id = end_id
         self._added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-        # A worker keeps a broadcast from task to task, and with it the memo of pieces and the memo's size.
-        self._shared = spark.sparkContext.broadcast((tokenizer, token_bytes, {}, np.zeros((), np.int64)))
+        # A worker keeps a broadcast from task to task, and with it the memo of the pieces seen so far.
+        self._shared = spark.sparkContext.broadcast((tokenizer, token_bytes, []))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, each followed by the end id, and each text's offset among them."""
@@ -68,20 +67,20 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        _, _, memo, memo_bytes = self._shared.value
-        if memo_bytes > _MAX_MEMO_BYTES:
-            memo.clear()
-            memo_bytes.fill(0)
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = pa.array(list(filterfalse(memo.__contains__, pieces)), pa.large_binary())
-        for some, ids in self._tokenize(new):
-            memo.update(zip(some.to_numpy(zero_copy_only=False), ids.to_numpy(zero_copy_only=False)))
-            memo_bytes += some.nbytes + ids.nbytes + _BYTES_PER_ENTRY * len(some)
-        return pa.array(list(map(memo.__getitem__, pieces)), pa.large_binary())
-
-    def _tokenize(self, pieces: pa.Array) -> list[tuple[pa.Array, pa.Array]]:
+        _, _, memo = self._shared.value
+        # The oldest entries are the most frequent pieces, so it is the newest that make room.
+        while sum(part.nbytes for part in memo) > _MAX_MEMO_BYTES:
+            memo.pop()
+        known = pa.Table.from_batches(memo, _MEMO_SCHEMA)
+        known = known.filter(pc.is_in(known["piece"], distinct))
+        new = self._tokenize(distinct.filter(pc.invert(pc.is_in(distinct, known["piece"]))))
+        memo.extend(new)
+        both = pa.Table.from_batches([*known.to_batches(), *new])
+        return both["ids"].combine_chunks().take(pc.index_in(distinct, both["piece"]))
+
+    def _tokenize(self, pieces: pa.Array) -> list[pa.RecordBatch]:
         """Pieces with their ids. Words after a space are tokenized many to a text, which halves the cost."""
-        tokenizer, token_bytes, _, _ = self._shared.value
+        tokenizer, token_bytes, _ = self._shared.value
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
         def each(texts: pa.Array) -> pa.Array:
@@ -89,14 +88,14 @@ class Encoder:
             encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in decoded)
             return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.large_binary())
 
-        is_word = pc.match_substring_regex(pieces.view(pa.large_string()), r"^ [\pL\pN\pP\pS]+$")
+        is_word = pc.match_substring_regex(pieces.view(pa.large_string()), r"^ [^\x00-\x20\x85\pZ]+$")
         if self._added:
             is_word = pc.and_not(is_word, pc.match_substring_regex(pieces, self._added))
         words, others = pieces.filter(is_word), pieces.filter(pc.invert(is_word))
         data, bounds = flat_values(words)
         ids, _ = flat_values(each(binary_column(data, np.append(bounds[:-1:_PIECES_PER_TEXT], len(data)))), ID_TYPE)
         word_ids = binary_column(ids, np.searchsorted(offsets_of(token_bytes[ids]), bounds))
-        return [(words, word_ids), (others, each(others))]
+        return [pa.record_batch(pair, schema=_MEMO_SCHEMA) for pair in ([words, word_ids], [others, each(others)])]
 
 
 def _certain_splits(data: np.ndarray) -> np.ndarray:
