@@ -4,23 +4,17 @@ MLlib's initialisation draws per partition and is tried once. Here several start
 They advance together, in one aggregate per pass, and are compared by their cost over all rows.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
+import sys
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Centres = list[list[float]]
-
-
-class _Pass(NamedTuple):
-    """What assigning all rows to some centres shows: the clusters' means, the cost, and the share that moved."""
-
-    means: Centres
-    cost: float
-    moved: float
+# Executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def kmeans(
@@ -32,7 +26,7 @@ def kmeans(
     starts: int = 12,
     max_passes: int = 300,
 ) -> DataFrame:
-    """Add each row's `cluster`, from 0, and its Euclidean `distance` to the mean of that cluster.
+    """Add each row's `cluster`, from 0, and the Euclidean `distance` of its double `columns` to that cluster's mean.
 
     There are `k` non-empty clusters, or as many as there are distinct vectors, ordered by the sum of their mean. At
     most the share `max_misplaced` of the rows lie nearer to another cluster's mean; if no start gets there within
@@ -41,83 +35,84 @@ def kmeans(
     if k < 1:
         raise ValueError("k must be positive")
     centres = earlier = _draw_starts(rows, columns, k, seed, starts)
-    if not centres[0]:
+    if not centres.size:
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     for number in range(max_passes):
-        passes = _lloyd_pass(rows, columns, centres, earlier)
+        totals = _lloyd_pass(rows, columns, centres, earlier)
+        count, moved, costs = totals[:, :, :3].sum(axis=1).T
         # The last digits of a cost depend on the order of summing, and must not pick the winner.
-        best = min(passes, key=lambda start: (float(f"{passes[start].cost:.8g}"), start))
-        if number and passes[best].moved <= max_misplaced:
+        best = np.argmax(costs <= costs.min() * (1 + 1e-9))
+        if number and moved[best] <= max_misplaced * count[best]:
             return _labelled(rows, columns, earlier[best], centres[best])
-        earlier = centres
-        centres = {start: seen.means for start, seen in passes.items() if len(seen.means) == len(earlier[start])}
-        if not centres:
+        is_complete = totals[:, :, 0].all(axis=1)
+        if not is_complete.any():
             raise RuntimeError("every start lost a cluster; try another seed")
+        earlier, centres = centres[is_complete], totals[is_complete, :, 3:] / totals[is_complete, :, :1]
     raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
 
 
-def _draw_starts(rows: DataFrame, columns: Sequence[str], k: int, seed: int, starts: int) -> dict[int, Centres]:
+def _draw_starts(rows: DataFrame, columns: Sequence[str], k: int, seed: int, starts: int) -> np.ndarray:
     """k-means++: the rows race, each at a speed of its squared distance, and the winner is the next centre."""
-    centres = {start: [] for start in range(starts)}
+    centres = np.empty((starts, 0, len(columns)))
     for drawn in range(k):
-        ticket = F.xxhash64(F.lit(f"{seed}/{drawn}"), "_start", *rows.columns)
-        uniform = (F.pmod(ticket, F.lit(2**53)) + 1) / 2**53
-        speed = F.array_min(_squared_distances(columns, "_centres", drawn)) if drawn else F.lit(1)
-        winner = F.min_by(F.array(*columns), F.try_divide(-F.log(uniform), speed))
-        winners = dict(_for_each_start(rows, centres, centres).groupBy("_start").agg(winner).collect())
-        if not winners or None in winners.values():
+        tickets = [F.xxhash64(F.lit(f"{seed}/{n}/{drawn}"), *rows.columns).alias(f"_{n}") for n in range(starts)]
+
+        def fastest(batch: pa.RecordBatch) -> dict:
+            points, uniform = _matrix(batch.columns[starts:]), (_matrix(batch.columns[:starts]) % 2**53 + 1) / 2**53
+            speeds = _squared_distances(points, centres).min(axis=2) if drawn else np.ones((starts, len(points)))
+            times = np.divide(-np.log(uniform.T), speeds, out=np.full_like(speeds, np.inf), where=speeds > 0)
+            return {"start": np.arange(starts), "time": times.min(axis=1), "point": list(points[times.argmin(axis=1)])}
+
+        leaders = _per_batch(rows.select(*tickets, *columns), fastest, "start long, time double, point array<double>")
+        winners = leaders.where(F.col("time") < np.inf).groupBy("start").agg(F.min_by("point", "time")).collect()
+        if not winners:
             break
-        centres = {start: [*centres[start], winners[start]] for start in centres}
+        centres = np.concatenate([centres, [[point] for _, point in sorted(winners)]], axis=1)
     return centres
 
 
-def _lloyd_pass(
-    rows: DataFrame, columns: Sequence[str], centres: dict[int, Centres], earlier: dict[int, Centres]
-) -> dict[int, _Pass]:
-    k = max(map(len, centres.values()))
-    now, before = (_squared_distances(columns, name, k) for name in ("_centres", "_earlier"))
-    measured = _for_each_start(rows, centres, earlier).withColumns({"_now": now, "_before": before})
-    totals = measured.groupBy("_start", _nearest("_now")).agg(
-        F.array(*map(F.avg, columns)),
-        F.sum(F.array_min("_now")),
-        F.count_if(_nearest("_now") != _nearest("_before")),
-        F.count("*"),
-    )
-    clusters = defaultdict(list)
-    for start, _, *values in sorted(totals.collect()):
-        clusters[start].append(values)
-    by_start = {start: zip(*values) for start, values in clusters.items()}
-    return {
-        start: _Pass(list(means), sum(costs), sum(moved) / sum(sizes))
-        for start, (means, costs, moved, sizes) in by_start.items()
-    }
-
-
-def _labelled(rows: DataFrame, columns: Sequence[str], centres: Centres, means: Centres) -> DataFrame:
+def _lloyd_pass(rows: DataFrame, columns: Sequence[str], centres: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Per start and cluster around `centres`: its rows, those not in it by `earlier`, its cost, and its sums."""
+    starts, k, _ = centres.shape
+    names = [f"total_{number}" for number in range(3 + len(columns))]
+
+    def totals(batch: pa.RecordBatch) -> dict:
+        points = _matrix(batch.columns)
+        distances = _squared_distances(points, centres)
+        nearest = distances.argmin(axis=2)
+        moved = nearest != _squared_distances(points, earlier).argmin(axis=2)
+        cells = (nearest + k * np.arange(starts)[:, None]).ravel()
+        measures = np.broadcast_arrays(1.0, moved, distances.min(axis=2), *points.T)
+        sums = [np.bincount(cells, measure.ravel(), starts * k) for measure in measures]
+        return {"cell": np.arange(starts * k), **dict(zip(names, sums))}
+
+    partial_sums = _per_batch(rows.select(*columns), totals, f"cell long, {' double, '.join(names)} double")
+    return np.array(sorted(partial_sums.groupBy("cell").sum(*names).collect()))[:, 1:].reshape(starts, k, -1)
+
+
+def _labelled(rows: DataFrame, columns: Sequence[str], centres: np.ndarray, means: np.ndarray) -> DataFrame:
     """The rows in the clusters around `centres`, whose `means` are known."""
-    order = sorted(range(len(means)), key=lambda cluster: sum(means[cluster]))
-    nearest = _nearest(_squared_distances(columns, "_earlier", len(means)))
-    return _for_each_start(rows, {0: means}, {0: centres}).select(
-        *rows.columns,
-        F.lit([order.index(cluster) for cluster in range(len(means))])[nearest].alias("cluster"),
-        F.sqrt(_squared_distances(columns, "_centres", len(means))[nearest]).alias("distance"),
-    )
 
+    def squared_distances(points: np.ndarray) -> Column:
+        squares = [[f"pow(`{name}` - ({x!r}D), 2)" for name, x in zip(columns, point)] for point in points.tolist()]
+        return F.array(*[F.expr(" + ".join(terms)) for terms in squares])
+
+    distances = squared_distances(centres)
+    placed = rows.withColumn("cluster", F.array_position(distances, F.array_min(distances)) - 1)
+    numbers = F.lit(means.sum(axis=1).argsort().argsort().tolist())
+    nearest = F.col("cluster")
+    return placed.withColumns({"cluster": numbers[nearest], "distance": F.sqrt(squared_distances(means)[nearest])})
 
-def _for_each_start(rows: DataFrame, centres: dict[int, Centres], earlier: dict[int, Centres]) -> DataFrame:
-    """Each row once per start. As data rather than numbers in the code, new centres need no new compilation."""
-    starts = [{"_start": start, "_centres": centres[start], "_earlier": earlier[start]} for start in centres]
-    schema = "array<struct<_start int, _centres array<array<double>>, _earlier array<array<double>>>>"
-    return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(starts)), schema)))
 
+def _per_batch(rows: DataFrame, summarize: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    return rows.mapInArrow(lambda batches: (pa.record_batch(summarize(batch)) for batch in batches), schema)
 
-def _squared_distances(columns: Sequence[str], centres: str, k: int) -> Column:
-    def squared_distance(cluster: int) -> str:
-        return " + ".join(f"pow(`{name}` - {centres}[{cluster}][{axis}], 2)" for axis, name in enumerate(columns))
 
-    return F.expr(f"array({', '.join(map(squared_distance, range(k)))})")
+def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in columns])
 
 
-def _nearest(distances: Column | str) -> Column:
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By start, point and cluster."""
+    return sum((points[None, :, None, axis] - centres[:, None, :, axis]) ** 2 for axis in range(points.shape[1]))
