@@ -8,6 +8,7 @@ from coursemill.statements import statement
 from tests.comparison import assert_matches_sql, rows
 from tests.llm.corpora import effective, odd_rows, words, write_corpus
 
+# Made up for the test; none of them applies to this library.
 STATEMENTS = {
     "Released under the MIT License.": ["mit"],
     'Licensed under the Apache License, Version 2.0 (the "License");': ["apache-2.0"],
