@@ -16,7 +16,7 @@ from coursemill.schemas import KEYS, TABLES
 from coursemill.session import run_together
 from coursemill.sources.scratch import materialize
 from coursemill.sources.tables import Data, find_table, read_table
-from coursemill.sources.warehouse import Warehouse
+from coursemill.sources.warehouse import Warehouse, store_changes
 
 # What the platform's pages log when they have lost a name.
 COURSE_PLACEHOLDER = "undefined"
@@ -104,7 +104,7 @@ def merge_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
 def refresh_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
     """Store what `merge_dimensions` changes, and return its four tables."""
     merged = merge_dimensions(log, warehouse)
-    writes = [partial(warehouse.table(name).merge, rows) for name, rows in merged.items()]
+    writes = [partial(store_changes, warehouse.table(name), rows) for name, rows in merged.items()]
     return dict(zip(merged, run_together(warehouse.spark, writes)))
 
 

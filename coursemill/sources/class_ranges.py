@@ -1,0 +1,46 @@
+"""Partition Parquet folders by range of `class_id`, and read only the ranges that some rows ask for.
+
+Class ids grow over time and a batch seldom touches old classes, so most of a table's history stays closed.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
+
+from coursemill.functions.numbers import floor_div
+from coursemill.sources import files
+
+CLASSES_PER_RANGE = 8192
+# Ranges share the partitions in turn, so that stray ids cannot multiply the files.
+_PARTITIONS = 32
+_RANGE = "class_range"
+
+
+def partitioned_writer(rows: DataFrame) -> DataFrameWriter:
+    """Within a partition the rows are sorted by class, so that row groups can be skipped as well."""
+    ranged = rows.withColumn(_RANGE, _partition()).hint("rebalance", _RANGE)
+    return ranged.sortWithinPartitions(_RANGE, "class_id").write.partitionBy(_RANGE)
+
+
+def pruning_loader(wanted: DataFrame) -> Callable[..., DataFrame]:
+    """A stand-in for `DataFrameReader.parquet` that skips what cannot hold a class of `wanted`.
+
+    A folder that is not partitioned is read whole.
+    """
+    numbers, lowest, highest = wanted.agg(F.collect_set(_partition()), F.min("class_id"), F.max("class_id")).first()
+    names = {f"{_RANGE}={number}" for number in numbers}
+
+    def paths_in(folder: str) -> list[str]:
+        present = {name for name in files.list_names(wanted.sparkSession, folder) if name.startswith(_RANGE)}
+        return [f"{folder}/{name}" for name in sorted(present & names)] if present else [folder]
+
+    def load(reader: DataFrameReader, *folders: str) -> DataFrame:
+        rows = reader.parquet(*[path for folder in folders for path in paths_in(folder)])
+        return rows.where(F.col("class_id").between(lowest, highest) | F.col("class_id").isNull())
+
+    return load
+
+
+def _partition() -> Column:
+    return F.pmod(floor_div(F.zeroifnull("class_id"), CLASSES_PER_RANGE), F.lit(_PARTITIONS))

@@ -8,6 +8,7 @@ CSV files come this way only in a stream, where Spark's own reader could not fol
 import csv
 import sys
 from collections.abc import Callable, Collection, Iterator, Mapping
+from decimal import Decimal
 from itertools import islice
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from coursemill.sources.cells import SOURCE_FILE, apply_schema
 from coursemill.sources.sheet import FirstSheet
 
 ROWS_PER_BATCH = 10_000
+_NUMBER, _TEXT, _TIME = "number", "text", "time"
 
 Locate = Callable[[dict[int, str]], list[int]]
 
@@ -51,7 +53,7 @@ def decode_files(
     per_file = [SOURCE_FILE, *[name for name in schema.names if name in binary_files.columns]]
     in_file = [name for name in schema.names if name not in per_file]
     texts = [name for name in in_file if schema[name].dataType == StringType()]
-    kinds = [sheet.TIME if name in time_columns else sheet.TEXT if name in texts else sheet.NUMBER for name in in_file]
+    kinds = [_TIME if name in time_columns else _TEXT if name in texts else _NUMBER for name in in_file]
 
     def locate(title_row: dict[int, str]) -> list[int]:
         if headers is None:
@@ -87,10 +89,25 @@ def decode_files(
 
 def _sheet_columns(content: bytes, locate: Locate, kinds: list[str]) -> Iterator[list[pa.Array]]:
     first_sheet = FirstSheet(content)
+    spellings = {_TIME: first_sheet.time_text, _TEXT: _as_typed}
+
+    def column(cells: list[sheet.Cell | None], kind: str) -> pa.Array:
+        types = set(map(type, cells))
+        if ValueError in types:
+            raise next(cell for cell in cells if isinstance(cell, ValueError))
+        if kind in spellings and bytes in types:
+            cells = [spellings[kind](cell) if isinstance(cell, bytes) else cell for cell in cells]
+        return pa.array(cells, pa.string())
+
     rows = first_sheet.rows()
     positions = locate(next(rows, {}))
     while batch := list(islice(rows, ROWS_PER_BATCH)):
-        yield [pa.array(first_sheet.column(batch, *wanted), pa.string()) for wanted in zip(positions, kinds)]
+        yield [column([row.get(position) for row in batch], kind) for position, kind in zip(positions, kinds)]
+
+
+def _as_typed(number: bytes) -> str:
+    """A number as a person would have typed it: 2.02E+3 and 2020.0 are both 2020."""
+    return f"{Decimal(number.decode()).normalize():f}"
 
 
 def _csv_columns(content: bytes, locate: Locate) -> Iterator[list[pa.Array]]:

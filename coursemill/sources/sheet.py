@@ -8,18 +8,14 @@ import posixpath
 import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from decimal import Decimal
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
-# Text, or the digits of a number. Those are left as they are written, so that 64-bit ids stay exact.
-Cell = str | bytes
+# Text, the digits of a number as written, so that 64-bit ids stay exact, or the error of a failed formula.
+Cell = str | bytes | ValueError
 # A cell's column letters, type and value as they stand in the sheet. Each may be empty.
 _RawCell = tuple[bytes, bytes, bytes]
 
-# What a column is meant to hold.
-NUMBER, TEXT, TIME = "number", "text", "time"
-
 _BLOCK_BYTES = 1 << 18
 # The form in which spreadsheet programs write nearly every cell.
 _PLAIN_CELL = re.compile(
@@ -30,15 +26,6 @@ _PLAIN_CELL = re.compile(
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
-class _Error(str):
-    """What a formula that failed has left in its cell, such as #N/A."""
-
-
-def _number_text(digits: bytes) -> str:
-    """A number as a person would have typed it: 2.02E+3 and 2020.0 are both 2020."""
-    return f"{Decimal(digits.decode()).normalize():f}"
-
-
 def _unescaped(text: str) -> str:
     return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
@@ -103,23 +90,15 @@ class FirstSheet:
                 if value and kind and kind != b"n":
                     value = self._shared_strings[int(value)] if kind == b"s" else _unescaped(value.decode())
                 if value:
-                    cells[column] = _Error(value) if kind == b"e" else value
+                    cells[column] = ValueError(f"a cell holds the error {value}") if kind == b"e" else value
             if cells:
                 yield cells
 
-    def column(self, rows: list[dict[int, Cell]], position: int, kind: str) -> list[Cell | None]:
-        """One column of some `rows`, with its numeric cells spelled as suits its `kind`. An error cell is refused."""
-        cells = [row.get(position) for row in rows]
-        types = set(map(type, cells))
-        if _Error in types:
-            raise ValueError(f"a cell holds the error {next(cell for cell in cells if isinstance(cell, _Error))}")
-        if kind == NUMBER or bytes not in types:
-            return cells
-        spell = self._time_text if kind == TIME else _number_text
-        return [spell(cell) if isinstance(cell, bytes) else cell for cell in cells]
-
-    def _time_text(self, days: bytes) -> str:
-        return str(self._day_zero + timedelta(seconds=round(float(days) * 86_400)))
+    def time_text(self, cell: Cell | None) -> str | None:
+        """A date cell, which holds a number of days, as text to the nearest second. Text stays as it is."""
+        if isinstance(cell, bytes):
+            return str(self._day_zero + timedelta(seconds=round(float(cell) * 86_400)))
+        return cell
 
     def _strings(self, part: str) -> Iterator[str]:
         with self._archive.open(part) as stream:

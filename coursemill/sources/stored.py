@@ -7,35 +7,25 @@ write goes to a new numbered folder, which counts once Spark has put its `_SUCCE
     00000002-changes-batch7    only the rows that one micro-batch touched
 
 The table is its newest snapshot with the later changes applied. One job writes to a table at a time.
-
-Class ids grow over time, and a batch seldom touches old classes. So a table that streams look things up in keeps
-each folder's rows in subfolders by range of `class_id`, and a lookup opens only the ranges that it asks for.
 """
 
 import logging
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from coursemill.functions.numbers import floor_div
 from coursemill.operators.joins import lookup
 from coursemill.operators.latest import greatest_per_key
-from coursemill.operators.merge import UNCHANGED, new_rows
-from coursemill.sources import files
-from coursemill.sources.scratch import materialize, materialize_and_measure
+from coursemill.operators.merge import new_rows
+from coursemill.sources import class_ranges, files
 
 logger = logging.getLogger(__name__)
 
 REMOVED = "removed"
-CLASSES_PER_RANGE = 8192
-# Ranges share these subfolders in turn, so that stray ids cannot multiply the files.
-_RANGE_FOLDERS = 32
-_RANGE = "class_range"
 _VERSION = "_version"
 _SNAPSHOT = "snapshot"
 _FOLDER_NAME = re.compile(r"\d{8}-(snapshot|changes-.+)")
@@ -47,7 +37,7 @@ class StoredTable:
 
     A change replaces the row with its `key`, or deletes it if its optional column `removed` is true. In an
     `additive` table it is added to that row instead, and a row that falls to all zeros is gone. Without a key,
-    changes are appended. With `by_class` the rows are kept by range of `class_id`.
+    changes are appended. With `by_class` the folders are partitioned by range of `class_id`.
     """
 
     spark: SparkSession
@@ -72,37 +62,20 @@ class StoredTable:
 
         snapshot, change_sets = self._current_folders(before)
         is_pruned = self.by_class and matching is not None and (snapshot or change_sets)
-        scan = self._scanner_for(matching) if is_pruned else self._scan
-        base = scan(self.schema, snapshot) if snapshot else self._starting_rows()
+        load = class_ranges.pruning_loader(matching) if is_pruned else DataFrameReader.parquet
+        base = self._scan(self.schema, snapshot, load=load) if snapshot else self._starting_rows()
         if not change_sets:
             return narrowed(base)
         if self.key and not self.additive:
             bookkeeping = [StructField(_VERSION, LongType()), StructField(REMOVED, BooleanType())]
-            changes = scan(StructType([*self.schema, *bookkeeping]), *change_sets)
+            changes = self._scan(StructType([*self.schema, *bookkeeping]), *change_sets, load=load)
             return self._overlaid(narrowed(base), narrowed(changes))
-        rows = narrowed(base.union(scan(self.schema, *change_sets)))
+        rows = narrowed(base.union(self._scan(self.schema, *change_sets, load=load)))
         return self._summed(rows) if self.additive else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the whole table and return them. Undeclared columns are returned but not stored."""
-        name = f"{self._next_version():08d}-{_SNAPSHOT}"
-        if set(rows.columns) == set(self.schema.names):
-            return self._write(rows, name)
-        rows = materialize(rows, "annotated-rows")
-        self._write(rows.select(*self.schema.names), name)
-        return rows
-
-    def merge(self, merged: DataFrame) -> DataFrame:
-        """Like `replace` for the result of a merge with this table, but write only what its `action` has changed."""
-        if not self.is_written():
-            return self.replace(merged)
-        before = self.read()
-        changed = merged.where(F.col("action") != UNCHANGED)
-        changed, measured = materialize_and_measure(changed, "merged-rows", count=F.count("*"))
-        if measured["count"]:
-            self.apply(changed.select(*self.schema.names), f"merge{uuid.uuid4().hex}")
-        unchanged = new_rows(changed, before, self.key).withColumn("action", F.lit(UNCHANGED))
-        return changed.unionByName(unchanged, allowMissingColumns=True)
+        """Store `rows` as the whole table and return them as written, undeclared columns included."""
+        return self._write(rows, f"{self._next_version():08d}-{_SNAPSHOT}")
 
     def store_initial(self) -> None:
         """Write `initial` unless the table is written already, so that changes have a fixed base."""
@@ -188,35 +161,12 @@ class StoredTable:
         names = (name for name in self._newest_first() if name.partition("-")[2] == f"changes-{tag}")
         return next(filter(self._is_complete, names), None)
 
-    def _scan(self, schema: StructType, *names: str) -> DataFrame:
+    def _scan(self, schema: StructType, *names: str, load: Callable = DataFrameReader.parquet) -> DataFrame:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self.path}/{name}" for name in names])
-
-    def _scanner_for(self, matching: DataFrame) -> Callable[..., DataFrame]:
-        """A `_scan` that skips the subfolders and row groups without any class of `matching`."""
-        extent = matching.agg(F.collect_set(_class_range()), F.min("class_id"), F.max("class_id"))
-        ranges, lowest, highest = extent.first()
-        wanted = {f"{_RANGE}={number}" for number in ranges}
-
-        def parts(name: str) -> list[str]:
-            present = {entry for entry in files.list_names(self.spark, f"{self.path}/{name}") if _RANGE in entry}
-            return [f"{name}/{entry}" for entry in sorted(present & wanted)] if present else [name]
-
-        def scan(schema: StructType, *names: str) -> DataFrame:
-            rows = self._scan(schema, *[part for name in names for part in parts(name)])
-            return rows.where(F.col("class_id").between(lowest, highest) | F.col("class_id").isNull())
-
-        return scan
+        return load(reader, *[f"{self.path}/{name}" for name in names])
 
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        writer = rows.write
-        if self.by_class:
-            ranged = rows.withColumn(_RANGE, _class_range()).hint("rebalance", _RANGE)
-            writer = ranged.sortWithinPartitions(_RANGE, "class_id").write.partitionBy(_RANGE)
+        writer = class_ranges.partitioned_writer(rows) if self.by_class else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
         logger.info("wrote %s/%s", self.path, name)
         return self._scan(rows.schema, name)
-
-
-def _class_range() -> Column:
-    return F.pmod(floor_div(F.zeroifnull("class_id"), CLASSES_PER_RANGE), F.lit(_RANGE_FOLDERS))

@@ -1,12 +1,16 @@
 """The folder of stored tables that the refresh, the form jobs and the streams keep up to date."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemill import schemas
+from coursemill.operators.merge import UNCHANGED, new_rows
+from coursemill.sources.scratch import materialize, materialize_and_measure
 from coursemill.sources.stored import StoredTable
 
 
@@ -41,3 +45,22 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
+
+
+def store(table: StoredTable, report: DataFrame) -> DataFrame:
+    """Make `report` the whole table, and return it. Columns that the table does not declare are not stored."""
+    report = materialize(report, "report")
+    table.replace(report.select(*table.schema.names))
+    return report
+
+
+def store_changes(table: StoredTable, merged: DataFrame) -> DataFrame:
+    """Like `store` for a merge with `table`, but after the first load write only what its `action` has changed."""
+    if not table.is_written():
+        return store(table, merged)
+    before, changed = table.read(), merged.where(F.col("action") != UNCHANGED)
+    changed, measured = materialize_and_measure(changed, "merged-rows", count=F.count("*"))
+    if measured["count"]:
+        table.apply(changed.select(*table.schema.names), f"merge{uuid.uuid4().hex}")
+    unchanged = new_rows(changed, before, table.key).withColumn("action", F.lit(UNCHANGED))
+    return changed.unionByName(unchanged, allowMissingColumns=True)

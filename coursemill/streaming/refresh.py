@@ -38,7 +38,7 @@ def sync_users(landing: Landing, warehouse: Warehouse) -> DataFrame:
 def sync_dimensions(landing: Landing, warehouse: Warehouse) -> Dimensions:
     """Merge landed log files into courses, activities, classes and enrolments, and return the four tables."""
     sightings = latest_sightings(landing.read(warehouse.spark, "access_log"))
-    tables = {name: warehouse.table(name) for name in split_sightings(sightings)}
+    tables = {name: warehouse.table(name, by_class=name == "enrollment") for name in split_sightings(sightings)}
 
     def pass_on(batch: Batch) -> None:
         changes, tag = split_sightings(batch.changes), f"log-{batch.tag}"

@@ -14,7 +14,7 @@ from coursemill.operators.joins import lookup
 from coursemill.operators.merge import new_rows
 from coursemill.plans.refresh.dimensions import Dimensions
 from coursemill.plans.refresh.submissions import SUBMITTED, check_submissions, latest_submissions
-from coursemill.schemas import REJECTED_SUBMISSIONS, SUBMISSIONS, WORK
+from coursemill.schemas import CLASS_USER, REJECTED_SUBMISSIONS, SUBMISSIONS, WORK
 from coursemill.session import run_together
 from coursemill.sources.stored import REMOVED, StoredTable
 from coursemill.sources.warehouse import Warehouse
@@ -48,7 +48,8 @@ def sync_student_works(landing: Landing, dimensions: Dimensions, warehouse: Ware
         works.apply(_differences(wanted, works, set_aside), tag)
 
     def settle(batch: Batch) -> None:
-        verdicts.apply(check_submissions(batch.changes, dimensions), batch.tag)
+        enrolled = warehouse.table("enrollment", by_class=True).read(matching=batch.changes.select(*CLASS_USER))
+        verdicts.apply(check_submissions(batch.changes, {**dimensions, "enrollment": enrolled}), batch.tag)
         carry_out(batch.tag)
 
     if (last_tag := verdicts.last_tag()) and not works.has(last_tag):

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemill.schemas import COURSES, ENROLLMENT
+from coursemill.sources.class_ranges import CLASSES_PER_RANGE
 from coursemill.sources.scratch import materialize_and_measure, scratch_folder
-from coursemill.sources.stored import CLASSES_PER_RANGE, StoredTable
+from coursemill.sources.stored import StoredTable
 from tests.comparison import rows
 
 
