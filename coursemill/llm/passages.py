@@ -83,13 +83,9 @@ def repeated_passages(documents: DataFrame, repetition: Repetition = Repetition(
     late = matches.selectExpr("doc_id", "own_start start", "own_end end", "1 weight")
     settled = runs.select("doc_id", "start", "end", F.lit(-repetition.hashes))
     doubtful = _covered(late.union(settled), ["doc_id"], repetition.hashes - repetition.votes + 1)
-    excerpts = _excerpts(texts, materialize(doubtful.withColumn("tag", F.col("doc_id")), "doubtful"), repetition)
-    stretches = materialize(map_portions(excerpts, partial(_whole_stretches, repetition), _WINDOWS), "stretches")
-    runs = runs.union(_verified(texts, _matches(stretches), 1, repetition))
-
-    listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct(*runs.drop("doc_id").columns)).alias("runs"))
-    with_runs = texts.join(broadcast_if_small(listed, "run-lists", 5 * F.size("runs")), "doc_id")
-    return map_portions(with_runs, partial(_passages, repetition), _PASSAGES)
+    stretches = map_portions(_with_ranges(texts, doubtful), partial(_whole_stretches, repetition), _WINDOWS)
+    runs = runs.union(_verified(texts, _matches(materialize(stretches, "stretches")), 1, repetition))
+    return map_portions(_with_ranges(texts, runs), partial(_passages, repetition), _PASSAGES)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -150,8 +146,15 @@ def _verified(texts: DataFrame, matches: DataFrame, votes: int, repetition: Repe
     )
 
 
+def _with_ranges(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents that have any of the `rows`, each with its own as the list `ranges`."""
+    fields = rows.drop("doc_id").columns
+    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("ranges"))
+    return texts.join(broadcast_if_small(lists, "range-lists", len(fields) * F.size("ranges")), "doc_id")
+
+
 def _excerpts(texts: DataFrame, requests: DataFrame, repetition: Repetition) -> DataFrame:
-    """The `tag`, `start` and `text` of each requested range of stretches of a `doc_id`.
+    """The `tag` and `text` of each requested range of stretches of a `doc_id`.
 
     A document is parsed once per bounded list of requests, so a much-copied one is spread over many tasks.
     """
@@ -160,7 +163,7 @@ def _excerpts(texts: DataFrame, requests: DataFrame, repetition: Repetition) ->
     lists = lookup(requests, sizes, "doc_id").groupBy("doc_id", F.pmod(F.xxhash64("tag"), F.col("lists")))
     lists = lists.agg(F.collect_list(F.struct("tag", "start", "words")).alias("requests")).select("doc_id", "requests")
     requested = lookup(texts, broadcast_if_small(lists, "request-lists", 3 * F.size("requests")), "doc_id", "inner")
-    return map_tasks(requested, _cut_excerpts, "tag long, start long, text binary")
+    return map_tasks(requested, _cut_excerpts, "tag long, text binary")
 
 
 def _windows(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
@@ -192,14 +195,18 @@ def _windows(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
     }
 
 
-def _whole_stretches(repetition: Repetition, excerpts: pa.RecordBatch) -> Columns:
-    """A window for each single stretch, under a hash of all its words. An excerpt's tag is its document."""
-    hashes, offsets = Words(excerpts["text"]).shingles(repetition.min_words)
+def _whole_stretches(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
+    """A window for each single stretch in the ranges, under a hash of all its words. Echoes get none."""
+    hashes, offsets = Words(portion["text"]).shingles(repetition.min_words)
+    row, start, end = unnested(portion["ranges"])
+    stretches = np.sort(ranges(offsets[row] + start, end - start))
+    row = np.searchsorted(offsets, stretches, "right") - 1
+    _, kept = np.unique(hashes[stretches].view(np.int64) + row, return_index=True)
     return {
-        "min_hash": hashes.view(np.int64),
-        "doc_id": excerpts["tag"].take(owners(np.diff(offsets))),
-        "place": ranges(excerpts["start"].to_numpy(), np.diff(offsets)) << 2 * _FIELD_BITS,
-        "is_first_in_document": np.ones(len(hashes), bool),
+        "min_hash": hashes[stretches[kept]].view(np.int64),
+        "doc_id": portion["doc_id"].take(row[kept]),
+        "place": (stretches - offsets[row])[kept] << 2 * _FIELD_BITS,
+        "is_first_in_document": np.ones(len(kept), bool),
     }
 
 
@@ -211,7 +218,7 @@ def _cut_excerpts(portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         bounds = run_bounds(np.cumsum(ends - begins) // PORTION_BYTES)
         for some in map(slice, bounds, bounds[1:]):
             texts = [data[begin:end] for begin, end in zip(begins[some], ends[some])]
-            yield {"tag": tags[some], "start": starts[some], "text": texts}
+            yield {"tag": tags[some], "text": texts}
 
 
 def _compare(repetition: Repetition, portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -236,7 +243,7 @@ def _compare(repetition: Repetition, portions: Iterator[pa.RecordBatch]) -> Iter
 
 def _passages(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
     shingles, offsets = Words(portion["text"]).shingles(repetition.shingle_words)
-    runs = row, source, shift, start, end, similarity = unnested(portion["runs"])
+    runs = row, source, shift, start, end, similarity = unnested(portion["ranges"])
     best_last = np.lexsort((-shift, -source, similarity.round(9)))
     row, source, shift, start, end, similarity = (column[best_last] for column in runs)
     best_run = np.full(len(shingles), -1)
