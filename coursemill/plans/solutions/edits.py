@@ -17,8 +17,8 @@ def upsert_solutions(solutions: DataFrame, posts: DataFrame) -> DataFrame:
     An activity without a solution gets one, under the next id. `previous_id` is null for those rows, and `action`
     says what happened to each row.
     """
-    edits = posts.where((F.col("form_name") == SOLUTION_FORM) & F.col("activity_id").isNotNull())
-    edits = greatest_per_key(edits, ["activity_id"], ["posted_at", "post_id", "post_text"])
+    posts = posts.where((F.col("form_name") == SOLUTION_FORM) & F.col("activity_id").isNotNull())
+    edits = greatest_per_key(posts, ["activity_id"], ["posted_at", "post_id", "post_text"])
 
     is_edited = F.col("edit").isNotNull()
     kept = lookup(solutions, edits.select("activity_id", F.struct("post_text").alias("edit")), "activity_id").select(
@@ -29,7 +29,8 @@ def upsert_solutions(solutions: DataFrame, posts: DataFrame) -> DataFrame:
         F.when(is_edited, UPDATED).otherwise(UNCHANGED).alias("action"),
     )
     first_ones = new_rows(solutions.select("activity_id").distinct(), edits, ["activity_id"])
-    numbered = number_rows(first_ones.withColumn("action", F.lit(INSERTED)), ["action"], ["activity_id"])
+    action = F.lit(INSERTED).alias("action")
+    numbered = number_rows(first_ones.select("*", action), ["action"], ["activity_id"], sized_by=posts.select(action))
     highest_id = solutions.agg(F.greatest(F.max("solution_id"), F.lit(0))).scalar()
     added = numbered.select((highest_id + F.col("place")).alias("solution_id"), "activity_id", "post_text", "action")
     return kept.unionByName(added, allowMissingColumns=True)
