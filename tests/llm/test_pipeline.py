@@ -53,3 +53,9 @@ def test_a_filter_alone_takes_odd_rows_and_leaves_the_kept_ones_unchanged(spark,
 @pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert rows(job(spark, write_corpus(tmp_path, []))) == []
+
+
+@pytest.mark.parametrize("job", [job for job in jobs.JOBS if job is not jobs.repeated_passages])
+def test_a_table_without_any_text_still_gives_a_row_per_document(spark, tmp_path, job):
+    folder = write_corpus(tmp_path, [(1, None), (2, "")], [(1, "question")], [(1, 0, 1), (2, 1, 0)])
+    assert rows(job(spark, folder), "doc_id") == [(1,), (2,)]
