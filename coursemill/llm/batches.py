@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 # The arrays derived from this much text stay in the processor's cache.
 PORTION_BYTES = 1 << 20
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -34,17 +35,30 @@ def map_tasks(
     schema: str,
     max_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
-    """Apply `compute` to the portions of each task in turn, for work that keeps something between them."""
+    """Apply `compute` to the portions of each task in turn, for work that keeps something between them.
+
+    A batch on its way to Python is held three times outside the heap. Unless the session has its own setting for
+    the size of those batches, this gives it one that suits long texts.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "4m"))
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(portions_of(batches, max_bytes)):
             yield pa.record_batch([columns[name] for name in arrow_schema.names], schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would each stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def portions_of(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, cut after each row that fills a portion of `max_bytes`."""
     held, room = [], max_bytes
