@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.llm.arrays import distinct, owners
-from coursemill.llm.batches import PORTION_BYTES, Columns, map_portions, portions_of
+from coursemill.llm.batches import PORTION_BYTES, Columns, map_portions, portions_of, release_memory
 from coursemill.llm.corpus import texts_of
 from coursemill.llm.examples import labelled_texts
 from coursemill.llm.words import Words
@@ -28,6 +28,8 @@ GRAM_STEPS = ((), (1,), (1, 2), (2,), (3,))
 STEM_BYTES = (4, 6)
 _BIAS = np.uint32(0)
 _SIEVE_SLOTS = 1 << 20
+# Features are counted one range of hashes at a time, so that they are never all copied.
+_COUNTING_PASSES = 16
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,13 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     examples, _ = labelled_texts(documents, labels, training.max_examples)
     shards = math.ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / training.shard_bytes)
     dealt = spread(examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))), "shard")
-    learned = dealt.groupBy("shard").applyInArrow(lambda shard: _learn(shard, training), "feature long, weight double")
+
+    def learn(shard: pa.Table) -> pa.Table:
+        weights = _learn(shard, training)
+        release_memory()
+        return weights
+
+    learned = dealt.groupBy("shard").applyInArrow(learn, "feature long, weight double")
     averaged = learned.groupBy("feature").agg(F.round(F.sum("weight") / shards, 9).alias("weight"))
     largest = averaged.orderBy(F.abs("weight").desc(), "feature").limit(training.max_weights)
     model = largest.toArrow().sort_by("feature")
@@ -111,22 +119,28 @@ def _learn(shard: pa.Table, training: Training) -> pa.Table:
         examples += [distinct(np.append(rows, _BIAS)) for rows in np.split(_features(words), words.offsets[1:-1])]
         values += _feature_values(words).tolist()
 
-    # A feature of a single example teaches nothing, and most are of that kind.
-    seen = np.concatenate(examples)
-    seen.sort()
-    vocabulary = distinct(np.append(seen[1:][seen[1:] == seen[:-1]], _BIAS))
+    vocabulary = _recurring(examples)
     for number, features in enumerate(examples):
         places = np.searchsorted(vocabulary, features, "right") - 1
-        examples[number] = places[vocabulary[places] == features]
+        examples[number] = places[vocabulary[places] == features].astype(np.int32)
 
     learner, shuffler = Ftrl(len(vocabulary), training), np.random.default_rng(0)
     for _ in range(training.epochs):
         for number in shuffler.permutation(len(examples)):
-            learner.update(examples[number], values[number], labels[number])
+            learner.update(examples[number].astype(np.int64), values[number], labels[number])
     weights = learner.weights()
     return pa.table({"feature": vocabulary[weights != 0].astype(np.int64), "weight": weights[weights != 0]})
 
 
+def _recurring(examples: list[np.ndarray]) -> np.ndarray:
+    """The bias and the features of at least two examples. The others teach nothing, and are the great majority."""
+    recurring, edges = [[_BIAS]], np.arange(1, _COUNTING_PASSES, dtype=np.uint32) * (2**32 // _COUNTING_PASSES)
+    for same_range in zip(*[np.split(features, np.searchsorted(features, edges)) for features in examples]):
+        seen = np.sort(np.concatenate(same_range))
+        recurring.append(distinct(seen[1:][seen[1:] == seen[:-1]]))
+    return distinct(np.concatenate(recurring))
+
+
 def _score(shared: Broadcast, portion: pa.RecordBatch) -> Columns:
     known, weights, sieve = shared.value
     if not len(known):
