@@ -27,6 +27,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     # Otherwise every partition reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # A run is a few large batches, so an executor need not keep the partitions that it has finished open.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 # Every run of white space except a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"(?:[\x09-\x0D]|\x20[\x20\x09-\x0D])[\x20\x09-\x0D]*"
