@@ -5,6 +5,7 @@ import numpy as np
 # 2**64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -21,6 +22,23 @@ def seeds(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN) | 1
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash over all bytes of each span of `data`, which must end in eight spare bytes."""
+    hashes = eight_bytes(data, starts, lengths) + lengths.view(np.uint64) * GOLDEN
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+    tails = eight_bytes(data, starts[span] + skipped, lengths[span] - skipped)
+    np.add.at(hashes, span, mix(tails + skipped.view(np.uint64) * GOLDEN))
+    return mix(hashes)
+
+
+def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from the start of each such span, as one number."""
+    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return at_every_byte[starts] & _LEADING_BYTES[np.minimum(lengths, 8)]
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where sequences of the given lengths begin when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(counts) + 1, np.int64)
@@ -64,7 +82,9 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed = keys.astype(np.int64, copy=False) << position_bits
     packed |= np.arange(len(keys))
     packed.sort()
-    return packed >> position_bits, packed & ((1 << position_bits) - 1)
+    order = packed & ((1 << position_bits) - 1)
+    packed >>= position_bits
+    return packed, order
 
 
 def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

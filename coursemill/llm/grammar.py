@@ -36,9 +36,9 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     # A pair that is too rare stays so, and only the positions of the others are looked at again.
     live = np.arange(size - 1)
     while len(live):
-        alphabet, firsts = len(lengths), symbols[live].astype(np.int64)
-        following = live + lengths[firsts]
-        pairs, ranks = _rank_pairs(firsts * alphabet + symbols[following], min_uses)
+        alphabet, firsts = len(lengths), symbols.take(live).astype(np.int64)
+        following = live + lengths.take(firsts)
+        pairs, ranks = _rank_pairs(firsts * alphabet + symbols.take(following), min_uses)
         winners = np.flatnonzero(_beats_overlapping(ranks, following[:-1] == live[1:]))
         won_ranks = ranks[winners].astype(np.int64)
         is_rule = np.bincount(won_ranks, minlength=len(pairs)) >= min_uses
@@ -48,16 +48,17 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
         rights.append(right)
         lengths = np.concatenate([lengths, lengths[left] + lengths[right]])
 
-        replaced = np.flatnonzero(is_rule[won_ranks])
-        chosen, new_symbols = winners[replaced], (alphabet - 1 + np.cumsum(is_rule))[won_ranks[replaced]]
+        is_replaced = is_rule[won_ranks]
+        chosen, new_symbols = winners[is_replaced], (alphabet - 1 + np.cumsum(is_rule))[won_ranks[is_replaced]]
         places = live[chosen]
         symbols[places], is_kept[following[chosen]] = new_symbols, False
         previous[places + lengths[new_symbols]] = places
 
         # The best pair lost to no other, so it is either replaced now or never.
-        waiting = live.compress((ranks > 0) & (ranks < len(pairs) - 1))
-        live = distinct(np.concatenate([waiting, places, previous[places]], dtype=np.int32)).astype(np.int64)
-        live = live.compress(is_kept[live] & (live >= 0) & (live != previous[size]))
+        stays = (ranks > 0) & (ranks < len(pairs) - 1) & is_kept.take(live)
+        stays[chosen] = True
+        live = distinct(np.concatenate([live.compress(stays), previous.take(places)], dtype=np.int32))
+        live = live[slice(*np.searchsorted(live, np.int32([0, previous[size]])))].astype(np.int64)
     return Grammar(terminals, np.concatenate(lefts), np.concatenate(rights), lengths[terminals:], symbols[is_kept])
 
 

@@ -2,10 +2,13 @@
 
 A byte-level tokenizer first splits a text by a fixed pattern and never merges across the splits. Texts are cut
 at places where that pattern certainly splits, so the pieces' ids, put together, are exactly those of the text.
+Pieces are recognised by a 64-bit hash.
 """
 
 import os
 import re
+from array import array
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from coursemill.llm.arrays import offsets_of
+from coursemill.llm.arrays import hash_spans, offsets_of
 from coursemill.llm.batches import binary_column, flat_values
 
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_CALL = 4 << 20
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_MEMO_SCHEMA = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
-_MAX_MEMO_BYTES = 64 << 20
+_MAX_MEMO_BYTES = 40 << 20
 _PIECES_PER_TEXT = 200
-_CLOSING_MARKS = np.isin(np.arange(256), list(b'\n!"),.:;?'))
-# ASCII white space and controls, and the first bytes of all other white space in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+_NO_IDS = pa.array([b""], pa.large_binary())
 
 
 class Encoder:
@@ -49,10 +49,13 @@ class Encoder:
         self._end_id = end_id
         self._added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         # A worker keeps a broadcast from task to task, and with it the memo of the pieces seen so far.
-        self._shared = spark.sparkContext.broadcast((tokenizer, token_bytes, []))
+        # Its sorted hashes point to entries of its ids, and begin with one that no search can pass.
+        memo = SimpleNamespace(hashes=np.uint64([2**64 - 1]), entries=np.int32([0]), ids=_NO_IDS)
+        self._shared = spark.sparkContext.broadcast((tokenizer, token_bytes, memo))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, each followed by the end id, and each text's offset among them."""
+        texts = _well_formed(texts)
         data, bounds = flat_values(texts)
         is_cut = _certain_splits(data)
         if self._added:
@@ -61,49 +64,64 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        pieces = binary_column(data, cuts).dictionary_encode()
-        ids, piece_offsets = flat_values(self._ids_of(pieces.dictionary).take(pieces.indices), ID_TYPE)
+        hashes = pa.array(hash_spans(np.pad(data, (0, 8)), cuts[:-1], np.diff(cuts))).dictionary_encode()
+        examples = np.empty(len(hashes.dictionary), np.int64)
+        examples[hashes.indices.to_numpy()] = np.arange(len(hashes))
+        distinct_ids = self._ids_of(hashes.dictionary.to_numpy(), binary_column(data, cuts), examples)
+        ids, piece_offsets = flat_values(distinct_ids.take(hashes.indices), ID_TYPE)
         offsets = piece_offsets[np.searchsorted(cuts, bounds)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+    def _ids_of(self, hashes: np.ndarray, pieces: pa.Array, examples: np.ndarray) -> pa.Array:
+        """The ids for each of the distinct `hashes`, from the memo or else from its example among the `pieces`."""
         _, _, memo = self._shared.value
-        # The oldest entries are the most frequent pieces, so it is the newest that make room.
-        while sum(part.nbytes for part in memo) > _MAX_MEMO_BYTES:
-            memo.pop()
-        known = pa.Table.from_batches(memo, _MEMO_SCHEMA)
-        known = known.filter(pc.is_in(known["piece"], distinct))
-        new = self._tokenize(distinct.filter(pc.invert(pc.is_in(distinct, known["piece"]))))
-        memo.extend(new)
-        both = pa.Table.from_batches([*known.to_batches(), *new])
-        return both["ids"].combine_chunks().take(pc.index_in(distinct, both["piece"]))
-
-    def _tokenize(self, pieces: pa.Array) -> list[pa.RecordBatch]:
-        """Pieces with their ids. Words after a space are tokenized many to a text, which halves the cost."""
+        order = np.argsort(hashes)
+        places = np.searchsorted(memo.hashes, hashes[order])
+        is_new = memo.hashes[places] != hashes[order]
+        new, entries = order[is_new], np.empty(len(hashes), np.int64)
+        entries[order] = memo.entries[places]
+        entries[new] = len(memo.ids) + np.arange(len(new))
+        ids = pa.concat_arrays([memo.ids, self._tokenize(pieces.take(examples[new]))])
+        # A full memo already has the frequent pieces, and stays as it is.
+        if ids.nbytes <= _MAX_MEMO_BYTES:
+            merged = np.insert(memo.hashes, places[is_new], hashes[new])
+            memo.hashes, memo.entries, memo.ids = merged, np.insert(memo.entries, places[is_new], entries[new]), ids
+        return ids.take(entries)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. Words after a space go to the library many to a text, which halves the cost."""
         tokenizer, token_bytes, _ = self._shared.value
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        pieces = pieces.view(pa.large_string())
+        is_word = pc.match_substring_regex(pieces, r"^ [^\x00-\x20\x85\pZ]+$").to_numpy(zero_copy_only=False)
+        order = np.argsort(~is_word, kind="stable")
+        data, bounds = flat_values(pieces.take(order))
+        words = is_word.sum()
+        texts = binary_column(data, np.append(bounds[:words:_PIECES_PER_TEXT], bounds[words:])).cast(pa.large_string())
 
-        def each(texts: pa.Array) -> pa.Array:
-            decoded = [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
-            encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in decoded)
-            return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.large_binary())
+        ids = array("I")
+        for text in texts.to_numpy(zero_copy_only=False):
+            ids.extend(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ids = np.asarray(ids, ID_TYPE)
+        return binary_column(ids, np.searchsorted(offsets_of(token_bytes[ids]), bounds)).take(np.argsort(order))
 
-        is_word = pc.match_substring_regex(pieces.view(pa.large_string()), r"^ [^\x00-\x20\x85\pZ]+$")
-        if self._added:
-            is_word = pc.and_not(is_word, pc.match_substring_regex(pieces, self._added))
-        words, others = pieces.filter(is_word), pieces.filter(pc.invert(is_word))
-        data, bounds = flat_values(words)
-        ids, _ = flat_values(each(binary_column(data, np.append(bounds[:-1:_PIECES_PER_TEXT], len(data)))), ID_TYPE)
-        word_ids = binary_column(ids, np.searchsorted(offsets_of(token_bytes[ids]), bounds))
-        return [pa.record_batch(pair, schema=_MEMO_SCHEMA) for pair in ([words, word_ids], [others, each(others)])]
+
+def _well_formed(texts: pa.Array) -> pa.Array:
+    """Spark lets broken UTF-8 through. The library does not, so it gets replacement characters."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])
+    return texts
 
 
 def _certain_splits(data: np.ndarray) -> np.ndarray:
-    """The pattern splits before the last space ahead of other text, and between a letter and punctuation."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+    """The pattern splits before the last space ahead of other text, and where ASCII letters give way to other ASCII."""
+    before, after = data[:-1], data[1:]
+    # All white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
+    is_visible = (after > ord(" ")) & (after != 0xC2) & (after - np.uint8(0xE1) > 2)
     is_letter = (data | 32) - np.uint8(ord("a")) < 26
-    marks = np.flatnonzero(is_letter[:-1] & (data[1:] < ord("A")) & (data[1:] != ord(" "))) + 1
-    is_cut[marks] = _CLOSING_MARKS[data[marks]]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (after < 128)
+    is_cut[: len(before)] |= (before == ord(" ")) & is_visible
     return is_cut

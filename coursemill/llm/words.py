@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coursemill.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from coursemill.llm.arrays import GOLDEN, eight_bytes, hash_spans, mix, offsets_of, ranges
 from coursemill.llm.batches import binary_column, flat_values
 
 # Two choices of separators: white space, or all of ASCII except letters and digits.
@@ -17,7 +17,6 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def words_of(text: Column | str) -> Column:
@@ -56,14 +55,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, over all its bytes."""
-        lengths = self.ends - self.starts
-        hashes = self._eight_bytes(self.starts, lengths) + lengths.view(np.uint64) * GOLDEN
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-        tails = self._eight_bytes(self.starts[word] + skipped, lengths[word] - skipped)
-        np.add.at(hashes, word, mix(tails + skipped.view(np.uint64) * GOLDEN))
-        return mix(hashes)
+        return hash_spans(self._folded, self.starts, self.ends - self.starts)
 
     def grams(self, hashes: np.ndarray, steps: Sequence[int]) -> np.ndarray:
         """For each word, a hash of it and the words `steps` ahead. Words past the end of its text count as blank."""
@@ -86,8 +78,4 @@ class Words:
 
     def stem_hashes(self, size: int) -> np.ndarray:
         """A hash of each word's first `size` bytes, eight at most."""
-        return mix(self._eight_bytes(self.starts, np.minimum(self.ends - self.starts, size)))
-
-    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        at_every_byte = np.ndarray(len(self._folded) - 7, "<u8", self._folded, strides=(1,))
-        return at_every_byte[starts] & _LEADING_BYTES[np.minimum(lengths, 8)]
+        return mix(eight_bytes(self._folded, self.starts, np.minimum(self.ends - self.starts, size)))

@@ -25,7 +25,7 @@ def as_bytes(ids: list[int]) -> bytes:
 
 
 def test_pieces_give_the_ids_of_the_whole_text(spark, ids_of, monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_MEMO_BYTES", 500_000)
+    monkeypatch.setattr(tokens, "_MAX_MEMO_BYTES", 200_000)
     chance, encoder = random.Random(4), Encoder(spark, end_id=7)
     for _ in range(6):
         texts = ["".join(chance.choices(FRAGMENTS + [" "] * 9, k=chance.randrange(25))) for _ in range(1_000)]
@@ -33,6 +33,12 @@ def test_pieces_give_the_ids_of_the_whole_text(spark, ids_of, monkeypatch):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [[*ids_of(text), 7] for text in texts]
 
 
+def test_broken_utf8_is_read_with_replacement_characters(spark, ids_of):
+    # Deliberately corrupted for the test.
+    ids, _ = Encoder(spark, end_id=7).encode(pa.array([b"caf\xc3 au lait"]).view(pa.string()))
+    assert ids.tolist() == [*ids_of("caf\ufffd au lait"), 7]
+
+
 def test_a_tokenizer_that_cannot_be_cut_safely_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         Encoder(spark, 0, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
