@@ -20,6 +20,7 @@ from coursemill.operators.joins import lookup
 from coursemill.sources.scratch import materialize, materialize_and_measure
 
 _PLACE = ["doc_id", "line_no"]
+_CHAR_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -95,25 +96,39 @@ def line_links(documents: DataFrame, similarity: LineSimilarity = LineSimilarity
 
 
 def _copies_and_links(texts: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).withColumn("length", F.length("line"))
-    lines = lines.withColumns({"rest": F.col("line"), "family": F.lit(0).cast("long")})
-
     # Most lines resemble no other, and are ruled out by hashes without their text ever being shuffled.
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     keys = F.array(*[probe["key"] for probe in _probes(similarity)])
-    hashed = lines.select(
+    hashed = _prepared(lines).select(
         *_PLACE,
         F.when(F.col("length") > 0, F.unhex(F.substring(F.sha2("line", 256), 1, 32))).alias("digest"),
         F.when(F.col("length") >= similarity.min_chars, keys).alias("keys"),
     )
     hashed = materialize(hashed, "line-hashes").where(F.col("digest").isNotNull())
     copies = broadcast_if_small(_copies(hashed), "copied-lines")
+
     shared = _shared_keys(hashed.join(copies, _PLACE, "left_anti"), similarity)
+    values = F.size(F.flatten("shared.shared_keys")) + 4 * F.size("shared")
+    marked = texts.join(broadcast_if_small(shared, "shared-segments", values), "doc_id")
+    involved = marked.select("doc_id", F.split("text", "\n").alias("lines"), "shared").select("*", F.inline("shared"))
+    involved = materialize(involved.selectExpr(*_PLACE, "lines[line_no] line", "shared_keys"), "similar-lines")
+    entries = _entries(_prepared(involved), similarity).where(F.array_contains("shared_keys", F.col("key")))
+    return copies, _verified(_refined(entries.drop("shared_keys"), similarity), similarity)
+
+
+def _prepared(lines: DataFrame) -> DataFrame:
+    """Trim each `line`, and start with all of it as the `rest` to be cut, which has `length` characters."""
+    trimmed = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).withColumn("rest", _fixed_width("line"))
+    return trimmed.selectExpr("*", f"int(length(rest) / {_CHAR_BYTES}) length", "0L family")
+
+
+def _fixed_width(text: str) -> Column:
+    """In UTF-8 every substring costs a walk from the start of the line."""
+    return F.encode(text, "UTF-32")
+
 
-    involved = lines.join(broadcast_if_small(shared, "shared-segments", F.size("shared_keys") + 4), _PLACE)
-    entries = _entries(materialize(involved, "similar-lines"), similarity)
-    entries = entries.where(F.array_contains("shared_keys", F.col("key"))).drop("shared_keys")
-    return copies, _verified(_refined(entries, similarity), similarity)
+def _characters(fixed_width: str, start: Column, count: Column) -> Column:
+    return F.substr(fixed_width, (start - 1) * _CHAR_BYTES + 1, count * _CHAR_BYTES)
 
 
 def _copies(hashed: DataFrame) -> DataFrame:
@@ -123,15 +138,18 @@ def _copies(hashed: DataFrame) -> DataFrame:
 
 
 def _shared_keys(hashed: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The lines that probe another's segment or are probed, each with the `shared_keys` by which that happens."""
+    """Per document, the lines that probe another's segment or are probed, and the keys by which that happens."""
     segments = hashed.select(*_PLACE, F.explode(F.slice("keys", 1, similarity.max_edits + 1)).alias("key"))
     index = segments.groupBy("key").agg(
         F.count("*").alias("count"), *[F.first(name).alias(f"any_{name}") for name in _PLACE]
     )
     probes = hashed.select(*_PLACE, F.explode("keys").alias("key"))
-    hits = lookup(probes, index, "key", "inner").where("count > 1 OR doc_id <> any_doc_id OR line_no <> any_line_no")
+    # As in `lookup`, joining on an expression lets a hot key be split. This one still sorts as a single number.
+    hits = probes.join(index.withColumnRenamed("key", "segment"), F.bitwise_not("key") == F.bitwise_not("segment"))
+    hits = hits.where("count > 1 OR doc_id <> any_doc_id OR line_no <> any_line_no")
     both_ends = hits.selectExpr("key", "stack(2, doc_id, line_no, any_doc_id, any_line_no) AS (doc_id, line_no)")
-    return both_ends.distinct().groupBy(*_PLACE).agg(F.collect_list("key").alias("shared_keys"))
+    per_line = both_ends.distinct().groupBy(*_PLACE).agg(F.collect_list("key").alias("shared_keys"))
+    return per_line.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "shared_keys")).alias("shared"))
 
 
 def _probes(similarity: LineSimilarity) -> list[Column]:
@@ -140,7 +158,7 @@ def _probes(similarity: LineSimilarity) -> list[Column]:
     for surplus, number, shift in similarity.probes():
         indexed_length = F.col("length") - surplus
         start, size = _piece(indexed_length, number, similarity.max_edits + 1)
-        key = F.xxhash64("family", indexed_length, F.lit(number), F.substr("rest", start + shift, size))
+        key = F.xxhash64("family", indexed_length, F.lit(number), _characters("rest", start + shift, size))
         fields = {"key": key, "start": start + shift, "size": size, "surplus": surplus, "is_own": surplus == shift == 0}
         probes.append(F.struct(*[F.lit(value).alias(name) for name, value in fields.items()]))
     return probes
@@ -170,7 +188,7 @@ def _refined(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
             *_PLACE,
             "line",
             "key family",
-            "overlay(rest, '', start, size) rest",
+            f"overlay(rest, X'', (start - 1) * {_CHAR_BYTES} + 1, size * {_CHAR_BYTES}) rest",
             "length - size length",
             "surplus earlier_surplus",
             "is_own was_own",
@@ -184,14 +202,16 @@ def _verified(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links. Verification is the join's condition, so candidates that fail it never become rows."""
     place = f"struct({', '.join(_PLACE)})"
     indexed = entries.where("is_own").selectExpr("key segment", f"{place} one", "line shorter", "length(line) length")
+    indexed = indexed.withColumn("indexed", _fixed_width("shorter"))
     probing = entries.selectExpr("key", "surplus", f"{place} other", "line longer")
+    probing = probing.withColumn("probing", _fixed_width("longer"))
     shorter, longer, edits = F.col("shorter"), F.col("longer"), similarity.max_edits
 
     # An edit spoils only one piece of a line, which rejects most candidates at a fraction of the distance's cost.
     spoiled, pieces = F.lit(0), 4 * (edits + 1)
     for start, size in (_piece(F.col("length"), number, pieces) for number in range(pieces)):
-        nearby = F.substr(longer, F.greatest(start - edits, F.lit(1)), size + 2 * edits)
-        spoiled += (~F.contains(nearby, F.substr(shorter, start, size))).cast("int")
+        nearby = _characters("probing", F.greatest(start - edits, F.lit(1)), size + 2 * edits)
+        spoiled += (~F.contains(nearby, _characters("indexed", start, size))).cast("int")
     distance = banded_distance(shorter, longer, edits)
     is_link = F.when(F.expr("surplus > 0 OR one < other"), F.when(spoiled <= edits, distance <= edits))
     links = probing.join(indexed, (F.col("key") == F.col("segment")) & is_link)
