@@ -59,14 +59,20 @@ def first_equal(hashes: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarr
 
 def sliding_jaccard(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
     """For each start, the Jaccard similarity of the next `width` hashes of two equally long sequences."""
-    union = _sliding_distinct(np.column_stack([one, other]).ravel(), 2 * width)[::2]
-    return (_sliding_distinct(one, width) + _sliding_distinct(other, width) - union) / union
+    union = sliding_distinct(np.column_stack([one, other]).ravel(), 2 * width)[::2]
+    return (sliding_distinct(one, width) + sliding_distinct(other, width) - union) / union
 
 
-def _sliding_distinct(hashes: np.ndarray, width: int) -> np.ndarray:
+def sliding_distinct(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each start, how many of the next `width` hashes differ."""
+    entering = np.bincount(first_counting_starts(hashes, width), minlength=len(hashes))
+    return np.cumsum(entering) - np.arange(len(hashes))
+
+
+def first_counting_starts(hashes: np.ndarray, width: int) -> np.ndarray:
     """An element counts for the starts that reach it but not its previous occurrence. 40 bits of a hash suffice."""
     values, order = sort_with_order(hashes >> 24)
     counts_from = np.maximum(np.arange(len(hashes)) - width + 1, 0)
     repeats = np.flatnonzero(values[1:] == values[:-1])
     counts_from[order[repeats + 1]] = np.maximum(counts_from[order[repeats + 1]], order[repeats] + 1)
-    return np.cumsum(np.bincount(counts_from, minlength=len(hashes))) - np.arange(len(hashes))
+    return counts_from

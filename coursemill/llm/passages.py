@@ -5,13 +5,16 @@ stands for the range of stretches whose least shingle is the same. Every window
 of the corpus that has its min-hash, never with all of them, so a passage in a billion documents makes a billion
 matches. Stretches where enough matches with the same source overlap are verified on the words.
 
-The first holder of a min-hash may share only a few words, and so hide a true source. The stretches to which this
-can have happened are then matched once more, by a hash of all their words.
+That settles most repeats cheaply, but not all: the first holder of a min-hash can hide a true source, and an edit
+can change min-hashes or split their votes. So every stretch that is left is compared with the earlier holders of
+its rarest shingles, at every shift, until one proves similar or none remains. Neither step looks at stretches with
+so many shingles of their own that nothing can be similar to them.
 
 A stretch that its own document already has is an *echo*. A repetitive text is nearly all echoes, each of which
 would be a match of its own. So echoes are left out, and take over the verdict on their first occurrence at the end.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursemill.llm import prefix_filter
 from coursemill.llm.arrays import distinct, offsets_of, owners, ranges, run_bounds, seeds
-from coursemill.llm.batches import PORTION_BYTES, Columns, map_portions, map_tasks, unnested, whole_groups
+from coursemill.llm.batches import PORTION_BYTES, Columns, flat_values, map_portions, map_tasks, unnested, whole_groups
 from coursemill.llm.compact_windows import compact_windows, first_equal, sliding_jaccard
 from coursemill.llm.corpus import broadcast_if_small, texts_of
+from coursemill.llm.shared_stretches import AGAIN, FIRST, shared_stretches
 from coursemill.llm.spans import remove_spans
 from coursemill.llm.words import Words
 from coursemill.operators.joins import lookup
-from coursemill.operators.skew import spread
+from coursemill.operators.skew import max_group_rows, spread
 from coursemill.sources.scratch import materialize
 
 # There is a window for every few words, so its centre and its range of stretches share one number, the `place`.
@@ -37,6 +42,8 @@ _FIELD_BITS = 16
 _ALIGNMENT = ["doc_id", "source_doc_id", "shift"]
 _RUNS = "pair long, first long, count long, similarity double"
 _PASSAGES = "doc_id long, start_word long, end_word long, source_doc_id long, source_start_word long, similarity double"
+_SIDES = "shingle long, doc_id long, start long, end long, size long"
+_SOURCES = "doc_id long, start long, source_doc_id long, source_start long, similarity double"
 _WORDS_PER_REQUEST_LIST = 200_000
 
 
@@ -44,7 +51,8 @@ _WORDS_PER_REQUEST_LIST = 200_000
 class Repetition:
     """A stretch of `min_words` repeats another if the Jaccard similarity of their shingles reaches `threshold`.
 
-    Two stretches are compared if `votes` of their `hashes` min-hashes agree.
+    Two stretches are compared first if `votes` of their `hashes` min-hashes agree. These two settings can change
+    which source is named, but not which stretches are found.
     """
 
     min_words: int = 50
@@ -62,29 +70,37 @@ class Repetition:
         """The shingles in a stretch."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def needed(self) -> int:
+        """A stretch lacks no more than `width - needed` different shingles of a similar one."""
+        return math.ceil(self.threshold * self.width - prefix_filter.TOLERANCE)
+
 
 def repeated_passages(documents: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """A row for each passage: overlapping stretches that repeat stretches of one document with a lower id.
 
     It spans the words from `start_word` up to `end_word` of `doc_id`. Its first stretch matches the one at
-    `source_start_word` of `source_doc_id`, and `similarity` is the mean over its stretches. A stretch with several
-    sources goes to the most similar, then the lowest, so only the ends of passages can overlap. Every exact repeat is
-    found and every stretch is verified; an inexact repeat can be missed if too few min-hashes agree.
+    `source_start_word` of `source_doc_id`, and `similarity` is the mean over its stretches. Every repeated
+    stretch is found and verified. One with several sources goes to the most similar, then the lowest, of those that
+    its min-hashes vote for, or else to the lowest of all. Passages with different sources can overlap.
 
     Words are letters and digits, with A to Z as lower case. Null, empty and short texts have no passages, and nor
     does a text that only repeats itself. Rows without a `doc_id` are left out, rows that share one count once,
     with the greatest text, and other columns are ignored. No documents give no rows.
     """
     texts = texts_of(documents)
-    matches = materialize(_matches(map_portions(texts, partial(_windows, repetition), _WINDOWS)), "window-matches")
-    runs = materialize(_verified(texts, matches, repetition.votes, repetition), "repeated-runs")
-
-    # The first of two equal stretches gives the second enough votes, unless too many of its own windows came late.
-    late = matches.selectExpr("doc_id", "own_start start", "own_end end", "1 weight")
-    settled = runs.select("doc_id", "start", "end", F.lit(-repetition.hashes))
-    doubtful = _covered(late.union(settled), ["doc_id"], repetition.hashes - repetition.votes + 1)
-    stretches = map_portions(_with_ranges(texts, doubtful), partial(_whole_stretches, repetition), _WINDOWS)
-    runs = runs.union(_verified(texts, _matches(materialize(stretches, "stretches")), 1, repetition))
+    shared = shared_stretches(texts, repetition.shingle_words, repetition.width, repetition.needed)
+    shared = materialize(shared, "shared-stretches")
+    involved = shared.where(F.col("level") == FIRST).select("doc_id", "start", "end")
+    windows = map_portions(_with_ranges(texts, involved), partial(_windows, repetition), _WINDOWS)
+    runs = materialize(_verified(texts, _matches(materialize(windows, "windows")), repetition), "repeated-runs")
+
+    # A stretch that equals an earlier one is no better a source than that.
+    sources = _outside(involved, runs.where("similarity = 1"))
+    holders = map_portions(_with_ranges(texts, sources), partial(_holders, repetition), _SIDES)
+    unsettled = _unsettled(texts, shared.where(F.col("level") == AGAIN), runs, repetition)
+    probes = materialize(map_tasks(unsettled, partial(_probes, repetition), _SIDES), "probes")
+    runs = runs.unionByName(_searched(texts, probes, holders, repetition))
     return map_portions(_with_ranges(texts, runs), partial(_passages, repetition), _PASSAGES)
 
 
@@ -97,7 +113,7 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 def _matches(windows: DataFrame) -> DataFrame:
     """Align each window's centre with that of the first window with its min-hash, which is `shift` words away.
 
-    The stretches from `own_start` to `own_end` are the window's. Those from `start` to `end` lie in both windows.
+    The stretches from `start` to `end` lie in both windows.
     """
 
     def field(place: str, number: int) -> Column:
@@ -113,8 +129,6 @@ def _matches(windows: DataFrame) -> DataFrame:
         "doc_id",
         "source_doc_id",
         (source_centre - centre).alias("shift"),
-        (centre - field("place", 1)).alias("own_start"),
-        (centre - field("place", 0) + 1).alias("own_end"),
         (centre - F.least(field("place", 1), field("source", 1))).alias("start"),
         (centre - F.greatest(field("place", 0), field("source", 0)) + 1).alias("end"),
     )
@@ -131,11 +145,17 @@ def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame
     return entered.select(*keys, F.col("at").alias("start"), "end")
 
 
-def _verified(texts: DataFrame, matches: DataFrame, votes: int, repetition: Repetition) -> DataFrame:
+def _outside(stretches: DataFrame, runs: DataFrame) -> DataFrame:
+    """The parts of the disjoint ranges of `stretches` that lie in none of the `runs`."""
+    kept = stretches.selectExpr("doc_id", "start", "end", "1 weight")
+    return _covered(kept.union(runs.selectExpr("doc_id", "start", "end", "-1")), ["doc_id"], 1)
+
+
+def _verified(texts: DataFrame, matches: DataFrame, repetition: Repetition) -> DataFrame:
     """The runs of stretches, from `start` to `end`, that have enough `votes` for an alignment and prove similar."""
     with_earlier = matches.where("source_doc_id < doc_id AND start < end").withColumn("weight", F.lit(1))
-    candidates = _covered(with_earlier, _ALIGNMENT, votes).withColumn("pair", F.monotonically_increasing_id())
-    candidates = materialize(candidates, "candidates")
+    candidates = _covered(with_earlier, _ALIGNMENT, repetition.votes)
+    candidates = materialize(candidates.withColumn("pair", F.monotonically_increasing_id()), "candidates")
     own = candidates.selectExpr("doc_id", "start", "end", "2 * pair AS tag")
     sources = candidates.selectExpr("source_doc_id", "start + shift", "end + shift", "2 * pair + 1")
     excerpts = _excerpts(texts, own.union(sources), repetition).selectExpr("tag div 2 AS pair", "tag", "text")
@@ -146,6 +166,64 @@ def _verified(texts: DataFrame, matches: DataFrame, votes: int, repetition: Repe
     )
 
 
+def _unsettled(texts: DataFrame, suspects: DataFrame, runs: DataFrame, repetition: Repetition) -> DataFrame:
+    """The documents with `suspects` outside the `runs`, each with those `ranges` and a list of their `levels`."""
+    whole = suspects.selectExpr("doc_id", "start AS low", "end AS high", "levels")
+    parts = _outside(suspects, runs).join(whole, "doc_id").where("low <= start AND start < high")
+    length = F.col("end") - F.col("start") + repetition.width - 1
+    levels = F.substring("levels", F.col("start") - F.col("low") + 1, length).alias("levels")
+    lists = parts.groupBy("doc_id").agg(
+        F.collect_list(F.struct(F.struct("start", "end").alias("ranges"), levels)).alias("parts"),
+        F.sum(3 + length / 8).alias("numbers"),
+    )
+    lists = lists.select("doc_id", "parts.ranges", "parts.levels", "numbers")
+    return texts.join(broadcast_if_small(lists, "level-lists", F.col("numbers")), "doc_id")
+
+
+def _searched(texts: DataFrame, probes: DataFrame, holders: DataFrame, repetition: Repetition) -> DataFrame:
+    """The runs of the probes' stretches that repeat a holder's, each with the lowest source and its best stretch."""
+    sides = materialize(_sides(probes, holders, repetition).withColumn("tag", F.monotonically_increasing_id()), "sides")
+    excerpts = _excerpts(texts, sides.select("doc_id", "start", "end", "tag"), repetition).join(sides, "tag")
+    excerpts = excerpts.withColumn("other", F.expr("explode(sequence(0L, other_blocks - 1))"))
+    cell = F.expr("IF(is_probe, xxhash64(shingle, block, other), xxhash64(shingle, other, block))").alias("cell")
+    cells = spread(excerpts.select(cell, "doc_id", "is_probe", "start", "size", "text"), "cell")
+    cells = cells.sortWithinPartitions("cell", "doc_id", F.col("is_probe").desc())
+    found = map_tasks(cells, partial(_first_sources, repetition), _SOURCES).repartition("doc_id")
+
+    best = F.min(F.struct("source_doc_id", (-F.col("similarity")).alias("negated"), "source_start")).alias("best")
+    found = found.groupBy("doc_id", "start").agg(best).select("doc_id", "start", "best.*")
+    found = found.withColumn("shift", F.col("source_start") - F.col("start"))
+    run = F.col("start") - F.row_number().over(Window.partitionBy(*_ALIGNMENT).orderBy("start"))
+    runs = found.withColumn("run", run).groupBy(*_ALIGNMENT, "run")
+    return runs.agg(
+        F.min("start").alias("start"), (F.max("start") + 1).alias("end"), (-F.avg("negated")).alias("similarity")
+    ).drop("run")
+
+
+def _sides(probes: DataFrame, holders: DataFrame, repetition: Repetition) -> DataFrame:
+    """The probes and holders that may have a partner. Each has a `block`, and must meet all `other_blocks`.
+
+    A frequent shingle has many blocks on both sides, so that no task gets all its excerpts.
+    """
+    asked = probes.groupBy("shingle").agg(F.max("doc_id").alias("last"), F.max("size").alias("largest"))
+    holders = lookup(holders, broadcast_if_small(asked, "asked-shingles"), "shingle", "inner")
+    holders = materialize(holders.where("doc_id < last AND size <= largest").drop("last", "largest"), "holders")
+    held = holders.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.min("size").alias("least"))
+    probes = lookup(probes, held, "shingle", "inner").where("first < doc_id AND least <= size").drop("first", "least")
+    sides = probes.withColumn("is_probe", F.lit(True)).unionByName(holders.withColumn("is_probe", F.lit(False)))
+
+    is_probe, block_rows = F.col("is_probe"), math.ceil(max_group_rows(probes.sparkSession) / repetition.min_words)
+    blocks = sides.groupBy("shingle").agg(
+        F.ceil(F.count_if(is_probe) / block_rows).alias("probe_blocks"),
+        F.ceil(F.count_if(~is_probe) / block_rows).alias("holder_blocks"),
+    )
+    return lookup(sides, blocks.where("probe_blocks > 0"), "shingle", "inner").selectExpr(
+        *sides.columns,
+        "pmod(xxhash64(doc_id, start), IF(is_probe, probe_blocks, holder_blocks)) AS block",
+        "IF(is_probe, holder_blocks, probe_blocks) AS other_blocks",
+    )
+
+
 def _with_ranges(texts: DataFrame, rows: DataFrame) -> DataFrame:
     """The documents that have any of the `rows`, each with its own as the list `ranges`."""
     fields = rows.drop("doc_id").columns
@@ -166,6 +244,20 @@ def _excerpts(texts: DataFrame, requests: DataFrame, repetition: Repetition) ->
     return map_tasks(requested, _cut_excerpts, "tag long, text binary")
 
 
+def _in_ranges(portion: pa.RecordBatch, offsets: np.ndarray, width: int) -> np.ndarray:
+    """For each shingle, whether a whole stretch of the `ranges` begins with it."""
+    row, start, end = unnested(portion["ranges"])
+    counts = np.maximum(np.minimum(end, np.diff(offsets)[row] - width + 1) - start, 0)
+    is_inside = np.zeros(offsets[-1], bool)
+    is_inside[ranges(offsets[row] + start, counts)] = True
+    return is_inside
+
+
+def _without_echoes(portion: pa.RecordBatch, shingles: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    is_original = first_equal(shingles, np.diff(offsets), width) == np.arange(len(shingles))
+    return np.flatnonzero(is_original & _in_ranges(portion, offsets, width))
+
+
 def _windows(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
     shingles, offsets = Words(portion["text"]).shingles(repetition.shingle_words)
     found = []
@@ -185,7 +277,7 @@ def _windows(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
     lengths = np.diff(offsets)[repetitive]
     inside = ranges(offsets[repetitive], lengths)
     is_original[inside] = first_equal(shingles[inside], lengths, repetition.width) == np.arange(len(inside))
-    originals_before = offsets_of(is_original)
+    originals_before = offsets_of(is_original & _in_ranges(portion, offsets, repetition.width))
     kept = np.flatnonzero(originals_before[last + 1] > originals_before[first])
     return {
         "min_hash": min_hashes[kept],
@@ -195,21 +287,73 @@ def _windows(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
     }
 
 
-def _whole_stretches(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
-    """A window for each single stretch in the ranges, under a hash of all its words. Echoes get none."""
-    hashes, offsets = Words(portion["text"]).shingles(repetition.min_words)
-    row, start, end = unnested(portion["ranges"])
-    stretches = np.sort(ranges(offsets[row] + start, end - start))
-    row = np.searchsorted(offsets, stretches, "right") - 1
-    _, kept = np.unique(hashes[stretches].view(np.int64) + row, return_index=True)
+def _probes(repetition: Repetition, portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Shingles that no earlier document has come first in the order, and need not be looked up."""
+    for portion in portions:
+        shingles, offsets = Words(portion["text"]).shingles(repetition.shingle_words)
+        (row, start, _), (known, bounds) = unnested(portion["ranges"]), flat_values(portion["levels"].flatten())
+        counts = np.minimum(np.diff(bounds), np.diff(offsets)[row] - start)
+        levels = np.zeros(len(shingles), np.uint64)
+        levels[ranges(offsets[row] + start, counts)] = np.maximum(known[ranges(bounds[:-1], counts)], AGAIN)
+        order, stretches = levels << 56 | shingles >> 8, _without_echoes(portion, shingles, offsets, repetition.width)
+        for some in prefix_filter.chunks(len(stretches)):
+            found = np.stack(prefix_filter.probes(order, stretches[some], repetition.width, repetition.threshold))
+            yield _side(portion, shingles, offsets, found[:, levels[found[0]] > AGAIN])
+
+
+def _holders(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
+    shingles, offsets = Words(portion["text"]).shingles(repetition.shingle_words)
+    stretches = _without_echoes(portion, shingles, offsets, repetition.width)
+    return _side(portion, shingles, offsets, prefix_filter.holders(shingles, stretches, repetition.width))
+
+
+def _side(portion: pa.RecordBatch, shingles: np.ndarray, offsets: np.ndarray, found: Sequence[np.ndarray]) -> Columns:
+    place, start, end, size = found
+    row = np.searchsorted(offsets, place, "right") - 1
     return {
-        "min_hash": hashes[stretches[kept]].view(np.int64),
-        "doc_id": portion["doc_id"].take(row[kept]),
-        "place": (stretches - offsets[row])[kept] << 2 * _FIELD_BITS,
-        "is_first_in_document": np.ones(len(kept), bool),
+        "shingle": shingles[place].view(np.int64),
+        "doc_id": portion["doc_id"].take(row),
+        "start": start - offsets[row],
+        "end": end - offsets[row],
+        "size": size,
     }
 
 
+def _first_sources(repetition: Repetition, portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each stretch of a probe meets its cell's earlier holders, twice as many each turn, until one is similar."""
+    for portion in whole_groups(portions, "cell"):
+        cell, doc_id, start, size = (portion[name].to_numpy() for name in ("cell", "doc_id", "start", "size"))
+        is_probe = portion["is_probe"].to_numpy(zero_copy_only=False)
+        shingles, offsets = Words(portion["text"]).shingles(repetition.shingle_words)
+        excerpts = prefix_filter.Excerpts(shingles, offsets, repetition.width, repetition.threshold)
+        holders, holders_before = np.flatnonzero(~is_probe), offsets_of(~is_probe)
+        document_bounds = np.union1d(run_bounds(cell[holders]), run_bounds(doc_id[holders]))
+        counts = np.where(is_probe, np.diff(offsets) - repetition.width + 1, 0)
+        rows, numbers = owners(counts), ranges(np.zeros_like(counts), counts)
+
+        for some in prefix_filter.chunks(len(rows)):
+            row, number, step = rows[some], numbers[some], 1
+            low, high = holders_before[np.searchsorted(cell, cell[row])], holders_before[row]
+            while (low < high).any():
+                # A turn ends with a whole document, so that the best of its stretches is seen.
+                stop = document_bounds[np.searchsorted(document_bounds, np.minimum(low + step, high))]
+                askers, partners = owners(stop - low), holders[ranges(low, stop - low)]
+                fitting = np.flatnonzero(size[partners] <= size[row[askers]])
+                low, step = stop, 2 * step
+                for pairs in prefix_filter.chunks(len(fitting)):
+                    asker, partner = askers[fitting[pairs]], partners[fitting[pairs]]
+                    pair, place, similarity = excerpts.most_similar(offsets[row[asker]] + number[asker], partner)
+                    asker, partner = asker[pair], partner[pair]
+                    low[asker] = high[asker]
+                    yield {
+                        "doc_id": doc_id[row[asker]],
+                        "start": start[row[asker]] + number[asker],
+                        "source_doc_id": doc_id[partner],
+                        "source_start": start[partner] + place,
+                        "similarity": similarity,
+                    }
+
+
 def _cut_excerpts(portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for portion in portions:
         words, (row, tags, starts, counts) = Words(portion["text"]), unnested(portion["requests"])

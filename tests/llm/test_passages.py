@@ -1,4 +1,7 @@
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+
+import pytest
 
 from coursemill.llm import jobs
 from coursemill.llm.passages import Repetition, remove_passages, repeated_passages
@@ -39,6 +42,30 @@ def assert_sound_and_complete_for_exact_repeats(found: list[tuple], texts: dict[
                 assert (doc_id, start) in reported
 
 
+def repeated_stretches(texts: dict[int, str], repetition: Repetition = Repetition()) -> set[tuple[int, int]]:
+    """The document and start of each stretch that is similar to any stretch of any earlier document."""
+    repeated, holders, sizes = set(), defaultdict(list), []
+    for doc_id, text in texts.items():
+        grams = list(zip(*[words(text)[i:] for i in range(repetition.shingle_words)]))
+        own = [frozenset(grams[i : i + repetition.width]) for i in range(len(grams) - repetition.width + 1)]
+        for start, stretch in enumerate(own):
+            common = Counter(other for gram in stretch for other in holders[gram])
+            if any(n / (len(stretch) + sizes[other] - n) >= repetition.threshold for other, n in common.items()):
+                repeated.add((doc_id, start))
+        for stretch in set(own):
+            for gram in stretch:
+                holders[gram].append(len(sizes))
+            sizes.append(len(stretch))
+    return repeated
+
+
+def assert_same_words_as_brute_force(found: list[tuple], texts: list[str], repetition: Repetition = Repetition()):
+    repeated, length = repeated_stretches(dict(enumerate(texts)), repetition), repetition.min_words
+    covered = {(doc_id, word) for doc_id, start, end, *_ in found for word in range(start, end)}
+    assert repeated and covered == {(doc_id, start + i) for doc_id, start in repeated for i in range(length)}
+    assert repeated <= {(doc_id, i) for doc_id, start, end, *_ in found for i in range(start, end - length + 1)}
+
+
 def test_the_sample_against_brute_force(spark, sample_dir):
     texts = effective(tuples(run_sql("SELECT doc_id, text FROM documents", sample_dir)))
     assert_sound_and_complete_for_exact_repeats(rows(jobs.repeated_passages(spark, sample_dir)), texts)
@@ -57,6 +84,38 @@ def test_odd_rows_and_sources_hidden_behind_earlier_fragments(documents_of, noth
     assert [row for row in found if row[0] == 9100] == [(9100, 0, 80, 9009, 0, 1.0)]
 
 
+def edited_copies_behind_fragments(count: int) -> list[str]:
+    parts = []
+    for number in range(count):
+        passage = prose(f"passage {number}", 50)
+        parts += [" ".join(passage.split()[start : start + 30]) for start in [0, 10, 20] * 3]
+        parts += [passage, reworded(passage, number, 1)]
+    return [f"{prose(number, 20)} {part} {prose(-number, 20)}" for number, part in enumerate(parts, 1)]
+
+
+def test_edited_copies_behind_earlier_fragments_are_found(documents_of):
+    texts = edited_copies_behind_fragments(10)
+    found = rows(repeated_passages(documents_of(list(enumerate(texts)))))
+    assert {(row[0], row[3]) for row in found} == {(copy, copy - 1) for copy in range(10, 110, 11)}
+    assert_same_words_as_brute_force(found, texts)
+
+
+def test_an_older_version_does_not_hide_the_source(documents_of, nothing_broadcast):
+    texts = [prose("first version", 56)]
+    for number in range(30):
+        texts.append(reworded(texts[-1], number, 1))
+    found = rows(repeated_passages(documents_of(list(enumerate(texts)))))
+    assert_sound_and_complete_for_exact_repeats(found, dict(enumerate(texts)))
+    assert_same_words_as_brute_force(found, texts)
+
+
+@pytest.mark.parametrize("repetition", [Repetition(12, 3, 0.8), Repetition(14, 5, 0.5)])
+def test_texts_of_very_few_words_against_brute_force(documents_of, repetition):
+    texts = [prose(number, random.Random(number).randrange(60), ["ba", "ba", "ko", "mi"]) for number in range(80)]
+    found = rows(repeated_passages(documents_of(list(enumerate(texts))), repetition))
+    assert_same_words_as_brute_force(found, texts, repetition)
+
+
 def test_nearly_all_words_of_edited_passages_are_found(documents_of):
     originals = [prose(f"original {number}", 120) for number in range(60)]
     edited = [reworded(text, number, 1).split() for number, text in enumerate(originals)]
