@@ -116,6 +116,22 @@ def test_texts_of_very_few_words_against_brute_force(documents_of, repetition):
     assert_same_words_as_brute_force(found, texts, repetition)
 
 
+def short_passages_and_edited_copies(count: int) -> list[str]:
+    """Passages of 50 to 60 words, and then their copies, in turn with a word replaced, inserted and deleted."""
+    originals, copies = [prose(f"short {number}", 50 + number % 11).split() for number in range(count)], []
+    for number, passage in enumerate(originals):
+        at = random.Random(number).randrange(len(passage))
+        added, removed = [(["new"], 1), (["new"], 0), ([], 1)][number % 3]
+        copies.append(passage[:at] + added + passage[at + removed :])
+    parts = enumerate(map(" ".join, originals + copies), 1)
+    return [f"{prose(number, number % 7)} {part} {prose(-number, number % 5)}" for number, part in parts]
+
+
+def test_short_passages_with_one_edit_are_all_found(documents_of):
+    texts = short_passages_and_edited_copies(600)
+    assert_same_words_as_brute_force(rows(repeated_passages(documents_of(list(enumerate(texts))))), texts)
+
+
 def test_nearly_all_words_of_edited_passages_are_found(documents_of):
     originals = [prose(f"original {number}", 120) for number in range(60)]
     edited = [reworded(text, number, 1).split() for number, text in enumerate(originals)]
