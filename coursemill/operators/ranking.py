@@ -24,11 +24,14 @@ def number_rows(
             {"place": F.row_number().over(ordered).cast("long"), "group_size": F.count("*").over(whole_group)}
         )
 
-    return by_group_size(rows, keys, in_one_task, lambda part: _number_by_ranges(part, keys, order), sized_by)
+    return by_group_size(rows, keys, in_one_task, lambda part: number_by_ranges(part, keys, order), sized_by)
 
 
-def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Sort across tasks, number each slice on its own, then add the sizes of the group's earlier slices."""
+def number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """`number_rows` for groups that are known to be few and large.
+
+    Sort across tasks, number each slice on its own, then add the sizes of the group's earlier slices.
+    """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     numbered = ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     # The range bounds are sampled, so both uses below must see one and the same evaluation.
