@@ -11,7 +11,7 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m coursemill.llm", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in jobs.JOBS:
-        command = commands.add_parser(job.__name__, help=inspect.getdoc(job).replace("%", "%%"))
+        command = commands.add_parser(job.__name__, help=inspect.getdoc(job).splitlines()[0].replace("%", "%%"))
         command.add_argument("data", help="the folder with documents.parquet")
         command.add_argument("output", help="a new folder for the result")
         command.set_defaults(job=job)

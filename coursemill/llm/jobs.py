@@ -8,13 +8,15 @@ missing values and repeated rows are treated.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.llm import packing, passages, token_store
+from coursemill.llm import packing, passages, sharding, token_store
 from coursemill.llm.corpus import read_table, table_path
 from coursemill.llm.decontamination import find_contamination
 from coursemill.llm.exact_dedup import deduplicate_files
 from coursemill.llm.examples import is_held_out
+from coursemill.llm.infilling import fill_in_middle, restored
 from coursemill.llm.licenses import scan_licenses
 from coursemill.llm.line_dedup import deduplicate_lines
+from coursemill.llm.manifest import build_manifest, proof_digest
 from coursemill.llm.near_dedup import Similarity, near_duplicate_groups
 from coursemill.llm.quality import score_quality, train_quality
 from coursemill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -110,6 +112,40 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicate_lines(read_table(spark, folder, "documents"))
 
 
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each text is cut for fill-in-the-middle training, with digests of its new form and of that turned back."""
+    return fill_in_middle(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes, in which equal texts stay together where they fit.
+
+    The `law` says that bytes decide the shards. Ids alone do not, so there is no `grown_shard` for one shard more.
+    """
+    records = sharding.sized_records(read_table(spark, folder, "documents"))
+    placed = sharding.assign_shards(records.withColumn("text_crc32", F.crc32("text")).drop("text"))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def verified_manifest(spark: SparkSession, folder: str, copy: DataFrame | None = None) -> DataFrame:
+    """Each document's leaf, roots and proof in the corpus's Merkle manifest, and whether it still folds to the root.
+
+    The documents are checked as `copy` holds them, if that is given. They need `source`, `lang` and `n_chars`.
+    """
+    documents = read_table(spark, folder, "documents")
+    checked = build_manifest(documents).verify(documents if copy is None else copy)
+    return checked.withColumn("proof", proof_digest(F.col("proof"))).withColumnRenamed("proof", "proof_sha256")
+
+
 JOBS = (
     license_scan,
     exact_duplicates,
@@ -121,6 +157,9 @@ JOBS = (
     near_duplicates,
     repeated_passages,
     deduplicated_lines,
+    infilled_texts,
+    sharded_documents,
+    verified_manifest,
 )
 
 

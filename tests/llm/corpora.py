@@ -14,7 +14,7 @@ VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_
 # Names that the operators use for their own columns.
 CLASHING = """
     score kept count row label words spans line length key digest start end piece offset sequence_id ids n_words
-    component_id keep_id place lines cell
+    component_id keep_id place lines cell form output one size shard slot range leaf tree root proof partition position
 """.split()
 
 
@@ -63,7 +63,8 @@ def words(text: str | None, pattern: str = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") -
 def write_documents(path: Path, rows: Rows) -> str:
     columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64())}
     columns["text"] = pa.array([row[1] for row in rows], pa.string())
-    columns |= {name: pa.array([None, "?"] * len(rows), pa.string())[: len(rows)] for name in ["lang", *CLASHING]}
+    others = ["lang", "source", "n_chars", *CLASHING]
+    columns |= {name: pa.array([None, "?"] * len(rows), pa.string())[: len(rows)] for name in others}
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), path)
     return str(path)
