@@ -52,6 +52,7 @@ class _Range(NamedTuple):
     bytes: int
     is_one_group: bool
     shard: int
+    sticks_out: bool
     is_overfull: bool
 
 
@@ -100,11 +101,11 @@ def choose_boundaries(records: DataFrame, sharding: Sharding) -> list[Position]:
         ranges = _weighed(records, sorted(splitters), sharding)
         if not any(range_.is_overfull for range_ in ranges):
             break
-        # Neighbours that are settled in the same shard need not be told apart any more.
+        # Neighbours that fit into the same shard need not be told apart any more.
         kept = [ranges[0]] + [
             range_
             for before, range_ in zip(ranges, ranges[1:])
-            if before.is_overfull or range_.is_overfull or before.shard != range_.shard
+            if before.sticks_out or range_.sticks_out or before.shard != range_.shard
         ]
         splitters = {*[range_.start for range_ in kept], *_sampled_splitters(records, kept, sharding, seed)}
 
@@ -122,8 +123,8 @@ def _weighed(records: DataFrame, splitters: Sequence[Position], sharding: Shardi
     for (number, size, rows, is_one_group), end in zip(totals, ends):
         first, last = ((end - size) * sharding.shards / ends[-1], end * sharding.shards / ends[-1])
         shard = (2 * end - size) * sharding.shards // (2 * ends[-1])
-        is_overfull = rows > 1 and max(shard - first, last - shard - 1) > sharding.tolerance / 2
-        ranges.append(_Range(splitters[number], size, is_one_group, shard, is_overfull))
+        sticks_out = max(shard - first, last - shard - 1) > sharding.tolerance / 2
+        ranges.append(_Range(splitters[number], size, is_one_group, shard, sticks_out, sticks_out and rows > 1))
     return ranges
 
 

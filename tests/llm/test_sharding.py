@@ -34,14 +34,28 @@ def shards_by_text(placed: list[tuple], texts: dict[int, str]) -> dict[str, set[
     return found
 
 
-def test_a_poor_sample_is_mended_by_subdividing_and_copies_stay_together(documents_of, monkeypatch):
-    weighed, splitter_counts = sharding._weighed, []
+@pytest.fixture
+def splitter_counts(monkeypatch) -> list[int]:
+    """How many splitters each round of subdividing has."""
+    weighed, counts = sharding._weighed, []
 
     def counted(records, splitters, settings):
-        splitter_counts.append(len(splitters))
+        counts.append(len(splitters))
+        assert len(counts) < 20, "the subdividing does not end"
         return weighed(records, splitters, settings)
 
     monkeypatch.setattr(sharding, "_weighed", counted)
+    return counts
+
+
+def test_texts_that_stick_out_of_their_shards_stay_settled(documents_of, splitter_counts):
+    long_texts = [(10_000 + number, prose(number, 4000)) for number in range(30)]
+    placed = placements(documents_of(MIXED + long_texts), Sharding(parts=2))
+    sizes = [size for *_, size in placed]
+    assert 0.02 < worst_imbalance(placed, 24) <= 24 * max(sizes) / sum(sizes)
+
+
+def test_a_poor_sample_is_mended_by_subdividing_and_copies_stay_together(documents_of, splitter_counts):
     placed = placements(documents_of(MIXED), Sharding(7, tolerance=0.01, parts=3, samples_per_part=1))
     assert worst_imbalance(placed, 7) <= 0.01
     assert {len(shards) for shards in shards_by_text(placed, dict(MIXED)).values()} == {1}
@@ -93,7 +107,8 @@ def test_the_job_fills_24_shards_without_python_workers(spark, large_sample_dir)
     documents = pq.read_table(f"{large_sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     encoded = [(document["doc_id"], (document["text"] or "").encode()) for document in documents]
     found = rows(result)
-    assert [row[:4] for row in found] == [(doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in encoded]
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in encoded]
+    assert [row[:4] for row in found] == expected
 
     placed = [(shard, slot, doc_id, size) for doc_id, size, _, _, shard, slot, _ in found]
     sizes = [size for *_, size in placed]
