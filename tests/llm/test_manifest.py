@@ -46,7 +46,8 @@ def proven(result) -> list[tuple]:
 )
 def test_proofs_equal_those_of_a_tree_built_level_by_level(table_of, sizes, shape):
     documents = corpus(*sizes)
-    assert proven(build_manifest(table_of(documents), shape=shape).proofs()) == manifest_by_hand(documents, shape.fanout)
+    manifest = build_manifest(table_of(documents), shape=shape)
+    assert proven(manifest.proofs()) == manifest_by_hand(documents, shape.fanout)
 
 
 def test_odd_rows_verify_unless_they_contradict_each_other(table_of, nothing_broadcast):
