@@ -1,4 +1,8 @@
-"""Change detection and merges. Each takes the stored table and returns the new one."""
+"""Change detection and merges.
+
+A merge takes the stored table and returns the new one. Its keys are never null, and it joins on the plain columns,
+so a side that is already partitioned by them stays where it is.
+"""
 
 from collections.abc import Sequence
 
@@ -19,7 +23,7 @@ def new_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
 
 def insert_missing(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored table plus the incoming rows whose key it lacks, told apart by the added column `action`."""
-    added = new_rows(stored, incoming, keys).withColumn("action", F.lit(INSERTED))
+    added = incoming.join(stored, list(keys), "left_anti").withColumn("action", F.lit(INSERTED))
     return stored.withColumn("action", F.lit(UNCHANGED)).unionByName(added)
 
 

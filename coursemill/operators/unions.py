@@ -1,13 +1,26 @@
-"""Several tables as one listing."""
+"""Several tables as one listing, and tables of a few given rows or of none."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of `tables`, each led by its table's name in the column `label`. Columns it lacks are null."""
     parts = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def few_rows(spark: SparkSession, records: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A handful of rows as literals. `createDataFrame` would start Python workers for them."""
+    rows = [F.struct(*map(F.lit, record)).cast(schema) for record in records]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))) if rows else no_rows(spark, schema)

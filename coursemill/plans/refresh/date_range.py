@@ -3,13 +3,12 @@
 import uuid
 from fnmatch import fnmatch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.times import date_to_epoch_ms, local_date
+from coursemill.functions.times import DAY_MS, date_to_epoch_ms, local_date
 from coursemill.sources import files
-
-_MARKER = "_SUCCESS"
+from coursemill.sources.stored_log import ENTERED_DATE
 
 
 def in_date_range(log: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -17,27 +16,35 @@ def in_date_range(log: DataFrame, start: str | None, end: str | None) -> DataFra
 
     A range needs both ends: if either is None, nothing is filtered. A malformed date raises ValueError.
     """
+    entered = F.col("entered_ms")
+    return log.where(_within(entered, start, end)).withColumn(ENTERED_DATE, local_date(entered, "UTC"))
+
+
+def days_in_range(start: str | None, end: str | None) -> Column:
+    """The same range as a filter on the day folders of a log. Spark cannot derive it from that on the time."""
+    return _within(F.unix_date(ENTERED_DATE).cast("long") * DAY_MS, start, end)
+
+
+def _within(epoch_ms: Column, start: str | None, end: str | None) -> Column:
     bounds = [date_to_epoch_ms(text) for text in (start, end) if text is not None]
-    if len(bounds) == 2:
-        log = log.where((F.col("entered_ms") >= bounds[0]) & (F.col("entered_ms") < bounds[1]))
-    return log.withColumn("entered_date", local_date(F.col("entered_ms"), "UTC"))
+    return (epoch_ms >= bounds[0]) & (epoch_ms < bounds[1]) if len(bounds) == 2 else F.lit(True)
 
 
 def write_export(rows: DataFrame, export_dir: str) -> DataFrame:
     """Make `rows` the plain Parquet folder `export_dir`, and return them as written.
 
-    The new files are completed in a subfolder first, and an earlier export is kept in another. Readers skip both,
-    because their names start with an underscore. The `_SUCCESS` marker is absent while the files change places.
+    An earlier export is replaced only once the new one is complete, by renaming two folders whatever they hold. It
+    is kept beside the new one, under a name that readers skip because it starts with an underscore.
     """
-    spark, run = rows.sparkSession, uuid.uuid4().hex
-    earlier = [name for name in files.list_names(spark, export_dir) if name == _MARKER or name[0] not in "_."]
-    if foreign := [name for name in earlier if name != _MARKER and not fnmatch(name, "part-*.parquet")]:
+    spark, names = rows.sparkSession, files.list_names(rows.sparkSession, export_dir)
+    if foreign := [name for name in names if name[0] not in "_." and not fnmatch(name, "part-*.parquet")]:
         raise FileExistsError(f"{export_dir} holds {foreign[0]}, which is no part of an export")
-
-    staging = f"{export_dir}/_staging-{run}"
-    rows.write.parquet(staging)
-    # In the order of their names the marker comes before the parts, so it leaves first and arrives last.
-    files.move(spark, earlier, export_dir, f"{export_dir}/_before-{run}")
-    files.move(spark, reversed(files.list_names(spark, staging)), staging, export_dir)
-    files.remove(spark, staging)
+    if names:
+        parent, _, name = files.absolute(spark, export_dir).rpartition("/")
+        staging, kept = (f"{parent}/_{name}-{role}-{uuid.uuid4().hex}" for role in ("staging", "before"))
+        rows.write.parquet(staging)
+        files.rename(spark, export_dir, kept)
+        files.rename(spark, staging, export_dir)
+    else:
+        rows.write.parquet(export_dir, mode="append")
     return spark.read.schema(rows.schema).parquet(export_dir)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.latest import latest_per_key
-from coursemill.operators.merge import UNCHANGED, insert_missing, upsert
+from coursemill.operators.merge import UNCHANGED
 from coursemill.operators.unions import stack
 from coursemill.schemas import KEYS, TABLES
 from coursemill.session import run_together
 from coursemill.sources.scratch import materialize
 from coursemill.sources.tables import Data, find_table, read_table
-from coursemill.sources.warehouse import Warehouse, store_changes
+from coursemill.sources.warehouse import Outcome, Warehouse, merged_with, store_changes
 
 # What the platform's pages log when they have lost a name.
 COURSE_PLACEHOLDER = "undefined"
@@ -92,17 +92,14 @@ def merge_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
     """
 
     def merge(name: str, derived: DataFrame) -> DataFrame:
-        table = warehouse.table(name)
-        if name in _NAME_COLUMNS:
-            return upsert(table.read(), derived, table.key, keep_previous=[_NAME_COLUMNS[name]])
-        return insert_missing(table.read(), derived, table.key)
+        return merged_with(warehouse.table(name), derived, [_NAME_COLUMNS[name]] if name in _NAME_COLUMNS else [])
 
     sightings = materialize(latest_sightings(log), "sightings")
     return {name: merge(name, derived) for name, derived in split_sightings(sightings).items()}
 
 
-def refresh_dimensions(log: DataFrame, warehouse: Warehouse) -> Dimensions:
-    """Store what `merge_dimensions` changes, and return its four tables."""
+def refresh_dimensions(log: DataFrame, warehouse: Warehouse) -> dict[str, Outcome]:
+    """Store what `merge_dimensions` changes in each of the four tables."""
     merged = merge_dimensions(log, warehouse)
     writes = [partial(store_changes, warehouse.table(name), rows) for name, rows in merged.items()]
     return dict(zip(merged, run_together(warehouse.spark, writes)))
@@ -118,5 +115,5 @@ def stacked(dimensions: Dimensions, extra_columns: Sequence[str] = ()) -> DataFr
 
 def dimension_changes(log: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Refresh the four tables and list the rows that were inserted or updated, with their old names."""
-    refreshed = stacked(refresh_dimensions(log, warehouse), ["old_name", "action"])
-    return refreshed.where(F.col("action") != UNCHANGED)
+    refreshed = {name: outcome.rows for name, outcome in refresh_dimensions(log, warehouse).items()}
+    return stacked(refreshed, ["old_name", "action"]).where(F.col("action") != UNCHANGED)

@@ -5,15 +5,18 @@ They keep the stored tables in the warehouse that `data` names. If it names none
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursemill.operators.unions import stack
 from coursemill.plans.refresh import daily, date_range, dimensions, name_history, quality, submissions, transfer, users
 from coursemill.sources.database import Database
 from coursemill.sources.scratch import scratch_folder
-from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables
+from coursemill.sources.stored_log import ENTERED_DATE, Export, StoredLog
+from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables, with_warehouse
 
 NOTHING: Mapping[str, str] = MappingProxyType({})
 
@@ -26,13 +29,13 @@ def sync_all(spark: SparkSession, data: Data) -> DataFrame:
 
 def sync_users(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the user export into the stored users and list them with what happened to each."""
-    return users.refresh_users(read_table(spark, data, "users_export"), open_warehouse(spark, data))
+    return users.refresh_users(read_table(spark, data, "users_export"), open_warehouse(spark, data)).rows
 
 
 def sync_dimensions(spark: SparkSession, data: Data) -> DataFrame:
     """Derive courses, activities, classes and enrolments from the log, store them and list them."""
-    log = read_table(spark, data, "access_log")
-    return dimensions.stacked(dimensions.refresh_dimensions(log, open_warehouse(spark, data)))
+    log, warehouse = read_table(spark, data, "access_log"), open_warehouse(spark, data)
+    return dimensions.stacked({name: warehouse.read(name) for name in dimensions.refresh_dimensions(log, warehouse)})
 
 
 def dimension_changes(spark: SparkSession, data: Data) -> DataFrame:
@@ -44,7 +47,7 @@ def sync_student_works(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the valid submissions into the stored works, set the others aside, and list the works."""
     export, log = read_tables(spark, data, "submissions_export", "access_log")
     warehouse = open_warehouse(spark, data)
-    return submissions.refresh_student_works(export, dimensions.merge_dimensions(log, warehouse), warehouse)
+    return submissions.refresh_student_works(export, dimensions.merge_dimensions(log, warehouse), warehouse).rows
 
 
 def rejected_submissions(spark: SparkSession, data: Data) -> DataFrame:
@@ -83,6 +86,20 @@ def activity_name_history(spark: SparkSession, data: Data) -> DataFrame:
     return name_history.activity_name_history(read_table(spark, data, "access_log"))
 
 
+def sync_log(
+    spark: SparkSession, data: Data, *, export_no: int | None = None, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Store a log export by day, in place of the days from `start` until before `end`, and count each day's records.
+
+    By default it gets the next number and replaces everything. From then on all jobs read the stored log.
+    """
+    data = with_warehouse(spark, data)
+    log = StoredLog(spark, data.warehouse)
+    export = Export(log.next_number() if export_no is None else export_no, start, end)
+    log.add(read_table(spark, replace(data, warehouse=None), "access_log"), export)
+    return log.read().groupBy(ENTERED_DATE, "export_no").agg(F.count("*").alias("records"))
+
+
 def export_date_range(
     spark: SparkSession,
     data: Data,
@@ -91,8 +108,12 @@ def export_date_range(
     end: str | None = "2021-11-12",
     export_dir: str | None = None,
 ) -> DataFrame:
-    """Write the log rows from `start` until before `end` as an export and return them."""
-    rows = date_range.in_date_range(read_table(spark, data, "access_log"), start, end)
+    """Write the log rows from `start` until before `end` as an export and return them.
+
+    Of a log that is kept by day, such as the stored one, only those days' files are opened.
+    """
+    log = read_table(spark, data, "access_log", date_range.days_in_range(start, end))
+    rows = date_range.in_date_range(log, start, end)
     return date_range.write_export(rows, export_dir or scratch_folder(spark, "log-export"))
 
 

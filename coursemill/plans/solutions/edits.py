@@ -7,6 +7,7 @@ from coursemill.operators.joins import lookup
 from coursemill.operators.latest import greatest_per_key
 from coursemill.operators.merge import INSERTED, UNCHANGED, UPDATED, new_rows
 from coursemill.operators.ranking import number_rows
+from coursemill.sources.warehouse import Warehouse, store_changes
 
 SOLUTION_FORM = "solution"
 
@@ -15,7 +16,7 @@ def upsert_solutions(solutions: DataFrame, posts: DataFrame) -> DataFrame:
     """The solutions after the last edit of each activity has replaced the text of all its solutions.
 
     An activity without a solution gets one, under the next id. `previous_id` is null for those rows, and `action`
-    says what happened to each row.
+    says what happened to each row. `is_same` marks the rows that are as they were, even if an edit repeated the text.
     """
     posts = posts.where((F.col("form_name") == SOLUTION_FORM) & F.col("activity_id").isNotNull())
     edits = greatest_per_key(posts, ["activity_id"], ["posted_at", "post_id", "post_text"])
@@ -27,10 +28,17 @@ def upsert_solutions(solutions: DataFrame, posts: DataFrame) -> DataFrame:
         "activity_id",
         F.when(is_edited, F.col("edit.post_text")).otherwise(F.col("post_text")).alias("post_text"),
         F.when(is_edited, UPDATED).otherwise(UNCHANGED).alias("action"),
+        (~is_edited | F.col("edit.post_text").eqNullSafe(F.col("post_text"))).alias("is_same"),
     )
     first_ones = new_rows(solutions.select("activity_id").distinct(), edits, ["activity_id"])
     action = F.lit(INSERTED).alias("action")
     numbered = number_rows(first_ones.select("*", action), ["action"], ["activity_id"], sized_by=posts.select(action))
     highest_id = solutions.agg(F.greatest(F.max("solution_id"), F.lit(0))).scalar()
     added = numbered.select((highest_id + F.col("place")).alias("solution_id"), "activity_id", "post_text", "action")
-    return kept.unionByName(added, allowMissingColumns=True)
+    return kept.unionByName(added.withColumn("is_same", F.lit(False)), allowMissingColumns=True)
+
+
+def store_edits(posts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write the solutions that the posts add or change, and return `upsert_solutions` for all solutions."""
+    solutions = warehouse.table("solutions")
+    return store_changes(solutions, upsert_solutions(solutions.read(), posts), ~F.col("is_same")).rows.drop("is_same")

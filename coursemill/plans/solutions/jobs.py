@@ -6,21 +6,18 @@ from coursemill.plans.refresh.dimensions import read_dimensions
 from coursemill.plans.solutions import audit, edits, published, self_checks
 from coursemill.schemas import WORK
 from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables
-from coursemill.sources.warehouse import store
 
 
 def apply_self_checks(spark: SparkSession, data: Data) -> DataFrame:
     """Store the posted self-check answers on the works they belong to and list every work's answer."""
-    works = open_warehouse(spark, data).table("student_works")
     posts, users = read_tables(spark, data, "form_posts", "users")
-    written = store(works, self_checks.apply_self_checks(works.read(), posts, users))
-    return written.select(*WORK, "self_check", "self_check_time", "applied")
+    works = self_checks.store_self_checks(posts, users, open_warehouse(spark, data))
+    return works.select(*WORK, "self_check", "self_check_time", "applied")
 
 
 def upsert_solutions(spark: SparkSession, data: Data) -> DataFrame:
     """Store the posted solution edits and list every solution with what happened to it."""
-    solutions = open_warehouse(spark, data).table("solutions")
-    return store(solutions, edits.upsert_solutions(solutions.read(), read_table(spark, data, "form_posts")))
+    return edits.store_edits(read_table(spark, data, "form_posts"), open_warehouse(spark, data))
 
 
 def solution_details(spark: SparkSession, data: Data) -> DataFrame:

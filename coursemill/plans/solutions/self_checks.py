@@ -7,9 +7,11 @@ from coursemill.functions.text import is_not_blank
 from coursemill.functions.times import whole_seconds
 from coursemill.operators.joins import lookup
 from coursemill.operators.latest import greatest_per_key
+from coursemill.operators.merge import UNCHANGED, UPDATED
 from coursemill.plans.people.accounts import admin_flags, user_ids_by_name
 from coursemill.plans.solutions.published import solution_details
 from coursemill.schemas import WORK
+from coursemill.sources.warehouse import Warehouse, store_changes
 
 SELF_CHECK_FORM = "self_check"
 # The answers that the form offers; the first is preselected.
@@ -27,16 +29,25 @@ def with_sender(answers: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(answers, user_ids_by_name(users), "user_name", "inner").select(*WORK, "choice", "posted_at")
 
 
-def apply_self_checks(works: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
-    """The works with the posted answers filled in, marked by `applied`. Posts for no stored work do nothing."""
+def apply_self_checks(works: DataFrame, answers: DataFrame) -> DataFrame:
+    """The works with the answers of `with_sender` filled in. Those for no stored work do nothing.
+
+    `applied` marks the works that got an answer, and `action` says whether it differs from what they had.
+    """
     applied = F.col("choice").isNotNull()
-    updates = {
+    new = {
         "self_check": F.coalesce("choice", "self_check"),
         "self_check_time": F.when(applied, whole_seconds(F.col("posted_at"))).otherwise(F.col("self_check_time")),
-        "applied": applied,
     }
-    answered = works.join(with_sender(latest_answers(posts), users), list(WORK), "left")
-    return answered.withColumns(updates).drop("choice", "posted_at")
+    action = F.when(F.struct(*new.values()) == F.struct(*new), UNCHANGED).otherwise(UPDATED)
+    with_answers = works.join(answers, list(WORK), "left")
+    return with_answers.withColumns({**new, "applied": applied, "action": action}).drop("choice", "posted_at")
+
+
+def store_self_checks(posts: DataFrame, users: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write the works whose answer the posts change, and return `apply_self_checks` for all works."""
+    works = warehouse.table("student_works")
+    return store_changes(works, works.meet(with_sender(latest_answers(posts), users), apply_self_checks)).rows
 
 
 def answered(works: DataFrame) -> DataFrame:

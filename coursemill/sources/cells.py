@@ -1,11 +1,35 @@
 """Turn the text of spreadsheet cells and CSV fields into typed columns, refusing what cannot be read."""
 
+import sys
+from collections.abc import Mapping, Sequence
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 SOURCE_FILE = "source_file"
 
+# Executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def column_positions(titles: Mapping[int, str], columns: Sequence[str], headers: Mapping[str, str] | None) -> list[int]:
+    """Where each of `columns` stands in a file, given the `titles` in its first row by position.
+
+    `headers` maps each column to its title; a file may order them freely and hold others. Without it, columns go
+    by position and the first row must be exactly as wide.
+    """
+    if headers is None:
+        width = max(titles, default=-1) + 1
+        if width != len(columns):
+            raise ValueError(f"the header has {width} columns, not {len(columns)}")
+        return list(range(width))
+    found = {title: position for position, title in reversed(titles.items())}
+    if missing := [headers[name] for name in columns if headers[name] not in found]:
+        raise ValueError(f"the header lacks {', '.join(missing)}")
+    return [found[headers[name]] for name in columns]
+
 
 def _integer(text: Column) -> Column:
     # Spreadsheets may write an integer as 12.0 or 1.2E+11. A double would lose the low bits of large ids.
@@ -31,6 +55,6 @@ def _typed(field: StructField) -> Column:
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
 
 
-def apply_schema(cells: DataFrame, schema: StructType) -> DataFrame:
+def apply_schema(cells: DataFrame, schema: StructType, *others: str) -> DataFrame:
     """Cast text columns to `schema` and keep `source_file`. An unreadable value fails the job, naming the file."""
-    return cells.select(*[_typed(field).alias(field.name) for field in schema], SOURCE_FILE)
+    return cells.select(*[_typed(field).alias(field.name) for field in schema], SOURCE_FILE, *others)

@@ -1,73 +1,72 @@
-"""Read a folder of CSV files as one table."""
+"""Read CSV files, however many and however large, as one table."""
 
+import codecs
 import csv
-from collections import defaultdict
+import re
+import sys
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from threading import Lock
+from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from coursemill.session import temporary_settings
-from coursemill.sources import files
-from coursemill.sources.cells import SOURCE_FILE, apply_schema
+from coursemill.sources.cells import column_positions
+from coursemill.sources.csv_splits import read_records
 
-# Quotes are doubled rather than escaped, and a quoted field may span lines.
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
-# One character per byte. In GBK no byte of a longer character is a comma, a quote or a line break.
-_RAW_BYTES = "ISO-8859-1"
+# This extends GBK, and also has the characters that programs put into files which they call GBK.
+_CHINESE = "gb18030"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# Tables are opened side by side, and the setting that allows GBK belongs to the whole session.
-_CHARSET_SETTING_LOCK = Lock()
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# Executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_csv_files(
-    spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str], encoding: str = "UTF-8"
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    headers: Mapping[str, str] | None,
+    encoding: str | None = None,
 ) -> DataFrame:
-    """The records of every CSV file under `path`, each with its `source_file`. Empty fields are null.
+    """The records of every file under `paths`, each with its `source_file`. Empty fields are null.
 
-    Columns are picked by header, or come from folder names such as `course_id=7`. Each file may order its columns
-    and end its lines in its own way. A missing header and an unreadable value both fail the job.
+    Columns are found as `column_positions` says, or come from folder names such as `course_id=7`. Each file may
+    order its columns and end its lines in its own way. Without an `encoding`, each is taken as UTF-8 if all of it
+    is valid as that, and otherwise as GBK. A missing header, a record of the wrong width and an unreadable value
+    fail at once, and name the file.
     """
-    text_columns = [field.name for field in schema if field.dataType == StringType()]
-    read_as = encoding if encoding.upper().startswith("UTF-") else _RAW_BYTES
-
-    def read_alike(header_line: bytes, paths: list[str]) -> DataFrame:
-        titles = next(csv.reader(header_line.decode(encoding, "replace").lstrip(_BYTE_ORDER_MARK).splitlines()), [])
-        by_position = StructType([StructField(f"_{position}", StringType()) for position in range(len(titles))])
-        # Left to detect the line ending, Spark would also rewrite it inside quoted text.
-        ending = None if not text_columns else "\r\n" if b"\r" in header_line else "\n"
-        reader = spark.read if paths == [path] else spark.read.option("basePath", path)
-        fields = reader.csv(paths, by_position, encoding=read_as, lineSep=ending, mode="FAILFAST", **_DIALECT)
-
-        from_folders = fields.columns[len(titles) :]
-        columns = dict(reversed([*zip(titles + from_folders, fields.columns)]))
-        if missing := [headers[name] for name in schema.names if headers[name] not in columns]:
-            raise ValueError(f"cannot read {paths[0]}: the header lacks {', '.join(missing)}")
-        picked = [F.col(columns[headers[name]]).cast("string").alias(name) for name in schema.names]
-        return fields.select(*picked, F.col("_metadata.file_path").alias(SOURCE_FILE))
-
-    cells = reduce(DataFrame.union, [read_alike(*group) for group in _by_header_line(spark, path).items()])
-    return apply_schema(cells if read_as == encoding else _decoded(cells, text_columns, encoding), schema)
+    encoding = encoding and codecs.lookup(encoding).name
+    if encoding and b'",\n'.decode(encoding, "replace") != '",\n':
+        raise ValueError(f"CSV files in {encoding} cannot be split into lines")
+    parse = partial(_parse, schema.names, headers, _CHINESE if encoding == "gbk" else encoding)
+    return read_records(spark, paths, schema, parse)
 
 
-def _by_header_line(spark: SparkSession, path: str) -> dict[bytes, list[str]]:
-    """The files under `path` by their first line, or just `path` if they all begin alike. Empty files have none."""
-    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    numbered = lines.select("_metadata.file_path", F.col("value").cast("binary"), F.monotonically_increasing_id())
-    groups = defaultdict(list)
-    for file, line in numbered.toDF("file", "line", "number").groupBy("file").agg(F.min_by("line", "number")).collect():
-        groups[bytes(line)].append(files.as_pattern(file))
-    return groups if len(groups) > 1 else {next(iter(groups), b""): [path]}
+def _parse(
+    columns: list[str], headers: Mapping[str, str] | None, encoding: str | None, split: dict, records: bytes
+) -> dict[str, pa.Array]:
+    encoding = encoding or ("utf-8" if split["is_utf8"] else _CHINESE)
+    titles = next(csv.reader([split["header"].decode(encoding, "replace").lstrip(_BYTE_ORDER_MARK)]))
+    folders = dict(re.findall(r"/(\w+)=([^/]*)(?=/)", unquote(split["file"])))
+    from_folders = [name for name in columns if headers and name in folders and headers[name] not in titles]
+    in_file = [name for name in columns if name not in from_folders]
+    wanted = [str(position) for position in column_positions(dict(enumerate(titles)), in_file, headers)]
 
-
-def _decoded(cells: DataFrame, columns: Sequence[str], encoding: str) -> DataFrame:
-    """Decode fields that were read as raw bytes.
-
-    Spark allows encodings such as GBK only under a legacy setting. Its CSV reader would need that for as long as
-    the result is in use, whereas `decode` needs it only while the expression is built.
-    """
-    with _CHARSET_SETTING_LOCK, temporary_settings(cells.sparkSession, {"spark.sql.legacy.javaCharsets": "true"}):
-        return cells.withColumns({name: F.decode(F.encode(name, _RAW_BYTES), encoding) for name in columns})
+    text = (records if encoding == "utf-8" else records.decode(encoding).encode()) or b"\n"
+    as_text = {"column_types": dict.fromkeys(wanted, pa.string()), "null_values": [""], "strings_can_be_null": True}
+    fields = arrow_csv.read_csv(
+        pa.BufferReader(text),
+        arrow_csv.ReadOptions(column_names=list(map(str, range(len(titles)))), use_threads=False, block_size=len(text)),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(include_columns=wanted, **as_text),
+    )
+    constants = {name: None if folders[name] == _NULL_FOLDER else folders[name] for name in from_folders}
+    return {
+        **{name: column.combine_chunks() for name, column in zip(in_file, fields.columns)},
+        **{name: pa.repeat(pa.scalar(value, pa.string()), len(fields)) for name, value in constants.items()},
+    }

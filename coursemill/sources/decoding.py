@@ -1,25 +1,23 @@
-"""Turn whole files, XLSX workbooks or CSV, into one table.
+"""Turn XLSX workbooks into one table.
 
 A workbook cannot be split, but the format limits a sheet to about a million rows, so a file is a bounded
 unit of work. Spark spreads the files over tasks, the tasks stream out text cells, and Spark types them.
-CSV files come this way only in a stream, where Spark's own reader could not follow each file's header.
 """
 
-import csv
 import sys
 from collections.abc import Callable, Collection, Iterator, Mapping
 from decimal import Decimal
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from coursemill.sources import sheet
-from coursemill.sources.cells import SOURCE_FILE, apply_schema
+from coursemill.sources.cells import SOURCE_FILE, apply_schema, column_positions
 from coursemill.sources.sheet import FirstSheet
 
 ROWS_PER_BATCH = 10_000
@@ -37,7 +35,7 @@ def file_pattern(*endings: str) -> str:
     return "[!~]*.{" + ",".join([*endings, *map(str.upper, endings)]) + "}"
 
 
-def decode_files(
+def decode_workbooks(
     binary_files: DataFrame,
     schema: StructType,
     headers: Mapping[str, str] | None = None,
@@ -45,30 +43,17 @@ def decode_files(
 ) -> DataFrame:
     """The data rows of each `binaryFile` row, with their `source_file`. Empty cells are null.
 
-    `headers` maps each column to its title in the first row; files may order them freely and hold others. Without
-    it, columns go by position and the first row must be exactly as wide as `schema`. A column can also come from
-    folder names such as `class_id=7`. Of a workbook the first sheet is read, and its numeric cells in
-    `time_columns` are dates. A CSV file is in UTF-8 or else GBK. A file that does not fit fails the job.
+    The first sheet is read, and its numeric cells in `time_columns` are dates. Columns are found as `column_positions`
+    says, or come from folder names such as `class_id=7`. A file that does not fit fails the job.
     """
     per_file = [SOURCE_FILE, *[name for name in schema.names if name in binary_files.columns]]
     in_file = [name for name in schema.names if name not in per_file]
     texts = [name for name in in_file if schema[name].dataType == StringType()]
     kinds = [_TIME if name in time_columns else _TEXT if name in texts else _NUMBER for name in in_file]
-
-    def locate(title_row: dict[int, str]) -> list[int]:
-        if headers is None:
-            width = max(title_row, default=-1) + 1
-            if width != len(in_file):
-                raise ValueError(f"the header has {width} columns, not {len(in_file)}")
-            return list(range(width))
-        found = {title: position for position, title in reversed(title_row.items())}
-        if missing := [headers[name] for name in in_file if headers[name] not in found]:
-            raise ValueError(f"the header lacks {', '.join(missing)}")
-        return [found[headers[name]] for name in in_file]
+    locate = partial(column_positions, columns=in_file, headers=headers)
 
     def decode(content: bytes, file_values: list[pa.Scalar]) -> Iterator[pa.RecordBatch]:
-        is_csv = file_values[0].as_py().lower().endswith(".csv")
-        for columns in _csv_columns(content, locate) if is_csv else _sheet_columns(content, locate, kinds):
+        for columns in _sheet_columns(content, locate, kinds):
             constants = [pa.repeat(value, len(columns[0])) for value in file_values]
             yield pa.record_batch(constants + columns, per_file + in_file)
 
@@ -108,23 +93,3 @@ def _sheet_columns(content: bytes, locate: Locate, kinds: list[str]) -> Iterator
 def _as_typed(number: bytes) -> str:
     """A number as a person would have typed it: 2.02E+3 and 2020.0 are both 2020."""
     return f"{Decimal(number.decode()).normalize():f}"
-
-
-def _csv_columns(content: bytes, locate: Locate) -> Iterator[list[pa.Array]]:
-    try:
-        content.decode()
-    except UnicodeDecodeError:
-        content = content.decode("gb18030").encode()
-    title_line, _, records = content.partition(b"\n")
-    titles = next(csv.reader([title_line.decode("utf-8-sig")]))
-    names = [str(position) for position in range(len(titles))]
-    wanted = [names[position] for position in locate(dict(enumerate(titles)))]
-    if records:
-        as_text = {"column_types": dict.fromkeys(wanted, pa.string()), "null_values": [""], "strings_can_be_null": True}
-        batches = arrow_csv.open_csv(
-            pa.BufferReader(records),
-            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=16 << 20),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(include_columns=wanted, **as_text),
-        )
-        yield from (batch.columns for batch in batches)

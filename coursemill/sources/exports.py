@@ -1,16 +1,17 @@
 """Load the platform's exports and the hand-kept course files in the formats they come in."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursemill import schemas
 from coursemill.operators.unions import stack
 from coursemill.sources.cells import SOURCE_FILE
 from coursemill.sources.csv_files import read_csv_files
-from coursemill.sources.decoding import decode_files, file_pattern
+from coursemill.sources.decoding import decode_workbooks, file_pattern
 
 # The column titles in the files; any other column goes by its own name. The user export has no titles to rely
 # on and is read by position.
@@ -50,22 +51,31 @@ def headers(table: str) -> dict[str, str]:
     return {name: titles.get(name, name) for name in schemas.TABLES[table].names}
 
 
-def rows_of_files(binary_files: DataFrame, table: str) -> DataFrame:
-    """The rows of `table`, each with its `source_file`, from a batch or a stream of binary files."""
-    titles = None if table == "users_export" else headers(table)
-    return decode_files(binary_files, schemas.TABLES[table], titles, TIME_COLUMNS)
+def schema_of(table: str, columns: Sequence[str] = ()) -> StructType:
+    """The declared `columns` of `table`, by default all."""
+    return StructType([schemas.TABLES[table][name] for name in columns or schemas.TABLES[table].names])
+
+
+def rows_of_workbooks(binary_files: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The rows of `table`, each with its `source_file`, from a batch or a stream of workbooks."""
+    return decode_workbooks(binary_files, schema_of(table, columns), _exported_titles(table), TIME_COLUMNS)
+
+
+def rows_of_csv_files(spark: SparkSession, table: str, paths: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """The rows of `table`, each with its `source_file`, from exports of which each is in UTF-8 or else in GBK."""
+    return read_csv_files(spark, paths, schema_of(table, columns), _exported_titles(table))
 
 
 def load_workbooks(spark: SparkSession, table: str, path: str) -> DataFrame:
     """The rows of `table` from a workbook or a folder of workbooks."""
     workbooks = spark.read.format("binaryFile").option("pathGlobFilter", file_pattern("xlsx")).load(path)
-    return rows_of_files(workbooks, table).drop(SOURCE_FILE)
+    return rows_of_workbooks(workbooks, table).drop(SOURCE_FILE)
 
 
 def load_csv(spark: SparkSession, table: str, path: str, encoding: str | None = None) -> DataFrame:
     """The rows of `table` from a CSV file or a folder of CSV files, by default in the table's usual encoding."""
     encoding = encoding or CSV_ENCODINGS.get(table, "UTF-8")
-    return read_csv_files(spark, path, schemas.TABLES[table], headers(table), encoding).drop(SOURCE_FILE)
+    return read_csv_files(spark, [path], schemas.TABLES[table], headers(table), encoding).drop(SOURCE_FILE)
 
 
 def load_user_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -83,3 +93,7 @@ def load_course_files(spark: SparkSession, syllabus_path: str, video_lengths_pat
     """The syllabus (GBK) and video length (UTF-8) files as one listing, marked by `file_kind`."""
     paths = {"syllabus": syllabus_path, "video_lengths": video_lengths_path}
     return stack({table: load_csv(spark, table, path) for table, path in paths.items()}, "file_kind")
+
+
+def _exported_titles(table: str) -> dict[str, str] | None:
+    return None if table == "users_export" else headers(table)

@@ -1,7 +1,6 @@
 """The few file operations the jobs need, on whichever file system Spark reads a path from."""
 
 import re
-from collections.abc import Iterable
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -18,18 +17,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def as_pattern(uri: str) -> str:
     """The path by which Spark's readers find exactly the file that Spark reported under `uri`."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
-def move(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
-    """Move the named entries of one folder to another, one after the other."""
-    for name in names:
-        file_system, new_path = _resolve(spark, f"{target}/{name}")
-        file_system.mkdirs(new_path.getParent())
-        if not file_system.rename(_resolve(spark, f"{source}/{name}")[1], new_path):
-            raise OSError(f"cannot move {name} from {source} to {target}")
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, old_path = _resolve(spark, source)
+    if not file_system.rename(old_path, _resolve(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def remove(spark: SparkSession, path: str) -> None:
@@ -43,4 +50,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # The paths cross from the JVM as one text, since each call costs more than listing an entry does.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(hadoop_path))
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)

@@ -3,10 +3,11 @@
 Spark would fill such a column with nulls, which a merge would then store. Here it fills in a marker instead.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -21,33 +22,44 @@ _MARKERS = {
 }
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet table. A file without one of them raises ValueError at once."""
-    found = spark.read.parquet(path)
-    paths = found.inputFiles()
-    if len(paths) > 1:
-        fault = _incomplete_files(spark, path, schema).first()
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType, folders: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The declared columns of a Parquet table. A file without one of them raises ValueError at once.
+
+    `folders` has filters by column. Those that the table is partitioned by decide which files are opened at all.
+    """
+
+    def scan(columns: StructType) -> DataFrame:
+        rows = spark.read.schema(columns).parquet(path)
+        filters = [wanted for name, wanted in (folders or {}).items() if name in rows.columns]
+        return reduce(DataFrame.where, filters, rows)
+
+    table = scan(schema)
+    if len(table.inputFiles()) > 1:
+        fault = _incomplete_files(scan(_marking(schema)), schema).first()
     else:
-        fault = path, [name for name in schema.names if name not in found.columns]
+        present = spark.read.parquet(path).columns
+        fault = path, [name for name in schema.names if name not in present]
     if fault and fault[1]:
         raise ValueError(f"{fault[0]} lacks the columns {', '.join(fault[1])}")
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    return table.selectExpr(*schema.names)
 
 
-def stream_parquet(reader: DataStreamReader, path: str, schema: StructType) -> DataFrame:
-    """The arriving rows, each with its `source_file`. A batch fails if it uses a column that a file lacks."""
+def checked_parquet(reader: DataFrameReader | DataStreamReader, schema: StructType, *paths: str) -> DataFrame:
+    """The rows, each with its `source_file`. A job or a batch fails if it uses a column that a file lacks."""
     source_file = F.col("_metadata.file_path")
 
     def checked(field: StructField) -> Column:
         complaint = F.concat(source_file, F.lit(f" lacks the column {field.name}"))
         return F.when(_is_absent(field), F.raise_error(complaint)).otherwise(F.col(field.name)).alias(field.name)
 
-    return reader.schema(_marking(schema)).parquet(path).select(*map(checked, schema), source_file.alias(SOURCE_FILE))
+    rows = reader.schema(_marking(schema)).parquet(*paths)
+    return rows.select(*map(checked, schema), source_file.alias(SOURCE_FILE))
 
 
-def _incomplete_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _incomplete_files(rows: DataFrame, schema: StructType) -> DataFrame:
     """Each such file with the columns that it lacks. The tasks rule out a sound file by its footer alone."""
-    rows = spark.read.schema(_marking(schema)).parquet(path)
     absent = F.array_compact(F.array(*[F.when(_is_absent(field), field.name) for field in schema]))
     # Spark does not hold times against the statistics, so they must not share a filter with the other columns.
     times = [field for field in schema if field.dataType == TimestampNTZType()]

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from coursemill.sources import files
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,7 +26,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under `spark.checkpoint.dir`, in a folder that holds only this application's files."""
-    return f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    parent = _SCOPE.get() or f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -36,6 +40,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         files.remove(spark, folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """For a step that ends by storing its result: every `scratch_folder` that it takes is removed afterwards."""
+    with temporary_folder(spark, "step") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and continue from the written copy.
 

@@ -1,34 +1,31 @@
 """Parquet tables that can be changed safely without overwriting anything.
 
-Parquet has no MERGE, and overwriting a folder destroys the only good copy if the job stops halfway. So every
-write goes to a new numbered folder, which counts once Spark has put its `_SUCCESS` marker there:
-
-    00000001-snapshot          the whole table
-    00000002-changes-batch7    only the rows that one micro-batch touched
-
-The table is its newest snapshot with the later changes applied. One job writes to a table at a time.
+Parquet has no MERGE, and overwriting a folder destroys the only good copy if the job stops halfway. So every write
+goes to a new folder, and the table is its newest snapshot with the later changes applied. One job writes at a time.
 """
 
 import logging
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from coursemill.operators.joins import lookup
 from coursemill.operators.latest import greatest_per_key
 from coursemill.operators.merge import new_rows
-from coursemill.sources import class_ranges, files
+from coursemill.operators.unions import no_rows
+from coursemill.sources import files
+from coursemill.sources.layouts import Layout
+from coursemill.sources.versions import CHANGES, FOLDED, SNAPSHOT, Version, Versions
 
 logger = logging.getLogger(__name__)
 
 REMOVED = "removed"
 _VERSION = "_version"
-_SNAPSHOT = "snapshot"
-_FOLDER_NAME = re.compile(r"\d{8}-(snapshot|changes-.+)")
+_BOOKKEEPING = (StructField(_VERSION, LongType()), StructField(REMOVED, BooleanType()))
 
 
 @dataclass(frozen=True)
@@ -37,7 +34,7 @@ class StoredTable:
 
     A change replaces the row with its `key`, or deletes it if its optional column `removed` is true. In an
     `additive` table it is added to that row instead, and a row that falls to all zeros is gone. Without a key,
-    changes are appended. With `by_class` the folders are partitioned by range of `class_id`.
+    changes are appended. A key by which the `layout` deals the rows into buckets must not hold nulls.
     """
 
     spark: SparkSession
@@ -46,36 +43,50 @@ class StoredTable:
     key: Sequence[str] = ()
     initial: DataFrame | None = None
     additive: bool = False
-    by_class: bool = False
-    max_change_sets: int = 16
+    layout: Layout = Layout()
+    max_change_sets: int | None = 16
+
+    @property
+    def versions(self) -> Versions:
+        return Versions(self.spark, self.path)
 
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows, or those just `before` the changes with that tag.
 
-        With `matching`, which holds some of the columns, only the rows that agree with it are merged.
+        With `matching`, which holds some of the columns, only the rows that agree with it are read and merged.
         """
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return lookup(rows, matching, matching.columns, "left_semi", match_nulls=True)
-
-        snapshot, change_sets = self._current_folders(before)
-        is_pruned = self.by_class and matching is not None and (snapshot or change_sets)
-        load = class_ranges.pruning_loader(matching) if is_pruned else DataFrameReader.parquet
-        base = self._scan(self.schema, snapshot, load=load) if snapshot else self._starting_rows()
-        if not change_sets:
-            return narrowed(base)
-        if self.key and not self.additive:
-            bookkeeping = [StructField(_VERSION, LongType()), StructField(REMOVED, BooleanType())]
-            changes = self._scan(StructType([*self.schema, *bookkeeping]), *change_sets, load=load)
-            return self._overlaid(narrowed(base), narrowed(changes))
-        rows = narrowed(base.union(self._scan(self.schema, *change_sets, load=load)))
-        return self._summed(rows) if self.additive else rows
+        current = self.versions.current(before)
+        snapshot = current.pop() if current and current[-1].kind == SNAPSHOT else None
+        parts = [self._whole(snapshot), self._changes_in(current)] if current else [self._whole(snapshot)]
+        if matching is not None:
+            near = self.layout.may_match(matching) if snapshot or current else F.lit(True)
+            parts = [lookup(part.where(near), matching, matching.columns, "left_semi", True) for part in parts]
+        if not current:
+            return parts[0]
+        base, changes = parts
+        if self.additive or not self.key:
+            return self._settled(base.union(changes))
+        if matching is None and self._is_bucketed_by_key(snapshot):
+            kept = base.join(snapshot.buckets.align(changes), list(self.key), "left_anti").select(*self.schema.names)
+            return kept.unionByName(self._surviving(changes))
+        return new_rows(changes, base, self.key).unionByName(self._surviving(changes))
+
+    def meet(self, rows: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """The result of `join(self.read(), rows)`, for a join by the key. A snapshot in buckets is not shuffled."""
+        *later, oldest = self.versions.current() or [None]
+        if not self._is_bucketed_by_key(oldest):
+            return join(self.read(), rows)
+        base, rows, key = self._whole(oldest), oldest.buckets.align(rows), list(self.key)
+        if not later:
+            return join(base, rows)
+        # A union of the snapshot and the changes would lose the buckets, so each meets its own share of the rows.
+        changes = oldest.buckets.align(self._changes_in(later))
+        untouched = join(base.join(changes, key, "left_anti"), rows.join(changes, key, "left_anti"))
+        return untouched.unionByName(join(self._surviving(changes), rows.join(changes, key, "left_semi")))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the whole table and return them as written, undeclared columns included."""
-        return self._write(rows, f"{self._next_version():08d}-{_SNAPSHOT}")
+        return self.scan([self._write(rows, SNAPSHOT)], rows.schema)
 
     def store_initial(self) -> None:
         """Write `initial` unless the table is written already, so that changes have a fixed base."""
@@ -83,90 +94,77 @@ class StoredTable:
             self.replace(self.read())
 
     def apply(self, changes: DataFrame, tag: str) -> DataFrame:
-        """Store `changes`, at most once per `tag`, and return what is stored under it.
-
-        The cost follows the size of `changes`, except that every `max_change_sets` calls the table is folded into
-        a new snapshot.
-        """
-        if self.has(tag):
-            return self.changes(tag, changes.schema)
-        version = self._next_version()
-        numbered = changes.withColumn(_VERSION, F.lit(version).cast("long"))
-        written = self._write(numbered, f"{version:08d}-changes-{tag}")
-        if len(self._current_folders()[1]) >= self.max_change_sets:
-            self.replace(self.read())
-        return written.drop(_VERSION)
+        """Store `changes`, at most once per `tag`, and return what is stored under it."""
+        version = self.versions.tagged(tag) or self._write(changes, CHANGES, tag)
+        current = self.versions.current() if self.max_change_sets else []
+        if current and sum(one.kind != SNAPSHOT for one in current) >= self.max_change_sets:
+            self._fold(current)
+        return self.scan([version], changes.schema)
 
     def is_written(self) -> bool:
         """Whether anything has been stored."""
-        return any(map(self._is_complete, self._newest_first()))
+        return bool(self.versions.current())
 
     def has(self, tag: str) -> bool:
         """Whether changes were stored under `tag`."""
-        return self._tagged_folder(tag) is not None
+        return self.versions.tagged(tag) is not None
 
-    def changes(self, tag: str, schema: StructType | None = None) -> DataFrame:
+    def changes(self, tag: str) -> DataFrame:
         """The changes stored under `tag`."""
-        return self._scan(schema or self.schema, self._tagged_folder(tag))
+        return self.scan([self.versions.tagged(tag)], self.schema)
 
-    def last_tag(self) -> str | None:
-        """The tag of the newest changes, if there are any."""
-        names = (name for name in self._newest_first() if "-changes-" in name and self._is_complete(name))
-        return next((name.split("-changes-", 1)[1] for name in names), None)
+    def last_tag(self, prefix: str = "") -> str | None:
+        """The newest tag with this prefix, if there is one."""
+        return next((version.tag for version in self.versions.change_sets(prefix)), None)
 
     def snapshot_path(self) -> str | None:
         """The folder of the newest snapshot, for tools that read plain Parquet."""
-        snapshot, _ = self._current_folders()
-        return snapshot and f"{self.path}/{snapshot}"
-
-    def _starting_rows(self) -> DataFrame:
-        if self.initial is not None:
-            return self.initial.selectExpr(*self.schema.names)
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
-
-    def _values(self) -> list[str]:
-        return [name for name in self.schema.names if name not in self.key]
-
-    def _overlaid(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = greatest_per_key(changes, self.key, [_VERSION, REMOVED, *self._values()])
-        changed = newest.where(~F.col(REMOVED).eqNullSafe(True)).drop(_VERSION, REMOVED)
-        return new_rows(changes, base, self.key).unionByName(changed)
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*self.key).sum(*self._values()).toDF(*self.key, *self._values())
-        return sums.where(" OR ".join(f"{name} <> 0" for name in self._values())).selectExpr(*self.schema.names)
-
-    def _newest_first(self) -> list[str]:
-        return [name for name in reversed(files.list_names(self.spark, self.path)) if _FOLDER_NAME.fullmatch(name)]
-
-    def _is_complete(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
-
-    def _next_version(self) -> int:
-        names = self._newest_first()
-        return int(names[0].partition("-")[0]) + 1 if names else 1
-
-    def _current_folders(self, before: str | None = None) -> tuple[str | None, list[str]]:
-        names, change_sets = self._newest_first(), []
-        if before is not None:
-            names = names[names.index(self._tagged_folder(before)) + 1 :]
-        for name in filter(self._is_complete, names):
-            if name.partition("-")[2] == _SNAPSHOT:
-                return name, change_sets
-            change_sets.append(name)
-        return None, change_sets
-
-    def _tagged_folder(self, tag: str) -> str | None:
-        names = (name for name in self._newest_first() if name.partition("-")[2] == f"changes-{tag}")
-        return next(filter(self._is_complete, names), None)
-
-    def _scan(self, schema: StructType, *names: str, load: Callable = DataFrameReader.parquet) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return load(reader, *[f"{self.path}/{name}" for name in names])
-
-    def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        writer = class_ranges.partitioned_writer(rows) if self.by_class else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
-        logger.info("wrote %s/%s", self.path, name)
-        return self._scan(rows.schema, name)
+        return next((version.folder for version in self.versions.current() if version.kind == SNAPSHOT), None)
+
+    def scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
+        """The rows in these folders, unmerged."""
+        bucketed = [version for version in versions if version.buckets and version.buckets.count > 1]
+        parts = [version.buckets.read(self.spark, version.folder, schema) for version in bucketed]
+        if plain := [version.folder for version in versions if version not in bucketed]:
+            parts.append(self.spark.read.schema(schema).parquet(*plain, recursiveFileLookup=True))
+        return reduce(DataFrame.union, parts)
+
+    def _fold(self, current: list[Version]) -> None:
+        """Merge the newest folders, up to one over twice their size. So small changes never rewrite a large table."""
+        sizes = [files.size(self.spark, version.folder) for version in current]
+        count = next((count for count in range(2, len(sizes)) if sizes[count] > 2 * sum(sizes[:count])), len(sizes))
+        if count == len(current):
+            self.replace(self.read())
+        else:
+            self._write(self._settled(self._changes_in(current[:count])), FOLDED, str(current[count - 1].since))
+
+    def _whole(self, snapshot: Version | None) -> DataFrame:
+        if snapshot:
+            return self.scan([snapshot], self.schema)
+        return no_rows(self.spark, self.schema) if self.initial is None else self.initial.select(*self.schema.names)
+
+    def _changes_in(self, versions: list[Version]) -> DataFrame:
+        overwrites = self.key and not self.additive
+        return self.scan(versions, StructType([*self.schema, *_BOOKKEEPING]) if overwrites else self.schema)
+
+    def _settled(self, changes: DataFrame) -> DataFrame:
+        """At most one row per key, with the same effect as all of them."""
+        values = [name for name in self.schema.names if name not in self.key]
+        if self.additive:
+            sums = changes.groupBy(*self.key).sum(*values).toDF(*self.key, *values)
+            return sums.where(" OR ".join(f"{name} <> 0" for name in values)).selectExpr(*self.schema.names)
+        return greatest_per_key(changes, self.key, [_VERSION, REMOVED, *values]) if self.key else changes
+
+    def _surviving(self, changes: DataFrame) -> DataFrame:
+        return self._settled(changes).where(~F.col(REMOVED).eqNullSafe(True)).drop(_VERSION, REMOVED)
+
+    def _is_bucketed_by_key(self, version: Version | None) -> bool:
+        buckets = version and version.kind == SNAPSHOT and version.buckets
+        return bool(buckets) and buckets.columns == tuple(self.key)
+
+    def _write(self, rows: DataFrame, kind: str, tag: str = "") -> Version:
+        version = self.versions.new(kind, tag, self.layout.buckets(rows, self.key if kind == SNAPSHOT else ()))
+        numbered = rows.withColumn(_VERSION, F.lit(version.number).cast("long")) if kind == CHANGES else rows
+        self.layout.write(numbered, version.folder, version.buckets)
+        logger.info("wrote %s", version.folder)
+        return version

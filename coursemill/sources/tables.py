@@ -1,16 +1,18 @@
 """Find the tables that a job needs, in whichever format they are kept, and read them with their schemas."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursemill import schemas
 from coursemill.session import run_together
 from coursemill.sources import exports, files
 from coursemill.sources.parquet_files import read_parquet
 from coursemill.sources.scratch import materialize, scratch_folder
+from coursemill.sources.stored_log import ENTERED_DATE, StoredLog
 from coursemill.sources.warehouse import Warehouse
 
 FORMATS = ("parquet", "xlsx", "csv")
@@ -41,19 +43,26 @@ class Locations:
 Data = str | Locations
 
 
-def find_table(spark: SparkSession, data: Data, name: str) -> DataFrame | None:
-    """A table from the warehouse, or else from its files; None if it is in neither."""
-    locations = _locations(data)
-    if locations.warehouse:
+def find_table(spark: SparkSession, data: Data, name: str, days: Column | None = None) -> DataFrame | None:
+    """A table from the warehouse, or else from its files; None if it is in neither.
+
+    If it is partitioned by `entered_date`, the day of entry in UTC, only the folders that pass `days` are opened.
+    """
+    locations, days = _locations(data), F.lit(True) if days is None else days
+    if locations.warehouse and name == "access_log":
+        log = StoredLog(spark, locations.warehouse)
+        if log.exports.is_written():
+            return log.read().where(days).select(*schemas.ACCESS_LOG.names)
+    elif locations.warehouse:
         stored = Warehouse(spark, locations.warehouse).table(name)
         if stored.is_written():
             return stored.read()
-    return _from_files(spark, locations, name)
+    return _from_files(spark, locations, name, {ENTERED_DATE: days})
 
 
-def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data: Data, name: str, days: Column | None = None) -> DataFrame:
     """Like `find_table`, for a table that the job cannot do without."""
-    rows = find_table(spark, data, name)
+    rows = find_table(spark, data, name, days)
     if rows is None:
         raise FileNotFoundError(f"no table {FILE_NAMES.get(name, name)} in {data}")
     return rows
@@ -64,14 +73,16 @@ def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]
     return run_together(spark, [partial(read_table, spark, data, name) for name in names])
 
 
-def open_warehouse(spark: SparkSession, data: Data) -> Warehouse:
-    """The warehouse, whose tables start from their files where there are any.
-
-    If none is named, a new one in the shared scratch folder makes the job a harmless trial run.
-    """
+def with_warehouse(spark: SparkSession, data: Data) -> Locations:
+    """If `data` names no warehouse, a new one in the shared scratch folder makes the job a harmless trial run."""
     locations = _locations(data)
-    root = locations.warehouse or scratch_folder(spark, "warehouse")
-    return Warehouse(spark, root, cache(partial(_from_files, spark, locations)))
+    return replace(locations, warehouse=locations.warehouse or scratch_folder(spark, "warehouse"))
+
+
+def open_warehouse(spark: SparkSession, data: Data) -> Warehouse:
+    """The warehouse of `with_warehouse`, whose tables start from their files where there are any."""
+    locations = with_warehouse(spark, data)
+    return Warehouse(spark, locations.warehouse, cache(partial(_from_files, spark, locations)))
 
 
 def _locations(data: Data) -> Locations:
@@ -85,7 +96,9 @@ def _path(spark: SparkSession, locations: Locations, name: str) -> str | None:
     return next((path for ending in FORMATS if files.exists(spark, path := f"{stem}.{ending}")), None)
 
 
-def _from_files(spark: SparkSession, locations: Locations, name: str) -> DataFrame | None:
+def _from_files(
+    spark: SparkSession, locations: Locations, name: str, folders: Mapping[str, Column] | None = None
+) -> DataFrame | None:
     path = _path(spark, locations, name)
     if path is None:
         return None
@@ -94,6 +107,6 @@ def _from_files(spark: SparkSession, locations: Locations, name: str) -> DataFra
         case "xlsx":
             return materialize(exports.load_workbooks(spark, name, path), name)
         case "csv":
-            return materialize(exports.load_csv(spark, name, path, locations.encodings.get(name)), name)
+            return exports.load_csv(spark, name, path, locations.encodings.get(name))
         case _:
-            return read_parquet(spark, path, schemas.TABLES[name])
+            return read_parquet(spark, path, schemas.TABLES[name], folders)

@@ -3,14 +3,17 @@
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemill import schemas
-from coursemill.operators.merge import UNCHANGED, new_rows
-from coursemill.sources.scratch import materialize, materialize_and_measure
+from coursemill.operators.merge import INSERTED, UNCHANGED, UPDATED, insert_missing, upsert
+from coursemill.sources import files
+from coursemill.sources.layouts import Layout
 from coursemill.sources.stored import StoredTable
 
 
@@ -26,41 +29,52 @@ class Warehouse:
     root: str
     starting_rows: Callable[[str], DataFrame | None] = _nothing
 
-    def table(self, name: str, by_class: bool = False) -> StoredTable:
-        """One of the tables that `schemas` declares."""
+    def table(self, name: str) -> StoredTable:
+        """One of the tables that `schemas` declares. It is bucketed by its whole key, so no bucket can be hot."""
         path, key = f"{self.root}/{name}", schemas.KEYS.get(name, ())
-        return StoredTable(self.spark, path, schemas.TABLES[name], key, self.starting_rows(name), by_class=by_class)
-
-    def own_table(
-        self,
-        name: str,
-        schema: StructType,
-        key: Sequence[str] = (),
-        initial: DataFrame | None = None,
-        additive: bool = False,
-        by_class: bool = False,
-    ) -> StoredTable:
-        """A table that belongs to one job, which gives it its shape."""
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, key, initial, additive, by_class)
+        layout = Layout(bucket_by=key, index_by=[column for column in schemas.CLASS_USER if column in key])
+        return StoredTable(self.spark, path, schemas.TABLES[name], key, self.starting_rows(name), layout=layout)
+
+    def own_table(self, name: str, schema: StructType, key: Sequence[str] = (), **options: object) -> StoredTable:
+        """A table that belongs to one job, which gives it its shape. The `options` are those of `StoredTable`."""
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, key, **options)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
 
-def store(table: StoredTable, report: DataFrame) -> DataFrame:
-    """Make `report` the whole table, and return it. Columns that the table does not declare are not stored."""
-    report = materialize(report, "report")
-    table.replace(report.select(*table.schema.names))
-    return report
+class Outcome(NamedTuple):
+    """A table after a merge: all its `rows`, each with its `action`, and how many were changed."""
+
+    rows: DataFrame
+    inserted: int
+    updated: int
+
+
+def merged_with(table: StoredTable, incoming: DataFrame, keep_previous: Sequence[str] = ()) -> DataFrame:
+    """What `table` would be after an `upsert` of `incoming`, which is moved to the stored rows. Nothing is written."""
+    merge = partial(upsert, keep_previous=keep_previous) if len(incoming.columns) > len(table.key) else insert_missing
+    return table.meet(incoming, partial(merge, keys=table.key))
+
+
+def store_changes(table: StoredTable, merged: DataFrame, is_changed: Column | None = None) -> Outcome:
+    """Make `table` what a merge with it gave, in a single write: whole at first, and later only the changed rows.
+
+    By default their `action` tells them apart. Columns that the table does not declare are not stored.
+    """
+    action, observation, tag = F.col("action"), Observation(), f"merge{uuid.uuid4().hex}"
 
+    def counted(rows: DataFrame) -> DataFrame:
+        counts = [F.count_if(action == name).alias(name) for name in (INSERTED, UPDATED)]
+        return rows.observe(observation, *counts).select(*table.schema.names)
 
-def store_changes(table: StoredTable, merged: DataFrame) -> DataFrame:
-    """Like `store` for a merge with `table`, but after the first load write only what its `action` has changed."""
     if not table.is_written():
-        return store(table, merged)
-    before, changed = table.read(), merged.where(F.col("action") != UNCHANGED)
-    changed, measured = materialize_and_measure(changed, "merged-rows", count=F.count("*"))
-    if measured["count"]:
-        table.apply(changed.select(*table.schema.names), f"merge{uuid.uuid4().hex}")
-    unchanged = new_rows(changed, before, table.key).withColumn("action", F.lit(UNCHANGED))
-    return changed.unionByName(unchanged, allowMissingColumns=True)
+        written = table.replace(counted(merged))
+    else:
+        written = table.apply(counted(merged.where(action != UNCHANGED if is_changed is None else is_changed)), tag)
+    # Spark drops a step that has no rows from the plan, and its counts with it.
+    if not written.isEmpty():
+        return Outcome(merged, **observation.get)
+    if no_changes := table.versions.tagged(tag):
+        files.remove(table.spark, no_changes.folder)
+    return Outcome(merged, 0, 0)

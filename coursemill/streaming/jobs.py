@@ -10,7 +10,7 @@ from coursemill.functions.times import PLATFORM_ZONE
 from coursemill.plans.badges.rules import DEFAULT_RULES, ScoringRules
 from coursemill.plans.refresh.dimensions import stacked
 from coursemill.sources.tables import Data, open_warehouse, read_table, read_tables
-from coursemill.streaming import activity, badges, refresh, submissions, works
+from coursemill.streaming import activity, badges, log, refresh, submissions, works
 from coursemill.streaming.landing import Landing
 
 
@@ -31,7 +31,13 @@ def stream_sync_users(spark: SparkSession, data: Data, *, landing: Landing) -> D
 
 def stream_sync_dimensions(spark: SparkSession, data: Data, *, landing: Landing) -> DataFrame:
     """Keep courses, activities, classes and enrolments current from the arriving log."""
-    return stacked(refresh.sync_dimensions(landing, open_warehouse(spark, data)))
+    dimensions, _ = refresh.sync_dimensions(landing, open_warehouse(spark, data))
+    return stacked(dimensions)
+
+
+def stream_sync_log(spark: SparkSession, data: Data, *, landing: Landing) -> DataFrame:
+    """Keep the stored log current from exports of any size, each newer one replacing the date range it covers."""
+    return log.sync_log(landing, open_warehouse(spark, data))
 
 
 def stream_learner_features(spark: SparkSession, data: Data, *, landing: Landing) -> DataFrame:

@@ -1,23 +1,35 @@
 """The folder in which export files arrive, read as streams."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coursemill import schemas
+from coursemill.session import run_together
+from coursemill.sources import exports, files
 from coursemill.sources.cells import SOURCE_FILE
 from coursemill.sources.decoding import file_pattern
-from coursemill.sources.exports import rows_of_files
-from coursemill.sources.parquet_files import stream_parquet
+from coursemill.sources.parquet_files import checked_parquet
+from coursemill.sources.scratch import materialize
+from coursemill.sources.warehouse import Warehouse
+from coursemill.streaming.runner import follow
 
 LANDING_FORMATS = ("parquet", "xlsx", "csv", "xlsx+csv")
+EXPORT_NUMBER = r"/export_no=([0-9]+)/"
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with a subfolder per table. Files are moved in once complete, at any depth, and never changed."""
+    """A folder with a subfolder per table. Files are moved in once complete, at any depth, and never changed.
+
+    A job that keeps no streaming state follows the `new_files` and has each batch of them `load`ed.
+    """
 
     folder: str
     file_format: str = "parquet"
@@ -27,22 +39,67 @@ class Landing:
         if self.file_format not in LANDING_FORMATS:
             raise ValueError(f"file_format must be one of {', '.join(LANDING_FORMATS)}")
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows of `table`, each with its `source_file`. A file that lacks a needed column fails."""
-        reader = spark.readStream.options(
+    def new_files(self, spark: SparkSession, table: str) -> DataFrame:
+        """A stream with a row for each arriving `source_file` of `table`. It opens none, so they may have any size."""
+        return self._binary_files(spark, table).select(F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+    def load(self, spark: SparkSession, table: str, uris: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+        """The rows of these files, or some of their `columns`, each with its `source_file`. They are decoded once."""
+        schema, paths = exports.schema_of(table, columns), list(map(files.as_pattern, uris))
+        if self.file_format == "parquet" or not paths:
+            return checked_parquet(spark.read.option("recursiveFileLookup", True), schema, *paths)
+
+        def decode_workbooks(workbooks: list[str]) -> DataFrame:
+            contents = spark.read.load(workbooks, "binaryFile", recursiveFileLookup=True)
+            return materialize(exports.rows_of_workbooks(contents, table, columns), "workbook-rows")
+
+        csv_files = [path for path in paths if path.lower().endswith(".csv")]
+        decoders = [
+            (partial(exports.rows_of_csv_files, spark, table, columns=columns), csv_files),
+            (decode_workbooks, sorted(set(paths) - set(csv_files))),
+        ]
+        return reduce(DataFrame.union, run_together(spark, [partial(decode, own) for decode, own in decoders if own]))
+
+    def read(self, warehouse: Warehouse, table: str) -> DataFrame:
+        """A stream of the arriving rows, each with its `source_file`. A file that lacks a needed column fails."""
+        if self.file_format == "parquet":
+            return checked_parquet(self._reader(warehouse.spark), schemas.TABLES[table], self._subfolder(table))
+        if self.file_format == "xlsx":
+            return exports.rows_of_workbooks(self._binary_files(warehouse.spark, table), table)
+        return self._by_way_of_parquet(warehouse, table)
+
+    def _by_way_of_parquet(self, warehouse: Warehouse, table: str) -> DataFrame:
+        """Splitting a CSV file takes two scans, which a stream's plan cannot hold. All jobs share one decoded copy."""
+        spark, schema = warehouse.spark, StructType([*schemas.TABLES[table], StructField(SOURCE_FILE, StringType())])
+        decoded = warehouse.own_table(f"decoded_{table}", schema, max_change_sets=None)
+        follow(self.new_files(spark, table), decoded, prepare=lambda batch: self.load(spark, table, uris_in(batch)))
+
+        rows = self._reader(spark).schema(schema).parquet(f"{decoded.path}/[0-9]*")
+        version = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        return rows.where(~version.isin(decoded.versions.unfinished()))
+
+    def _binary_files(self, spark: SparkSession, table: str) -> DataFrame:
+        names = "*" if self.file_format == "parquet" else file_pattern(*self.file_format.split("+"))
+        return self._reader(spark).load(self._subfolder(table), "binaryFile", _BINARY_FILES, pathGlobFilter=names)
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        return spark.readStream.options(
             maxFilesPerTrigger=self.max_files_per_batch,
             recursiveFileLookup=True,
             # By default Spark ignores a file that is a week older than the newest, as a copied export may well be.
             maxFileAge="36500d",
         )
-        # As a pattern, a subfolder that does not exist yet simply matches nothing.
-        path = f"{self.folder}/{{{table}}}"
-        if self.file_format == "parquet":
-            return stream_parquet(reader, path, schemas.TABLES[table])
-        names = file_pattern(*self.file_format.split("+"))
-        return rows_of_files(reader.load(path, "binaryFile", _BINARY_FILES, pathGlobFilter=names), table)
+
+    def _subfolder(self, table: str) -> str:
+        """As a pattern, so that one that does not exist yet simply matches nothing."""
+        return f"{self.folder}/{{{table}}}"
+
+
+def uris_in(batch: DataFrame) -> list[str]:
+    """The files in a batch of `new_files`, which are at most `max_files_per_batch`."""
+    return [uri for (uri,) in batch.collect()]
 
 
 def export_number() -> Column:
     """The number of the export that a row came with, from a subfolder such as `export_no=2`; null without one."""
-    return F.regexp_extract(SOURCE_FILE, r"/export_no=(\d+)/", 1).try_cast("int")
+    return F.regexp_extract(SOURCE_FILE, EXPORT_NUMBER, 1).try_cast("int")

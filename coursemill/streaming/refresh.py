@@ -12,12 +12,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from coursemill.operators.latest import greatest_per_key
 from coursemill.plans.refresh.dimensions import SIGHTING_KEY, Dimensions, latest_sightings, split_sightings
 from coursemill.plans.refresh.users import USER_DETAILS, named_users
-from coursemill.schemas import KEYS, USERS
+from coursemill.schemas import USERS
 from coursemill.session import run_together
+from coursemill.sources.stored import StoredTable
 from coursemill.sources.warehouse import Warehouse
 from coursemill.streaming.landing import Landing, export_number
 from coursemill.streaming.runner import Batch, follow
-from coursemill.streaming.submissions import sync_student_works
+from coursemill.streaming.submissions import LOG_TAG, sync_student_works
 
 _NUMBERED_USERS = StructType([*USERS, StructField("export_no", IntegerType())])
 
@@ -28,29 +29,34 @@ def sync_users(landing: Landing, warehouse: Warehouse) -> DataFrame:
     Files in a subfolder `export_no=2` beat those in `export_no=1`, whichever are picked up first, and both beat
     files without a number.
     """
-    exported = named_users(landing.read(warehouse.spark, "users_export")).withColumn("export_no", export_number())
-    warehouse.table("users").store_initial()
-    table = warehouse.own_table("users", _NUMBERED_USERS, KEYS["users"])
+    exported = named_users(landing.read(warehouse, "users_export")).withColumn("export_no", export_number())
+    users = warehouse.table("users")
+    users.store_initial()
+    table = warehouse.own_table("users", _NUMBERED_USERS, users.key, layout=users.layout)
     follow(greatest_per_key(exported, table.key, ["export_no", *USER_DETAILS]), table)
     return table.read()
 
 
-def sync_dimensions(landing: Landing, warehouse: Warehouse) -> Dimensions:
-    """Merge landed log files into courses, activities, classes and enrolments, and return the four tables."""
-    sightings = latest_sightings(landing.read(warehouse.spark, "access_log"))
-    tables = {name: warehouse.table(name, by_class=name == "enrollment") for name in split_sightings(sightings)}
+def sync_dimensions(landing: Landing, warehouse: Warehouse) -> tuple[Dimensions, StoredTable]:
+    """Merge landed log files into courses, activities, classes and enrolments.
+
+    Returns those four tables, and that of the sightings, which has what each batch told about any of them.
+    """
+    arriving = latest_sightings(landing.read(warehouse, "access_log"))
+    sightings = warehouse.own_table("log_sightings", arriving.schema, SIGHTING_KEY)
+    tables = {name: warehouse.table(name) for name in split_sightings(arriving)}
 
     def pass_on(batch: Batch) -> None:
-        changes, tag = split_sightings(batch.changes), f"log-{batch.tag}"
+        changes, tag = split_sightings(batch.changes), LOG_TAG + batch.tag
         run_together(warehouse.spark, [partial(tables[name].apply, changes[name], tag) for name in tables])
 
     run_together(warehouse.spark, [table.store_initial for table in tables.values()])
-    follow(sightings, warehouse.own_table("log_sightings", sightings.schema, SIGHTING_KEY), then=pass_on)
-    return {name: table.read() for name, table in tables.items()}
+    follow(arriving, sightings, then=pass_on)
+    return {name: table.read() for name, table in tables.items()}, sightings
 
 
 def sync_all(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Take in all users, log rows and submissions that have landed, and return `student_works`."""
     first_steps = [partial(sync_users, landing, warehouse), partial(sync_dimensions, landing, warehouse)]
-    _, dimensions = run_together(warehouse.spark, first_steps)
-    return sync_student_works(landing, dimensions, warehouse)
+    _, (dimensions, sightings) = run_together(warehouse.spark, first_steps)
+    return sync_student_works(landing, dimensions, sightings, warehouse)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coursemill.session import temporary_settings
 from coursemill.sources import files
+from coursemill.sources.scratch import scratch_scope
 from coursemill.sources.stored import StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -39,9 +40,10 @@ def follow(
 
     Spark repeats a batch that was cut short. Tables ignore changes under a tag they already hold, so nothing is
     doubled as long as `then` also writes under the batch's tag. The checkpoint lives inside the table's folder,
-    because the tags mean nothing without it.
+    because the tags mean nothing without it. A batch's intermediate results are removed when it ends.
     """
 
+    @scratch_scope(table.spark)
     def store(rows: DataFrame, number: int) -> None:
         tag = f"batch{number}"
         if table.has(tag):

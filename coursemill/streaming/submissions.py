@@ -1,91 +1,139 @@
 """Merge arriving submissions into the stored works, and revisit them as more of the log lands.
 
-Each work's last submission is kept with its verdict. A verdict is stored first and carried out second, so a run
-that stops between the two is completed by the next.
+A rejected work waits under the one reference that it lacks, and is looked at again when the log brings that.
+Courses, activities and enrolments are only ever added, so an accepted work is in doubt only if its class moves to
+another course. A verdict is stored first and carried out second, so a run that stops between the two is completed
+by the next.
 """
 
-import uuid
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from coursemill.operators.joins import lookup
 from coursemill.operators.merge import new_rows
-from coursemill.plans.refresh.dimensions import Dimensions
+from coursemill.operators.unions import no_rows
+from coursemill.plans.refresh.dimensions import SIGHTING_KEY, Dimensions, split_sightings
 from coursemill.plans.refresh.submissions import SUBMITTED, check_submissions, latest_submissions
-from coursemill.schemas import CLASS_USER, REJECTED_SUBMISSIONS, SUBMISSIONS, WORK
+from coursemill.schemas import CLASS_USER, KEYS, REJECTED_SUBMISSIONS, SUBMISSIONS, WORK
 from coursemill.session import run_together
+from coursemill.sources.layouts import BY_LEARNER, Layout
+from coursemill.sources.scratch import materialize, scratch_scope
 from coursemill.sources.stored import REMOVED, StoredTable
 from coursemill.sources.warehouse import Warehouse
 from coursemill.streaming.landing import Landing
 from coursemill.streaming.runner import Batch, follow
 
+# The dimension tables store a log batch's changes under this prefix and the batch's tag.
+LOG_TAG = "log-"
+# A review is tagged with this prefix and the last log batch that it takes into account.
+_REVIEW_TAG = "review-"
 # `reason` is null for an accepted work, and `course_id` is the course that it was checked against.
 _VERDICTS = StructType([*REJECTED_SUBMISSIONS, StructField("course_id", LongType())])
-_REVIEW = "review"
-
-
-def sync_student_works(landing: Landing, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
+_WAITING = StructType([*REJECTED_SUBMISSIONS, *map(StructField, SIGHTING_KEY, (StringType(), LongType(), LongType()))])
+# For each reason, the table that lacks a row.
+_LACKING = {
+    "unknown_class": "classes",
+    "unknown_course": "courses",
+    "not_enrolled": "enrollment",
+    "foreign_activity": "activities",
+}
+
+
+def sync_student_works(
+    landing: Landing, dimensions: Dimensions, sightings: StoredTable, warehouse: Warehouse
+) -> DataFrame:
     """Merge landed submission files into `student_works` and return it.
 
-    Earlier verdicts are reviewed first: a rejected work is accepted once the log rows it needs have landed, and
-    an accepted one is taken back if its class turns out to belong to a course that does not allow it. Its row
-    is then set aside whole, so that its typed-in text and self-check return if it is accepted again.
+    What the log has added to `sightings` since the last run is reviewed first: a rejected work is accepted once the
+    log rows it needs have landed, and an accepted one is taken back if its class turns out to belong to a course that
+    does not allow it. Its row is then set aside whole, so that its typed-in text and self-check can return.
     """
-    works, verdicts = warehouse.table("student_works", by_class=True), _verdicts(warehouse)
-    set_aside = warehouse.own_table("works_taken_back", works.schema, WORK, by_class=True)
-    originals = warehouse.own_table("works_before_streaming", SUBMISSIONS, WORK, initial=works.read())
+    works, waiting = warehouse.table("student_works"), _waiting_works(warehouse)
+    verdicts = warehouse.own_table("submission_verdicts", _VERDICTS, max_change_sets=None)
+    by_work = partial(warehouse.own_table, key=WORK, layout=BY_LEARNER)
+    latest, set_aside = by_work("latest_submissions", SUBMISSIONS), by_work("works_taken_back", works.schema)
+    originals = by_work("works_before_streaming", SUBMISSIONS, initial=works.read())
     run_together(warehouse.spark, [works.store_initial, originals.store_initial])
 
+    def decide(submissions: DataFrame, tag: str) -> None:
+        enrolled = warehouse.table("enrollment").read(matching=submissions.select(*CLASS_USER))
+        verdicts.apply(check_submissions(submissions, {**dimensions, "enrollment": enrolled}), tag)
+        carry_out(tag)
+
     def carry_out(tag: str) -> None:
-        decided = verdicts.changes(tag)
+        decided, is_review = verdicts.changes(tag), tag.startswith(_REVIEW_TAG)
+        if is_review and decided.isEmpty():
+            return
+        rejected = decided.where(F.col("reason").isNotNull())
         wanted = decided.where(F.col("reason").isNull()).select(*WORK, F.struct(*SUBMITTED).alias("wanted"))
-        if tag.startswith(_REVIEW):
-            rejected = decided.where(F.col("reason").isNotNull()).select(*WORK)
-            set_aside.apply(works.read(matching=rejected), tag)
-            wanted = wanted.unionByName(_taken_back(rejected, originals))
-        works.apply(_differences(wanted, works, set_aside), tag)
+        if is_review:
+            set_aside.apply(works.read(matching=rejected.select(*WORK)), tag)
+            wanted = wanted.unionByName(_taken_back(rejected.select(*WORK), originals))
+        # Only a review can end a wait, since it comes before any new submission is judged.
+        steps = [
+            partial(waiting.apply, _as_waiting(decided if is_review else rejected), tag),
+            lambda: works.apply(_differences(wanted, works, set_aside), tag),
+        ]
+        run_together(warehouse.spark, steps)
+
+    def review() -> None:
+        reviewed = (verdicts.last_tag(_REVIEW_TAG) or "").removeprefix(_REVIEW_TAG)
+        unseen = list(takewhile(lambda version: version.tag != reviewed, sightings.versions.change_sets()))
+        if not unseen:
+            return
+        tag, in_doubt = _REVIEW_TAG + unseen[0].tag, None
+        if verdicts.last_tag():
+            arrived = sightings.scan(unseen, sightings.schema)
+            moved = _moved_classes(arrived, warehouse.table("classes"), since=LOG_TAG + unseen[-1].tag)
+            woken = waiting.read(matching=arrived.select(*SIGHTING_KEY)).select(*SUBMISSIONS.names)
+            in_doubt = lookup(woken, moved, "class_id", "left_anti").unionByName(latest.read(matching=moved))
+            in_doubt = materialize(in_doubt, "works-in-doubt")
+        if in_doubt is None or in_doubt.isEmpty():
+            verdicts.apply(no_rows(warehouse.spark, _VERDICTS), tag)
+        else:
+            decide(in_doubt, tag)
 
     def settle(batch: Batch) -> None:
-        enrolled = warehouse.table("enrollment", by_class=True).read(matching=batch.changes.select(*CLASS_USER))
-        verdicts.apply(check_submissions(batch.changes, {**dimensions, "enrollment": enrolled}), batch.tag)
-        carry_out(batch.tag)
+        decide(batch.changes, batch.tag)
 
-    if (last_tag := verdicts.last_tag()) and not works.has(last_tag):
+    if (last_tag := verdicts.last_tag()) and not (works.has(last_tag) and waiting.has(last_tag)):
         carry_out(last_tag)
-    if verdicts.is_written():
-        review_tag = _REVIEW + uuid.uuid4().hex
-        verdicts.apply(_revised(verdicts.read(), dimensions), review_tag)
-        carry_out(review_tag)
-
-    latest = latest_submissions(landing.read(warehouse.spark, "submissions_export"))
-    follow(latest, warehouse.own_table("latest_submissions", SUBMISSIONS, WORK), then=settle)
+    with scratch_scope(warehouse.spark):
+        review()
+    follow(latest_submissions(landing.read(warehouse, "submissions_export")), latest, then=settle)
     return works.read()
 
 
 def waiting_submissions(warehouse: Warehouse) -> DataFrame:
-    """The works that are rejected so far, with their reasons. Every run tries them again."""
-    return _verdicts(warehouse).read().where(F.col("reason").isNotNull()).select(*REJECTED_SUBMISSIONS.names)
+    """The works that are rejected so far, with their reasons. Each is tried again when what it lacks has landed."""
+    return _waiting_works(warehouse).read().select(*REJECTED_SUBMISSIONS.names)
 
 
-def _verdicts(warehouse: Warehouse) -> StoredTable:
-    return warehouse.own_table("submission_verdicts", _VERDICTS, WORK)
+def _waiting_works(warehouse: Warehouse) -> StoredTable:
+    """The rejected works, arranged by the key of the sighting that each waits for."""
+    return warehouse.own_table("waiting_works", _WAITING, WORK, layout=Layout(SIGHTING_KEY[1:2], SIGHTING_KEY[1:]))
 
 
-def _revised(verdicts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The verdicts that the present dimensions change.
+def _as_waiting(verdicts: DataFrame) -> DataFrame:
+    """The changes that put each rejected work under what it lacks, and take the accepted ones out."""
+    choices = {name: [] for name in SIGHTING_KEY}
+    for reason, table in _LACKING.items():
+        for name, value in zip(SIGHTING_KEY, [F.lit(table), *map(F.col, KEYS[table])]):
+            choices[name].append(F.when(F.col("reason") == reason, value))
+    lacking = [F.coalesce(*by_reason).alias(name) for name, by_reason in choices.items()]
+    return verdicts.select(*REJECTED_SUBMISSIONS.names, *lacking, F.col("reason").isNull().alias(REMOVED))
 
-    Courses, activities and enrolments are only ever added, so an accepted work is in doubt only if its class has
-    moved to another course.
-    """
-    courses_now = dimensions["classes"].select("class_id", F.col("course_id").alias("course_now"))
-    in_doubt = lookup(verdicts, courses_now, "class_id").where(
-        F.col("reason").isNotNull() | (F.col("course_id") != F.col("course_now"))
-    )
-    verdict = F.struct("course_id", "reason")
-    rechecked = check_submissions(in_doubt.select(*SUBMISSIONS.names, verdict.alias("before")), dimensions)
-    return rechecked.where(verdict != F.col("before")).drop("before")
+
+def _moved_classes(sightings: DataFrame, classes: StoredTable, since: str) -> DataFrame:
+    """Those of the sighted classes that belonged to another course just before the changes tagged `since`."""
+    sighted = split_sightings(sightings)["classes"].select("class_id")
+    earlier = classes.read(matching=sighted, before=since).selectExpr("class_id", "course_id AS earlier_course")
+    moved = classes.read(matching=sighted).join(earlier, "class_id").where("course_id IS DISTINCT FROM earlier_course")
+    return materialize(moved.select("class_id"), "moved-classes")
 
 
 def _taken_back(keys: DataFrame, originals: StoredTable) -> DataFrame:

@@ -8,6 +8,7 @@ from coursemill.plans.people.accounts import user_ids_by_name
 from coursemill.plans.progress import attendance
 from coursemill.plans.solutions import self_checks
 from coursemill.schemas import CLASS_USER, WORK
+from coursemill.sources.layouts import BY_LEARNER
 from coursemill.sources.scratch import materialize, scratch_folder
 from coursemill.sources.stored import StoredTable
 from coursemill.sources.warehouse import Warehouse
@@ -22,13 +23,13 @@ SENDER_WORK = ("user_name", "class_id", "activity_id")
 def weekly_attendance(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Update and return each learner's works per ISO week. A work counts in the week of its last submission."""
     last_times = (
-        landing.read(warehouse.spark, "submissions_export")
+        landing.read(warehouse, "submissions_export")
         .dropna(subset=["class_id", "submit_time"])
         .groupBy(*WORK)
         .agg(F.max("submit_time").alias("submit_time"))
     )
     count = attendance.weekly_attendance
-    works = warehouse.own_table("submit_times", last_times.schema, WORK, by_class=True)
+    works = warehouse.own_table("submit_times", last_times.schema, WORK, layout=BY_LEARNER)
     weeks = warehouse.own_table("weekly_attendance", count(last_times).schema, LEARNER_WEEK, additive=True)
     follow(last_times, works, then=lambda batch: move_counts(batch, weeks, count))
     return weeks.read()
@@ -42,7 +43,8 @@ def self_check_distribution(landing: Landing, users: DataFrame, works: DataFrame
     """
     # Users and works are matched once per run, so that a batch looks only at the classes it has posts for.
     named = lookup(works.select(*WORK), user_ids_by_name(users).drop("accounts"), "user_id", "inner")
-    known = StoredTable(warehouse.spark, scratch_folder(warehouse.spark, "named-works"), named.schema, by_class=True)
+    folder = scratch_folder(warehouse.spark, "named-works")
+    known = StoredTable(warehouse.spark, folder, named.schema, layout=BY_LEARNER)
 
     def for_stored_works(posts: DataFrame) -> DataFrame:
         if not known.is_written():
@@ -53,12 +55,12 @@ def self_check_distribution(landing: Landing, users: DataFrame, works: DataFrame
 
     count = self_checks.self_check_distribution
     stored = self_checks.answered(works).select(*WORK, "self_check")
-    answers = warehouse.own_table("answers", stored.schema, WORK, initial=stored, by_class=True)
+    answers = warehouse.own_table("answers", stored.schema, WORK, initial=stored, layout=BY_LEARNER)
     answers.store_initial()
     at_first = count(answers.read())
     counts = warehouse.own_table("self_check_distribution", at_first.schema, ACTIVITY_ANSWER, at_first, additive=True)
     counts.store_initial()
 
-    latest = self_checks.latest_answers(landing.read(warehouse.spark, "form_posts"))
+    latest = self_checks.latest_answers(landing.read(warehouse, "form_posts"))
     follow(latest, answers, prepare=for_stored_works, then=lambda batch: move_counts(batch, counts, count))
     return counts.read()

@@ -7,12 +7,14 @@ from pyspark.sql import SparkSession
 
 from coursemill.operators.skew import MAX_GROUP_ROWS_SETTING
 from coursemill.session import build_session, temporary_settings
+from coursemill.sources.buckets import MIN_BUCKET_BYTES_SETTING
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
-# Give small inputs the plans of large ones: nothing is broadcast, and a few rows make a crowded group.
+# Give small inputs the plans of large ones: nothing is broadcast, and a few rows make a crowded group or a bucket.
 LARGE_SCALE_PLANS = {
     MAX_GROUP_ROWS_SETTING: "6",
+    MIN_BUCKET_BYTES_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemill.schemas import COURSES, ENROLLMENT
-from coursemill.sources.class_ranges import CLASSES_PER_RANGE
-from coursemill.sources.scratch import materialize_and_measure, scratch_folder
+from coursemill.session import run_together
+from coursemill.sources import layouts
+from coursemill.sources.layouts import BY_LEARNER, Layout
+from coursemill.sources.scratch import materialize, materialize_and_measure, scratch_folder, scratch_scope
 from coursemill.sources.stored import StoredTable
 from tests.comparison import rows
+from tests.costs import unreadable
 
 
 @pytest.fixture
@@ -75,23 +78,43 @@ def test_a_table_without_a_key_is_folded_too(spark, table, changes):
     assert rows(spark.read.parquet(log.snapshot_path())) == rows(log.read()) == [(1, "again")] * 2
 
 
-def test_a_lookup_of_one_class_opens_only_the_files_of_its_range(spark, tmp_path):
+def test_small_changes_are_folded_among_themselves_and_leave_a_large_table_alone(spark, table, changes):
+    many = spark.range(30_000).selectExpr("id AS course_id", "md5(string(id)) AS course_name")
+    table = replace(table, initial=many, layout=Layout(["course_id"]), max_change_sets=3)
+    table.store_initial()
+    with unreadable(Path(table.snapshot_path()).glob("*.parquet")):
+        for number in range(5):
+            table.apply(changes((number, None, True), (9, f"name {number}", False)), f"batch{number}")
+    assert [version.kind for version in table.versions.current()] == ["folded", "snapshot"]
+    assert rows(table.read().where("course_id IN (0, 4, 9)")) == [(9, "name 4")] and table.read().count() == 29_995
+    assert rows(table.read(before="batch3").where("course_id IN (2, 9)")) == [(9, "name 2")]
+
+
+@pytest.mark.parametrize("max_listed_keys", [0, 2, 100])
+def test_a_lookup_finds_the_same_rows_however_many_of_its_keys_are_listed(
+    spark, tmp_path, large_scale_plans, monkeypatch, max_listed_keys
+):
     def pairs(*records):
         return spark.createDataFrame(records, ENROLLMENT)
 
-    old, new = 5, 3 * CLASSES_PER_RANGE
-    table = StoredTable(spark, str(tmp_path), ENROLLMENT, ENROLLMENT.names, by_class=True)
-    table.replace(pairs((old, 1), (new, 1), (None, 1)))
-    table.apply(pairs((old, 2), (new, 2), (-(2**62), 2)), "first")
-    table.apply(pairs((old, 3)), "second")
+    monkeypatch.setattr(layouts, "MAX_LISTED_KEYS", max_listed_keys)
+    table = StoredTable(spark, str(tmp_path / "it's 100%"), ENROLLMENT, ENROLLMENT.names, layout=BY_LEARNER)
+    table.replace(pairs((5, 1), (2**62, 1), (None, 1), (None, 3)))
+    table.apply(pairs((5, 2), (2**62, 2), (-(2**63), None)), "first")
 
-    found = table.read(matching=pairs((new, 0)).select("class_id"))
-    assert rows(found) == [(new, 1), (new, 2)]
-    assert {Path(file).parent.name for file in found.inputFiles()} == {"class_range=3"}
-    assert rows(table.read(matching=pairs((None, 1), (None, 2)))) == [(None, 1)]
+    assert rows(table.read(matching=pairs((2**62, 0)).select("class_id"))) == [(2**62, 1), (2**62, 2)]
+    assert rows(table.read(matching=pairs((None, 1), (None, 2), (-(2**63), None)))) == [(None, 1), (-(2**63), None)]
     assert rows(table.read(matching=pairs())) == [] and table.read().count() == 7
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    before = materialize(spark.range(2), "before")
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: materialize(before, "inside").inputFiles()])
+    assert inside and not any(Path(file.removeprefix("file:")).exists() for file in inside)
+    assert materialize(before, "after").count() == 2
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     copy, measured = materialize_and_measure(spark.range(5), "numbers", total=F.sum("id"))
     assert measured == {"total": 10} and copy.count() == 5

@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.plans.refresh.jobs import sync_users
 from coursemill.plans.solutions.jobs import apply_self_checks
@@ -19,53 +18,8 @@ from coursemill.streaming import jobs
 from coursemill.streaming.landing import Landing
 from tests.comparison import assert_matches_sql, rows
 from tests.export_files import write_table_csv, write_table_workbook
-from tests.tables import at, read_records, visit, work, write_rows
-
-
-class Site:
-    """A landing folder and a warehouse, with the tables that are not streamed in `data_dir`."""
-
-    def __init__(self, spark: SparkSession, root: Path, data_dir: str):
-        self.spark, self.landing_dir, self.files = spark, root / "landing", 0
-        self.data = Locations(data_dir, warehouse=str(root / "warehouse"))
-        self.file_format = "parquet"
-
-    def land(self, table: str, records: list, subfolder: str = "") -> Path:
-        self.files += 1
-        path = self.landing_dir / table / subfolder / f"{self.files}.parquet"
-        write_rows(path, table, records)
-        return path
-
-    def run(self, job) -> DataFrame:
-        return job(self.spark, self.data, landing=Landing(str(self.landing_dir), self.file_format, 1))
-
-    def run_until(self, job, table: str) -> None:
-        """Run `job` until it is about to change `table`, and stop it there."""
-        apply = StoredTable.apply
-
-        def stop(stored, changes, tag):
-            if stored.path.endswith(f"/{table}") and not stored.has(tag):
-                raise InterruptedError("stopped for the test")
-            return apply(stored, changes, tag)
-
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(StoredTable, "apply", stop)
-            with pytest.raises((StreamingQueryException, InterruptedError), match="stopped for the test"):
-                self.run(job)
-
-    def replay(self, job, *tables: str, stop_at: str) -> DataFrame:
-        """Land the tables in thirds: one is taken in, the next is cut short, and a last run does the rest."""
-
-        def land_third(number: int) -> None:
-            for table in tables:
-                self.land(table, read_records(self.data.folder, table)[number::3])
-
-        land_third(0)
-        self.run(job)
-        land_third(1)
-        self.run_until(job, stop_at)
-        land_third(2)
-        return self.run(job)
+from tests.sites import Site
+from tests.tables import at, read_records, visit, work
 
 
 @pytest.fixture(autouse=True)
@@ -110,6 +64,20 @@ def test_a_submission_waits_for_its_class_and_is_taken_back_if_the_class_moves(s
     assert rows(site.run(jobs.stream_sync_all), *shown) == [(100, "original", "same")]
 
 
+def test_a_work_waits_for_one_reference_after_another_whichever_job_takes_in_the_log(spark, tmp_path, empty_dir):
+    site = Site(spark, tmp_path, empty_dir)
+    site.land("access_log", [visit(user_id=2, course_name="undefined")])
+    site.land("submissions_export", [work(1, 101)])
+    for reason, arrival in {"unknown_course": visit(user_id=2), "not_enrolled": visit(101)}.items():
+        assert rows(site.run(jobs.stream_sync_all)) == []
+        assert rows(jobs.waiting_submissions(spark, site.data), "reason") == [(reason,)]
+        site.land("access_log", [arrival])
+    site.run(jobs.stream_sync_dimensions)
+    site.run_until(jobs.stream_sync_all, "waiting_works")
+    assert rows(site.run(jobs.stream_sync_all), "activity_id") == [(101,)]
+    assert rows(jobs.waiting_submissions(spark, site.data)) == []
+
+
 def test_a_self_check_survives_its_class_moving_away_and_back(spark, tmp_path, make_data):
     answer = (1, "self_check", "ann", 10, 100, "same", None, at("2021-03-01"))
     site = Site(spark, tmp_path, make_data(users=[(1, "ann")], form_posts=[answer]))
@@ -168,6 +136,22 @@ def test_workbooks_can_land_too(spark, tmp_path):
     assert rows(users, "user_id", "user_name", "export_no") == [(1, "a", 3)]
 
 
+def test_a_stream_with_state_counts_a_csv_file_once_even_if_its_decoding_was_cut_short(site, monkeypatch):
+    site.file_format = "csv"
+    write_table_csv(site.landing_dir / "access_log/a b.csv", "access_log", [visit(class_name="一\n班")] * 2, "gbk")
+    apply = StoredTable.apply
+
+    def stop_before_the_marker(table, changes, tag):
+        apply(table, changes, tag)
+        next(Path(table.path).glob("*/_SUCCESS")).unlink()
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(StoredTable, "apply", stop_before_the_marker)
+        site.run(jobs.stream_daily_class_activity)
+    assert rows(site.run(jobs.stream_daily_class_activity), "visits", "learners") == [(2, 1)]
+
+
 def test_learner_features(site, awkward_dir):
     features = site.replay(jobs.stream_learner_features, "access_log", stop_at="learner_features")
     assert_matches_sql(features, statement("learner_features"), awkward_dir)
