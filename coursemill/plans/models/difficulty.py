@@ -2,20 +2,25 @@
 
 This is the Rasch model with a standard normal prior: an attempt succeeds with probability
 1 / (1 + exp(difficulty - ability)). There is a parameter for every user and every assignment, too many to hold
-in one process, so they live in a table and each pass joins them to the attempts.
+in one process, so they live in a table and each pass joins them to the attempts. Those are stored in buckets by
+user, so a pass moves them only once, to their assignments.
 
 A pass takes a Newton step for each parameter on its own. Anderson acceleration (Walker and Ni, 2011) then blends
 the last few steps, which needs only their inner products and saves most of the passes.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.numbers import logistic
+from coursemill.operators.hybrid import HotKeys, SplitRows, find_hot_keys
 from coursemill.operators.joins import lookup
 from coursemill.plans.visits import ASSIGNMENT, is_kind, visits
 from coursemill.schemas import ACTIVITY, LEARNER, WORK
+from coursemill.session import run_together
 from coursemill.sources.scratch import materialize, materialize_and_measure
 
 # An ability has only a user_id; a difficulty has only a course_id and an activity_id.
@@ -41,6 +46,9 @@ def assignment_difficulty(attempts: DataFrame, tolerance: float = 0.015) -> Data
     """
     attempts = materialize(attempts, "attempts")
     counts = attempts.groupBy(*ACTIVITY).agg(F.count("*").alias("attempts"), F.sum("success").alias("successes"))
+    searches = [partial(find_hot_keys, attempts, keys) for keys in (["user_id"], ACTIVITY)]
+    hot_users, hot_assignments = run_together(attempts.sparkSession, searches)
+    by_user = hot_users.split(attempts).stored()
 
     no_history = F.array().cast("array<double>")
     at_zero = _slopes(attempts.withColumn("chance", F.lit(0.5)))
@@ -62,7 +70,8 @@ def assignment_difficulty(attempts: DataFrame, tolerance: float = 0.015) -> Data
         weights = [1.0] if measured["longest_step"] >= MAX_STEP else _blend_weights(measured["products"], remembered)
         remembered = len(weights)
         blend = sum(weight * F.col("targets")[age] for age, weight in enumerate(weights))
-        parameters = _with_slopes(parameters.select(*PARAMETER, blend.alias("value"), "steps", "targets"), attempts)
+        moved = parameters.select(*PARAMETER, blend.alias("value"), "steps", "targets")
+        parameters = _with_slopes(moved, by_user, hot_assignments)
     raise RuntimeError(f"the fit did not converge in {MAX_PASSES} passes")
 
 
@@ -74,9 +83,9 @@ def _slopes(chances: DataFrame) -> DataFrame:
     )
 
 
-def _with_slopes(parameters: DataFrame, attempts: DataFrame) -> DataFrame:
-    rows = lookup(attempts, parameters.selectExpr("user_id", "value AS ability"), "user_id")
-    rows = lookup(rows, parameters.selectExpr(*ACTIVITY, "value AS difficulty"), ACTIVITY)
+def _with_slopes(parameters: DataFrame, by_user: SplitRows, hot_assignments: HotKeys) -> DataFrame:
+    rows = by_user.lookup(parameters.selectExpr("user_id", "value AS ability"))
+    rows = hot_assignments.split(rows).lookup(parameters.selectExpr(*ACTIVITY, "value AS difficulty"))
     chances = rows.withColumn("chance", logistic(F.col("ability") - F.col("difficulty")))
     return lookup(_slopes(chances), parameters, PARAMETER, match_nulls=True)
 
