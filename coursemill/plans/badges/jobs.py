@@ -13,7 +13,7 @@ from coursemill.plans.badges.rules import (
     TRIAL_RULES,
     ScoringRules,
 )
-from coursemill.sources.tables import Data, read_tables
+from coursemill.sources.tables import Data, read_table, read_tables
 
 
 def _achievements(spark: SparkSession, data: Data, rules: ScoringRules, **scope: int | None) -> DataFrame:
@@ -100,6 +100,11 @@ def badge_rule_change(
     return scores.level_moves(learner_features(spark, data), rules, trial)
 
 
+def points_against_work(spark: SparkSession, data: Data, *, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Per class, how closely each of the four scores follows the work that learners really handed in."""
+    return scores.points_against_work(learner_features(spark, data), read_table(spark, data, "student_works"), rules)
+
+
 def level_up_times(spark: SparkSession, data: Data, *, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """When each learner reached each level."""
     return history.level_up_times(*read_tables(spark, data, "access_log", "video_lengths"), rules)

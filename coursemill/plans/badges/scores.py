@@ -6,9 +6,11 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.operators.correlation import rank_correlation
+from coursemill.operators.joins import attach_counts
 from coursemill.operators.ranking import top_rows
 from coursemill.plans.badges.rules import CATEGORIES, DEFAULT_MESSAGES, DEFAULT_RULES, PARTS, ScoringRules
-from coursemill.schemas import CLASS, LEARNER
+from coursemill.schemas import CLASS, CLASS_USER, LEARNER
 
 
 def category_scores(features: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -68,3 +70,18 @@ def level_moves(features: DataFrame, default: ScoringRules, trial: ScoringRules)
         .groupBy("course_id", "category", "default_level", "trial_level")
         .agg(F.count("*").alias("learners"))
     )
+
+
+def points_against_work(features: DataFrame, works: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Per class and category, the rank `correlation` of its `learners`' points with their number of works.
+
+    Points reward only visits, so a low value shows a score that says little about real work. A learner without
+    works counts with 0, and a submitter without a visit does not count.
+    """
+    points = [
+        F.struct(F.lit(category).alias("category"), score.points.alias("points"))
+        for category, score in rules.scores().items()
+    ]
+    learners = attach_counts(features, works, CLASS_USER, "completed")
+    pairs = learners.select(*CLASS, F.inline(F.array(*points)), "completed")
+    return rank_correlation(pairs, [*CLASS, "category"], "points", "completed").withColumnRenamed("size", "learners")

@@ -1,33 +1,59 @@
-"""Entry points of the reports by login name.
+"""Entry points of the reports by login name, and of the daily run that stores them.
 
-Each answers one request, given by `user_name` and `class_id`, or all those in the Parquet table `requests`, which
-has these two columns. With neither, it answers everyone who has posted a form in a class. Places and percentages
-always count the whole class, and an unknown name or class is no error.
+Each report answers one request, given by `user_name` and `class_id`, or all those in the Parquet table `requests`,
+which has these two columns. With neither, it answers everyone who has posted a form in a class. Places and
+percentages always count the whole class, and an unknown name or class is no error.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemill.operators.joins import restrict
 from coursemill.plans.badges import jobs as badges
+from coursemill.plans.badges.rules import DEFAULT_MEDAL_NAMES, DEFAULT_MESSAGES, DEFAULT_RULES, ScoringRules
 from coursemill.plans.courses import jobs as courses
-from coursemill.plans.pages.requests import REQUEST, page_figures, requested_rows, resolve
-from coursemill.plans.progress import jobs as progress
+from coursemill.plans.pages.reports import REPORT_KEYS, LiveReports, StoredReports, site_summary
+from coursemill.plans.pages.requests import REQUEST, answers, page_figures, resolve
 from coursemill.plans.progress.distributions import completion_counts
 from coursemill.plans.progress.standing import top_percent
+from coursemill.plans.refresh import jobs as refresh
 from coursemill.plans.refresh.dimensions import find_or_derive
-from coursemill.schemas import CLASS_USER, FORM_POSTS, LEARNER
+from coursemill.plans.solutions.edits import store_edits
+from coursemill.plans.solutions.self_checks import store_self_checks
+from coursemill.schemas import FORM_POSTS
+from coursemill.session import run_together
 from coursemill.sources.parquet_files import read_parquet
-from coursemill.sources.tables import Data, read_table
+from coursemill.sources.scratch import materialize, scratch_scope
+from coursemill.sources.tables import Data, open_warehouse, read_table, with_warehouse
+
+FULL_REPORTS = ("works", "progress", "medals", "messages")
+
+
+def refresh_site(
+    spark: SparkSession,
+    data: Data,
+    *,
+    rules: ScoringRules = DEFAULT_RULES,
+    medal_names: Mapping[str, Sequence[str]] = DEFAULT_MEDAL_NAMES,
+    templates: Mapping[str, str] = DEFAULT_MESSAGES,
+) -> DataFrame:
+    """The whole daily run: refresh the tables, apply the posted forms, store all reports and sum them up per learner.
 
-# Each full report, and the columns by which its rows belong to a request.
-REPORTS = {
-    "works": (courses.student_works_report, CLASS_USER),
-    "progress": (progress.class_progress, CLASS_USER),
-    "medals": (badges.earned_medals, LEARNER),
-    "messages": (badges.score_messages, LEARNER),
-}
+    Posts meet the refreshed user names and the works that this run inserts. Every step can be repeated without
+    effect, so after a failure it is enough to start again. `stored_learner_report` answers from what is stored here.
+    """
+    data = with_warehouse(spark, data)
+    warehouse = open_warehouse(spark, data)
+    with scratch_scope(spark):
+        posts = read_table(spark, data, "form_posts")
+        refresh.sync_all(spark, data)
+        self_checks = partial(store_self_checks, posts, warehouse.read("users"), warehouse)
+        run_together(spark, [self_checks, partial(store_edits, posts, warehouse)])
+        return site_summary(StoredReports(warehouse).replace(LiveReports(spark, data, rules, medal_names, templates)))
 
 
 def learner_pages(
@@ -41,7 +67,7 @@ def learner_pages(
     """The figures of a learner's works, progress and badge pages, by login name and class."""
     works = restrict(read_table(spark, data, "student_works"), class_id=class_id)
     return page_figures(
-        _resolved(spark, data, user_name, class_id, requests),
+        _resolved(spark, data, read_table(spark, data, "users"), user_name, class_id, requests),
         courses.student_works_report(spark, data, class_id=class_id),
         top_percent(completion_counts(works)),
         badges.badge_report(spark, data, class_id=class_id),
@@ -52,21 +78,52 @@ def learner_report(
     spark: SparkSession,
     data: Data,
     *,
-    report: str,
+    reports: Sequence[str] = FULL_REPORTS,
+    user_name: str | None = None,
+    class_id: int | None = None,
+    requests: str | None = None,
+    rules: ScoringRules = DEFAULT_RULES,
+    medal_names: Mapping[str, Sequence[str]] = DEFAULT_MEDAL_NAMES,
+    templates: Mapping[str, str] = DEFAULT_MESSAGES,
+) -> DataFrame:
+    """A learner's full works, progress, medal and message reports by login name and class, from the tables as they are.
+
+    The rows of all chosen `reports` come in one listing, each learner's works in the order of their submission.
+    """
+    _require_known(reports)
+    resolved = _resolved(spark, data, read_table(spark, data, "users"), user_name, class_id, requests)
+    known = materialize(resolved.where(F.col("user_id").isNotNull()), "requests")
+    only_user = None if user_name is None else known.agg(F.max("user_id")).first()[0]
+    live = LiveReports(spark, data, rules, medal_names, templates, class_id, only_user)
+    rows = {name: live.progress(known) if name == "progress" else getattr(live, name)() for name in reports}
+    return answers(known, rows, REPORT_KEYS)
+
+
+def stored_learner_report(
+    spark: SparkSession,
+    data: Data,
+    *,
+    reports: Sequence[str] = FULL_REPORTS,
     user_name: str | None = None,
     class_id: int | None = None,
     requests: str | None = None,
 ) -> DataFrame:
-    """A learner's full report on works, progress, medals or messages, by login name and class."""
-    if report not in REPORTS:
-        raise ValueError(f"report must be one of {', '.join(REPORTS)}")
-    job, keys = REPORTS[report]
-    resolved = _resolved(spark, data, user_name, class_id, requests)
-    return requested_rows(resolved, job(spark, data, class_id=class_id), keys)
+    """What `learner_report` gave at the last `refresh_site`. It reads a few pages of the warehouse, and no export."""
+    _require_known(reports)
+    stored = StoredReports(open_warehouse(spark, data))
+    resolved = _resolved(spark, data, stored.read("logins"), user_name, class_id, requests)
+    known = materialize(resolved.where(F.col("user_id").isNotNull()), "requests")
+    rows = run_together(spark, [partial(stored.rows_for, name, known) for name in reports])
+    return answers(known, dict(zip(reports, rows)), REPORT_KEYS)
+
+
+def _require_known(reports: Sequence[str]) -> None:
+    if not reports or not set(reports) <= set(REPORT_KEYS):
+        raise ValueError(f"choose one or more reports from {', '.join(REPORT_KEYS)}")
 
 
 def _resolved(
-    spark: SparkSession, data: Data, user_name: str | None, class_id: int | None, path: str | None
+    spark: SparkSession, data: Data, users: DataFrame, user_name: str | None, class_id: int | None, path: str | None
 ) -> DataFrame:
     if path:
         asked = read_parquet(spark, path, StructType([FORM_POSTS[name] for name in REQUEST]))
@@ -74,6 +131,6 @@ def _resolved(
         asked = spark.range(1).select(F.lit(user_name), F.lit(class_id).cast("long")).toDF(*REQUEST)
     else:
         asked = read_table(spark, data, "form_posts")
-    users = restrict(read_table(spark, data, "users"), user_name=user_name)
     classes = restrict(find_or_derive(spark, data, "classes"), class_id=class_id)
-    return resolve(restrict(asked, user_name=user_name, class_id=class_id), users, classes)
+    asked = restrict(asked, user_name=user_name, class_id=class_id)
+    return resolve(asked, restrict(users, user_name=user_name), classes)

@@ -1,15 +1,26 @@
 """Requests by login name and class, and the figures that answer them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursemill.operators.joins import lookup
+from coursemill.operators.unions import no_rows, stack
 from coursemill.plans.people.accounts import user_ids_by_name
 from coursemill.schemas import CLASS_USER, LEARNER
 
 REQUEST = ("user_name", "class_id")
+# The columns that every listing of reports has, whichever it holds.
+_ANSWER = """
+    report string, user_name string, class_id long, user_id long, class_name string, course_id long,
+    activity_id long, activity_name string, submit_time timestamp_ntz, self_check string,
+    self_check_time timestamp_ntz, person_completed long, submit_rank long, solution_count long,
+    completed long, top_percent long, label string, peak_density double,
+    category string, medal_no int, medal_name string,
+    points long, level long, time_part long, visit_part long, rewatch_part long, message string
+"""
 
 
 def resolve(requests: DataFrame, users: DataFrame, classes: DataFrame) -> DataFrame:
@@ -22,9 +33,16 @@ def resolve(requests: DataFrame, users: DataFrame, classes: DataFrame) -> DataFr
     return lookup(named, classes, "class_id").select(*REQUEST, "user_id", *of_class)
 
 
-def requested_rows(resolved: DataFrame, report: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a report whose `keys` are those of a request, each led by the login name."""
-    return lookup(report, resolved.select("user_name", *keys), keys, "inner").select("user_name", *report.columns)
+def answers(resolved: DataFrame, reports: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The rows of each report whose `keys` are those of a request, as one listing in the order of the requests."""
+
+    def requested(name: str) -> DataFrame:
+        asked = resolved.select("user_name", "class_name", *keys[name])
+        return lookup(reports[name].drop("user_name"), asked, keys[name], "inner")
+
+    listing = stack({name: requested(name) for name in reports}, "report")
+    listing = no_rows(resolved.sparkSession, StructType.fromDDL(_ANSWER)).unionByName(listing, allowMissingColumns=True)
+    return listing.orderBy(*REQUEST, "report", "submit_time", "activity_id", "course_id", "category", "medal_no")
 
 
 def page_figures(resolved: DataFrame, works: DataFrame, standing: DataFrame, badges: DataFrame) -> DataFrame:

@@ -31,7 +31,12 @@ def class_progress(
     counts = completion_counts(restrict(works, class_id=class_id))
     peaks = density_curves(counts).groupBy("class_id").agg(F.max("density").alias("peak_density"))
     learners = restrict(enrollment, class_id=class_id).join(top_percent(counts), list(CLASS_USER), "full_outer")
+    return with_captions(restrict(learners, user_id=user_id), peaks)
+
+
+def with_captions(learners: DataFrame, peaks: DataFrame) -> DataFrame:
+    """The rows of `class_progress`, from learners whose `completed` and `top_percent` are null without a work."""
     label = F.when(F.col("completed").isNull(), NOTHING_YET_LABEL).otherwise(F.format_string(TOP_LABEL, "top_percent"))
-    return lookup(restrict(learners, user_id=user_id), peaks, "class_id", match_nulls=True).select(
+    return lookup(learners, peaks, "class_id", match_nulls=True).select(
         *CLASS_USER, F.zeroifnull("completed").alias("completed"), "top_percent", label.alias("label"), "peak_density"
     )

@@ -1,7 +1,8 @@
 """Load the `.sql` files that state, in DuckDB's dialect, what the jobs return.
 
 They are written for clarity rather than scale, and the tests compare each job with its statement. A file can
-build on others by naming them in a comment such as `-- uses: visits, learner_features`.
+build on others by naming them in a comment such as `-- uses: visits, learner_features`. With
+`-- uses: merged_users as stored_users`, the one takes the place of the other in all that follows.
 """
 
 import re
@@ -15,8 +16,8 @@ def statement(name: str) -> str:
     """The query in `<name>.sql`, complete with those it uses."""
     (path,) = _PACKAGE.rglob(f"{name}.sql")
     sql = path.read_text(encoding="utf-8")
-    uses = _USES.search(sql)
+    uses = [used.split(" as ") for line in _USES.findall(sql) for used in line.split(", ")]
     if not uses:
         return sql
-    definitions = ",\n".join(f"{used} AS (\n{statement(used)}\n)" for used in uses[1].split(", "))
+    definitions = ",\n".join(f"{used[-1]} AS (\n{statement(used[0])}\n)" for used in uses)
     return f"WITH {definitions}\nSELECT * FROM (\n{sql}\n)"

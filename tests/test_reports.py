@@ -74,7 +74,7 @@ def test_reports_can_be_asked_for_by_login_name(spark, make_data):
     )
 
     def report(name: str, *columns: str, user_name: str = "bo") -> list[tuple]:
-        return rows(pages.learner_report(spark, data, report=name, user_name=user_name, class_id=10), *columns)
+        return rows(pages.learner_report(spark, data, reports=[name], user_name=user_name, class_id=10), *columns)
 
     assert report("works", "user_name", "submit_rank", "person_completed") == [("bo", 2, 2)]
     assert report("progress", "user_id", "top_percent") == [(2, 33)]

@@ -17,6 +17,8 @@ NAMED_OTHERWISE = {
     "sync_users": "merged_users",
     "sync_dimensions": "stacked_dimensions",
     "sync_student_works": "merged_works",
+    "sync_log": "log_days",
+    "refresh_site": "refreshed_site",
     "apply_self_checks": "applied_self_checks",
     "bound_sql_report": "completion_counts",
     "resolve_user_ids": "resolved_user_ids",
@@ -32,7 +34,7 @@ NAMED_ALIKE = """
     badge_rule_change level_up_times units_passed open_unit_activities unit_funnel activity_sets
     course_file_findings corrected_visits duration_profile watch_ratio video_engagement study_sessions
     online_time_without_overlap effort_before_submission usage_rollup weekly_retention withdrawn_records
-    form_post_audit learner_pages
+    form_post_audit learner_pages learner_report points_against_work
 """.split()
 STATEMENTS = {**NAMED_OTHERWISE, **{name: name for name in NAMED_ALIKE}}
 
