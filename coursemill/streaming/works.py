@@ -41,7 +41,7 @@ def self_check_distribution(landing: Landing, users: DataFrame, works: DataFrame
     The stored answers are taken from `works` on the first run. A post counts if its user and work are known
     when it arrives.
     """
-    # Users and works are matched once per run, so that a batch looks only at the classes it has posts for.
+    # Users and works are matched once per run, so that a batch looks only at the classes that it has posts for.
     named = lookup(works.select(*WORK), user_ids_by_name(users).drop("accounts"), "user_id", "inner")
     folder = scratch_folder(warehouse.spark, "named-works")
     known = StoredTable(warehouse.spark, folder, named.schema, layout=BY_LEARNER)
@@ -58,7 +58,9 @@ def self_check_distribution(landing: Landing, users: DataFrame, works: DataFrame
     answers = warehouse.own_table("answers", stored.schema, WORK, initial=stored, layout=BY_LEARNER)
     answers.store_initial()
     at_first = count(answers.read())
-    counts = warehouse.own_table("self_check_distribution", at_first.schema, ACTIVITY_ANSWER, at_first, additive=True)
+    counts = warehouse.own_table(
+        "self_check_distribution", at_first.schema, ACTIVITY_ANSWER, initial=at_first, additive=True
+    )
     counts.store_initial()
 
     latest = self_checks.latest_answers(landing.read(warehouse, "form_posts"))
