@@ -56,15 +56,16 @@ def deduplicate_files(
     `kept`, and its `digest`. Files must stay as they are, since the state points into them. Batch cuts, restarts
     and colliding digests do not change the result. Without a `state_folder` the run starts afresh.
 
-    A null text equals an empty one. Rows without a `doc_id` are left out and other columns are ignored. A row that
-    arrives again counts once; an id that comes with two different texts is reported for each. No rows give no rows.
+    A null text equals an empty one, and a text of any length is compared whole. Rows without a `doc_id` are left out
+    and other columns, also those in folder names, are ignored. A row that arrives again counts once; an id that comes
+    with two different texts is reported for each, since a stream cannot take a row back. No rows give no rows.
     """
     state_folder = state_folder or scratch_folder(spark, "dedup-state")
     ledger = StoredTable(spark, f"{state_folder}/ledger", StructType.fromDDL(_LEDGER))
 
     def arriving(path: str, schema: StructType | str) -> DataFrame:
         reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-        return reader.schema(schema).parquet(path)
+        return reader.schema(schema).parquet(path, recursiveFileLookup=True)
 
     # A stream takes a single file only as a pattern.
     parent, slash, name = source.rstrip("/").rpartition("/")
@@ -123,7 +124,8 @@ def _texts_at(spark: SparkSession, source: str, places: DataFrame) -> DataFrame:
     """The normalised text at each `place`. Only the files named there are opened, and a vanished row fails."""
     wanted = broadcast_if_small(places.distinct(), "places", F.length("place.file") / 8 + 4)
     paths = [path for (path,) in wanted.select("place.file").distinct().collect()]
-    stored = spark.read.schema(_DOCUMENTS).parquet(source).where(F.col("_metadata.file_path").isin(paths))
+    stored = spark.read.schema(_DOCUMENTS).parquet(source, recursiveFileLookup=True)
+    stored = stored.where(F.col("_metadata.file_path").isin(paths))
     found = _located(stored).join(wanted, "place", "left_semi").select("place", normalized("text").alias("text"))
     found, measured = materialize_and_measure(found, "hit-texts", count=F.count("*"))
     if measured["count"] != wanted.count():

@@ -60,3 +60,11 @@ def test_a_hit_on_a_vanished_row_fails(spark, tmp_path):
     write_documents(tmp_path / "in/2.parquet", [(3, "same")])
     with pytest.raises(StreamingQueryException, match="no longer under"):
         deduplicate_files(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+
+
+def test_a_partitioned_table_is_read_whole_and_an_id_is_reported_for_each_of_its_texts(spark, tmp_path):
+    records = [(1, "same", "en"), (2, "same", None), (3, None, "de"), (3, "other", "en"), (None, "same", "de")]
+    documents = spark.createDataFrame(records, "doc_id long, text string, lang string")
+    documents.write.partitionBy("lang").parquet(f"{tmp_path}/documents.parquet")
+    found = rows(jobs.exact_duplicates(spark, str(tmp_path)), *COLUMNS)
+    assert found == [(1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True), (3, 3, 1, True)]
