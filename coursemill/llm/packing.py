@@ -4,7 +4,7 @@ Ding et al., "Fewer Truncations Improve Language Modeling" (2024).
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,6 @@ from coursemill.llm.tokens import TEXT_BYTES_PER_CALL, Encoder
 from coursemill.sources.scratch import materialize_and_measure
 
 SEQUENCE_LENGTH = 2048
-_PLACEMENT_COLUMNS = ["doc_id", "piece", "sequence_id", "offset"]
 
 
 def cut_pieces(
@@ -54,24 +53,39 @@ def _cut(encoder: Encoder, capacity: int, portion: pa.RecordBatch) -> Columns:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_shard: int = 50_000) -> DataFrame:
     """Add to each row of `cut_pieces` its `sequence_id` and its `offset` there, by best-fit decreasing.
 
-    Pieces are dealt by hash into shards of about `pieces_per_shard`, so every shard has the same mix of lengths
-    and wastes at most about one sequence more than a global packing would. Only lengths enter a shard. Ties go to
-    the lower `doc_id`, and the result does not depend on how the rows are ordered or partitioned. Further columns
-    are carried along. A piece longer than `capacity` fails the job.
+    Pieces are dealt by hash into shards of about `pieces_per_shard`, so every shard has the same mix of lengths. The
+    emptiest sequences of all shards are then taken apart and packed together in the same way, until one shard is
+    left. Only lengths enter a shard. Ties go to the lower `doc_id`, and the result does not depend on how the rows
+    are ordered or partitioned. Further columns are carried along. A piece longer than `capacity` fails the job.
     """
     pieces, measured = materialize_and_measure(pieces.drop("sequence_id", "offset"), "pieces", count=F.count("*"))
-    shards = max(1, math.ceil(measured["count"] / pieces_per_shard))
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard")
+    waiting, count, first_id, settled = pieces, measured["count"], 0, []
+    while (shards := math.ceil(count / pieces_per_shard)) > 1:
+        placed, measured = materialize_and_measure(
+            _placed(waiting, capacity, shards, first_id), "placed", count=F.count_if("again"), last=F.max("sequence_id")
+        )
+        settled.append(placed.where(~F.col("again")))
+        waiting, count, first_id = placed.where("again"), measured["count"], measured["last"] + 1
+    placements = reduce(DataFrame.union, settled, _placed(waiting, capacity, 1, first_id))
+    return pieces.join(placements.drop("length", "again"), ["doc_id", "piece"])
+
+
+def _placed(pieces: DataFrame, capacity: int, shards: int, first_id: int) -> DataFrame:
+    """Pack each shard, and mark its emptiest sequences to be packed `again`, as far as they hold half its pieces."""
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        bins, offsets = best_fit(group["length"].to_pylist(), capacity)
-        sequence_ids = np.array(bins) * shards + group["shard"].to_numpy()
-        return pa.table([group["doc_id"], group["piece"], sequence_ids, offsets], _PLACEMENT_COLUMNS)
-
-    lengths = pieces.select(shard, "doc_id", "piece", "length").groupBy("shard")
-    placements = lengths.applyInArrow(place, "doc_id long, piece int, sequence_id long, offset long")
-    return pieces.join(placements, ["doc_id", "piece"])
+        bins, offsets = map(np.array, best_fit(group["length"].to_pylist(), capacity))
+        fills = np.bincount(bins, group["length"])
+        emptiest = np.argsort(fills, kind="stable")
+        is_reopened = (fills[emptiest] < capacity) & (np.bincount(bins)[emptiest].cumsum() <= len(bins) // 2)
+        ids = first_id + bins * shards + group["shard"].to_numpy()
+        added = {"sequence_id": ids, "offset": offsets, "again": np.isin(bins, emptiest[is_reopened])}
+        return pa.table({**{name: group[name] for name in ("doc_id", "piece", "length")}, **added})
+
+    shard = F.pmod(F.xxhash64("doc_id", "piece", F.lit(first_id)), F.lit(shards)).alias("shard")
+    schema = "doc_id long, piece int, length long, sequence_id long, offset long, again boolean"
+    return pieces.select(shard, "doc_id", "piece", "length").groupBy("shard").applyInArrow(place, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

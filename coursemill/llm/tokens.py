@@ -2,7 +2,7 @@
 
 A byte-level tokenizer first splits a text by a fixed pattern and never merges across the splits. Texts are cut
 at places where that pattern certainly splits, so the pieces' ids, put together, are exactly those of the text.
-Pieces are recognised by a 64-bit hash.
+A hash finds a piece in the memo, and its bytes confirm it.
 """
 
 import os
@@ -25,7 +25,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 _MAX_MEMO_BYTES = 40 << 20
 _PIECES_PER_TEXT = 200
-_NO_IDS = pa.array([b""], pa.large_binary())
+_ONE_EMPTY = pa.array([b""], pa.large_binary())
 
 
 class Encoder:
@@ -49,8 +49,8 @@ class Encoder:
         self._end_id = end_id
         self._added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         # A worker keeps a broadcast from task to task, and with it the memo of the pieces seen so far.
-        # Its sorted hashes point to entries of its ids, and begin with one that no search can pass.
-        memo = SimpleNamespace(hashes=np.uint64([2**64 - 1]), entries=np.int32([0]), ids=_NO_IDS)
+        # Its sorted hashes point to entries of its pieces and their ids, and begin with one that no search can pass.
+        memo = SimpleNamespace(hashes=np.uint64([2**64 - 1]), entries=np.int32([0]), pieces=_ONE_EMPTY, ids=_ONE_EMPTY)
         self._shared = spark.sparkContext.broadcast((tokenizer, token_bytes, memo))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,28 +64,31 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        hashes = pa.array(hash_spans(np.pad(data, (0, 8)), cuts[:-1], np.diff(cuts))).dictionary_encode()
-        examples = np.empty(len(hashes.dictionary), np.int64)
-        examples[hashes.indices.to_numpy()] = np.arange(len(hashes))
-        distinct_ids = self._ids_of(hashes.dictionary.to_numpy(), binary_column(data, cuts), examples)
-        ids, piece_offsets = flat_values(distinct_ids.take(hashes.indices), ID_TYPE)
+        pieces = binary_column(data, cuts).dictionary_encode()
+        ids, piece_offsets = flat_values(self._ids_of(pieces.dictionary).take(pieces.indices), ID_TYPE)
         offsets = piece_offsets[np.searchsorted(cuts, bounds)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, hashes: np.ndarray, pieces: pa.Array, examples: np.ndarray) -> pa.Array:
-        """The ids for each of the distinct `hashes`, from the memo or else from its example among the `pieces`."""
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids for each of the distinct `pieces`, from the memo or else from the library."""
         _, _, memo = self._shared.value
-        order = np.argsort(hashes)
+        data, bounds = flat_values(pieces)
+        hashes = hash_spans(np.pad(data, (0, 8)), bounds[:-1], np.diff(bounds))
+        order, entries = np.argsort(hashes), np.empty(len(hashes), np.int64)
         places = np.searchsorted(memo.hashes, hashes[order])
-        is_new = memo.hashes[places] != hashes[order]
-        new, entries = order[is_new], np.empty(len(hashes), np.int64)
         entries[order] = memo.entries[places]
-        entries[new] = len(memo.ids) + np.arange(len(new))
-        ids = pa.concat_arrays([memo.ids, self._tokenize(pieces.take(examples[new]))])
+        is_new = pc.not_equal(memo.pieces.take(entries), pieces).to_numpy(zero_copy_only=False)[order]
+        new = order[is_new]
+        entries[new], new_pieces = len(memo.ids) + np.arange(len(new)), pieces.take(new)
+        ids = pa.concat_arrays([memo.ids, self._tokenize(new_pieces)])
         # A full memo already has the frequent pieces, and stays as it is.
-        if ids.nbytes <= _MAX_MEMO_BYTES:
-            merged = np.insert(memo.hashes, places[is_new], hashes[new])
-            memo.hashes, memo.entries, memo.ids = merged, np.insert(memo.entries, places[is_new], entries[new]), ids
+        if ids.nbytes + memo.pieces.nbytes + new_pieces.nbytes <= _MAX_MEMO_BYTES:
+            memo.hashes, memo.entries, memo.pieces, memo.ids = (
+                np.insert(memo.hashes, places[is_new], hashes[new]),
+                np.insert(memo.entries, places[is_new], entries[new]),
+                pa.concat_arrays([memo.pieces, new_pieces]),
+                ids,
+            )
         return ids.take(entries)
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:

@@ -11,6 +11,8 @@ Rows = list[tuple[int | None, str | None]]
 
 _SYLLABLES = ["ba", "ko", "mi", "ré", "su", "ta", "ün", "vo", "xe", "学"]
 VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_SYLLABLES]]
+# Words that were constructed to have the same 64-bit hash, whichever character is put before both.
+COLLIDING = ["mwhpcrsdgdhjfvq", "mmmmmmmkcxaszae"]
 # Names that the operators use for their own columns.
 CLASHING = """
     score kept count row label words spans line length key digest start end piece offset sequence_id ids n_words

@@ -12,7 +12,7 @@ import pytest
 from coursemill.llm import jobs, packing, token_store, tokens
 from coursemill.llm.tokens import Encoder
 from tests.comparison import rows, run_sql, tuples
-from tests.llm.corpora import effective, odd_rows, prose
+from tests.llm.corpora import COLLIDING, effective, odd_rows, prose
 
 FRAGMENTS = [
     *" \n\t\r\x1c\x85   　.,!?\"):;'-<|>%0aZé学😀€́",
@@ -33,6 +33,12 @@ def test_pieces_give_the_ids_of_the_whole_text(spark, ids_of, monkeypatch):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [[*ids_of(text), 7] for text in texts]
 
 
+def test_words_with_the_same_hash_keep_their_own_ids(spark, ids_of):
+    encoder, (one, other) = Encoder(spark, end_id=7), (f"see {word}" for word in COLLIDING)
+    for texts in ([one], [other], [one, other], [other, one]):
+        assert encoder.encode(pa.array(texts))[0].tolist() == [token for text in texts for token in [*ids_of(text), 7]]
+
+
 def test_broken_utf8_is_read_with_replacement_characters(spark, ids_of):
     # Deliberately corrupted for the test.
     ids, _ = Encoder(spark, end_id=7).encode(pa.array([b"caf\xc3 au lait"]).view(pa.string()))
@@ -64,6 +70,18 @@ def test_the_sample_packs_almost_without_waste_and_always_alike(spark, sample_di
     assert rows(packing.pack(shuffled.repartition(5))) == placed
 
 
+def test_packing_in_shards_needs_at_most_one_sequence_more(spark):
+    chance = random.Random(1)
+    lengths = [min(2048, 1 + int(chance.lognormvariate(5.8, 1.2))) for _ in range(14_000)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long").selectExpr("*", "0 AS piece")
+    filled = {}
+    for sequence, offset, length in rows(packing.pack(pieces, 2048, 1_000), "sequence_id", "offset", "length"):
+        assert offset == filled.get(sequence, 0)
+        filled[sequence] = offset + length
+    assert max(filled.values()) == 2048 and sum(filled.values()) == sum(lengths)
+    assert len(filled) <= len(set(packing.best_fit(sorted(lengths, reverse=True), 2048)[0])) + 1
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError):
         packing.best_fit([3, 9], 8)
