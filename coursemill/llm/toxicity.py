@@ -1,43 +1,43 @@
 """Score toxicity by logistic regression over hashed word n-grams and skip-grams, trained with FTRL-proximal.
 
-McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). The examples are dealt into shards, each
-shard is learned online in a task of its own, and the shards' sparse weights are averaged.
+McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Spark counts the features over all examples and
+admits those that say something about the label. That leaves a few dozen numbers of each example, which one online
+learner takes in turn. So nothing is averaged, and the model does not depend on how the work was cut.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.llm.arrays import distinct, owners
-from coursemill.llm.batches import PORTION_BYTES, Columns, map_portions, portions_of, release_memory
+from coursemill.llm.arrays import distinct, owners, run_bounds
+from coursemill.llm.batches import Columns, binary_column, flat_values, map_portions, map_tasks, release_memory
 from coursemill.llm.corpus import texts_of
 from coursemill.llm.examples import labelled_texts
 from coursemill.llm.words import Words
-from coursemill.operators.skew import spread
 
 # Words, pairs and triples, then pairs that skip one and two words: the steps from a gram's first word to the others.
 GRAM_STEPS = ((), (1,), (1, 2), (2,), (3,))
 # Words also count by their stems, so that one form of a word teaches the others.
 STEM_BYTES = (4, 6)
 _BIAS = np.uint32(0)
-_SIEVE_SLOTS = 1 << 20
-# Features are counted one range of hashes at a time, so that they are never all copied.
-_COUNTING_PASSES = 16
+_SIEVE_SLOTS = 1 << 22
 
 
 @dataclass(frozen=True)
 class Training:
     """A coordinate learns at the rate `alpha / (beta + norm of its gradients)`; `l1` and `l2` penalise its weight.
 
-    At most `max_examples` labelled documents are used, about `shard_bytes` of text in each task. The model keeps
-    its `max_weights` largest weights, which bounds the broadcast; `l1` alone normally leaves far fewer.
+    At most `max_examples` labelled documents are used, which bounds the learner's input and the model. A feature is
+    admitted if two of them have it and its chi-square against the label reaches `min_evidence`. A task counts one
+    range of feature hashes for every `bytes_per_range` of text, which never changes the result.
     """
 
     alpha: float = 10.0
@@ -46,8 +46,8 @@ class Training:
     l2: float = 0.01
     epochs: int = 6
     max_examples: int = 50_000
-    shard_bytes: int = 24 << 20
-    max_weights: int = 200_000
+    min_evidence: float = 2.7
+    bytes_per_range: int = 1 << 20
 
 
 class ToxicityModel(NamedTuple):
@@ -63,31 +63,22 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     Null labels are ignored. The result does not depend on how the rows are ordered or partitioned.
     """
     examples, _ = labelled_texts(documents, labels, training.max_examples)
-    shards = math.ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / training.shard_bytes)
-    dealt = spread(examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))), "shard")
-
-    def learn(shard: pa.Table) -> pa.Table:
-        weights = _learn(shard, training)
-        release_memory()
-        return weights
-
-    learned = dealt.groupBy("shard").applyInArrow(learn, "feature long, weight double")
-    averaged = learned.groupBy("feature").agg(F.round(F.sum("weight") / shards, 9).alias("weight"))
-    largest = averaged.orderBy(F.abs("weight").desc(), "feature").limit(training.max_weights)
-    model = largest.toArrow().sort_by("feature")
-    return ToxicityModel(model["feature"].to_numpy().astype(np.uint32), model["weight"].to_numpy())
+    text_bytes, toxic_share = examples.agg(F.sum(F.octet_length("text")), F.avg("label")).first()
+    admitted = _admitted(examples, (text_bytes or 0) // training.bytes_per_range + 1, toxic_share, training)
+    encode = partial(_encoded, _shared(documents.sparkSession, admitted))
+    encoded = map_portions(examples, encode, "doc_id long, label int, value double, coordinates binary")
+    weights = _learned(encoded.toArrow().sort_by("doc_id"), len(admitted), training)
+    return ToxicityModel(admitted[weights != 0], weights[weights != 0])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every `doc_id` with its `score`, the probability that the whole text is toxic.
 
-    A null or empty text is scored by the bias alone, and a model that learned nothing scores 0. Equal texts get
-    equal scores. Rows without a `doc_id` are left out, rows that share one count once, with the greatest text, and
-    other columns are ignored. No documents give no rows.
+    A null or empty text is scored by the bias alone, a text of any length by all its words, and a model that learned
+    nothing scores 0. Equal texts get equal scores. Rows without a `doc_id` are left out, rows that share one count
+    once, with the greatest text, and other columns are ignored. No documents give no rows.
     """
-    sieve = np.zeros(_SIEVE_SLOTS, bool)
-    sieve[model.features % _SIEVE_SLOTS] = True
-    shared = documents.sparkSession.sparkContext.broadcast((model.features, model.weights, sieve))
+    shared = _shared(documents.sparkSession, model.features, model.weights)
     return map_portions(texts_of(documents), partial(_score, shared), "doc_id long, score double")
 
 
@@ -111,50 +102,77 @@ class Ftrl:
         self._adjusted_sum[coordinates] += gradient - (norm - earlier_norm) / self._training.alpha * weights
 
 
-def _learn(shard: pa.Table, training: Training) -> pa.Table:
-    shard = shard.sort_by("doc_id")
-    examples, values, labels = [], [], shard["label"].to_pylist()
-    for portion in portions_of(shard.to_batches(), PORTION_BYTES):
-        words = Words(portion["text"])
-        examples += [distinct(np.append(rows, _BIAS)) for rows in np.split(_features(words), words.offsets[1:-1])]
-        values += _feature_values(words).tolist()
+def _admitted(examples: DataFrame, ranges: int, toxic_share: float, training: Training) -> np.ndarray:
+    """The bias and the admitted features, ascending. The others teach next to nothing, and are the great majority."""
+
+    def deal(portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for portion in portions:
+            for label in pc.unique(portion["label"]):
+                words = Words(portion["text"].filter(pc.equal(portion["label"], label)))
+                per_text = [distinct(rows.ravel()) for rows in np.split(_features(words), words.offsets[1:-1])]
+                features = np.sort(np.concatenate(per_text))
+                by_range = binary_column(features, np.searchsorted(features, np.arange(ranges + 1) * 2**32 // ranges))
+                yield {"range": np.arange(ranges), "label": pa.repeat(label, ranges), "features": by_range}
+
+    def admit(same_range: pa.Table) -> pa.Table:
+        everywhere = np.sort(flat_values(same_range["features"], np.uint32)[0])
+        in_toxic = np.sort(flat_values(same_range["features"].filter(pc.equal(same_range["label"], 1)), np.uint32)[0])
+        bounds = run_bounds(everywhere)
+        recurs = np.flatnonzero(np.diff(bounds) > 1)
+        features, expected = everywhere[bounds[recurs]], (bounds[recurs + 1] - bounds[recurs]) * toxic_share
+        found = np.searchsorted(in_toxic, features, "right") - np.searchsorted(in_toxic, features)
+        is_telling = (found - expected) ** 2 > training.min_evidence * expected * (1 - toxic_share)
+        release_memory()
+        return pa.table({"feature": features[is_telling].astype(np.int64)})
 
-    vocabulary = _recurring(examples)
-    for number, features in enumerate(examples):
-        places = np.searchsorted(vocabulary, features, "right") - 1
-        examples[number] = places[vocabulary[places] == features].astype(np.int32)
+    dealt = map_tasks(examples, deal, "range long, label int, features binary")
+    admitted = dealt.groupBy("range").applyInArrow(admit, "feature long").toArrow()["feature"]
+    return distinct(np.append(admitted.to_numpy().astype(np.uint32), _BIAS))
 
-    learner, shuffler = Ftrl(len(vocabulary), training), np.random.default_rng(0)
-    for _ in range(training.epochs):
-        for number in shuffler.permutation(len(examples)):
-            learner.update(examples[number].astype(np.int64), values[number], labels[number])
-    weights = learner.weights()
-    return pa.table({"feature": vocabulary[weights != 0].astype(np.int64), "weight": weights[weights != 0]})
+
+def _encoded(shared: Broadcast, portion: pa.RecordBatch) -> Columns:
+    words = Words(portion["text"])
+    row, coordinate = _occurrences(words, *shared.value)
+    coordinates = binary_column(coordinate.astype(np.int32), np.searchsorted(row, np.arange(len(portion) + 1)))
+    return {"value": _feature_values(words), "coordinates": coordinates}
 
 
-def _recurring(examples: list[np.ndarray]) -> np.ndarray:
-    """The bias and the features of at least two examples. The others teach nothing, and are the great majority."""
-    recurring, edges = [[_BIAS]], np.arange(1, _COUNTING_PASSES, dtype=np.uint32) * (2**32 // _COUNTING_PASSES)
-    for same_range in zip(*[np.split(features, np.searchsorted(features, edges)) for features in examples]):
-        seen = np.sort(np.concatenate(same_range))
-        recurring.append(distinct(seen[1:][seen[1:] == seen[:-1]]))
-    return distinct(np.concatenate(recurring))
+def _learned(examples: pa.Table, size: int, training: Training) -> np.ndarray:
+    coordinates, values, labels = (examples[name].to_pylist() for name in ("coordinates", "value", "label"))
+    learner, shuffler = Ftrl(size, training), np.random.default_rng(0)
+    for _ in range(training.epochs):
+        for number in shuffler.permutation(len(examples)):
+            learner.update(np.frombuffer(coordinates[number], np.int32).astype(np.intp), values[number], labels[number])
+    return learner.weights()
 
 
 def _score(shared: Broadcast, portion: pa.RecordBatch) -> Columns:
-    known, weights, sieve = shared.value
+    known, sieve, weights = shared.value
     if not len(known):
         return {"score": np.zeros(len(portion))}
     words = Words(portion["text"])
-    features = _features(words)
+    row, coordinate = _occurrences(words, known, sieve)
+    return {"score": _sigmoid(np.bincount(row, weights[coordinate], len(portion)) * _feature_values(words))}
+
+
+def _shared(spark: SparkSession, known: np.ndarray, *others: np.ndarray) -> Broadcast:
+    """The ascending features with a sieve, which rules out most others without a search."""
+    sieve = np.zeros(_SIEVE_SLOTS, bool)
+    sieve[known % _SIEVE_SLOTS] = True
+    return spark.sparkContext.broadcast((known, sieve, *others))
+
+
+def _occurrences(words: Words, known: np.ndarray, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number once for every one of the `known` features that it has, and that feature's place."""
+    features, texts = _features(words), np.arange(len(words.counts))
     likely = np.flatnonzero(sieve[features.ravel() & (_SIEVE_SLOTS - 1)])
-    rows = np.append(owners(words.counts)[likely // features.shape[1]], np.arange(len(portion)))
-    present = distinct(rows << 32 | np.append(features.ravel()[likely], np.full(len(portion), _BIAS)))
+    rows = np.append(owners(words.counts)[likely // features.shape[1]], texts)
+    present = distinct(rows << 32 | np.append(features.ravel()[likely], np.full(len(texts), _BIAS)))
 
     row, feature = present >> 32, present.astype(np.uint32)
     place = np.searchsorted(known, feature, "right") - 1
-    totals = np.bincount(row, weights[place] * (known[place] == feature), len(portion))
-    return {"score": _sigmoid(totals * _feature_values(words))}
+    is_known = known[place] == feature
+    return row[is_known], place[is_known]
 
 
 def _features(words: Words) -> np.ndarray:
