@@ -4,16 +4,16 @@ No pairs are ever listed. Documents that share a band go to the *cell* of the lo
 travels once per such id and not once per band. A task joins the documents of a cell up, and spends nothing on two
 that are already connected. A cell that is too large for one task is cut into blocks that each get its lowest
 document. Afterwards only the *strays*, which did not end up in the cell's largest group, meet the other blocks.
+Pages that merely share a template would all be strays. They are dealt into cells anew, by their rarest shingles.
 """
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemill.llm import setsketch
@@ -29,6 +29,8 @@ from coursemill.sources.scratch import materialize, materialize_and_measure
 _LINKS = "one long, other long"
 # What a document weighs in a block besides its shingles, so that short ones cannot crowd it.
 _DOCUMENT_WEIGHT = 500
+# The texts of a cell travel once more for each block of its strays.
+_MAX_STRAY_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -49,41 +51,49 @@ class Similarity:
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every `doc_id` with `n_shingles`, the size of its set, and `component_id`, the lowest id that links lead to.
 
-    Words end at white space and A to Z count as lower case. Shingles are compared by 64-bit hashes, and every link
-    is confirmed on the full sets. A text with too few words is one shingle. A null or blank text has none and is
-    linked with nothing. Rows without a `doc_id` are left out, rows that share one count once, with the greatest
-    text, and other columns are ignored. No documents give no rows.
+    Words end at white space and A to Z count as lower case. Hashes only propose links: each is confirmed on the
+    full sets of the words themselves, however long the texts. A text with too few words is one shingle. A null or
+    blank text has none and is linked with nothing. Rows without a `doc_id` are left out, rows that share one count
+    once, with the greatest text, and other columns are ignored. No documents give no rows.
     """
     texts = texts_of(documents)
-    schema = "doc_id long, n_shingles long, set_digest binary, bands array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
     signatures = materialize(map_portions(texts, partial(_signatures, similarity), schema), "signatures")
 
-    # Equal sets are represented by their lowest id from here on.
-    sets = signatures.where("n_shingles > 0").groupBy("set_digest")
+    # Texts with the same words are represented by their lowest id from here on.
+    sets = signatures.where("n_shingles > 0").groupBy("digest")
     repeated = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count")).where("count > 1")
-    copies = lookup(signatures, repeated, "set_digest", "inner").where("doc_id <> first_id")
+    copies = lookup(signatures, repeated, "digest", "inner").where("doc_id <> first_id")
     copies = broadcast_if_small(copies.select("doc_id", "first_id"), "equal-sets")
-    roots = _roots(texts, signatures.where("n_shingles > 0").join(copies, "doc_id", "left_anti"), similarity)
+    cells = _band_cells(signatures.where("n_shingles > 0").join(copies, "doc_id", "left_anti"))
+    roots = _roots(texts, cells, similarity)
 
     represented = signatures.join(copies, "doc_id", "left").withColumn("node", F.coalesce("first_id", "doc_id"))
     component = F.coalesce("root", "node").alias("component_id")
     return lookup(represented, roots, "node").select("doc_id", "n_shingles", component)
 
 
-def _roots(texts: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    members = _in_blocks(_cells(signatures), "block", similarity)
-    members, measured = materialize_and_measure(members, "cells", blocks=F.max("blocks"))
+def _roots(texts: DataFrame, cells: DataFrame, similarity: Similarity, by_rare_shingles: bool = False) -> DataFrame:
+    members, measured = materialize_and_measure(_in_blocks(cells, "block", similarity), "cells", blocks=F.max("blocks"))
     leaders = members.select("cell", "block", F.col("cell").alias("doc_id")).distinct()
     blocks = members.select("cell", "block", "doc_id").union(leaders)
     tiles = blocks.selectExpr("xxhash64(cell, block) tile", "doc_id", "doc_id component", "true is_probe")
     roots = _components(_links(texts, tiles, similarity))
     if (measured["blocks"] or 1) == 1:
         return roots
-    across_blocks = _links(texts, _stray_tiles(members.where("blocks > 1"), roots, similarity), similarity)
-    return _components(across_blocks.union(roots))
+
+    placed = lookup(members.where("blocks > 1"), roots.toDF("doc_id", "root"), "doc_id")
+    placed = materialize(placed.withColumn("component", F.coalesce("root", "doc_id")), "large-cells")
+    strays, measured = materialize_and_measure(_strays(placed, similarity), "strays", blocks=F.max("stray_blocks"))
+    if (measured["blocks"] or 1) > _MAX_STRAY_BLOCKS and not by_rare_shingles:
+        is_loose = F.col("stray_blocks") > _MAX_STRAY_BLOCKS
+        loose = lookup(placed, strays.where(is_loose).select("cell").distinct(), "cell", "left_semi")
+        closer = _rare_shingle_cells(texts, loose.select("doc_id", "n_shingles").distinct(), similarity)
+        roots, strays = roots.union(_roots(texts, closer, similarity, by_rare_shingles=True)), strays.where(~is_loose)
+    return _components(_links(texts, _stray_tiles(placed, strays), similarity).union(roots))
 
 
-def _cells(signatures: DataFrame) -> DataFrame:
+def _band_cells(signatures: DataFrame) -> DataFrame:
     """Each `doc_id`, with its `n_shingles`, once for every lower id that is the lowest in one of its bands."""
     entries = signatures.select("doc_id", F.explode("bands").alias("band"))
     bands = entries.groupBy("band").agg(F.min("doc_id").alias("cell"), F.count("*").alias("count"))
@@ -91,6 +101,34 @@ def _cells(signatures: DataFrame) -> DataFrame:
     return members.select("cell", "doc_id").distinct().join(signatures.select("doc_id", "n_shingles"), "doc_id")
 
 
+def _rare_shingle_cells(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cells in which any two linked documents of `sizes` meet, by the prefix filter of Xiao et al. (2008).
+
+    Put each set's rarest shingles first. Linked sets share so many that the first of those lies near the start of
+    both, and nearer still in the smaller. The shingles of a template come last, and so bring no pages together.
+    """
+
+    def listed(portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for portion in portions:
+            hashes, offsets = Words(portion["text"], WHITE_SPACE).shingles(similarity.shingle_words)
+            own = [distinct(part) for part in np.split(hashes.view(np.int64), offsets[1:-1])]
+            yield {"doc_id": portion["doc_id"], "n_shingles": portion["n_shingles"], "shingles": own}
+
+    chosen = texts.join(broadcast_if_small(sizes, "loose-documents"), "doc_id")
+    entries = materialize(map_tasks(chosen, listed, "doc_id long, n_shingles long, shingles array<long>"), "shingles")
+    entries = entries.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shared = lookup(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle", "inner")
+
+    from_here_on = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
+    left, size, percent = F.col("left"), F.col("n_shingles"), similarity.percent
+    early = shared.withColumn("left", from_here_on.cast("long")).where(100 * left >= percent * size)
+    early = materialize(early, "rare-shingles")
+    suits_smaller = F.bool_or((100 + percent) * left >= 2 * percent * size).alias("suits_smaller")
+    cells = early.groupBy("shingle").agg(F.min("doc_id").alias("cell"), suits_smaller).where("suits_smaller")
+    members = lookup(early, cells, "shingle", "inner").where("doc_id <> cell")
+    return members.select("cell", "doc_id", "n_shingles").distinct()
+
+
 def _in_blocks(members: DataFrame, name: str, similarity: Similarity) -> DataFrame:
     """Add each member's block as `name`, and how many blocks its cell needs under the plural of that."""
     weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
@@ -99,19 +137,19 @@ def _in_blocks(members: DataFrame, name: str, similarity: Similarity) -> DataFra
     return counted.withColumn(name, F.pmod(F.xxhash64("cell", "doc_id"), F.col(f"{name}s")))
 
 
-def _stray_tiles(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+def _strays(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    sizes = placed.groupBy("cell", "component").count()
+    largest = sizes.groupBy("cell").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
+    strays = materialize(lookup(placed, largest, ["cell", "component"], "left_anti"), "outside-largest-group")
+    return _in_blocks(strays, "stray_block", similarity)
+
+
+def _stray_tiles(placed: DataFrame, strays: DataFrame) -> DataFrame:
     """A tile for each block of a cell's strays with each block of all its members."""
 
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    placed = lookup(members, roots.toDF("doc_id", "root"), "doc_id")
-    placed = materialize(placed.withColumn("component", F.coalesce("root", "doc_id")), "large-cells")
-    sizes = placed.groupBy("cell", "component").count()
-    largest = sizes.groupBy("cell").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
-    strays = materialize(lookup(placed, largest, ["cell", "component"], "left_anti"), "strays")
-    strays = _in_blocks(strays, "stray_block", similarity)
-
     probes = strays.withColumn("block", each("blocks")).withColumn("is_probe", F.lit(True))
     targets = lookup(placed, strays.select("cell", "stray_blocks").distinct(), "cell", "inner")
     targets = targets.withColumn("stray_block", each("stray_blocks")).withColumn("is_probe", F.lit(False))
@@ -136,11 +174,12 @@ class _ShingleSets:
     """The sorted `elements` of each text's set, with the sets' `sizes`, `sketches` and `bands`."""
 
     def __init__(self, texts: pa.Array, similarity: Similarity) -> None:
-        shingles, offsets = Words(texts, WHITE_SPACE).shingles(similarity.shingle_words)
-        self.elements = [distinct(part) for part in np.split(shingles, offsets[1:-1])]
+        self.words = Words(texts, WHITE_SPACE)
+        hashes, offsets = self.words.shingles(similarity.shingle_words)
+        numbers = self.words.shingle_numbers(similarity.shingle_words)
+        self.elements = [distinct(part) for part in np.split(numbers, offsets[1:-1])]
         self.sizes = np.array([len(elements) for elements in self.elements])
-        registers = similarity.bands * similarity.registers_per_band
-        self.sketches = setsketch.sketch(np.concatenate(self.elements), self.sizes, registers)
+        self.sketches = setsketch.sketch(hashes, np.diff(offsets), similarity.bands * similarity.registers_per_band)
         self.bands = setsketch.band_keys(self.sketches, similarity.bands)
         self._percent = similarity.percent
 
@@ -163,7 +202,7 @@ def _signatures(similarity: Similarity, portion: pa.RecordBatch) -> Columns:
     sets = _ShingleSets(portion["text"], similarity)
     return {
         "n_shingles": sets.sizes,
-        "set_digest": [hashlib.sha256(elements).digest() for elements in sets.elements],
+        "digest": sets.words.digests(),
         "bands": list_column(sets.bands.ravel(), np.arange(len(portion) + 1) * similarity.bands),
     }
 

@@ -1,7 +1,9 @@
 """What counts as a word, for Spark expressions and for a portion of texts inside a task."""
 
+import hashlib
 import string
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +63,8 @@ class Words:
         """For each word, a hash of it and the words `steps` ahead. Words past the end of its text count as blank."""
         grams = hashes.copy()
         for step in steps:
-            ahead, beyond = np.roll(hashes, -step), np.minimum(self.counts, step)
-            ahead[ranges(self.offsets[1:] - beyond, beyond)] = 0
             grams *= GOLDEN + np.uint64(2 * step)
-            grams += ahead
+            grams += self._ahead(hashes, step)
         return mix(grams)
 
     def shingle_counts(self, size: int) -> np.ndarray:
@@ -76,6 +76,29 @@ class Words:
         counts = self.shingle_counts(size)
         return self.grams(self.hashes(), range(1, size))[ranges(self.offsets[:-1], counts)], offsets_of(counts)
 
+    def shingle_numbers(self, size: int) -> np.ndarray:
+        """For each of `shingles`, a number that it shares with exactly those here that have the same words."""
+        words = self.spellings().dictionary_encode().indices.to_numpy().astype(np.int64) + 1
+        numbers, base = words, int(words.max(initial=0)) + 1
+        for step in range(1, size):
+            if (int(numbers.max(initial=0)) + 1) * base >= 2**63:
+                numbers = pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.int64)
+            numbers = numbers * base + self._ahead(words, step)
+        return numbers[ranges(self.offsets[:-1], self.shingle_counts(size))]
+
+    def digests(self) -> list[bytes]:
+        """A SHA-256 of each text's sequence of words."""
+        is_kept = self._folded != ord(" ")
+        is_kept[self.ends] = True
+        spaced, bounds = self._folded[is_kept], offsets_of(self.ends - self.starts + 1)[self.offsets]
+        return [hashlib.sha256(spaced[start:end]).digest() for start, end in pairwise(bounds)]
+
     def stem_hashes(self, size: int) -> np.ndarray:
         """A hash of each word's first `size` bytes, eight at most."""
         return mix(eight_bytes(self._folded, self.starts, np.minimum(self.ends - self.starts, size)))
+
+    def _ahead(self, values: np.ndarray, step: int) -> np.ndarray:
+        """For each word, the value of the word `step` further on; 0 past the end of its text."""
+        ahead, beyond = np.roll(values, -step), np.minimum(self.counts, step)
+        ahead[ranges(self.offsets[1:] - beyond, beyond)] = 0
+        return ahead

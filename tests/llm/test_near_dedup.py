@@ -1,9 +1,9 @@
 from itertools import combinations
 
-from coursemill.llm import jobs
+from coursemill.llm import jobs, near_dedup
 from coursemill.llm.near_dedup import Similarity, near_duplicate_groups
 from tests.comparison import rows, run_sql, tuples
-from tests.llm.corpora import effective, odd_rows, prose, reworded, words
+from tests.llm.corpora import COLLIDING, effective, odd_rows, prose, reworded, words
 
 
 def naive_groups(texts: dict[int, str], size: int) -> list[tuple]:
@@ -28,6 +28,7 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
 
 def test_odd_rows_and_the_exact_threshold(documents_of):
     corpus = [*odd_rows(), (1, "a b c d e"), (2, "A\tb c d e f"), (3, "a b c d"), (4, "ONE"), (5, "la la")]
+    corpus += [*enumerate([f"x{word}" for word in COLLIDING], 6), (8, " a x".join(["", *COLLIDING])), (9, "a bc d")]
     found = rows(near_duplicate_groups(documents_of(corpus), Similarity(shingle_words=2)))
     assert found == naive_groups(effective(corpus), 2)
     assert {(2, 5, 1), (3, 3, 3), (9002, 0, 9002), (9004, 1, 4), (9009, 1, 5)} <= set(found)
@@ -44,3 +45,20 @@ def test_groups_too_large_for_one_task_lose_no_link(documents_of, nothing_broadc
     corpus = list(enumerate(texts))
     found = near_duplicate_groups(documents_of(corpus), Similarity(block_shingles=1_500))
     assert rows(found) == naive_groups(effective(corpus), 5)
+
+
+def test_pages_that_share_a_template_move_text_in_proportion_to_their_number(documents_of, monkeypatch):
+    links, moved = near_dedup._links, []
+
+    def counted(texts, tiles, similarity):
+        moved[-1] += tiles.count()
+        return links(texts, tiles, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    for count in (100, 400):
+        pages = [f"{prose('template', 160)} {prose(number, 40)}" for number in range(count)]
+        corpus = list(enumerate(pages + [reworded(page, page, 9) for page in pages[::10]]))
+        moved.append(0)
+        found = near_duplicate_groups(documents_of(corpus), Similarity(shingle_words=2, block_shingles=7_000))
+        assert rows(found) == naive_groups(effective(corpus), 2)
+    assert moved[1] <= 5 * moved[0]
