@@ -6,6 +6,7 @@ benchmark. Documents are never shuffled, so no source or group of copies can ove
 
 import math
 from functools import partial, reduce
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.llm.arrays import merge_intervals, owners, ranges
-from coursemill.llm.batches import Columns, list_column, map_portions
+from coursemill.llm.batches import Columns, list_column, map_portions, portions_of
 from coursemill.llm.corpus import texts_of
 from coursemill.llm.fm_index import BLANK, FMIndex
 from coursemill.llm.spans import SPANS_TYPE, merged, words_inside
@@ -33,12 +34,14 @@ def find_contamination(
     window: int = 10,
     shard_bytes: int = 4 << 20,
     block_bytes: int = 4 << 20,
+    max_broadcast_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Per document: `n_words`, the merged `spans` of words to remove, their total `n_hit`, and the `item_ids` found.
 
     A window is `window` consecutive words of a benchmark item (`item_id`, `text`), or all words of a shorter one.
-    Every occurrence of a window is a hit. `spans.remove_spans` cuts the hits out of the texts. The benchmark is
-    measured and broadcast in blocks of about `block_bytes`, each of which takes one pass over the documents.
+    Every occurrence of a window is a hit. `spans.remove_spans` cuts the hits out of the texts. A shard's index is
+    built once and searched for `block_bytes` of the benchmark at a time. Only a benchmark that exceeds
+    `max_broadcast_bytes` takes further passes over the documents.
 
     Null and empty texts have no words, on either side. An item without an id causes hits but is not listed, and
     items that share an id are listed once. Rows without a `doc_id` are left out, rows that share one count once,
@@ -48,14 +51,15 @@ def find_contamination(
     texts = texts_of(documents)
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
     total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    blocks = math.ceil(total_bytes / block_bytes)
+    passes = math.ceil(total_bytes / max_broadcast_bytes)
 
-    def search(block: int) -> DataFrame:
-        block_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        shared = texts.sparkSession.sparkContext.broadcast(block_items)
+    def search(number: int) -> DataFrame:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
+        blocks = [_prepared(portion, window) for portion in portions_of(own.to_batches(), block_bytes)]
+        shared = texts.sparkSession.sparkContext.broadcast(blocks)
         return map_portions(texts, partial(_search_shard, shared, window), _SCHEMA, shard_bytes)
 
-    found = reduce(_combined, map(search, range(blocks)))
+    found = reduce(_combined, map(search, range(passes)))
     return found.select(
         "doc_id", "n_words", words_inside("spans").alias("n_hit"), "spans", F.sort_array("item_ids").alias("item_ids")
     )
@@ -68,50 +72,65 @@ def _combined(one: DataFrame, other: DataFrame) -> DataFrame:
     return materialize(per_document.agg(spans, item_ids), "contamination")
 
 
-def _search_shard(shared_items: Broadcast, window: int, shard: pa.RecordBatch) -> Columns:
-    words, items = Words(shard["text"]), shared_items.value
+def _prepared(items: pa.RecordBatch, window: int) -> SimpleNamespace:
+    """A block of the benchmark as numbered words, so that no shard has to split it again."""
+    words = Words(items["text"])
+    encoded = words.spellings().dictionary_encode()
+    return SimpleNamespace(
+        item_ids=items["item_id"],
+        vocabulary=encoded.dictionary,
+        words=encoded.indices.to_numpy(),
+        offsets=words.offsets,
+        window_counts=words.shingle_counts(window),
+    )
+
+
+def _search_shard(shared_blocks: Broadcast, window: int, shard: pa.RecordBatch) -> Columns:
+    words = Words(shard["text"])
     encoded = words.spellings().dictionary_encode()
     symbols = np.insert(encoded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _BOUNDARY)
     index = FMIndex(symbols, len(encoded.dictionary) + _FIRST_WORD)
     document_starts = words.offsets + np.arange(len(words.offsets))
 
-    phrases, item_of_phrase = _phrases(Words(items["text"]), encoded.dictionary, window)
-    low, count = index.search(phrases)
-    occurs = count > 0
-    # Equal windows lead to the same suffixes, which are located once.
-    searched = np.column_stack([low, count, (phrases != BLANK).sum(axis=1)])[occurs]
-    matches, match_of_phrase = np.unique(searched, axis=0, return_inverse=True)
-    low, count, length = matches.T
-    positions, match = index.locate(ranges(low, count)), owners(count)
+    starts = ends = np.empty(0, np.int64)
+    found = [pa.table({"row": starts, "item_id": pa.array([], pa.string())})]
+    for block in shared_blocks.value:
+        phrases, item_of_phrase = _phrases(block, encoded.dictionary, window)
+        low, count = index.search(phrases)
+        occurs = count > 0
+        # Equal windows lead to the same suffixes, which are located once.
+        searched = np.column_stack([low, count, (phrases != BLANK).sum(axis=1)])[occurs]
+        matches, match_of_phrase = np.unique(searched, axis=0, return_inverse=True)
+        low, count, length = matches.T
+        positions, match = index.locate(ranges(low, count)), owners(count)
+        starts, ends = merge_intervals(np.append(starts, positions), np.append(ends, positions + length[match]))
+
+        in_documents = pa.table({"row": np.searchsorted(document_starts, positions, "right") - 1, "match": match})
+        in_items = pa.table({"match": match_of_phrase, "item_id": block.item_ids.take(item_of_phrase[occurs])})
+        in_documents, in_items = _distinct(in_documents), _distinct(in_items.drop_null())
+        joined = in_documents.join(in_items, "match", join_type="inner", use_threads=False)
+        found.append(_distinct(joined.select(["row", "item_id"])))
 
-    starts, ends = merge_intervals(positions, positions + length[match])
     span_offsets = np.searchsorted(starts, document_starts)
     origins = np.repeat(document_starts[:-1], np.diff(span_offsets))
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-
-    in_documents = pa.table({"row": np.searchsorted(document_starts, positions, "right") - 1, "match": match})
-    in_items = pa.table({"match": match_of_phrase, "item_id": items["item_id"].take(item_of_phrase[occurs])})
+    pairs = _distinct(pa.concat_tables(found)).sort_by("row")
+    item_offsets = np.searchsorted(pairs["row"].to_numpy(), np.arange(len(shard) + 1))
     return {
         "n_words": words.counts,
         "spans": list_column(spans, span_offsets),
-        "item_ids": _items_per_row(in_documents, in_items.drop_null(), len(shard)),
+        "item_ids": list_column(pairs["item_id"].combine_chunks(), item_offsets),
     }
 
 
-def _phrases(items: Words, vocabulary: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _phrases(block: SimpleNamespace, vocabulary: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Every window as a row of the shard's symbols, and the item that it comes from."""
-    known = pc.index_in(items.spellings(), vocabulary).fill_null(_ABSENT - _FIRST_WORD).to_numpy()
-    symbols = np.append(known + _FIRST_WORD, BLANK).astype(np.int32)
-    counts = items.shingle_counts(window)
-    starts, item = ranges(items.offsets[:-1], counts), owners(counts)
-    columns = [symbols[np.where(step < items.counts[item], starts + step, -1)] for step in range(window)]
-    return np.column_stack(columns), item
-
+    known = pc.index_in(block.vocabulary, vocabulary).fill_null(_ABSENT - _FIRST_WORD).to_numpy()
+    symbols = np.append(known[block.words] + _FIRST_WORD, BLANK).astype(np.int32)
+    starts, item = ranges(block.offsets[:-1], block.window_counts), owners(block.window_counts)
+    item_words = np.diff(block.offsets)[item]
+    return np.column_stack([symbols[np.where(step < item_words, starts + step, -1)] for step in range(window)]), item
 
-def _items_per_row(in_documents: pa.Table, in_items: pa.Table, rows: int) -> pa.Array:
-    def distinct(table: pa.Table) -> pa.Table:
-        return table.group_by(table.column_names, use_threads=False).aggregate([])
 
-    joined = distinct(in_documents).join(distinct(in_items), "match", join_type="inner", use_threads=False)
-    pairs = distinct(joined.select(["row", "item_id"])).sort_by("row")
-    return list_column(pairs["item_id"].combine_chunks(), np.searchsorted(pairs["row"].to_numpy(), np.arange(rows + 1)))
+def _distinct(table: pa.Table) -> pa.Table:
+    return table.group_by(table.column_names, use_threads=False).aggregate([])

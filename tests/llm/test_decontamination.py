@@ -1,6 +1,9 @@
+from unittest.mock import Mock
+
+import pyarrow as pa
 import pytest
 
-from coursemill.llm import jobs
+from coursemill.llm import decontamination, jobs
 from coursemill.llm.decontamination import find_contamination
 from coursemill.llm.spans import SPANS_TYPE, remove_spans
 from coursemill.statements import statement
@@ -35,7 +38,7 @@ def naive_hits(text: str) -> tuple:
     return len(own), len(hit), spans, sorted(map(str, items - {None}))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 2_000, "block_bytes": 500}])
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 2_000, "block_bytes": 500, "max_broadcast_bytes": 900}])
 def test_hits_equal_a_naive_search_however_the_work_is_cut(spark, documents_of, sizes):
     halves = QUESTION.split()[:9], QUESTION.split()[9:18]
     corpus = [*odd_rows(), (1, f"Start. {QUESTION}, end"), (2, " ".join(halves[0])), (3, " ".join(halves[1]))]
@@ -59,3 +62,12 @@ def test_spans_are_cut_out_of_the_original_text(spark, documents_of):
     spans = [(1, [(1, 3)]), (1, [(2, 3), (4, 99)]), (2, []), (3, [(0, 2)]), (4, [(0, 2), (7, 9)]), (5, None)]
     cleaned = remove_spans(documents.coalesce(1), spark.createDataFrame(spans, f"doc_id long, spans {SPANS_TYPE}"))
     assert rows(cleaned) == [(1, "Één,  four. !"), (2, "kept as is"), (3, ""), (4, "")]
+
+
+def test_one_index_serves_all_blocks_of_the_benchmark(monkeypatch):
+    items = [prose(number, 12) for number in range(4)]
+    blocks = [decontamination._prepared(pa.record_batch({"item_id": [text], "text": [text]}), 10) for text in items]
+    monkeypatch.setattr(decontamination, "FMIndex", Mock(wraps=decontamination.FMIndex))
+    found = decontamination._search_shard(Mock(value=blocks), 10, pa.record_batch({"text": [" ".join(items)]}))
+    assert decontamination.FMIndex.call_count == 1
+    assert found["spans"].to_pylist() == [[{"start": 0, "end": 48}]] and len(found["item_ids"][0]) == 4
