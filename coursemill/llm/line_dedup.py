@@ -5,7 +5,8 @@ segment more than there may be edits, so a similar line contains one of them unc
 Each line is indexed by its segments, and probes the segments of lines that are as long or a little shorter.
 
 Lines that share a segment are similar only if the rests of them are. So where too many share one, they are not
-compared: the segment is taken out of them, and the rests are cut and matched in the same way.
+compared: the segment is taken out of them, and the rests are cut and matched in the same way. To remove a
+line one link is enough, so the variants of a footer are first compared with the earliest of them alone.
 """
 
 from dataclasses import dataclass
@@ -20,22 +21,24 @@ from coursemill.operators.joins import lookup
 from coursemill.sources.scratch import materialize, materialize_and_measure
 
 _PLACE = ["doc_id", "line_no"]
+# Up to this many lines with one segment, comparing them all costs less than a pass to spare some of that.
+_SMALL_CROWD = 50
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Lines of at least `min_chars` characters are similar within `max_edits`; shorter ones only if they are equal.
+    """Lines are similar within one edit for every `chars_per_edit` characters of the shorter, and `max_edits` at most.
 
     A segment that more than `max_lines_per_segment` lines share is refined, which never changes the result.
     """
 
     max_edits: int = 2
-    min_chars: int = 20
+    chars_per_edit: int = 10
     max_lines_per_segment: int = 1_000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits < self.min_chars or self.max_edits > MAX_THRESHOLD:
-            raise ValueError(f"max_edits must be between 0 and {MAX_THRESHOLD}, and less than min_chars")
+        if not 0 <= self.max_edits < self.chars_per_edit or self.max_edits > MAX_THRESHOLD:
+            raise ValueError(f"max_edits must be between 0 and {MAX_THRESHOLD}, and less than chars_per_edit")
 
     def probes(self) -> list[tuple[int, int, int]]:
         """How much longer the probing line is, the segment's number and how far it has moved; own segments first.
@@ -58,12 +61,12 @@ def deduplicate_lines(documents: DataFrame, similarity: LineSimilarity = LineSim
     A line goes if an equal one (`n_exact`) or else a similar one (`n_near`) stands earlier in its document or in
     one with a lower id, whether or not that one stays. `removed_lines` lists their numbers, from 0.
 
-    Lines end at a line feed and are compared without surrounding spaces, tabs and carriage returns. Blank lines
-    stay, and a null text is one blank line. Rows without a `doc_id` are left out, rows that share one count once,
-    with the greatest text, and other columns are ignored. No documents give no rows.
+    Lines end at a line feed and are compared whole, however long, without surrounding spaces, tabs and carriage
+    returns. Blank lines stay, and a null text is one blank line. Rows without a `doc_id` are left out, rows that
+    share one count once, with the greatest text, and other columns are ignored. No documents give no rows.
     """
     texts = texts_of(documents)
-    copies, links = _copies_and_links(texts, similarity)
+    copies, links = _copies_and_links(texts, similarity, one_suffices=True)
     repeats = copies.selectExpr(*_PLACE, "true is_exact").union(links.selectExpr(*_PLACE, "false").distinct())
     removed = repeats.groupBy("doc_id").agg(
         F.sort_array(F.collect_list("line_no")).alias("removed"), F.count_if("is_exact").alias("exact")
@@ -90,11 +93,11 @@ def line_links(documents: DataFrame, similarity: LineSimilarity = LineSimilarity
 
     Copies are linked to their first occurrence only. First occurrences are linked to all earlier similar ones.
     """
-    copies, links = _copies_and_links(texts_of(documents), similarity)
+    copies, links = _copies_and_links(texts_of(documents), similarity, one_suffices=False)
     return copies.withColumn("edits", F.lit(0)).unionByName(links.distinct())
 
 
-def _copies_and_links(texts: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
+def _copies_and_links(texts: DataFrame, similarity: LineSimilarity, one_suffices: bool) -> tuple[DataFrame, DataFrame]:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).withColumn("length", F.length("line"))
     lines = lines.withColumns({"rest": F.col("line"), "family": F.lit(0).cast("long")})
@@ -104,7 +107,7 @@ def _copies_and_links(texts: DataFrame, similarity: LineSimilarity) -> tuple[Dat
     hashed = lines.select(
         *_PLACE,
         F.when(F.col("length") > 0, F.unhex(F.substring(F.sha2("line", 256), 1, 32))).alias("digest"),
-        F.when(F.col("length") >= similarity.min_chars, keys).alias("keys"),
+        F.when(F.col("length") >= similarity.chars_per_edit, keys).alias("keys"),
     )
     hashed = materialize(hashed, "line-hashes").where(F.col("digest").isNotNull())
     copies = broadcast_if_small(_copies(hashed), "copied-lines")
@@ -113,7 +116,7 @@ def _copies_and_links(texts: DataFrame, similarity: LineSimilarity) -> tuple[Dat
     involved = lines.join(broadcast_if_small(shared, "shared-segments", F.size("shared_keys") + 4), _PLACE)
     entries = _entries(materialize(involved, "similar-lines"), similarity)
     entries = entries.where(F.array_contains("shared_keys", F.col("key"))).drop("shared_keys")
-    return copies, _verified(_refined(entries, similarity), similarity)
+    return copies, _links(entries, similarity, one_suffices)
 
 
 def _copies(hashed: DataFrame) -> DataFrame:
@@ -156,48 +159,89 @@ def _entries(rests: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return rests.select("*", F.inline(F.array(*_probes(similarity)))).drop("family")
 
 
-def _refined(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Replace the entries of crowded segments, again and again, by those of what remains of their lines."""
-    settled = []
+def _links(entries: DataFrame, similarity: LineSimilarity, one_suffices: bool) -> DataFrame:
+    """Replace the entries of crowded segments, again and again, by those of what remains of their lines, and compare.
+
+    If `one_suffices` for each later line, the lines of a crowd first try its earliest. Those that resemble it are
+    linked, and need not meet each other any more.
+    """
+    entries, settled, links = entries.withColumn("is_linked", F.lit(False)), [], []
     while True:
-        divisible = entries.where(F.col("is_own") & (F.col("length") - F.col("size") > similarity.max_edits))
-        crowded = divisible.groupBy("key").count().where(F.col("count") > similarity.max_lines_per_segment)
-        crowded, measured = materialize_and_measure(crowded.select("key"), "crowded-segments", count=F.count("*"))
-        if not measured["count"]:
-            return reduce(DataFrame.unionByName, settled, entries)
+        if one_suffices and (crowds := _keys_above(entries, _SMALL_CROWD)):
+            in_crowds = lookup(entries, crowds, "key", "left_semi")
+            links.append(materialize(_links_to_earliest(in_crowds, similarity), "links-to-earliest"))
+            linked = links[-1].select(*_PLACE, F.lit(True).alias("has_link")).distinct()
+            entries = lookup(entries, linked, _PLACE).withColumn("is_linked", F.coalesce("has_link", "is_linked"))
+            entries = materialize(entries.drop("has_link"), "marked-segments")
+        divisible = entries.where(f"is_own AND NOT is_linked AND length - size > {similarity.max_edits}")
+        if not (crowded := _keys_above(divisible, similarity.max_lines_per_segment)):
+            break
         settled.append(lookup(entries, crowded, "key", "left_anti"))
-        rests = lookup(entries, crowded, "key", "left_semi").selectExpr(
-            *_PLACE,
-            "line",
-            "key family",
-            "overlay(rest, '', start, size) rest",
-            "length - size length",
-            "surplus earlier_surplus",
-            "is_own was_own",
-        )
-        entries = _entries(rests.distinct(), similarity).where("surplus = earlier_surplus")
-        entries = entries.withColumn("is_own", F.col("is_own") & F.col("was_own")).drop("earlier_surplus", "was_own")
-        entries = materialize(entries, "refined-segments")
+        entries = _refined(lookup(entries, crowded, "key", "left_semi"), similarity)
+    return reduce(DataFrame.union, links, _verified(reduce(DataFrame.unionByName, settled, entries), similarity))
+
+
+def _keys_above(entries: DataFrame, limit: int) -> DataFrame | None:
+    """The keys that have more entries than `limit`, if there are any."""
+    keys = entries.groupBy("key").count().where(F.col("count") > limit).select("key")
+    keys, measured = materialize_and_measure(keys, "crowded-segments", count=F.count("*"))
+    return keys if measured["count"] else None
+
+
+def _refined(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    rests = entries.selectExpr(
+        *_PLACE,
+        "line",
+        "is_linked",
+        "key family",
+        "overlay(rest, '', start, size) rest",
+        "length - size length",
+        "surplus earlier_surplus",
+        "is_own was_own",
+    )
+    entries = _entries(rests.distinct(), similarity).where("surplus = earlier_surplus")
+    entries = entries.withColumn("is_own", F.col("is_own") & F.col("was_own")).drop("earlier_surplus", "was_own")
+    return materialize(entries, "refined-segments")
+
+
+def _links_to_earliest(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One comparison for each entry, with the earliest line that has its key."""
+    lines = entries.select("key", F.struct(*_PLACE, "line").alias("one"))
+    pairs = lookup(lines, lines.groupBy("key").agg(F.min("one").alias("other")), "key").drop("key").distinct()
+    by_length = [F.struct(F.length(f"{end}.line").alias("length"), f"{end}.line") for end in ("one", "other")]
+    ends = {"shorter": F.least(*by_length)["line"], "longer": F.greatest(*by_length)["line"]}
+    pairs = materialize(pairs.where("one <> other").withColumns(ends), "pairs-with-earliest")
+    return _as_links(pairs.withColumn("length", F.length("shorter")).where(_is_similar(similarity)), similarity)
 
 
 def _verified(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The links. Verification is the join's condition, so candidates that fail it never become rows."""
+    """The links among entries of which at most one `is_linked`. Candidates that fail never become rows."""
     place = f"struct({', '.join(_PLACE)})"
-    indexed = entries.where("is_own").selectExpr("key segment", f"{place} one", "line shorter", "length(line) length")
-    probing = entries.selectExpr("key", "surplus", f"{place} other", "line longer")
-    shorter, longer, edits = F.col("shorter"), F.col("longer"), similarity.max_edits
+    indexed = entries.where("is_own").selectExpr(
+        "key segment", "is_linked", f"{place} one", "line shorter", "length(line) length"
+    )
+    wanted = "explode(if(is_linked, array(false), array(false, true))) wants_linked"
+    probing = entries.selectExpr("key", wanted, "surplus", f"{place} other", "line longer")
+    is_link = F.when(F.expr("surplus > 0 OR one < other"), _is_similar(similarity))
+    return _as_links(probing.join(indexed, F.expr("key = segment AND wants_linked = is_linked") & is_link), similarity)
 
+
+def _is_similar(similarity: LineSimilarity) -> Column:
+    """Whether the line `shorter`, of that `length`, resembles `longer`; null counts as no."""
+    shorter, longer, edits = F.col("shorter"), F.col("longer"), similarity.max_edits
+    allowed = F.least(F.floor(F.col("length") / similarity.chars_per_edit), F.lit(edits))
     # An edit spoils only one piece of a line, which rejects most candidates at a fraction of the distance's cost.
     spoiled, pieces = F.lit(0), 4 * (edits + 1)
     for start, size in (_piece(F.col("length"), number, pieces) for number in range(pieces)):
         nearby = F.substr(longer, F.greatest(start - edits, F.lit(1)), size + 2 * edits)
         spoiled += (~F.contains(nearby, F.substr(shorter, start, size))).cast("int")
-    distance = banded_distance(shorter, longer, edits)
-    is_link = F.when(F.expr("surplus > 0 OR one < other"), F.when(spoiled <= edits, distance <= edits))
-    links = probing.join(indexed, (F.col("key") == F.col("segment")) & is_link)
+    return F.when(spoiled <= allowed, banded_distance(shorter, longer, edits) <= allowed)
+
+
+def _as_links(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     later, earlier = F.greatest("one", "other"), F.least("one", "other")
-    return links.select(
+    return pairs.select(
         *[later[name].alias(name) for name in _PLACE],
         *[earlier[name].alias(f"earlier_{name}") for name in _PLACE],
-        distance.alias("edits"),
+        banded_distance(F.col("shorter"), F.col("longer"), similarity.max_edits).alias("edits"),
     )

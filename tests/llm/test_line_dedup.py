@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from coursemill.llm import line_dedup
 from coursemill.llm.edit_distance import banded_distance
 from coursemill.llm.line_dedup import LineSimilarity, deduplicate_lines, line_links
 from tests.comparison import rows
@@ -38,8 +39,8 @@ def test_the_banded_distance_equals_the_full_matrix(spark, threshold):
         assert found == min(distance(one, other), threshold + 1), (one, other)
 
 
-@pytest.mark.parametrize("similarity", [LineSimilarity(3, 8), LineSimilarity(2, 8, max_lines_per_segment=12)])
-def test_all_links_are_found_whether_or_not_segments_are_refined(documents_of, similarity, nothing_broadcast):
+@pytest.mark.parametrize("similarity", [LineSimilarity(3, 4), LineSimilarity(2, 4, max_lines_per_segment=12)])
+def test_no_link_is_lost_whether_or_not_segments_are_refined(documents_of, similarity, nothing_broadcast, monkeypatch):
     chance = random.Random(7)
     lines = [mistyped(base, chance, chance.randrange(5)) for base in ["posted-by-user-1234", "aaaaabaaaa"] * 70]
     chance.shuffle(lines)
@@ -49,11 +50,31 @@ def test_all_links_are_found_whether_or_not_segments_are_refined(documents_of, s
     for place, line in ((divmod(number, 4), line) for number, line in enumerate(lines)):
         if firsts.setdefault(line, place) != place:
             expected.append((*place, *firsts[line], 0))
-    for earlier, later in combinations([line for line in firsts if len(line) >= 8], 2):
-        if (edits := distance(earlier, later)) <= similarity.max_edits:
+    for earlier, later in combinations(firsts, 2):
+        if (edits := distance(earlier, later)) <= min(similarity.max_edits, len(earlier) // 4, len(later) // 4):
             expected.append((*firsts[later], *firsts[earlier], edits))
     assert rows(line_links(documents_of(corpus), similarity)) == sorted(expected)
 
+    monkeypatch.setattr(line_dedup, "_SMALL_CROWD", 8)
+    removed = deduplicate_lines(documents_of(corpus), similarity).select("doc_id", F.explode("removed_lines"))
+    assert rows(removed) == sorted({link[:2] for link in expected})
+
+
+def test_the_variants_of_a_footer_need_comparisons_in_proportion_to_their_number(documents_of, monkeypatch):
+    verified, comparisons, count = line_dedup._verified, [], 20_000
+
+    def counted(entries, similarity):
+        sides = {"probes": "true", "own": "is_own", "linked_probes": "is_linked", "linked_own": "is_own AND is_linked"}
+        sizes = entries.groupBy("key").agg(*[F.count_if(F.expr(side)).alias(name) for name, side in sides.items()])
+        comparisons.extend(sizes.selectExpr("sum(probes * own - linked_probes * linked_own)").first())
+        return verified(entries, similarity)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    names = [chr(0x4E00 + number) + chr(0x6000 + number) for number in range(count)]
+    corpus = [(number, f"This article was last edited by {name} on Monday") for number, name in enumerate(names)]
+    assert rows(deduplicate_lines(documents_of(corpus)).where("n_near = 0"), "doc_id") == [(0,)]
+    assert sum(comparisons) < 6 * count
+
 
 def test_later_repeats_go_and_everything_else_stays(documents_of):
     footer = "Subscribe to our newsletter today"
@@ -61,6 +82,7 @@ def test_later_repeats_go_and_everything_else_stays(documents_of):
         (1, f"Title\n\n{footer}\nTitle"),
         (2, f"Titles\n\n  {footer}\r\n{footer}!!\n"),
         (3, f"{footer}!!!!\n{footer.upper()}"),
+        (4, "Share this page now\nShare this page new\nShare that page now"),
         (9500, "x" * 10_000 + "y" + "x" * 10_000 + "z" + "x" * 9_999),
         *odd_rows(),
     ]
@@ -68,6 +90,7 @@ def test_later_repeats_go_and_everything_else_stays(documents_of):
     assert found.pop(1) == (f"Title\n\n{footer}", 4, 1, 0, [3])
     assert found.pop(2) == ("Titles\n\n", 5, 1, 1, [2, 3])
     assert found.pop(3) == (footer.upper(), 2, 0, 1, [0])
+    assert found.pop(4) == ("Share this page now\nShare that page now", 3, 0, 1, [1])
     assert found.pop(9500) == ("", 1, 0, 1, [0])
     assert found.pop(2**40) == ("", 1, 1, 0, [0])
     untouched = effective(odd_rows()[:-1])
