@@ -21,7 +21,7 @@ from coursemill.llm.near_dedup import near_duplicate_groups
 from coursemill.llm.packing import cut_pieces, pack
 from coursemill.llm.toxicity import score_toxicity
 from coursemill.session import build_session
-from coursemill.sources.scratch import scratch_folder
+from coursemill.sources.scratch import scratch_folder, scratch_scope
 from coursemill.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -49,7 +49,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token `ids`, their checksum and its place in a training sequence."""
+    """A row per piece of a document, with its token `ids`, their checksum and its place in a training sequence.
+
+    Of pieces of equal length, that of the lower id is placed first. The documents' other columns are not carried on.
+    """
     return pack(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -72,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
     for name, stage in STAGES:
         result = StoredTable(spark, f"{work_folder}/{name}", docs.schema)
         if not result.is_written():
-            result.replace(stage(spark, docs, sf_dir))
+            with scratch_scope(spark):
+                result.replace(stage(spark, docs, sf_dir))
         logger.info("the result of %s is in %s", name, result.snapshot_path())
         docs = spark.read.parquet(result.snapshot_path())
     return docs

@@ -61,8 +61,9 @@ def scan_licenses(documents: DataFrame, rules: list[Rule] | None = None) -> Data
     Both lists hold `start`, `end` (word numbers from 0), `label` and `kind`. Base mentions are all matches of the
     rules of kind `base`, suppressed or not. Of equal spans the stronger kind stands, then the earlier rule.
 
-    A null or empty text has no words, no detections and the score 0. Rows without a `doc_id` are left out, rows
-    that share one count once, with the greatest text, and other columns are ignored. No documents give no rows.
+    A null or empty text has no words, no detections and the score 0. A text of any length is scanned whole. Rows
+    without a `doc_id` are left out, rows that share one count once, with the greatest text, and other columns are
+    ignored. No documents give no rows.
     """
     matches = _matches(texts_of(documents), default_rules() if rules is None else rules)
     detection = F.struct("start", "end", "label", "kind")

@@ -3,7 +3,7 @@
 A *stretch* is `min_words` consecutive words, named by its first word. Under each hash function, a compact window
 stands for the range of stretches whose least shingle is the same. Every window is matched with the first window
 of the corpus that has its min-hash, never with all of them, so a passage in a billion documents makes a billion
-matches. Stretches where enough matches with the same source overlap are verified on the words.
+matches. Stretches where enough matches with the same source overlap are verified on hashes of all their shingles.
 
 That settles most repeats cheaply, but not all: the first holder of a min-hash can hide a true source, and an edit
 can change min-hashes or split their votes. So every stretch that is left is compared with the earlier holders of
@@ -85,8 +85,9 @@ def repeated_passages(documents: DataFrame, repetition: Repetition = Repetition(
     its min-hashes vote for, or else to the lowest of all. Passages with different sources can overlap.
 
     Words are letters and digits, with A to Z as lower case. Null, empty and short texts have no passages, and nor
-    does a text that only repeats itself. Rows without a `doc_id` are left out, rows that share one count once,
-    with the greatest text, and other columns are ignored. No documents give no rows.
+    does a text that only repeats itself. A text of any length is searched whole. Rows without a `doc_id` are left
+    out, rows that share one count once, with the greatest text, and other columns are ignored. No documents give no
+    rows.
     """
     texts = texts_of(documents)
     shared = shared_stretches(texts, repetition.shingle_words, repetition.width, repetition.needed)

@@ -65,8 +65,9 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 5
     """Every `doc_id` with its `score`: the mean label of its nearest examples, each weighted by its cosine.
 
     Every document is compared with every example. Examples that tie with the last of the `neighbours` vote too. A
-    text that resembles no example scores 0, as do null and empty texts. Rows without a `doc_id` are left out, rows
-    that share one count once, with the greatest text, and other columns are ignored. No documents give no rows.
+    text that resembles no example scores 0, as do null and empty texts. A text of any length counts whole. Rows
+    without a `doc_id` are left out, rows that share one count once, with the greatest text, and other columns are
+    ignored. No documents give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     return map_portions(texts_of(documents), partial(_score, shared, neighbours), "doc_id long, score double")

@@ -50,6 +50,12 @@ def test_a_filter_alone_takes_odd_rows_and_leaves_the_kept_ones_unchanged(spark,
     assert [row[0] for row in kept_rows] == sorted(set(effective(CORPUS)) - dropped)
 
 
+def test_packing_alone_takes_odd_rows_and_keeps_every_token(spark, planted_dir, ids_of):
+    packed = corpus_pipeline.pack_sequences(spark, read_table(spark, planted_dir, "documents"), planted_dir)
+    expected = [(doc_id, len(ids_of(text)) + 1) for doc_id, text in effective(CORPUS).items()]
+    assert rows(packed.groupBy("doc_id").sum("length")) == expected
+
+
 @pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert rows(job(spark, write_corpus(tmp_path, []))) == []
