@@ -1,9 +1,10 @@
+import random
 import re
 
 import pytest
 
 from coursemill.llm import jobs
-from coursemill.llm.licenses import MAX_RULE_WORDS, default_rules, parse_rules, scan_licenses
+from coursemill.llm.licenses import KINDS, MAX_RULE_WORDS, default_rules, parse_rules, scan_licenses
 from coursemill.statements import statement
 from tests.comparison import assert_matches_sql, rows
 from tests.llm.corpora import effective, odd_rows, words, write_corpus
@@ -24,6 +25,45 @@ STATEMENTS = {
 }
 
 
+def text_matching(pattern: str, chance: random.Random) -> str:
+    """A made-up text for a rule, by settling the choices in its pattern from the inside out."""
+
+    def settle(match: re.Match) -> str:
+        least, options = match["least"], (match["one"] or match["options"]).split("|")
+        return chance.choice(options) * (int(least) if least else chance.randrange(2) if match["optional"] else 1)
+
+    text = re.sub(r"\[(.)[^]]*]\+?", r"\1", re.sub(r"\\[dSw]\+?", "2", pattern))
+    part = r"(?P<one>[^()}])(?=[?{])|\(\?:(?P<options>[^()?{]*)\)"
+    while (settled := re.sub(rf"(?:{part})(?:(?P<optional>\?)|{{(?P<least>\d+)[,\d]*}}\??)?", settle, text)) != text:
+        text = settled
+    return text
+
+
+def detections_by_hand(text: str, rules: list) -> list[tuple]:
+    """Start, end, label and kind of what stands, when every rule is tried and every two matches are compared."""
+    spaced, matches = "".join(f" {word}" for word in words(text)), []
+    for number, rule in enumerate(rules):
+        for match in re.finditer(rf" (?:{rule.pattern})(?= |$)", spaced):
+            start, strength = spaced.count(" ", 0, match.start()), list(KINDS).index(rule.kind)
+            matches.append((start, -start - match[0].count(" "), -strength, number))
+    outer = [one for one in matches if not any(other < one and other[1] <= one[1] for other in matches)]
+    return sorted(
+        (start, -end, *rules[number][:2])
+        for start, end, weakness, number in outer
+        if rules[number].kind != "denial"
+        and not any(other[0] < -end and start < -other[1] and other[2] < weakness for other in outer)
+    )
+
+
+def test_texts_for_every_rule_give_what_all_rules_give_without_a_keyword_filter(documents_of):
+    rules, chance = default_rules(), random.Random(0)
+    texts = [text_matching(rule.pattern, chance) for rule in rules * 3]
+    assert all(re.fullmatch(rule.pattern, text) for rule, text in zip(rules * 3, texts))
+    texts += [", ".join(chance.choices(texts, k=4)) for _ in range(300)]
+    found = sorted(scan_licenses(documents_of(list(enumerate(texts)))).select("doc_id", "detections").collect())
+    assert [list(map(tuple, own)) for _, own in found] == [detections_by_hand(text, rules) for text in texts]
+
+
 def test_rules_are_bounded_and_need_their_keyword():
     rules = default_rules()
     assert len(rules) == len(set(rules)) > 250
