@@ -1,8 +1,8 @@
 """Score toxicity by logistic regression over hashed word n-grams and skip-grams, trained with FTRL-proximal.
 
 McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Spark counts the features over all examples and
-admits those that say something about the label. That leaves a few dozen numbers of each example, which one online
-learner takes in turn. So nothing is averaged, and the model does not depend on how the work was cut.
+admits those that say something about the label. One online learner then takes what is left of the bounded sample,
+example by example. So nothing is averaged, and the model does not depend on how the work was cut.
 """
 
 from collections.abc import Iterator
@@ -67,7 +67,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     admitted = _admitted(examples, (text_bytes or 0) // training.bytes_per_range + 1, toxic_share, training)
     encode = partial(_encoded, _shared(documents.sparkSession, admitted))
     encoded = map_portions(examples, encode, "doc_id long, label int, value double, coordinates binary")
-    weights = _learned(encoded.toArrow().sort_by("doc_id"), len(admitted), training)
+    weights = _learned(encoded.toArrow(), len(admitted), training)
+    release_memory()
     return ToxicityModel(admitted[weights != 0], weights[weights != 0])
 
 
@@ -138,11 +139,13 @@ def _encoded(shared: Broadcast, portion: pa.RecordBatch) -> Columns:
 
 
 def _learned(examples: pa.Table, size: int, training: Training) -> np.ndarray:
-    coordinates, values, labels = (examples[name].to_pylist() for name in ("coordinates", "value", "label"))
+    chunks = (flat_values(chunk, np.int32) for chunk in examples["coordinates"].chunks if len(chunk))
+    coordinates = [own for places, offsets in chunks for own in np.split(places, offsets[1:-1])]
+    values, labels, by_id = examples["value"].to_pylist(), examples["label"].to_pylist(), np.argsort(examples["doc_id"])
     learner, shuffler = Ftrl(size, training), np.random.default_rng(0)
     for _ in range(training.epochs):
-        for number in shuffler.permutation(len(examples)):
-            learner.update(np.frombuffer(coordinates[number], np.int32).astype(np.intp), values[number], labels[number])
+        for number in by_id[shuffler.permutation(len(by_id))]:
+            learner.update(coordinates[number].astype(np.intp), values[number], labels[number])
     return learner.weights()
 
 
