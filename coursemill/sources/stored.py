@@ -53,7 +53,7 @@ class StoredTable:
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows, or those just `before` the changes with that tag.
 
-        With `matching`, which holds some of the columns, only the rows that agree with it are read and merged.
+        With `matching`, which holds some of the key's columns, only the rows that agree with it are read and merged.
         """
         current = self.versions.current(before)
         snapshot = current.pop() if current and current[-1].kind == SNAPSHOT else None

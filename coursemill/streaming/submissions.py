@@ -31,9 +31,12 @@ from coursemill.streaming.runner import Batch, follow
 LOG_TAG = "log-"
 # A review is tagged with this prefix and the last log batch that it takes into account.
 _REVIEW_TAG = "review-"
-# `reason` is null for an accepted work, and `course_id` is the course that it was checked against.
-_VERDICTS = StructType([*REJECTED_SUBMISSIONS, StructField("course_id", LongType())])
-_WAITING = StructType([*REJECTED_SUBMISSIONS, *map(StructField, SIGHTING_KEY, (StringType(), LongType(), LongType()))])
+# A reference is named by the key of the sighting that would bring it.
+_REFERENCE = list(map(StructField, SIGHTING_KEY, (StringType(), LongType(), LongType())))
+_WAITING = StructType([*REJECTED_SUBMISSIONS, *_REFERENCE])
+# `reason` is null for an accepted work, and `course_id` is the course that it was checked against. The reference is
+# the one that it has waited for until now, if any.
+_VERDICTS = StructType([*_WAITING, StructField("course_id", LongType())])
 # For each reason, the table that lacks a row.
 _LACKING = {
     "unknown_class": "classes",
@@ -73,9 +76,8 @@ def sync_student_works(
         if is_review:
             set_aside.apply(works.read(matching=rejected.select(*WORK)), tag)
             wanted = wanted.unionByName(_taken_back(rejected.select(*WORK), originals))
-        # Only a review can end a wait, since it comes before any new submission is judged.
         steps = [
-            partial(waiting.apply, _as_waiting(decided if is_review else rejected), tag),
+            lambda: waiting.apply(_waiting_changes(decided), tag),
             lambda: works.apply(_differences(wanted, works, set_aside), tag),
         ]
         run_together(warehouse.spark, steps)
@@ -89,8 +91,11 @@ def sync_student_works(
         if verdicts.last_tag():
             arrived = sightings.scan(unseen, sightings.schema)
             moved = _moved_classes(arrived, warehouse.table("classes"), since=LOG_TAG + unseen[-1].tag)
-            woken = waiting.read(matching=arrived.select(*SIGHTING_KEY)).select(*SUBMISSIONS.names)
-            in_doubt = lookup(woken, moved, "class_id", "left_anti").unionByName(latest.read(matching=moved))
+            in_doubt = waiting.read(matching=arrived.select(*SIGHTING_KEY)).drop("reason")
+            if not moved.isEmpty():
+                awaited = waiting.read(matching=moved).select(*waiting.key)
+                in_moved_classes = latest.read(matching=moved).join(awaited, list(WORK), "left")
+                in_doubt = lookup(in_doubt, moved, "class_id", "left_anti").unionByName(in_moved_classes)
             in_doubt = materialize(in_doubt, "works-in-doubt")
         if in_doubt is None or in_doubt.isEmpty():
             verdicts.apply(no_rows(warehouse.spark, _VERDICTS), tag)
@@ -114,18 +119,21 @@ def waiting_submissions(warehouse: Warehouse) -> DataFrame:
 
 
 def _waiting_works(warehouse: Warehouse) -> StoredTable:
-    """The rejected works, arranged by the key of the sighting that each waits for."""
-    return warehouse.own_table("waiting_works", _WAITING, WORK, layout=Layout(SIGHTING_KEY[1:2], SIGHTING_KEY[1:]))
+    layout = Layout(bucket_by=SIGHTING_KEY[1:2], index_by=SIGHTING_KEY[1:])
+    return warehouse.own_table("waiting_works", _WAITING, (*SIGHTING_KEY, *WORK), layout=layout)
 
 
-def _as_waiting(verdicts: DataFrame) -> DataFrame:
-    """The changes that put each rejected work under what it lacks, and take the accepted ones out."""
+def _waiting_changes(verdicts: DataFrame) -> DataFrame:
+    """Put each rejected work under the reference that it lacks, and take works out from under any other."""
     choices = {name: [] for name in SIGHTING_KEY}
     for reason, table in _LACKING.items():
         for name, value in zip(SIGHTING_KEY, [F.lit(table), *map(F.col, KEYS[table])]):
             choices[name].append(F.when(F.col("reason") == reason, value))
-    lacking = [F.coalesce(*by_reason).alias(name) for name, by_reason in choices.items()]
-    return verdicts.select(*REJECTED_SUBMISSIONS.names, *lacking, F.col("reason").isNull().alias(REMOVED))
+    lacking = {name: F.coalesce(*by_reason) for name, by_reason in choices.items()}
+    ended = verdicts.where(F.col("table_name").isNotNull() & (F.struct(*lacking) != F.struct(*lacking.values())))
+    begun = verdicts.where(F.col("reason").isNotNull()).withColumns(lacking)
+    changes = begun.withColumn(REMOVED, F.lit(False)).union(ended.withColumn(REMOVED, F.lit(True)))
+    return changes.select(*_WAITING.names, REMOVED)
 
 
 def _moved_classes(sightings: DataFrame, classes: StoredTable, since: str) -> DataFrame:

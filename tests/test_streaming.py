@@ -77,6 +77,12 @@ def test_a_work_waits_for_one_reference_after_another_whichever_job_takes_in_the
     assert rows(site.run(jobs.stream_sync_all), "activity_id") == [(101,)]
     assert rows(jobs.waiting_submissions(spark, site.data)) == []
 
+    # The references that it once waited for land again, which must not bring its first version back.
+    site.land("submissions_export", [work(1, 101, attachment="second", submit_time=at("2021-03-01"))])
+    site.run(jobs.stream_sync_all)
+    site.land("access_log", [visit(101, entered_ms=1)])
+    assert rows(site.run(jobs.stream_sync_all), "attachment") == [("second",)]
+
 
 def test_a_self_check_survives_its_class_moving_away_and_back(spark, tmp_path, make_data):
     answer = (1, "self_check", "ann", 10, 100, "same", None, at("2021-03-01"))
