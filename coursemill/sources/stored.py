@@ -125,7 +125,9 @@ class StoredTable:
         """The rows in these folders, unmerged."""
         bucketed = [version for version in versions if version.buckets and version.buckets.count > 1]
         parts = [version.buckets.read(self.spark, version.folder, schema) for version in bucketed]
-        if plain := [version.folder for version in versions if version not in bucketed]:
+        plain = [version.folder for version in versions if version not in bucketed]
+        # Spark 4.1 wrongly takes a union of nothing but bucketed scans to be bucketed. An empty plain one stops that.
+        if plain or versions[0].kind != SNAPSHOT:
             parts.append(self.spark.read.schema(schema).parquet(*plain, recursiveFileLookup=True))
         return reduce(DataFrame.union, parts)
 

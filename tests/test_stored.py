@@ -107,6 +107,16 @@ def test_a_lookup_finds_the_same_rows_however_many_of_its_keys_are_listed(
     assert rows(table.read(matching=pairs())) == [] and table.read().count() == 7
 
 
+@pytest.mark.parametrize("additive", [False, True])
+def test_rows_of_several_folders_with_the_same_buckets_are_merged(spark, tmp_path, large_scale_plans, additive):
+    ones = spark.range(20).selectExpr("0L AS class_id", "id AS user_id", "1L AS total")
+    table = StoredTable(spark, str(tmp_path), ones.schema, ENROLLMENT.names, additive=additive, layout=BY_LEARNER)
+    table.replace(ones)
+    for folders, tag in enumerate(["first", "second"], 2):
+        table.apply(ones, tag)
+        assert rows(table.read()) == [(0, user, folders if additive else 1) for user in range(20)]
+
+
 def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
     before = materialize(spark.range(2), "before")
     with scratch_scope(spark):
