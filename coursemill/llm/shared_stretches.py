@@ -2,9 +2,12 @@
 
 A row per shingle would cost far more than the texts, so shingles travel in parcels, one per portion and bucket.
 They are counted by a short key. Shingles that collide look shared, which can keep a stretch but never rule one out.
+
+A frequent shingle would crowd its bucket. Such a bucket is dealt into parts of a bounded size. Its shingles are
+tallied in each portion before anything is shuffled, and every part gets a copy of the totals.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 
 from coursemill.llm.arrays import mix, offsets_of, owners, ranges, run_bounds, sort_with_order
 from coursemill.llm.batches import Columns, binary_column, map_portions, map_tasks
+from coursemill.llm.corpus import broadcast_if_small
 from coursemill.llm.words import Words
-from coursemill.operators.skew import spread
+from coursemill.operators.joins import lookup
+from coursemill.operators.skew import max_group_rows, spread
 
 # The levels of a shingle's occurrences. An only one has 0. Otherwise one in the first document is `FIRST` and the
 # others there are `AGAIN`. Those in later documents are higher, by the logarithm of the shingle's count.
@@ -26,7 +31,10 @@ FIRST, AGAIN = 1, 2
 _ENTRY = np.dtype([("value", "<u4"), ("position", "<u4"), ("doc_id", "<i8")])
 _KEY_BITS = 24
 _BUCKET_TEXT_BYTES = 2 << 20
-_PARCELS = "bucket long, entries binary"
+# This many entries take the room of one ordinary row.
+_ENTRIES_PER_ROW = 5
+_PARCELS = "bucket long, is_total boolean, entries binary"
+_TALLIES = "bucket long, key long, count long, doc_id long"
 _RANGES = "doc_id long, start long, end long, level long, levels binary"
 
 
@@ -39,11 +47,26 @@ def shared_stretches(texts: DataFrame, shingle_words: int, width: int, needed: i
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // _BUCKET_TEXT_BYTES, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     by_shingle = map_portions(texts, partial(_shingles, shingle_words, width, buckets), _PARCELS, _BUCKET_TEXT_BYTES)
-    by_document = _map_buckets(by_shingle, partial(_levels, buckets), _PARCELS)
+    by_document = _map_buckets(_split_crowded(by_shingle, buckets), partial(_levels, buckets), _PARCELS)
     return _map_buckets(by_document, partial(_ranges, width, needed), _RANGES)
 
 
-def _parcels(bucket: np.ndarray, **fields: np.ndarray) -> Columns:
+def _split_crowded(parcels: DataFrame, buckets: int) -> DataFrame:
+    """Give each part of a crowded bucket a bucket number of its own, and parcels with the whole bucket's totals."""
+    part_bytes = max_group_rows(parcels.sparkSession) * _ENTRIES_PER_ROW * _ENTRY.itemsize
+    parts = F.least(F.ceil(F.sum(F.length("entries")) / part_bytes), F.count("*")).alias("parts")
+    crowded = broadcast_if_small(parcels.groupBy("bucket").agg(parts).where("parts > 1"), "crowded-buckets")
+    if crowded.isEmpty():
+        return parcels
+    tallies = map_tasks(lookup(parcels, crowded, "bucket", "left_semi"), _tallies, _TALLIES)
+    totals = tallies.groupBy("bucket", "key").agg(F.sum("count").alias("count"), F.min("doc_id").alias("doc_id"))
+    totals = lookup(map_portions(totals.where("count > 1"), _total_parcels, _PARCELS), crowded, "bucket", "inner")
+    repeated = totals.withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    dealt = lookup(parcels, crowded, "bucket").withColumn("part", F.expr("pmod(xxhash64(entries), nvl(parts, 1))"))
+    return dealt.union(repeated).withColumn("bucket", F.col("bucket") + buckets * F.col("part")).drop("parts", "part")
+
+
+def _parcels(bucket: np.ndarray, is_total: bool = False, **fields: np.ndarray) -> Columns:
     """The entries' first bytes come first, then their second bytes and so on, which compresses far better."""
     bucket, order = sort_with_order(bucket)
     entries = np.empty(len(order), _ENTRY)
@@ -51,17 +74,23 @@ def _parcels(bucket: np.ndarray, **fields: np.ndarray) -> Columns:
         entries[name] = values[order]
     data, bounds = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), run_bounds(bucket)
     parcels = [data[some].T.tobytes() for some in map(slice, bounds, bounds[1:])]
-    return {"bucket": bucket[bounds[:-1]], "entries": parcels}
+    return {"bucket": bucket[bounds[:-1]], "is_total": np.full(len(parcels), is_total), "entries": parcels}
+
+
+def _entries(parcels: Iterable[bytes]) -> np.ndarray:
+    data = np.hstack([np.frombuffer(parcel, np.uint8).reshape(_ENTRY.itemsize, -1) for parcel in parcels])
+    return np.frombuffer(np.ascontiguousarray(data.T), _ENTRY)
+
 
+def _map_buckets(parcels: DataFrame, compute: Callable[..., Iterator[Columns]], schema: str) -> DataFrame:
+    """Apply `compute` to each bucket's entries, followed by its totals if it has any."""
 
-def _map_buckets(parcels: DataFrame, compute: Callable[[np.ndarray], Iterator[Columns]], schema: str) -> DataFrame:
     def each_bucket(portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for portion in portions for row in zip(*portion.to_pydict().values()))
         for _, own in groupby(rows, itemgetter(0)):
-            data = np.hstack([np.frombuffer(entries, np.uint8).reshape(_ENTRY.itemsize, -1) for _, entries in own])
-            yield from compute(np.frombuffer(np.ascontiguousarray(data.T), _ENTRY))
+            yield from compute(*[_entries(map(itemgetter(2), kind)) for _, kind in groupby(own, itemgetter(1))])
 
-    return map_tasks(spread(parcels, "bucket").sortWithinPartitions("bucket"), each_bucket, schema)
+    return map_tasks(spread(parcels, "bucket").sortWithinPartitions("bucket", "is_total"), each_bucket, schema)
 
 
 def _shingles(shingle_words: int, width: int, buckets: int, portion: pa.RecordBatch) -> Columns:
@@ -76,13 +105,43 @@ def _shingles(shingle_words: int, width: int, buckets: int, portion: pa.RecordBa
     )
 
 
-def _levels(buckets: int, entries: np.ndarray) -> Iterator[Columns]:
+def _tallies(portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for portion in portions:
+        parcels = portion["entries"].to_pylist()
+        bucket = np.repeat(portion["bucket"].to_numpy(), [len(parcel) // _ENTRY.itemsize for parcel in parcels])
+        entries = _entries(parcels)
+        keys, order = sort_with_order(bucket << _KEY_BITS | entries["value"])
+        bounds = run_bounds(keys)
+        bucket, key = np.divmod(keys[bounds[:-1]], 1 << _KEY_BITS)
+        first_ids = np.minimum.reduceat(entries["doc_id"][order], bounds[:-1])
+        yield {"bucket": bucket, "key": key, "count": np.diff(bounds), "doc_id": first_ids}
+
+
+def _total_parcels(portion: pa.RecordBatch) -> Columns:
+    """A total is an entry with the shingle's first document, and its level in later ones in place of a position."""
+    bucket, key, counts, first_ids = (column.to_numpy() for column in portion.columns)
+    return _parcels(bucket, is_total=True, value=key, position=_later_level(counts), doc_id=first_ids)
+
+
+def _later_level(counts: np.ndarray) -> np.ndarray:
+    return AGAIN + np.log2(counts).astype(np.uint8)
+
+
+def _levels(buckets: int, entries: np.ndarray, totals: np.ndarray | None = None) -> Iterator[Columns]:
     keys, order = sort_with_order(entries["value"])
-    counts = np.diff(run_bounds(keys))
-    entries, counts = entries[order[np.repeat(counts > 1, counts)]], counts[counts > 1]
+    bounds = run_bounds(keys)
+    counts = np.diff(bounds)
+    if totals is None:
+        shared = np.flatnonzero(counts > 1)
+    else:
+        _, shared, known = np.intersect1d(keys[bounds[:-1]], totals["value"], assume_unique=True, return_indices=True)
+    entries, counts = entries[order[ranges(bounds[shared], counts[shared])]], counts[shared]
     doc_id, key = entries["doc_id"], owners(counts)
-    levels = AGAIN + np.log2(counts).astype(np.uint8)[key]
-    in_first = np.flatnonzero(doc_id == np.minimum.reduceat(doc_id, offsets_of(counts)[:-1])[key])
+    if totals is None:
+        later_levels, first_ids = _later_level(counts), np.minimum.reduceat(doc_id, offsets_of(counts)[:-1])
+    else:
+        later_levels, first_ids = totals["position"][known], totals["doc_id"][known]
+    levels, in_first = later_levels[key], np.flatnonzero(doc_id == first_ids[key])
     levels[in_first] = AGAIN
     levels[in_first[run_bounds(key[in_first])[:-1]]] = FIRST
     yield _parcels(mix(doc_id.astype(np.uint64)) % buckets, value=levels, position=entries["position"], doc_id=doc_id)
