@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,10 +57,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache this cuts the lineage, and unlike `checkpoint()` it tells the planner the true size, on
     which it bases the decision to broadcast.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialize_in_scope(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` the result of `compute`, and remove the intermediate tables that it wrote on the way."""
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _written(compute(), folder)
 
 
 def materialize_and_measure(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -68,3 +72,8 @@ def materialize_and_measure(rows: DataFrame, label: str, **metrics: Column) -> t
     observation = Observation()
     observed = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
     return materialize(observed, label), observation.get
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
