@@ -3,7 +3,7 @@
 A *stretch* is `min_words` consecutive words, named by its first word. Under each hash function, a compact window
 stands for the range of stretches whose least shingle is the same. Every window is matched with the first window
 of the corpus that has its min-hash, never with all of them, so a passage in a billion documents makes a billion
-matches. Stretches where enough matches with the same source overlap are verified on hashes of all their shingles.
+matches. Stretches where enough matches with the same source overlap are verified on the words themselves.
 
 That settles most repeats cheaply, but not all: the first holder of a min-hash can hide a true source, and an edit
 can change min-hashes or split their votes. So every stretch that is left is compared with the earlier holders of
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemill.llm import prefix_filter
-from coursemill.llm.arrays import distinct, offsets_of, owners, ranges, run_bounds, seeds
+from coursemill.llm.arrays import distinct, mix, offsets_of, owners, ranges, run_bounds, seeds
 from coursemill.llm.batches import PORTION_BYTES, Columns, flat_values, map_portions, map_tasks, unnested, whole_groups
 from coursemill.llm.compact_windows import compact_windows, first_equal, sliding_jaccard
 from coursemill.llm.corpus import broadcast_if_small, texts_of
@@ -34,7 +34,7 @@ from coursemill.llm.spans import remove_spans
 from coursemill.llm.words import Words
 from coursemill.operators.joins import lookup
 from coursemill.operators.skew import max_group_rows, spread
-from coursemill.sources.scratch import materialize
+from coursemill.sources.scratch import materialize, materialize_in_scope
 
 # There is a window for every few words, so its centre and its range of stretches share one number, the `place`.
 _WINDOWS = "min_hash long, doc_id long, place long, is_first_in_document boolean"
@@ -89,11 +89,22 @@ def repeated_passages(documents: DataFrame, repetition: Repetition = Repetition(
     out, rows that share one count once, with the greatest text, and other columns are ignored. No documents give no
     rows.
     """
-    texts = texts_of(documents)
+    return materialize_in_scope(documents.sparkSession, partial(_find, texts_of(documents), repetition), "passages")
+
+
+def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
+    """Every `doc_id` with its `text` less its `passages`, so that only the first occurrence of each remains."""
+    span = F.struct(F.col("start_word").alias("start"), F.col("end_word").alias("end"))
+    return remove_spans(documents, passages.select("doc_id", F.array(span).alias("spans")))
+
+
+def _find(texts: DataFrame, repetition: Repetition) -> DataFrame:
     shared = shared_stretches(texts, repetition.shingle_words, repetition.width, repetition.needed)
     shared = materialize(shared, "shared-stretches")
     involved = shared.where(F.col("level") == FIRST).select("doc_id", "start", "end")
-    windows = map_portions(_with_ranges(texts, involved), partial(_windows, repetition), _WINDOWS)
+    # This is the only join with the whole corpus. All later steps read the documents that share something.
+    with_ranges = materialize(_with_ranges(texts, involved), "involved-texts")
+    texts, windows = with_ranges.drop("ranges"), map_portions(with_ranges, partial(_windows, repetition), _WINDOWS)
     runs = materialize(_verified(texts, _matches(materialize(windows, "windows")), repetition), "repeated-runs")
 
     # A stretch that equals an earlier one is no better a source than that.
@@ -105,12 +116,6 @@ def repeated_passages(documents: DataFrame, repetition: Repetition = Repetition(
     return map_portions(_with_ranges(texts, runs), partial(_passages, repetition), _PASSAGES)
 
 
-def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """Every `doc_id` with its `text` less its `passages`, so that only the first occurrence of each remains."""
-    span = F.struct(F.col("start_word").alias("start"), F.col("end_word").alias("end"))
-    return remove_spans(documents, passages.select("doc_id", F.array(span).alias("spans")))
-
-
 def _matches(windows: DataFrame) -> DataFrame:
     """Align each window's centre with that of the first window with its min-hash, which is `shift` words away.
 
@@ -320,12 +325,19 @@ def _side(portion: pa.RecordBatch, shingles: np.ndarray, offsets: np.ndarray, fo
     }
 
 
+def _exact_shingles(portion: pa.RecordBatch, repetition: Repetition) -> tuple[np.ndarray, np.ndarray]:
+    """Like `Words.shingles`, but the upper 40 bits, which get compared, are equal only for the same words."""
+    words = Words(portion["text"])
+    numbers = pa.array(words.shingle_numbers(repetition.shingle_words)).dictionary_encode().indices.to_numpy()
+    return numbers.astype(np.uint64) << 24, offsets_of(words.shingle_counts(repetition.shingle_words))
+
+
 def _first_sources(repetition: Repetition, portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each stretch of a probe meets its cell's earlier holders, twice as many each turn, until one is similar."""
     for portion in whole_groups(portions, "cell"):
         cell, doc_id, start, size = (portion[name].to_numpy() for name in ("cell", "doc_id", "start", "size"))
         is_probe = portion["is_probe"].to_numpy(zero_copy_only=False)
-        shingles, offsets = Words(portion["text"]).shingles(repetition.shingle_words)
+        shingles, offsets = _exact_shingles(portion, repetition)
         excerpts = prefix_filter.Excerpts(shingles, offsets, repetition.width, repetition.threshold)
         holders, holders_before = np.flatnonzero(~is_probe), offsets_of(~is_probe)
         document_bounds = np.union1d(run_bounds(cell[holders]), run_bounds(doc_id[holders]))
@@ -369,9 +381,9 @@ def _cut_excerpts(portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _compare(repetition: Repetition, portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The rows alternate between a candidate and its source, which have the same number of words."""
     for portion in whole_groups(portions, "pair"):
-        shingles, offsets = Words(portion["text"][0::2]).shingles(repetition.shingle_words)
-        source_shingles, _ = Words(portion["text"][1::2]).shingles(repetition.shingle_words)
-        similarity = sliding_jaccard(shingles, source_shingles, repetition.width)
+        shingles, offsets = _exact_shingles(portion, repetition)
+        is_source, offsets = owners(np.diff(offsets)) % 2 == 1, offsets[::2] // 2
+        similarity = sliding_jaccard(shingles[~is_source], shingles[is_source], repetition.width)
         stretches = ranges(offsets[:-1], np.diff(offsets) - repetition.width + 1)
         repeated = stretches[similarity[stretches] >= repetition.threshold]
 
@@ -387,14 +399,14 @@ def _compare(repetition: Repetition, portions: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _passages(repetition: Repetition, portion: pa.RecordBatch) -> Columns:
-    shingles, offsets = Words(portion["text"]).shingles(repetition.shingle_words)
+    shingles, offsets = _exact_shingles(portion, repetition)
     runs = row, source, shift, start, end, similarity = unnested(portion["ranges"])
     best_last = np.lexsort((-shift, -source, similarity.round(9)))
     row, source, shift, start, end, similarity = (column[best_last] for column in runs)
     best_run = np.full(len(shingles), -1)
     np.maximum.at(best_run, ranges(offsets[row] + start, end - start), owners(end - start))
 
-    originals = first_equal(shingles, np.diff(offsets), repetition.width)
+    originals = first_equal(mix(shingles), np.diff(offsets), repetition.width)
     stretches = np.flatnonzero(best_run[originals] >= 0)
     stretches = stretches[np.argsort(source[best_run[originals[stretches]]], kind="stable")]
     run = best_run[originals[stretches]]

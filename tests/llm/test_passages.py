@@ -1,12 +1,15 @@
 import random
+import string
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from coursemill.llm import jobs
 from coursemill.llm.passages import Repetition, remove_passages, repeated_passages
+from coursemill.sources.scratch import scratch_folder, scratch_scope
 from tests.comparison import rows, run_sql, tuples
-from tests.llm.corpora import effective, odd_rows, prose, reworded, words
+from tests.llm.corpora import COLLIDING, effective, odd_rows, prose, reworded, words
 
 
 def shingles(stretch: list[str]) -> set[tuple]:
@@ -149,7 +152,20 @@ def test_nearly_all_words_of_edited_passages_are_found(documents_of):
     assert sum(len(covered[key] & own) for key, own in repeated.items()) >= 0.97 * sum(map(len, repeated.values()))
 
 
-def test_only_the_first_occurrence_remains(documents_of):
+def test_words_with_the_same_hash_make_no_passage_and_hide_no_source(documents_of):
+    def spelled(seed: int, ending: str) -> str:
+        return " ".join(letter + ending for letter in random.Random(seed).choices(string.ascii_lowercase, k=60))
+
+    (one, twin), (other, other_twin) = ([spelled(seed, ending) for ending in COLLIDING] for seed in (1, 2))
+    texts = [one, twin, twin, other, f"{other} {prose('between', 20)} {other_twin}"]
+    found = rows(repeated_passages(documents_of(list(enumerate(texts)))))
+    assert [(row[0], row[3]) for row in found] == [(2, 1), (4, 3)]
+    assert_same_words_as_brute_force(found, texts)
+
+
+def test_only_the_first_occurrence_remains_and_no_intermediate_table(spark, documents_of):
     documents = documents_of([(1, "One, two; three four."), (2, "Zero ONE two three five"), (3, None)])
-    passages = repeated_passages(documents, Repetition(min_words=3, shingle_words=2))
-    assert rows(remove_passages(documents, passages)) == [(1, "One, two; three four."), (2, "Zero  five"), (3, "")]
+    with scratch_scope(spark):
+        passages = repeated_passages(documents, Repetition(min_words=3, shingle_words=2))
+        assert len(list(Path(scratch_folder(spark, "unused")).parent.iterdir())) == 1
+        assert rows(remove_passages(documents, passages)) == [(1, "One, two; three four."), (2, "Zero  five"), (3, "")]
