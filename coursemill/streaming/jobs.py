@@ -63,8 +63,7 @@ def stream_badges_from_exports(
 
 def stream_self_check_distribution(spark: SparkSession, data: Data, *, landing: Landing) -> DataFrame:
     """Keep each activity's counts of self-check answers current as learners post and change them."""
-    users, stored_works = read_tables(spark, data, "users", "student_works")
-    return works.self_check_distribution(landing, users, stored_works, open_warehouse(spark, data))
+    return works.self_check_distribution(landing, read_table(spark, data, "users"), open_warehouse(spark, data))
 
 
 def stream_weekly_attendance(spark: SparkSession, data: Data, *, landing: Landing) -> DataFrame:

@@ -4,20 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import lookup
-from coursemill.plans.people.accounts import user_ids_by_name
 from coursemill.plans.progress import attendance
 from coursemill.plans.solutions import self_checks
 from coursemill.schemas import CLASS_USER, WORK
 from coursemill.sources.layouts import BY_LEARNER
-from coursemill.sources.scratch import materialize, scratch_folder
-from coursemill.sources.stored import StoredTable
+from coursemill.sources.scratch import materialize
 from coursemill.sources.warehouse import Warehouse
 from coursemill.streaming.landing import Landing
 from coursemill.streaming.runner import follow, move_counts
 
 LEARNER_WEEK = (*CLASS_USER, "iso_year", "iso_week")
 ACTIVITY_ANSWER = ("activity_id", "self_check")
-SENDER_WORK = ("user_name", "class_id", "activity_id")
 
 
 def weekly_attendance(landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -35,26 +32,25 @@ def weekly_attendance(landing: Landing, warehouse: Warehouse) -> DataFrame:
     return weeks.read()
 
 
-def self_check_distribution(landing: Landing, users: DataFrame, works: DataFrame, warehouse: Warehouse) -> DataFrame:
+def self_check_distribution(landing: Landing, users: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update and return the answers per activity: a work's last posted one, or else its stored one.
 
-    The stored answers are taken from `works` on the first run. A post counts if its user and work are known
-    when it arrives.
+    The stored answers are taken from `student_works` on the first run. After that a batch reads only the works that
+    it has posts for. A post counts if its user and work are known when it arrives.
     """
-    # Users and works are matched once per run, so that a batch looks only at the classes that it has posts for.
-    named = lookup(works.select(*WORK), user_ids_by_name(users).drop("accounts"), "user_id", "inner")
-    folder = scratch_folder(warehouse.spark, "named-works")
-    known = StoredTable(warehouse.spark, folder, named.schema, layout=BY_LEARNER)
+    works = warehouse.table("student_works")
+    if works.initial is None and not works.is_written():
+        raise FileNotFoundError("no table student_works, so every post would be passed over for good")
 
     def for_stored_works(posts: DataFrame) -> DataFrame:
-        if not known.is_written():
-            known.replace(named)
-        posts = materialize(posts, "answers")
-        matched = posts.join(known.read(matching=posts.select(*SENDER_WORK)), list(SENDER_WORK))
+        posts = materialize(posts, "posts")
+        senders = lookup(users, posts.select("user_name").distinct(), "user_name", "left_semi")
+        posted = materialize(self_checks.with_sender(posts, senders), "answers")
+        matched = posted.join(works.read(matching=posted.select(*WORK)), list(WORK), "left_semi")
         return matched.select(*WORK, F.col("choice").alias("self_check"))
 
     count = self_checks.self_check_distribution
-    stored = self_checks.answered(works).select(*WORK, "self_check")
+    stored = self_checks.answered(works.read()).select(*WORK, "self_check")
     answers = warehouse.own_table("answers", stored.schema, WORK, initial=stored, layout=BY_LEARNER)
     answers.store_initial()
     at_first = count(answers.read())

@@ -11,7 +11,7 @@ from coursemill.plans.refresh import jobs as refresh
 from coursemill.plans.solutions import jobs as forms
 from coursemill.session import temporary_settings
 from coursemill.sources.buckets import MIN_BUCKET_BYTES_SETTING
-from coursemill.sources.tables import Locations, read_table
+from coursemill.sources.tables import Locations, open_warehouse, read_table
 from coursemill.streaming import jobs as streams
 from tests.comparison import rows
 from tests.costs import shuffles_of, traffic, unreadable
@@ -99,6 +99,28 @@ def test_one_post_writes_one_row(spark, make_data, tmp_path, large_scale_plans):
     assert read_table(spark, data, "solutions").where("post_text = 'new'").count() == 2
 
 
+def test_a_streamed_post_costs_the_same_after_the_works_grow_tenfold(spark, make_data, tmp_path):
+    def cost_with(learners: int):
+        site = Site(spark, tmp_path / str(learners), make_data(users=[(7, "ann"), (8, "ann")]))
+        table = open_warehouse(spark, site.data).table("student_works")
+        keys = spark.range(10 * learners).selectExpr(
+            "id div 10 AS user_id", "id div 10 % 997 AS class_id", "id AS activity_id"
+        )
+        table.replace(table.read().unionByName(keys, allowMissingColumns=True))
+        site.land("form_posts", [])
+        site.run(streams.stream_self_check_distribution)
+
+        site.land("form_posts", [(1, "self_check", "ann", 7, 73, "better", None, at("2021-03-02"))])
+        with traffic(spark, Path(site.data.warehouse)) as cost:
+            counts = site.run(streams.stream_self_check_distribution)
+        assert rows(counts) == [(73, "better", 1)]
+        return cost
+
+    small, large = cost_with(10_000), cost_with(100_000)
+    assert small.rows_written == large.rows_written == 2
+    assert large.bytes_read < 2 * small.bytes_read
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_hybrid_join_equals_a_plain_one_moves_no_stored_row_and_splits_hot_keys(spark, large_scale_plans, how):
     facts = spark.range(300).selectExpr("id", "CASE WHEN id < 100 THEN 0 WHEN id >= 120 THEN id div 2 END AS key")

@@ -196,6 +196,12 @@ def test_self_check_distribution(site, awkward_dir):
     assert_matches_sql(counts, statement("answers_after_posts"), awkward_dir)
 
 
+def test_posts_are_not_taken_in_while_the_works_are_missing(site, awkward_dir):
+    site.data = Locations(paths={"users": f"{awkward_dir}/stored_users.parquet"}, warehouse=site.data.warehouse)
+    with pytest.raises(FileNotFoundError, match="no table student_works"):
+        site.run(jobs.stream_self_check_distribution)
+
+
 def test_weekly_attendance(site, awkward_dir):
     weeks = site.replay(jobs.stream_weekly_attendance, "submissions_export", stop_at="weekly_attendance")
     assert_matches_sql(weeks, statement("attendance_by_last_submission"), awkward_dir)
