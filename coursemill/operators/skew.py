@@ -1,15 +1,19 @@
 """Find the groups that are too large for one task and route them to a plan that splits them."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import lookup
+from coursemill.sources.files import input_bytes
 from coursemill.sources.scratch import materialize, materialize_and_measure
 
 MAX_GROUP_ROWS_SETTING = "spark.coursemill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
+MAX_SPREAD_BYTES_SETTING = "spark.coursemill.maxSpreadBytes"
+DEFAULT_MAX_SPREAD_BYTES = 128 << 20
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -51,14 +55,21 @@ def multiplying_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     parts = sizes.select(key, parts.alias("_parts"))
     dealt = lookup(many, parts, key, "inner").withColumn("_part", F.pmod(F.xxhash64(*many.columns), "_parts"))
     repeated = lookup(few, parts, key, "inner").withColumn("_part", F.expr("explode(sequence(0L, _parts - 1))"))
-    sides = [spread(side.drop("_parts"), key, "_part") for side in (dealt, repeated)]
+    partitions = _partitions_for(dealt)
+    sides = [side.drop("_parts").repartition(partitions, key, "_part") for side in (dealt, repeated)]
     return sides[0].join(sides[1], [key, "_part"]).drop("_part")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all cores, for small rows that are about to cause much work.
 
-    Adaptive execution sizes partitions by their bytes and would hand such rows to a few tasks.
+    Adaptive execution sizes partitions by their bytes and would hand such rows to a few tasks. There is a partition
+    for every `spark.coursemill.maxSpreadBytes` of their largest source, and at least the session's number.
     """
-    spark = rows.sparkSession
-    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_partitions_for(rows), *keys)
+
+
+def _partitions_for(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    wanted = math.ceil(input_bytes(rows) / int(settings.get(MAX_SPREAD_BYTES_SETTING, str(DEFAULT_MAX_SPREAD_BYTES))))
+    return max(wanted, int(settings.get("spark.sql.shuffle.partitions")))

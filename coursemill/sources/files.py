@@ -4,7 +4,7 @@ import re
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -22,6 +22,14 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest source that `rows` come from. One whose size Spark does not know counts as empty."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [sources.apply(number).stats().sizeInBytes() for number in range(sources.size())]
+    return max((count for count in sizes if count < unknown), default=0)
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files under a folder."""
     file_system, hadoop_path = _resolve(spark, folder)

@@ -1,8 +1,7 @@
 """The general operators against plain Python versions."""
 
 import random
-from collections import Counter
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -15,7 +14,7 @@ from coursemill.operators.latest import greatest_per_key, latest_per_key
 from coursemill.operators.merge import insert_missing, upsert
 from coursemill.operators.quantiles import quantile, value_counts
 from coursemill.operators.ranking import number_rows, top_rows
-from coursemill.operators.skew import multiplying_join
+from coursemill.operators.skew import MAX_SPREAD_BYTES_SETTING, multiplying_join, spread
 from coursemill.operators.timeline import HOUR_MS, accumulate
 from coursemill.session import temporary_settings
 from tests.comparison import in_order, rows
@@ -149,3 +148,13 @@ def test_components_join_long_chains_and_big_stars(spark):
         components.update(dict.fromkeys(merged, merged))
     expected = [(node, min(members)) for node, members in components.items() if node != min(members)]
     assert rows(connected_components(spark.createDataFrame(links, "one long, other long"))) == sorted(expected)
+
+
+def test_rows_are_spread_over_more_partitions_as_their_source_grows(spark, tmp_path):
+    spark.range(20_000).write.parquet(str(tmp_path / "rows"))
+    source = spark.read.parquet(str(tmp_path / "rows"))
+    size = sum(file.stat().st_size for file in tmp_path.glob("rows/*.parquet"))
+    assert spread(source, "id").rdd.getNumPartitions() == 8
+    with temporary_settings(spark, {MAX_SPREAD_BYTES_SETTING: str(size // 20 + 1)}):
+        assert spread(source.union(source), "id").rdd.getNumPartitions() == 20
+        assert spread(spark.createDataFrame([(1,)], "id long"), "id").rdd.getNumPartitions() == 8
