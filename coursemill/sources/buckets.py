@@ -6,7 +6,7 @@ as it takes to write or open it, so no metastore has to outlive the session, and
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -39,17 +39,29 @@ class Buckets(NamedTuple):
         with _listed_briefly(rows.sparkSession) as name:
             writer.saveAsTable(name, "parquet", path=files.absolute(rows.sparkSession, folder), **options)
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-        """Open a folder of two buckets or more. A single one is plain Parquet."""
+    def read(
+        self, spark: SparkSession, folder: str, schema: StructType, hashes: Collection[int] | None = None
+    ) -> DataFrame:
+        """Open a folder of two buckets or more, or only the buckets of the keys with these `hashes`.
+
+        A folder of a single bucket is plain Parquet.
+        """
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         location = files.absolute(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
         with _listed_briefly(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet "
+                f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (pathGlobFilter '{self._file_names(hashes)}') "
                 f"CLUSTERED BY ({', '.join(self.columns)}) INTO {self.count} BUCKETS LOCATION '{location}'"
             )
             return spark.table(name)
 
+    def _file_names(self, hashes: Collection[int] | None) -> str:
+        """Spark puts a file's bucket into its name, as in `part-00000-<job>_00007.c000.parquet`."""
+        if hashes is None:
+            return "*"
+        numbers = sorted({f"{value % self.count:05d}" for value in hashes})
+        return f"*_{{{','.join(numbers)}}}.*"
+
 
 def buckets_for(rows: DataFrame, columns: Sequence[str], at_least: int) -> Buckets:
     """A bucket for each shuffle partition, or fewer if the files that `rows` come from are small."""

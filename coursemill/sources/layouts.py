@@ -2,6 +2,7 @@
 
 The wanted keys become a plain filter, and Spark does the rest. Bucket pruning leaves the files of other buckets
 closed. In the others, statistics, dictionaries and Bloom filters rule out row groups, and the page index pages.
+Spark prunes buckets only by a single column, so those of a longer key are picked by the keys' hashes instead.
 """
 
 from collections.abc import Collection, Sequence
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursemill.schemas import CLASS_USER
 from coursemill.sources.buckets import Buckets, buckets_for
@@ -60,6 +62,18 @@ class Layout:
         leading = F.col(columns[0])
         return leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
 
+    def bucket_hashes(self, wanted: DataFrame, schema: StructType) -> list[int] | None:
+        """The hashes by which the `wanted` keys were dealt, in a table of that `schema`.
+
+        None if they are too many, if `wanted` has only part of a key, or if `may_match` prunes the buckets anyway.
+        """
+        is_filtered = len(self.bucket_by) == 1 and self.bucket_by[0] in self.index_by
+        if is_filtered or not self.bucket_by or not set(self.bucket_by) <= set(wanted.columns):
+            return None
+        as_stored = [F.col(name).try_cast(schema[name].dataType) for name in self.bucket_by]
+        hashes = wanted.select(F.hash(*as_stored)).distinct().head(MAX_LISTED_KEYS + 1)
+        return [value for (value,) in hashes] if len(hashes) <= MAX_LISTED_KEYS else None
+
 
 # Old classes fall silent, so even a batch of very many learners leaves most row groups closed.
 BY_LEARNER = Layout(bucket_by=("user_id",), index_by=CLASS_USER)

@@ -55,9 +55,12 @@ class StoredTable:
 
         With `matching`, which holds some of the key's columns, only the rows that agree with it are read and merged.
         """
-        current = self.versions.current(before)
+        current, hashes = self.versions.current(before), None
+        # The smallest tables have two buckets, and are not worth a job to leave one of them closed.
+        if matching is not None and any(version.buckets and version.buckets.count > 2 for version in current):
+            hashes = self.layout.bucket_hashes(matching, self.schema)
         snapshot = current.pop() if current and current[-1].kind == SNAPSHOT else None
-        parts = [self._whole(snapshot), self._changes_in(current)] if current else [self._whole(snapshot)]
+        parts = [self._whole(snapshot, hashes), *([self._changes_in(current, hashes)] if current else [])]
         if matching is not None:
             near = self.layout.may_match(matching) if snapshot or current else F.lit(True)
             parts = [lookup(part.where(near), matching, matching.columns, "left_semi", True) for part in parts]
@@ -121,10 +124,12 @@ class StoredTable:
         """The folder of the newest snapshot, for tools that read plain Parquet."""
         return next((version.folder for version in self.versions.current() if version.kind == SNAPSHOT), None)
 
-    def scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
-        """The rows in these folders, unmerged."""
-        bucketed = [version for version in versions if version.buckets and version.buckets.count > 1]
-        parts = [version.buckets.read(self.spark, version.folder, schema) for version in bucketed]
+    def scan(self, versions: Sequence[Version], schema: StructType, hashes: list[int] | None = None) -> DataFrame:
+        """The rows in these folders, unmerged. Given the layout's `hashes` of some keys, others may be left out."""
+        bucketed, parts = [version for version in versions if version.buckets and version.buckets.count > 1], []
+        for version in bucketed:
+            is_dealt_alike = version.buckets.columns == tuple(self.layout.bucket_by)
+            parts.append(version.buckets.read(self.spark, version.folder, schema, hashes if is_dealt_alike else None))
         plain = [version.folder for version in versions if version not in bucketed]
         # Spark 4.1 wrongly takes a union of nothing but bucketed scans to be bucketed. An empty plain one stops that.
         if plain or versions[0].kind != SNAPSHOT:
@@ -140,14 +145,14 @@ class StoredTable:
         else:
             self._write(self._settled(self._changes_in(current[:count])), FOLDED, str(current[count - 1].since))
 
-    def _whole(self, snapshot: Version | None) -> DataFrame:
+    def _whole(self, snapshot: Version | None, hashes: list[int] | None = None) -> DataFrame:
         if snapshot:
-            return self.scan([snapshot], self.schema)
+            return self.scan([snapshot], self.schema, hashes)
         return no_rows(self.spark, self.schema) if self.initial is None else self.initial.select(*self.schema.names)
 
-    def _changes_in(self, versions: list[Version]) -> DataFrame:
+    def _changes_in(self, versions: list[Version], hashes: list[int] | None = None) -> DataFrame:
         overwrites = self.key and not self.additive
-        return self.scan(versions, StructType([*self.schema, *_BOOKKEEPING]) if overwrites else self.schema)
+        return self.scan(versions, StructType([*self.schema, *_BOOKKEEPING]) if overwrites else self.schema, hashes)
 
     def _settled(self, changes: DataFrame) -> DataFrame:
         """At most one row per key, with the same effect as all of them."""

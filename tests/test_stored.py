@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursemill.schemas import COURSES, ENROLLMENT
 from coursemill.session import run_together
@@ -135,3 +136,28 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "anything")
+
+
+def test_a_lookup_by_a_key_of_several_columns_opens_only_its_bucket(spark, tmp_path, large_scale_plans, monkeypatch):
+    def pairs(*records: tuple):
+        # Narrower than the stored columns, and so with other hashes.
+        return spark.createDataFrame(list(records), "user_id int, class_id int")
+
+    schema, key = StructType.fromDDL("user_id long, class_id long"), ["user_id", "class_id"]
+    table = StoredTable(spark, str(tmp_path), schema, key, layout=Layout(bucket_by=key))
+    table.replace(spark.range(200).selectExpr("id AS user_id", "id % 7 AS class_id"))
+    table.apply(spark.range(100, 300).selectExpr("id AS user_id", "id % 7 AS class_id", "id < 200 AS removed"), "later")
+    stored = spark.read.schema(schema).parquet(f"{tmp_path}/*").select("user_id", "_metadata.file_name").collect()
+    bucket_of = {user_id: name.rpartition("_")[2] for user_id, name in stored}
+
+    for user_id, expected in [(3, [(3, 3)]), (150, []), (250, [(250, 5)])]:
+        with unreadable(file for file in tmp_path.glob("*/*.parquet") if not file.name.endswith(bucket_of[user_id])):
+            assert rows(table.read(matching=pairs((user_id, user_id % 7)))) == expected
+    assert rows(table.read(matching=pairs())) == []
+
+    several, found = pairs((3, 3), (4, 0), (None, 1), (150, 3), (250, 5)), [(3, 3), (250, 5)]
+    assert rows(table.read(matching=several)) == found
+    assert rows(table.read(matching=several.select("user_id"))) == [(3, 3), (4, 4), (250, 5)]
+    assert rows(replace(table, layout=Layout(bucket_by=key[::-1])).read(matching=several)) == found
+    monkeypatch.setattr(layouts, "MAX_LISTED_KEYS", 1)
+    assert rows(table.read(matching=several)) == found
