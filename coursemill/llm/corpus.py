@@ -48,10 +48,15 @@ def broadcast_if_small(rows: DataFrame, label: str, values: Column | None = None
 
     `values` counts the numbers in a row that has lists. The limit is `spark.coursemill.maxBroadcastValues`.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_VALUES_SETTING, str(DEFAULT_MAX_BROADCAST_VALUES)))
     per_row = F.lit(len(rows.columns)) if values is None else values
     written, measured = materialize_and_measure(rows, label, values=F.sum(per_row + 1))
-    return F.broadcast(written) if (measured["values"] or 0) <= limit else written
+    return broadcast_if_within_limit(written, measured["values"])
+
+
+def broadcast_if_within_limit(rows: DataFrame, values: int | None) -> DataFrame:
+    """`broadcast_if_small` for rows that are written already, and known to hold so many `values`."""
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_VALUES_SETTING, str(DEFAULT_MAX_BROADCAST_VALUES)))
+    return F.broadcast(rows) if (values or 0) <= limit else rows
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -10,15 +10,15 @@ line one link is enough, so the variants of a footer are first compared with the
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.corpus import broadcast_if_small, texts_of
+from coursemill.llm.corpus import broadcast_if_small, broadcast_if_within_limit, texts_of
 from coursemill.llm.edit_distance import MAX_THRESHOLD, banded_distance
 from coursemill.operators.joins import lookup
-from coursemill.sources.scratch import materialize, materialize_and_measure
+from coursemill.sources.scratch import materialize, materialize_and_measure, materialize_in_scope
 
 _PLACE = ["doc_id", "line_no"]
 # Up to this many lines with one segment, comparing them all costs less than a pass to spare some of that.
@@ -66,12 +66,9 @@ def deduplicate_lines(documents: DataFrame, similarity: LineSimilarity = LineSim
     share one count once, with the greatest text, and other columns are ignored. No documents give no rows.
     """
     texts = texts_of(documents)
-    copies, links = _copies_and_links(texts, similarity, one_suffices=True)
-    repeats = copies.selectExpr(*_PLACE, "true is_exact").union(links.selectExpr(*_PLACE, "false").distinct())
-    removed = repeats.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list("line_no")).alias("removed"), F.count_if("is_exact").alias("exact")
-    )
-    marked = texts.join(broadcast_if_small(removed, "removed-lines", F.size("removed") + 4), "doc_id", "left").select(
+    removed = materialize_in_scope(texts.sparkSession, partial(_removed_lines, texts, similarity), "removed-lines")
+    (values,) = removed.agg(F.sum(F.size("removed") + 5)).first()
+    marked = texts.join(broadcast_if_within_limit(removed, values), "doc_id", "left").select(
         "doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce("removed", F.array()).alias("removed_lines"),
@@ -97,6 +94,14 @@ def line_links(documents: DataFrame, similarity: LineSimilarity = LineSimilarity
     return copies.withColumn("edits", F.lit(0)).unionByName(links.distinct())
 
 
+def _removed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    copies, links = _copies_and_links(texts, similarity, one_suffices=True)
+    repeats = copies.selectExpr(*_PLACE, "true is_exact").union(links.selectExpr(*_PLACE, "false").distinct())
+    return repeats.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("line_no")).alias("removed"), F.count_if("is_exact").alias("exact")
+    )
+
+
 def _copies_and_links(texts: DataFrame, similarity: LineSimilarity, one_suffices: bool) -> tuple[DataFrame, DataFrame]:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).withColumn("length", F.length("line"))

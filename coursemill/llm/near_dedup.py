@@ -24,7 +24,7 @@ from coursemill.llm.words import WHITE_SPACE, Words
 from coursemill.operators.components import connected_components
 from coursemill.operators.joins import lookup
 from coursemill.operators.skew import max_group_rows, spread
-from coursemill.sources.scratch import materialize, materialize_and_measure
+from coursemill.sources.scratch import materialize, materialize_and_measure, materialize_in_scope
 
 _LINKS = "one long, other long"
 # What a document weighs in a block besides its shingles, so that short ones cannot crowd it.
@@ -56,7 +56,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     blank text has none and is linked with nothing. Rows without a `doc_id` are left out, rows that share one count
     once, with the greatest text, and other columns are ignored. No documents give no rows.
     """
-    texts = texts_of(documents)
+    return materialize_in_scope(documents.sparkSession, partial(_groups, texts_of(documents), similarity), "groups")
+
+
+def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
     signatures = materialize(map_portions(texts, partial(_signatures, similarity), schema), "signatures")
 

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from coursemill.llm import line_dedup
 from coursemill.llm.edit_distance import banded_distance
 from coursemill.llm.line_dedup import LineSimilarity, deduplicate_lines, line_links
+from coursemill.sources.scratch import scratch_folder, scratch_scope
 from tests.comparison import rows
 from tests.llm.corpora import effective, odd_rows
 
@@ -95,3 +97,10 @@ def test_later_repeats_go_and_everything_else_stays(documents_of):
     assert found.pop(2**40) == ("", 1, 1, 0, [0])
     untouched = effective(odd_rows()[:-1])
     assert found == {doc_id: (text, text.count("\n") + 1, 0, 0, []) for doc_id, text in untouched.items()}
+
+
+def test_no_intermediate_table_remains(spark, documents_of):
+    with scratch_scope(spark):
+        texts = deduplicate_lines(documents_of([(1, "Share this page now"), (2, "Title\nShare this page new")]))
+        assert len(list(Path(scratch_folder(spark, "unused")).parent.iterdir())) == 1
+        assert rows(texts, "doc_id", "text") == [(1, "Share this page now"), (2, "Title")]

@@ -1,7 +1,9 @@
 from itertools import combinations
+from pathlib import Path
 
 from coursemill.llm import jobs, near_dedup
 from coursemill.llm.near_dedup import Similarity, near_duplicate_groups
+from coursemill.sources.scratch import scratch_folder, scratch_scope
 from tests.comparison import rows, run_sql, tuples
 from tests.llm.corpora import COLLIDING, effective, odd_rows, prose, reworded, words
 
@@ -62,3 +64,10 @@ def test_pages_that_share_a_template_move_text_in_proportion_to_their_number(doc
         found = near_duplicate_groups(documents_of(corpus), Similarity(shingle_words=2, block_shingles=7_000))
         assert rows(found) == naive_groups(effective(corpus), 2)
     assert moved[1] <= 5 * moved[0]
+
+
+def test_no_intermediate_table_remains(spark, documents_of):
+    with scratch_scope(spark):
+        groups = near_duplicate_groups(documents_of([(1, "a b c d e f g h"), (2, "a b c d e f g h i")]))
+        assert len(list(Path(scratch_folder(spark, "unused")).parent.iterdir())) == 1
+        assert rows(groups) == [(1, 4, 1), (2, 5, 1)]
