@@ -1,5 +1,7 @@
 """What a job reads, writes and shuffles."""
 
+import json
+import tempfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -50,3 +52,30 @@ def traffic(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
     measured.bytes_read = bytes_read() - read_before
     new_files = set(folder.rglob("*.parquet")) - files_before
     measured.rows_written = sum(pq.read_metadata(file).num_rows for file in new_files)
+
+
+@contextmanager
+def recorded_tasks(spark: SparkSession, tmp_path: Path) -> Iterator[list[SimpleNamespace]]:
+    """After the block, for each of its tasks: the rows it `fetched` and `shuffled`, and its peak `memory` in bytes."""
+    context, folder, tasks = spark._jsc.sc(), Path(tempfile.mkdtemp(dir=tmp_path)), []
+    listener = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks",
+        spark._jvm.scala.Option.empty(),
+        spark._jvm.java.net.URI(folder.as_uri()),
+        context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for event in map(json.loads, (folder / "tasks").read_bytes().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            tasks.append(SimpleNamespace(fetched=fetched, shuffled=shuffled, memory=metrics["Peak Execution Memory"]))

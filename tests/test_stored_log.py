@@ -8,10 +8,12 @@ from pyspark.errors import StreamingQueryException
 from coursemill.functions.times import DAY_MS, date_to_epoch_ms
 from coursemill.plans.badges.jobs import learner_features
 from coursemill.plans.refresh import jobs
+from coursemill.session import temporary_settings
+from coursemill.sources.stored_log import Export, StoredLog
 from coursemill.sources.tables import Locations
 from coursemill.streaming.jobs import stream_sync_log
 from tests.comparison import rows
-from tests.costs import unreadable
+from tests.costs import recorded_tasks, unreadable
 from tests.export_files import write_table_csv
 from tests.sites import Site
 from tests.tables import visit, write_rows
@@ -76,3 +78,18 @@ def test_a_log_that_others_have_partitioned_by_day_is_pruned_too(spark, tmp_path
     with unreadable(tmp_path.glob("*/entered_date=2021-01-0[13]/*")):
         export = jobs.export_date_range(spark, str(tmp_path), start="2021-1-2", end="2021-1-3")
     assert rows(export, "activity_id") == [(2,)]
+
+
+@pytest.mark.parametrize("in_time_order", [True, False])
+def test_an_export_is_shuffled_only_if_its_days_are_scattered(spark, tmp_path, in_time_order):
+    records = on_days(*sorted([*range(1, 9)] * 100))
+    for number in range(8):
+        own = records[100 * number : 100 * (number + 1)] if in_time_order else records[number::8]
+        write_rows(tmp_path / f"export/{number}.parquet", "access_log", own)
+    log = StoredLog(spark, str(tmp_path / "warehouse"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        with recorded_tasks(spark, tmp_path) as tasks:
+            log.add(spark.read.parquet(str(tmp_path / "export")), Export(1))
+    assert (sum(task.shuffled for task in tasks) < len(records)) == in_time_order
+    assert len(log.read().inputFiles()) == 8
+    assert rows(log.read(), "activity_id") == [(record["activity_id"],) for record in records]
