@@ -4,11 +4,15 @@ Both operators are aggregates rather than windows, so each task settles its own
 a hot key costs no more than any other. They work on streams too, in update mode.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a stream that a task gathers before it combines them.
+MAX_GATHERED_ROWS = 2_000_000
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """`keys` with the greatest tuple of the `order` columns. Null is lowest; text compares by code point."""
@@ -17,7 +21,37 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
     """`keys` with the `values` seen at the latest `time`; the greatest values settle a tie."""
-    if not rows.isStreaming:
-        # Comparing tuples needs a sort. Values seldom change, so a hash aggregate leaves little to sort.
+    # Comparing tuples needs a sort. Values seldom change, so a hash aggregate leaves little to sort.
+    if rows.isStreaming:
+        rows = _latest_within_tasks(rows, [*keys, *values], time)
+    else:
         rows = rows.groupBy(*keys, *values).agg(F.max(time).alias(time))
     return greatest_per_key(rows, keys, [time, *values]).drop(time)
+
+
+def _latest_within_tasks(stream: DataFrame, columns: list[str], time: str) -> DataFrame:
+    """Merge rows that are equal in `columns` and keep their latest `time`, as far as a task can in bounded memory.
+
+    This stands in for a first aggregate, because Spark cannot chain two in update mode.
+    """
+
+    def combined(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).group_by(columns, use_threads=False).aggregate([(time, "max")])
+        return table.select([*columns, f"{time}_max"]).rename_columns([*columns, time]).to_batches(10_000)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, count = [], 0
+        for batch in batches:
+            gathered.append(batch)
+            count += len(batch)
+            if count >= MAX_GATHERED_ROWS:
+                gathered = combined(gathered)
+                count = sum(map(len, gathered))
+                if 2 * count > MAX_GATHERED_ROWS:
+                    yield from gathered
+                    gathered, count = [], 0
+        if gathered:
+            yield from combined(gathered)
+
+    narrow = stream.select(*columns, time)
+    return narrow.mapInArrow(combine, narrow.schema)
