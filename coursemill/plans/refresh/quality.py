@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.numbers import sum_if
 from coursemill.functions.text import is_not_blank
 from coursemill.operators.joins import lookup
+from coursemill.operators.skew import by_group_size
 from coursemill.operators.unions import stack
 from coursemill.plans.refresh.dimensions import ACTIVITY_PLACEHOLDER, COURSE_PLACEHOLDER
 from coursemill.plans.visits import SHORT_VISIT_S
@@ -80,8 +81,13 @@ def withdrawn_records(stored: Mapping[str, DataFrame], exports: Mapping[str, Dat
 
 
 def _profile(rows: DataFrame, row_checks: Mapping[str, Column], key: Sequence[str] = ()) -> DataFrame:
-    """All checks of one export in one scan: the row checks, repeated rows and, given a key, conflicts."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """All checks of one export in one shuffle: the row checks, repeated rows and, given a key, conflicts."""
+
+    def with_copies(part: DataFrame) -> DataFrame:
+        return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    # Combining before the shuffle holds all distinct rows of a file split in memory, so only crowded users get that.
+    counted = by_group_size(rows, ["user_id"], whole=with_copies, split=with_copies, deal=True)
     checks = {name: sum_if(condition, "copies") for name, condition in row_checks.items()}
     checks["repeated_rows"] = F.sum(F.col("copies") - 1)
     if key:
