@@ -35,7 +35,7 @@ def accumulate(
         return rows.groupBy(*columns).agg(*[aggregate(name).alias(name) for name, aggregate in measures.items()])
 
     def in_one_task(part: DataFrame) -> DataFrame:
-        return merged(part.repartition(*keys), *keys, *order).withColumns(before(keys, order, "_before"))
+        return merged(part, *keys, *order).withColumns(before(keys, order, "_before"))
 
     def hour_by_hour(part: DataFrame) -> DataFrame:
         # Every hour opens with a row that carries all earlier hours. Its null time makes it sort first.
@@ -48,4 +48,4 @@ def accumulate(
             .drop("_hour")
         )
 
-    return by_group_size(events.select(*keys, *order, *measures), keys, in_one_task, hour_by_hour, sized_by)
+    return by_group_size(events.select(*keys, *order, *measures), keys, in_one_task, hour_by_hour, sized_by, deal=True)
