@@ -48,6 +48,7 @@ def study_sessions(log: DataFrame, max_gap_ms: int = 1_800_000) -> DataFrame:
         LEARNER,
         whole=lambda stays: summed_up(visit_by_visit(stays)),
         split=lambda stays: summed_up(slot_by_slot(stays)),
+        deal=True,
     )
 
 
