@@ -1,13 +1,16 @@
 """Find the groups that are too large for one task and route them to a plan that splits them."""
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.numbers import sum_if
 from coursemill.operators.joins import lookup
+from coursemill.session import temporary_settings
 from coursemill.sources.files import input_bytes
 from coursemill.sources.scratch import materialize, materialize_and_measure
 
@@ -20,12 +23,44 @@ DEFAULT_MAX_SPREAD_BYTES = 128 << 20
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+_SIZING = threading.RLock()
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given. It changes plans, never results."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks of `spark.coursemill.taskRows` rows it takes to hold that many."""
+    return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+@contextmanager
+def sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Give the shuffles that run in a `with` block the `tasks_for` that many rows, if they need more than one.
+
+    A table is then broadcast only by its measured size: keys compress so well that a few megabytes of Parquet can make
+    a hash table of hundreds. The settings are the session's, so threads take turns, and a block must not wait for
+    one in another thread.
+    """
+    tasks = tasks_for(spark, row_count)
+    if tasks <= 1:
+        yield
+        return
+    with _SIZING:
+        settings = {
+            "spark.sql.shuffle.partitions": str(max(tasks, spark.sparkContext.defaultParallelism)),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            _BROADCAST_BY_MEASURE: spark.conf.get(_BROADCAST_BY_MEASURE, spark.conf.get(_BROADCAST_BY_ESTIMATE)),
+            _BROADCAST_BY_ESTIMATE: "-1",
+        }
+        with temporary_settings(spark, settings):
+            yield
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -41,26 +76,35 @@ def by_group_size(
 
     With `deal`, `whole` gets its rows partitioned by `keys`, about `spark.coursemill.taskRows` to a task. More rows
     then make more tasks rather than larger ones, whereas adaptive execution can only merge the session's partitions.
+    `split` then gets its rows dealt evenly, and is computed at once with shuffles that are `sized_for` them.
     """
     spark, crowd = rows.sparkSession, F.col("_crowd")
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
     # All ordinary groups share one row, whose `_crowd` is null.
     sizes = sizes.withColumn("_crowd", F.when(F.col("_rows") > max_group_rows(spark), F.struct(*keys)))
     sizes = sizes.groupBy(crowd).agg(F.sum("_rows").alias("_rows"))
-    counts = {"groups": F.count(crowd), "ordinary_rows": F.zeroifnull(sum_if(crowd.isNull(), "_rows"))}
+    kinds = {"crowded_rows": crowd.isNotNull(), "ordinary_rows": crowd.isNull()}
+    counts = {name: F.zeroifnull(sum_if(is_of_kind, "_rows")) for name, is_of_kind in kinds.items()}
     sizes, measured = materialize_and_measure(sizes, "crowded-keys", **counts)
 
     def dealt(part: DataFrame) -> DataFrame:
-        tasks = math.ceil(measured["ordinary_rows"] / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+        tasks = tasks_for(spark, measured["ordinary_rows"])
         return part.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys) if deal else part
 
-    if not measured["groups"]:
+    def split_up(part: DataFrame) -> DataFrame:
+        tasks = tasks_for(spark, measured["crowded_rows"])
+        if not deal or tasks <= 1:
+            return split(part)
+        with sized_for(spark, measured["crowded_rows"]):
+            return materialize(split(part.repartition(tasks)), "crowded-groups")
+
+    if not measured["crowded_rows"]:
         return whole(dealt(rows))
     # Both plans read the rows, `split` more than once, so they are computed and sorted out a single time.
     crowded = sizes.where(crowd.isNotNull()).select("_crowd.*", F.lit(True).alias("_is_crowded"))
     marked = materialize(lookup(rows, crowded, keys, match_nulls=True), "marked-rows")
     ordinary_rows, crowded_rows = marked.where("_is_crowded IS NULL"), marked.where("_is_crowded")
-    return whole(dealt(ordinary_rows.drop("_is_crowded"))).unionByName(split(crowded_rows.drop("_is_crowded")))
+    return whole(dealt(ordinary_rows.drop("_is_crowded"))).unionByName(split_up(crowded_rows.drop("_is_crowded")))
 
 
 def multiplying_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
