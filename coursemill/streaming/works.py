@@ -11,7 +11,7 @@ from coursemill.sources.layouts import BY_LEARNER
 from coursemill.sources.scratch import materialize
 from coursemill.sources.warehouse import Warehouse
 from coursemill.streaming.landing import Landing
-from coursemill.streaming.runner import follow, move_counts
+from coursemill.streaming.runner import follow, move_counts, sized_for_batch
 
 LEARNER_WEEK = (*CLASS_USER, "iso_year", "iso_week")
 ACTIVITY_ANSWER = ("activity_id", "self_check")
@@ -46,8 +46,9 @@ def self_check_distribution(landing: Landing, users: DataFrame, warehouse: Wareh
         posts = materialize(posts, "posts")
         senders = lookup(users, posts.select("user_name").distinct(), "user_name", "left_semi")
         posted = materialize(self_checks.with_sender(posts, senders), "answers")
-        matched = posted.join(works.read(matching=posted.select(*WORK)), list(WORK), "left_semi")
-        return matched.select(*WORK, F.col("choice").alias("self_check"))
+        with sized_for_batch(posted, works):
+            matched = posted.join(works.read(matching=posted.select(*WORK)), list(WORK), "left_semi")
+            return materialize(matched.select(*WORK, F.col("choice").alias("self_check")), "matched-answers")
 
     count = self_checks.self_check_distribution
     stored = self_checks.answered(works.read()).select(*WORK, "self_check")
