@@ -7,15 +7,16 @@ Spark prunes buckets only by a single column, so those of a longer key are picke
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemill.schemas import CLASS_USER
 from coursemill.sources.buckets import Buckets, buckets_for
 
-# The most keys that are listed in a filter. The driver never holds more.
+# The most keys that are listed in a filter. The driver holds about as many for each of their columns.
 MAX_LISTED_KEYS = 2_000
 _ROWS_PER_GROUP, _ROWS_PER_PAGE = 50_000, 2_000
 
@@ -55,12 +56,12 @@ class Layout:
         columns = [name for name in self.index_by if name in wanted.columns]
         if not columns:
             return F.lit(True)
-        for width in range(len(columns), 0, -1):
-            keys = wanted.select(*columns[:width]).distinct().head(MAX_LISTED_KEYS + 1)
-            if len(keys) <= MAX_LISTED_KEYS:
-                return F.expr(" AND ".join(_one_of(name, {key[name] for key in keys}) for name in columns[:width]))
+        whole, *by_width = _leading_parts(wanted, columns)
+        if listable := list(takewhile(lambda keys: len(keys) <= MAX_LISTED_KEYS, by_width)):
+            keys, listed = listable[-1], columns[: len(listable)]
+            return F.expr(" AND ".join(_one_of(name, {key[name] for key in keys}) for name in listed))
         leading = F.col(columns[0])
-        return leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
+        return leading.between(whole[0].least, whole[0].greatest) | leading.isNull()
 
     def bucket_hashes(self, wanted: DataFrame, schema: StructType) -> list[int] | None:
         """The hashes by which the `wanted` keys were dealt, in a table of that `schema`.
@@ -71,14 +72,34 @@ class Layout:
         if is_filtered or not self.bucket_by or not set(self.bucket_by) <= set(wanted.columns):
             return None
         as_stored = [F.col(name).try_cast(schema[name].dataType) for name in self.bucket_by]
-        hashes = wanted.select(F.hash(*as_stored)).distinct().head(MAX_LISTED_KEYS + 1)
-        return [value for (value,) in hashes] if len(hashes) <= MAX_LISTED_KEYS else None
+        hashed = wanted.select(F.hash(*as_stored))
+        # Unless keys repeat, the first rows tell whether they are too many, without a whole scan and a shuffle.
+        hashes = hashed.head(MAX_LISTED_KEYS + 1)
+        if len(set(hashes)) <= MAX_LISTED_KEYS < len(hashes):
+            hashes = hashed.distinct().head(MAX_LISTED_KEYS + 1)
+        return [value for (value,) in set(hashes)] if len(hashes) <= MAX_LISTED_KEYS else None
 
 
 # Old classes fall silent, so even a batch of very many learners leaves most row groups closed.
 BY_LEARNER = Layout(bucket_by=("user_id",), index_by=CLASS_USER)
 
 
+def _leading_parts(wanted: DataFrame, columns: Sequence[str]) -> list[list[Row]]:
+    """The distinct values of none of the `columns`, of the first, of the first two and so on, from a single scan.
+
+    Each has the `least` and `greatest` value of the first column in its rows. The first list that is longer than
+    `MAX_LISTED_KEYS` may be cut short, and so may those after it.
+    """
+    parts = wanted.rollup(*columns).agg(
+        (len(columns) - F.bit_count(F.grouping_id())).alias("width"),
+        F.min(columns[0]).alias("least"),
+        F.max(columns[0]).alias("greatest"),
+    )
+    shortest = parts.orderBy("width").limit(len(columns) * MAX_LISTED_KEYS + 2)
+    by_width = dict(shortest.groupBy("width").agg(F.collect_list(F.struct("*"))).collect())
+    return [by_width.get(width, []) for width in range(len(columns) + 1)]
+
+
 def _one_of(column: str, values: Collection[int | None]) -> str:
     """As SQL, because `isin` would send the values to the JVM one by one."""
     numbers = ", ".join(f"{value:d}L" for value in values if value is not None)

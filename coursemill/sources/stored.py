@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -53,10 +53,13 @@ class StoredTable:
     def versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
-    def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
+    def read(
+        self, matching: DataFrame | None = None, before: str | None = None, near: Column | None = None
+    ) -> DataFrame:
         """The current rows, or those just `before` the changes with that tag.
 
         With `matching`, which holds some of the key's columns, only the rows that agree with it are read and merged.
+        Several such lookups can share one `Layout.may_match` of all their keys, as `near`.
         """
         current, hashes = self.versions.current(before), None
         # The smallest tables have two buckets, and are not worth a job to leave one of them closed.
@@ -65,7 +68,8 @@ class StoredTable:
         snapshot = current.pop() if current and current[-1].kind == SNAPSHOT else None
         parts = [self._whole(snapshot, hashes), *([self._changes_in(current, hashes)] if current else [])]
         if matching is not None:
-            near = self.layout.may_match(matching) if snapshot or current else F.lit(True)
+            if near is None:
+                near = self.layout.may_match(matching) if snapshot or current else F.lit(True)
             parts = [lookup(part.where(near), matching, matching.columns, "left_semi", True) for part in parts]
         if not current:
             return parts[0]

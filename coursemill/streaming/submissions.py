@@ -9,7 +9,7 @@ by the next.
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -64,22 +64,24 @@ def sync_student_works(
 
     def decide(submissions: DataFrame, tag: str) -> None:
         with sized_for_batch(submissions, works, *map(warehouse.table, ("enrollment", "activities"))):
-            enrolled = warehouse.table("enrollment").read(matching=submissions.select(*CLASS_USER))
+            # Enrolments and works are all indexed by learner, so one filter serves every lookup.
+            near = BY_LEARNER.may_match(submissions)
+            enrolled = warehouse.table("enrollment").read(matching=submissions.select(*CLASS_USER), near=near)
             verdicts.apply(check_submissions(submissions, {**dimensions, "enrollment": enrolled}), tag)
-            carry_out(tag)
+            carry_out(tag, near)
 
-    def carry_out(tag: str) -> None:
+    def carry_out(tag: str, near: Column | None = None) -> None:
         decided, is_review = verdicts.changes(tag), tag.startswith(_REVIEW_TAG)
         if is_review and decided.isEmpty():
             return
         rejected = decided.where(F.col("reason").isNotNull())
         wanted = decided.where(F.col("reason").isNull()).select(*WORK, F.struct(*SUBMITTED).alias("wanted"))
         if is_review:
-            set_aside.apply(works.read(matching=rejected.select(*WORK)), tag)
-            wanted = wanted.unionByName(_taken_back(rejected.select(*WORK), originals))
+            set_aside.apply(works.read(matching=rejected.select(*WORK), near=near), tag)
+            wanted = wanted.unionByName(_taken_back(rejected.select(*WORK), originals, near))
         steps = [
             lambda: waiting.apply(_waiting_changes(decided), tag),
-            lambda: works.apply(_differences(wanted, works, set_aside), tag),
+            lambda: works.apply(_differences(wanted, works, set_aside, near), tag),
         ]
         run_together(warehouse.spark, steps)
 
@@ -147,17 +149,17 @@ def _moved_classes(sightings: DataFrame, classes: StoredTable, since: str) -> Da
     return materialize(moved.select("class_id"), "moved-classes")
 
 
-def _taken_back(keys: DataFrame, originals: StoredTable) -> DataFrame:
+def _taken_back(keys: DataFrame, originals: StoredTable, near: Column | None) -> DataFrame:
     """Each work with the values it had before any submission was streamed; null if it was not stored then."""
-    before = originals.read(matching=keys).select(*WORK, F.struct(*SUBMITTED).alias("wanted"))
+    before = originals.read(matching=keys, near=near).select(*WORK, F.struct(*SUBMITTED).alias("wanted"))
     return keys.join(before, list(WORK), "left")
 
 
-def _differences(wanted: DataFrame, works: StoredTable, set_aside: StoredTable) -> DataFrame:
+def _differences(wanted: DataFrame, works: StoredTable, set_aside: StoredTable, near: Column | None) -> DataFrame:
     """The changes that give each work its `wanted` values, or remove it where those are null."""
-    stored = works.read(matching=wanted.select(*WORK)).withColumn("stored", F.struct(*SUBMITTED))
+    stored = works.read(matching=wanted.select(*WORK), near=near).withColumn("stored", F.struct(*SUBMITTED))
     if set_aside.is_written():
-        returning = new_rows(stored, set_aside.read(matching=wanted.select(*WORK)), WORK)
+        returning = new_rows(stored, set_aside.read(matching=wanted.select(*WORK), near=near), WORK)
         stored = stored.unionByName(returning, allowMissingColumns=True)
     return (
         wanted.join(stored, list(WORK), "left")

@@ -56,7 +56,7 @@ def traffic(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
 
 @contextmanager
 def recorded_tasks(spark: SparkSession, tmp_path: Path) -> Iterator[list[SimpleNamespace]]:
-    """After the block, for each of its tasks: the rows it `fetched` and `shuffled`, and its peak `memory` in bytes."""
+    """After the block, for each task: the rows it `read`, `fetched` and `shuffled`, and its peak `memory` in bytes."""
     context, folder, tasks = spark._jsc.sc(), Path(tempfile.mkdtemp(dir=tmp_path)), []
     listener = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
         "tasks",
@@ -78,4 +78,5 @@ def recorded_tasks(spark: SparkSession, tmp_path: Path) -> Iterator[list[SimpleN
         if metrics := event.get("Task Metrics"):
             fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
             shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            tasks.append(SimpleNamespace(fetched=fetched, shuffled=shuffled, memory=metrics["Peak Execution Memory"]))
+            read, memory = metrics["Input Metrics"]["Records Read"], metrics["Peak Execution Memory"]
+            tasks.append(SimpleNamespace(read=read, fetched=fetched, shuffled=shuffled, memory=memory))

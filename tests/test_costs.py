@@ -11,6 +11,7 @@ from coursemill.plans.refresh import jobs as refresh
 from coursemill.plans.solutions import jobs as forms
 from coursemill.session import temporary_settings
 from coursemill.sources.buckets import MIN_BUCKET_BYTES_SETTING
+from coursemill.sources.layouts import Layout
 from coursemill.sources.tables import Locations, open_warehouse, read_table
 from coursemill.streaming import jobs as streams
 from tests.comparison import rows
@@ -58,6 +59,17 @@ def test_a_run_reads_no_accepted_work_and_only_the_waiting_ones_whose_reference_
     assert still_waiting == [(3, "foreign_activity"), (4, "unknown_class")]
 
 
+def test_the_lookups_for_a_batch_of_submissions_share_one_filter(spark, tmp_path, make_data, monkeypatch):
+    site = Site(spark, tmp_path, make_data(student_works=[work(attachment="stored", self_check="same")]))
+    site.land("access_log", [visit()])
+    site.land("submissions_export", [work(attachment="sent"), work(attachment="sent"), work(2, class_id=None)])
+    may_match, asked = Layout.may_match, []
+    monkeypatch.setattr(Layout, "may_match", lambda layout, wanted: asked.append(wanted) or may_match(layout, wanted))
+    assert rows(site.run(streams.stream_sync_all), "attachment", "self_check") == [("sent", "same")]
+    assert rows(streams.waiting_submissions(spark, site.data), "user_id", "reason") == [(2, "unknown_class")]
+    assert len(asked) == 1
+
+
 @pytest.mark.parametrize("min_bucket_bytes", ["1", "2000", "1000000"])
 def test_a_merge_never_shuffles_the_snapshot_and_writes_each_row_once(spark, make_data, tmp_path, min_bucket_bytes):
     def sync(*export: tuple):
