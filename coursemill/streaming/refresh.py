@@ -14,6 +14,7 @@ from coursemill.plans.refresh.dimensions import SIGHTING_KEY, Dimensions, latest
 from coursemill.plans.refresh.users import USER_DETAILS, named_users
 from coursemill.schemas import USERS
 from coursemill.session import run_together
+from coursemill.sources.layouts import Layout
 from coursemill.sources.stored import StoredTable
 from coursemill.sources.warehouse import Warehouse
 from coursemill.streaming.landing import Landing, export_number
@@ -43,7 +44,9 @@ def sync_dimensions(landing: Landing, warehouse: Warehouse) -> tuple[Dimensions,
     Returns those four tables, and that of the sightings, which has what each batch told about any of them.
     """
     arriving = latest_sightings(landing.read(warehouse, "access_log"))
-    sightings = warehouse.own_table("log_sightings", arriving.schema, SIGHTING_KEY)
+    # The aggregate sorts its rows by table, so with small pages each table reads little but its own share of a batch.
+    by_table = Layout(index_by=SIGHTING_KEY[:1])
+    sightings = warehouse.own_table("log_sightings", arriving.schema, SIGHTING_KEY, layout=by_table)
     tables = {name: warehouse.table(name) for name in split_sightings(arriving)}
 
     def pass_on(batch: Batch) -> None:

@@ -15,7 +15,7 @@ from coursemill.sources.layouts import Layout
 from coursemill.sources.tables import Locations, open_warehouse, read_table
 from coursemill.streaming import jobs as streams
 from tests.comparison import rows
-from tests.costs import shuffles_of, traffic, unreadable
+from tests.costs import recorded_tasks, shuffles_of, traffic, unreadable
 from tests.sites import Site
 from tests.tables import at, visit, work
 
@@ -70,6 +70,18 @@ def test_the_lookups_for_a_batch_of_submissions_share_one_filter(spark, tmp_path
     assert len(asked) == 1
 
 
+def test_each_dimension_reads_only_its_own_share_of_a_log_batch(spark, tmp_path, empty_dir):
+    site, count = Site(spark, tmp_path, empty_dir), 9000
+    log = [visit(number, user_id=number) for number in range(count)]
+    site.land("access_log", [*log, log[0], visit(0, user_id=0, class_id=None, course_name=None, entered_ms=None)])
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}), recorded_tasks(spark, tmp_path) as tasks:
+        listing = site.run(streams.stream_sync_dimensions)
+    sizes = rows(listing.groupBy("table_name").count())
+    assert sizes == [("activities", count), ("classes", 1), ("courses", 1), ("enrollment", count)]
+    # The log, each sighting once, and the pages that two tables share.
+    assert sum(task.read for task in tasks) < 4 * count
+
+
 @pytest.mark.parametrize("min_bucket_bytes", ["1", "2000", "1000000"])
 def test_a_merge_never_shuffles_the_snapshot_and_writes_each_row_once(spark, make_data, tmp_path, min_bucket_bytes):
     def sync(*export: tuple):
