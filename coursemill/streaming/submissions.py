@@ -135,10 +135,13 @@ def _waiting_changes(verdicts: DataFrame) -> DataFrame:
         for name, value in zip(SIGHTING_KEY, [F.lit(table), *map(F.col, KEYS[table])]):
             choices[name].append(F.when(F.col("reason") == reason, value))
     lacking = {name: F.coalesce(*by_reason) for name, by_reason in choices.items()}
-    ended = verdicts.where(F.col("table_name").isNotNull() & (F.struct(*lacking) != F.struct(*lacking.values())))
-    begun = verdicts.where(F.col("reason").isNotNull()).withColumns(lacking)
-    changes = begun.withColumn(REMOVED, F.lit(False)).union(ended.withColumn(REMOVED, F.lit(True)))
-    return changes.select(*_WAITING.names, REMOVED)
+    ends = F.col("table_name").isNotNull() & (F.struct(*lacking) != F.struct(*lacking.values()))
+    begins, is_removal = F.col("reason").isNotNull(), F.col(REMOVED)
+    # One verdict can end a wait and begin another, so each is tried as both.
+    changes = verdicts.where(begins | ends).withColumn(REMOVED, F.explode(F.lit([False, True])))
+    changes = changes.where(F.when(is_removal, ends).otherwise(begins))
+    reference = {name: F.when(is_removal, F.col(name)).otherwise(new) for name, new in lacking.items()}
+    return changes.withColumns(reference).select(*_WAITING.names, REMOVED)
 
 
 def _moved_classes(sightings: DataFrame, classes: StoredTable, since: str) -> DataFrame:
