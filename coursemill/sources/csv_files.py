load_log_csv: scan a CSV file that fits one split only once

Symptom: Every CSV file was read twice, first to count the quotes of each split and then to parse it, even when Spark never split the file.
Evidence: On 4.25 million log rows the first scan read all 4,277,489 lines to describe 95 splits, each a whole file, and brought two shuffles and a broadcast per folder.
Fix: When the encoding is given, a file that fits one split streams through one task, which takes its header and counts its quotes as it parses. Larger files, and those whose encoding must be detected, keep both scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1346 -> 1157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.25 -> 7.91 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 67 -> 0 MB; at 6 GB of input CPU 6889 -> 5742 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 82.41 -> 48.94 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 67 -> 0 MB; with hot keys, at 1 GB of input CPU 1225 -> 1068 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.10 -> 7.83 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 67 -> 0 MB.

@@ -44,7 +44,7 @@ def read_csv_files(
     if encoding and b'",\n'.decode(encoding, "replace") != '",\n':
         raise ValueError(f"CSV files in {encoding} cannot be split into lines")
     parse = partial(_parse, schema.names, headers, _CHINESE if encoding == "gbk" else encoding)
-    return read_records(spark, paths, schema, parse)
+    return read_records(spark, paths, schema, parse, needs_is_utf8=not encoding)
 
 
 def _parse(

@@ -4,6 +4,7 @@ Spark splits text at line breaks, but a line break inside quotes ends no record.
 a line ends a record exactly if the file has had an even number of quotes up to there. A first scan counts the quotes
 of each split, and a prefix sum over those counts tells every split how it begins. In the second scan each task takes
 its own whole records. Only the pieces of the few records that cross a split's bounds are shuffled to be put together.
+A file that fits one split needs no first scan, unless all of it has to be seen to tell its encoding.
 
 This holds in UTF-8 and GBK alike, where no byte of a longer character is a quote or a line break.
 """
@@ -11,6 +12,7 @@ This holds in UTF-8 and GBK alike, where no byte of a longer character is a quot
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 from threading import Lock
@@ -25,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coursemill.session import temporary_settings
+from coursemill.sources import files
 from coursemill.sources.cells import SOURCE_FILE, apply_schema
 from coursemill.sources.scratch import materialize, materialize_and_measure
 
@@ -35,22 +38,52 @@ MAX_BROADCAST_BYTES = 256 << 20
 _TOO_LONG = "a record is too long; a quote may not be closed"
 _PIECE = "piece struct<offset long, opens boolean, text binary>"
 _SPLIT = ("file", "offset", "lines", "quotes_before", "is_last", "header", "is_utf8")
+_MIN_TASKS, _MAX_SPLIT_BYTES = "spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionBytes"
 _SETTING_LOCK = Lock()
 
 # Turns some whole records into text columns by name, given their split with the file's `header` line and `is_utf8`.
 Parse = Callable[[dict, bytes], dict[str, pa.Array]]
+# Cuts a task's batches into runs of lines, each with the description of its split.
+Runs = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[dict, pa.Array]]]
 
 # Executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], schema: StructType, parse: Parse) -> DataFrame:
+def read_records(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, parse: Parse, needs_is_utf8: bool = True
+) -> DataFrame:
     """The records after each file's header line, typed by `schema` and with their `source_file`.
 
     The files are read at once, so a bad one fails here, and the result is a Parquet copy that is cheap to scan again.
     """
-    with _fixed_splits(spark):
-        lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    if needs_is_utf8:
+        return _read_in_two_scans(text, schema, parse)
+    with _fixed_splits(spark) as min_tasks:
+        split_bytes = files.split_bytes(text, min_tasks)
+    # Spark applies this filter to its listing, so a scan that is left without files has no partitions.
+    is_large = F.col("_metadata.file_size") > split_bytes
+    large, small = text.where(is_large), text.where(~is_large)
+    parts = [_read_in_two_scans(large, schema, parse)] if large.rdd.getNumPartitions() else []
+    if not parts or small.rdd.getNumPartitions():
+        parts.append(_read_in_one_scan(small, split_bytes, schema, parse))
+    return reduce(DataFrame.union, parts)
+
+
+def _read_in_one_scan(text: DataFrame, split_bytes: int, schema: StructType, parse: Parse) -> DataFrame:
+    """For files of at most `split_bytes`. Each streams through one task, which counts its quotes as it goes."""
+    file, is_whole = F.col("_metadata.file_path"), F.col("_metadata.file_block_length") == F.col("_metadata.file_size")
+    complaint = F.raise_error(F.format_string("cannot read %s: the split settings changed meanwhile", file))
+    lines = text.select(F.col("value").alias("line"), F.when(is_whole, file).otherwise(complaint).alias("file"))
+    # Spark would otherwise take smaller splits for these files alone than it did for all of them.
+    with _SETTING_LOCK, temporary_settings(text.sparkSession, {_MAX_SPLIT_BYTES: str(split_bytes), _MIN_TASKS: "1"}):
+        return materialize(_parsed(lines, _runs_of_whole_files, schema, parse).drop("piece"), "csv-records")
+
+
+def _read_in_two_scans(text: DataFrame, schema: StructType, parse: Parse) -> DataFrame:
+    with _fixed_splits(text.sparkSession):
+        lines = text.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("number"),
@@ -60,21 +93,20 @@ def read_records(spark: SparkSession, paths: Sequence[str], schema: StructType,
         crossings = F.count_if(F.col("quotes_before") % 2 == 1)
         splits, measured = materialize_and_measure(_described(lines), "csv-splits", size=size, crossings=crossings)
         marked = _with_splits(lines, splits, is_small=(measured["size"] or 0) <= MAX_BROADCAST_BYTES)
-        rows = materialize(_parsed(marked, schema, parse), "csv-records")
+        rows = materialize(_parsed(marked, _runs_of_lines, schema, parse), "csv-records")
     if measured["crossings"]:
         crossing = _put_together(rows.where("piece IS NOT NULL"), splits)
-        rows = rows.union(materialize(_parsed(crossing, schema, parse), "csv-crossing-records"))
+        rows = rows.union(materialize(_parsed(crossing, _runs_of_lines, schema, parse), "csv-crossing-records"))
     return rows.where("piece IS NULL").drop("piece")
 
 
 @contextmanager
-def _fixed_splits(spark: SparkSession) -> Iterator[None]:
-    """By default the splits follow the number of cores, which can change between the two scans."""
-    setting = "spark.sql.files.minPartitionNum"
+def _fixed_splits(spark: SparkSession) -> Iterator[int]:
+    """Fix the least number of tasks. By default it follows the cores, which can change between the two scans."""
     with _SETTING_LOCK:
-        value = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
-        with temporary_settings(spark, {setting: value}):
-            yield
+        value = spark.conf.get(_MIN_TASKS, None) or str(spark.sparkContext.defaultParallelism)
+        with temporary_settings(spark, {_MIN_TASKS: value}):
+            yield int(value)
 
 
 def _described(lines: DataFrame) -> DataFrame:
@@ -124,7 +156,7 @@ def _put_together(pieces: DataFrame, splits: DataFrame) -> DataFrame:
     return records.select("line", F.struct(*_SPLIT).alias("split"))
 
 
-def _parsed(marked: DataFrame, schema: StructType, parse: Parse) -> DataFrame:
+def _parsed(marked: DataFrame, runs_of: Runs, schema: StructType, parse: Parse) -> DataFrame:
     """A row for each record that lies within its split, and one with nothing but a `piece` for each part of another."""
     cells = StructType.fromDDL(", ".join([*[f"{name} string" for name in (*schema.names, SOURCE_FILE)], _PIECE]))
     arrow_schema = to_arrow_schema(cells)
@@ -139,13 +171,13 @@ def _parsed(marked: DataFrame, schema: StructType, parse: Parse) -> DataFrame:
         return pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     def parse_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, runs in groupby(_runs_of_lines(batches), itemgetter(0)):
+        for split, runs in groupby(runs_of(batches), itemgetter(0)):
             try:
                 yield from (batch_of(split, *part) for part in _cut_at_records(split, map(itemgetter(1), runs)))
             except ValueError as error:
                 raise ValueError(f"cannot read {split['file']}: {error}") from error
 
-    rows = marked.select(F.col("line").cast("binary"), "split").mapInArrow(parse_splits, cells)
+    rows = marked.drop("number").withColumn("line", F.col("line").cast("binary")).mapInArrow(parse_splits, cells)
     return apply_schema(rows, schema, "piece")
 
 
@@ -157,6 +189,16 @@ def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa
             yield split, batch["line"][first:end]
 
 
+def _runs_of_whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array]]:
+    """Each `file` is a split of its own, whose lines have not been counted."""
+    split = {"file": None, "offset": 0, "lines": None, "quotes_before": 0, "is_last": True}
+    for batch in batches:
+        for first, end in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]):
+            if (file := batch["file"][first].as_py()) != split["file"]:
+                split = split | {"file": file, "header": batch["line"][first].as_py()}
+            yield split, batch["line"][first:end]
+
+
 def _cut_at_records(split: dict, runs: Iterator[pa.Array]) -> Iterator[tuple[bytes, bool | None]]:
     """Stretches of a split's text: whole records with None, and a piece of one with whether it opens the record."""
     quotes, seen, held = split["quotes_before"], 0, b""
@@ -175,7 +217,7 @@ def _cut_at_records(split: dict, runs: Iterator[pa.Array]) -> Iterator[tuple[byt
         held += _text(lines[taken:])
         if len(held) > MAX_RECORD_BYTES:
             raise ValueError(_TOO_LONG)
-    if seen != split["lines"]:
+    if split["lines"] not in (None, seen):
         raise ValueError("the file or its splits changed between two scans")
     if held:
         yield held, False if continues else None if split["is_last"] else True

@@ -30,6 +30,14 @@ def input_bytes(rows: DataFrame) -> int:
     return max((count for count in sizes if count < unknown), default=0)
 
 
+def split_bytes(scan: DataFrame, min_tasks: int) -> int:
+    """The size at which Spark cuts the files of a `scan`: one task's share of them, within the session's bounds."""
+    settings = scan.sparkSession._jsparkSession.sessionState().conf()
+    open_cost = settings.filesOpenCostInBytes()
+    total = input_bytes(scan) + open_cost * len(scan._jdf.inputFiles())
+    return min(settings.filesMaxPartitionBytes(), max(open_cost, total // min_tasks))
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files under a folder."""
     file_system, hadoop_path = _resolve(spark, folder)

@@ -1,4 +1,4 @@
-"""CSV files that span many splits. The broken ones are made up for the tests."""
+"""CSV files that span many splits, beside those that fit one. The broken ones are made up for the tests."""
 
 import csv
 import gzip
@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from coursemill.session import temporary_settings
 from coursemill.sources import csv_splits, exports
 from tests.comparison import in_order, rows
+from tests.costs import recorded_tasks
 from tests.export_files import write_table_csv
 from tests.tables import visit
 
@@ -45,6 +46,52 @@ def test_one_gbk_file_with_quoted_line_breaks_loads_exactly_in_many_tasks(
     assert any("/csv-crossing-records-" in file for file in loaded.inputFiles())
 
 
+def test_only_a_file_that_is_split_is_scanned_twice(spark, tmp_path, small_splits):
+    def lines_read(folder: str, expected: list[dict]) -> int:
+        with recorded_tasks(spark, tmp_path) as tasks:
+            loaded = exports.load_csv(spark, "access_log", str(tmp_path / folder))
+        assert rows(loaded) == in_order(tuple(record.values()) for record in expected)
+        return sum(task.read for task in tasks)
+
+    small, large = [visit(number) for number in range(60)], [visit(number) for number in range(600)]
+    for number in range(5):
+        for folder in ("small", "mixed"):
+            write_table_csv(tmp_path / folder / f"{number}.csv", "access_log", small, "gbk")
+    for folder in ("large", "mixed"):
+        write_table_csv(tmp_path / folder / "long.csv", "access_log", large, "gbk")
+    assert lines_read("small", 5 * small) == 5 * 61
+    assert lines_read("mixed", 5 * small + large) == lines_read("large", large) + 5 * 61
+
+
+@pytest.mark.parametrize("batch_lines", ["1", "7", "10000"])
+def test_small_files_that_share_a_task_load_exactly(spark, tmp_path, batch_lines):
+    log = [*hostile_log(40), *[visit(class_id=None, class_name=None, activity_name=None, entered_ms=None)] * 2]
+    for name, records in {"a": log, "same": log, "header only": [], "b": log[-3:]}.items():
+        write_table_csv(tmp_path / f"{name}.csv", "access_log", records, "gbk")
+    (tmp_path / "empty.csv").touch()
+    settings = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}
+    with temporary_settings(spark, settings):
+        loaded = exports.load_csv(spark, "access_log", str(tmp_path))
+    assert rows(loaded) == in_order(tuple(record.values()) for record in [*log, *log, *log[-3:]])
+    assert len(loaded.inputFiles()) == 1
+
+
+def test_a_small_file_stays_whole_beside_a_large_one_and_the_settings_are_put_back(spark, tmp_path):
+    small, large = hostile_log(30), hostile_log(1500)
+    write_table_csv(tmp_path / "small.csv", "access_log", small, "gbk")
+    write_table_csv(tmp_path / "large.csv", "access_log", large, "gbk")
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "4"}):
+        loaded = exports.load_csv(spark, "access_log", str(tmp_path))
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "4"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+    assert rows(loaded) == in_order(tuple(record.values()) for record in small + large)
+
+
+def test_a_folder_without_files_has_no_records(spark, tmp_path):
+    assert rows(exports.load_csv(spark, "roster", str(tmp_path))) == []
+
+
 def test_the_encoding_is_judged_by_the_whole_file(spark, tmp_path, small_splits):
     lines = ["a,b,c,d,e,f,g", *[f"{number},user{number},,,,," for number in range(900)], "900,李雷,,,,,"]
     (tmp_path / "gbk.csv").write_text("\n".join(lines), "gbk")
