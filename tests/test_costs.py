@@ -61,15 +61,17 @@ def test_a_run_reads_no_accepted_work_and_only_the_waiting_ones_whose_reference_
     assert still_waiting == [(3, "foreign_activity"), (4, "unknown_class")]
 
 
-def test_the_lookups_for_a_batch_of_submissions_share_one_filter(spark, tmp_path, make_data, monkeypatch):
+def test_rejected_submissions_do_not_widen_the_lookup_of_stored_works(spark, tmp_path, make_data, monkeypatch):
     site = Site(spark, tmp_path, make_data(student_works=[work(attachment="stored", self_check="same")]))
     site.land("access_log", [visit()])
-    site.land("submissions_export", [work(attachment="sent"), work(attachment="sent"), work(2, class_id=None)])
+    rejected = [work(2, class_id=None), work(3, class_id=999)]
+    site.land("submissions_export", [work(attachment="sent"), work(attachment="sent"), *rejected])
     may_match, asked = Layout.may_match, []
     monkeypatch.setattr(Layout, "may_match", lambda layout, wanted: asked.append(wanted) or may_match(layout, wanted))
     assert rows(site.run(streams.stream_sync_all), "attachment", "self_check") == [("sent", "same")]
-    assert rows(streams.waiting_submissions(spark, site.data), "user_id", "reason") == [(2, "unknown_class")]
-    assert len(asked) == 1
+    waiting = rows(streams.waiting_submissions(spark, site.data), "user_id", "reason")
+    assert waiting == [(2, "unknown_class"), (3, "unknown_class")]
+    assert rows(asked[-1], "class_id", "user_id") == [(10, 1)]
 
 
 def test_waits_are_begun_and_ended_in_one_scan_of_the_verdicts(spark, tmp_path):
